@@ -53,6 +53,20 @@ def _with_first_element(rows: DataFrame, parsed: str, has_marker: str, alias: st
     return computed_once(rows, parsed, "_parsed").selectExpr("* EXCEPT (_parsed)", first)
 
 
+def lookup(text: str, key: str, sql_type: str) -> str:
+    """The value of `sql_type` under the top-level `key` of the JSON object in `text`, else null.
+
+    Each lookup parses the text anew, so jobs use `with_object`; this is for ad hoc SQL.
+    """
+    value = f"get(parsed, 0)[{key}]"
+    kinds = {"double": "number", "boolean": "boolean", "string": "string"}
+    typed = integer_of(value)
+    if sql_type != "bigint":
+        typed = f"if({json_type(type_tag(value))} = '{kinds[sql_type]}', try_cast({value} AS {sql_type}), NULL)"
+    is_whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_MARKER}')"
+    return f"transform(array({_parse_with_marker(text, 'map<string, variant>')}), parsed -> if({is_whole}, {typed}, NULL))[0]"
+
+
 def is_one_value(text: str) -> str:
     """Whether `text` is exactly one JSON value of any type. Never null."""
     return f"""(slice({_parse_with_marker(text, "string")}, 2, 2) <=> array('{{"{_MARKER}":true}}'))"""

@@ -33,9 +33,10 @@ def _value(field: str) -> str:
     return strict_json.field_value(f"_object.{field}", PAYLOAD[field])
 
 
-def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns and all payload fields, which are null where absent, null or mistyped."""
-    return _with_parsed(records, list(PAYLOAD)).selectExpr(*keep, *(f"{_value(field)} AS {field}" for field in PAYLOAD))
+def decode(records: DataFrame) -> DataFrame:
+    """Each record's source id and payload, and all its fields, which are null where absent, null or mistyped."""
+    values = (f"{_value(field)} AS {field}" for field in PAYLOAD)
+    return _with_parsed(records, list(PAYLOAD)).selectExpr("source_id", "payload", *values)
 
 
 def extract(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

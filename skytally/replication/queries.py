@@ -20,11 +20,6 @@ KEY_SHARDS = 16
 BACKLOG_LOADS = 3
 
 
-def with_payload_values(records: DataFrame) -> DataFrame:
-    """Replica records as their source id, their payload and the values parsed back from it."""
-    return payloads.decode(records, keep=["source_id", "payload"])
-
-
 def _onto_existing_replica(spark: SparkSession, data_dir: str) -> Replication:
     folder = scratch_folder(spark, "sync")
     return Replication(branch(spark, data_dir, "raw_records", f"{folder}/replica"), f"{folder}/log")
@@ -33,14 +28,14 @@ def _onto_existing_replica(spark: SparkSession, data_dir: str) -> Replication:
 def encode_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operational row as the JSON text that the replica stores, with the values parsed back from it."""
     rows = load_for_parsing(spark, data_dir, "observations")
-    return with_payload_values(rows.select(F.col("id").alias("source_id"), payloads.encode(OBSERVATIONS).alias("payload")))
+    return payloads.decode(rows.select(F.col("id").alias("source_id"), payloads.encode(OBSERVATIONS).alias("payload")))
 
 
 def sync_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the raw replica with a snapshot of the operational table."""
     replication = _onto_existing_replica(spark, data_dir)
     sync(spark, load_for_parsing(spark, data_dir, "observations"), replication, FULL)
-    return with_payload_values(read_table(spark, replication.target))
+    return payloads.decode(read_table(spark, replication.target))
 
 
 def sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +46,7 @@ def sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         sync(spark, source, replication, INCREMENTAL)
     replica = Table(spark, replication.target)
-    return with_payload_values(replica.read([path for path in replica.paths if path not in earlier]))
+    return payloads.decode(replica.read([path for path in replica.paths if path not in earlier]))
 
 
 def _report_columns(rows: DataFrame) -> DataFrame:
@@ -108,7 +103,7 @@ def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw replica into a new table of an embedded database, and read it back."""
     with embedded_database(spark) as database:
         write_database(load(spark, data_dir, "raw_records"), database, "raw_records")
-        return checkpoint(read_database(spark, database, "raw_records", '"raw_id"'))
+        return checkpoint(read_database(spark, database, "raw_records", "raw_id"))
 
 
 def sync_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.schemas import ddl
 from skytally.sources import files
 
+LOADS = "_loads"
+COMMIT_FILE = "_commits/{:010d}.json"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table after it was opened. Nothing was committed."""
@@ -45,12 +48,12 @@ class Table:
         self.schema: Mapping[str, str] | None = state.get("schema") or schema
         self.partition_by: str | None = state.get("partition_by", partition_by)
         self.marks: dict = state.get("marks", {})
-        self.paths = [f"{self.path}/{p}" if p.startswith("_loads/") else p for p in state.get("paths", [])]
+        self.paths = [f"{self.path}/{p}" if p.startswith(LOADS) else p for p in state.get("paths", [])]
         if partition_by and partition_by != self.partition_by:
             raise ValueError(f"{self.path} is not partitioned by {partition_by}")
 
     def _commit_path(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:010d}.json"
+        return f"{self.path}/{COMMIT_FILE.format(version)}"
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a search finds the last without listing a long history."""
@@ -73,7 +76,7 @@ class Table:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(ddl(self.schema))
         if self.partition_by:
-            return reader.option("basePath", f"{self.path}/_loads").parquet(*paths).drop("load")
+            return reader.option("basePath", f"{self.path}/{LOADS}").parquet(*paths).drop("load")
         return reader.parquet(*paths)
 
     def partitions(self, paths: Sequence[str] | None = None) -> dict[str, list[str]]:
@@ -99,7 +102,7 @@ class Table:
         if self.paths and dict(rows.dtypes) != dict(self.schema):
             raise ValueError(f"the columns {rows.dtypes} do not match those of {self.path}")
         self.schema = dict(rows.dtypes)
-        folder = f"{self.path}/_loads/load=v{self.version + 1}-{uuid4().hex}"
+        folder = f"{self.path}/{LOADS}/load=v{self.version + 1}-{uuid4().hex}"
         if not self.partition_by:
             rows.write.parquet(folder)
             return [folder]
@@ -119,6 +122,7 @@ class Table:
             "partition_by": self.partition_by,
             "marks": {**self.marks, **(marks or {})},
             "paths": [path.removeprefix(f"{self.path}/") for path in paths],
+            "appended": [] if retire else [path.removeprefix(f"{self.path}/") for path in add],
         }
         try:
             files.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(state))
@@ -154,7 +158,7 @@ class Table:
         live = set(self.paths)
         partly_live = {_parent(path) for path in live}
         unused = []
-        for load in files.entries(self.spark, f"{self.path}/_loads"):
+        for load in files.entries(self.spark, f"{self.path}/{LOADS}"):
             inside = files.entries(self.spark, load.path) if load.path in partly_live else [load]
             unused += [entry.path for entry in inside if entry.path not in live]
         return unused

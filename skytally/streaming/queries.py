@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.replication.queries import with_payload_values
+from skytally.replication import payloads
 from skytally.replication.sync import Replication
 from skytally.schemas import PLACE, TABLES
 from skytally.session import parallelism
@@ -56,7 +56,7 @@ def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(observations: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:
         return ingestion.start_replication(observations, Replication(target, f"{target}-log"), options)
 
-    return with_payload_values(_catch_up(spark, data_dir, ["observations"], start))
+    return payloads.decode(_catch_up(spark, data_dir, ["observations"], start))
 
 
 def stream_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
