@@ -1,6 +1,8 @@
 """Each place's readings as a time series: its holes, its episodes and its spikes."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions import conditions
@@ -8,7 +10,7 @@ from skytally.functions.conditions import DEFAULT_THRESHOLDS, Thresholds
 from skytally.functions.times import micros_between, period_number, seconds
 from skytally.ingest.poller import SWEEP_SECONDS
 from skytally.operators.runs import find_runs
-from skytally.operators.skew import salted_join
+from skytally.operators.skew import lookup_join
 from skytally.schemas import PLACE
 
 
@@ -52,6 +54,20 @@ def episodes(observations: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
     return runs.select("kind", "first_id", *PLACE, "started_at", "ended_at", "n_rows", "max_temperature", "max_wind_speed")
 
 
+def _in_restless_periods(readings: DataFrame, period_s: int, jump: float) -> DataFrame:
+    """The readings of the periods that, with the period before or after, span about `jump` degrees or more.
+
+    No other period holds a spike or a spike's history, and ordinary weather leaves few such periods.
+    """
+    readings = readings.withColumn("period", period_number("created_at", period_s))
+    periods = readings.groupBy(*PLACE, "period").agg(F.min("temperature").alias("low"), F.max("temperature").alias("high"))
+    series = Window.partitionBy(*PLACE).orderBy("period")
+    pairs = (series.rangeBetween(-1, 0), series.rangeBetween(0, 1))
+    span = F.greatest(*(F.max("high").over(pair) - F.min("low").over(pair) for pair in pairs))
+    restless = periods.withColumn("span", span).where(F.round("span", 2) >= jump).select(*PLACE, "period")
+    return lookup_join(readings, restless, restless.columns, "left_semi", spread_by=["id"]).drop("period")
+
+
 def spikes(observations: DataFrame, history_s: int = 1800, jump: float = 5) -> DataFrame:
     """The readings that lie at least `jump` degrees outside their place's range of the `history_s` seconds before.
 
@@ -61,7 +77,7 @@ def spikes(observations: DataFrame, history_s: int = 1800, jump: float = 5) -> D
     linear, over one period of one place. Equal readings are counted once beforehand.
     """
     keys = [*PLACE, "created_at", "temperature"]
-    readings = observations.where("created_at IS NOT NULL").select("id", *keys)
+    readings = _in_restless_periods(observations.where("created_at IS NOT NULL").select("id", *keys), history_s, jump)
     with_echoes = (
         readings.groupBy(*keys)
         .count()
@@ -73,7 +89,7 @@ def spikes(observations: DataFrame, history_s: int = 1800, jump: float = 5) -> D
     earlier = period.orderBy("tick").rangeBetween(Window.unboundedPreceding, -1)
     not_earlier = period.orderBy(F.desc("tick")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def history(aggregate, column: str) -> list:
+    def history(aggregate: Callable[[Column], Column], column: str) -> list[Column]:
         own, echoed = (F.when(F.col("is_echo") == is_echo, F.col(column)) for is_echo in (False, True))
         return [aggregate(own).over(earlier), aggregate(echoed).over(not_earlier)]
 
@@ -88,4 +104,4 @@ def spikes(observations: DataFrame, history_s: int = 1800, jump: float = 5) -> D
         .where(f"NOT is_echo AND round(greatest(temperature - prior_max, prior_min - temperature), 2) >= {jump}")
         .drop("is_echo")
     )
-    return salted_join(readings, found, keys, "inner", spread_by=["id"])
+    return lookup_join(readings, found, keys, "inner", spread_by=["id"])

@@ -8,7 +8,7 @@ from skytally.functions.conditions import DEFAULT_THRESHOLDS, Thresholds, has_po
 from skytally.functions.times import period_start
 from skytally.operators.latest import latest_by
 from skytally.operators.proximity import SITE, connect_sites, neighbour_summary
-from skytally.operators.skew import salted_join
+from skytally.operators.skew import lookup_join
 
 
 def neighbour_temperatures(observations: DataFrame, radius_km: float = 50) -> DataFrame:
@@ -28,7 +28,9 @@ def extreme_regions(
     extreme = dated(observations.where(is_extreme(thresholds) & has_position()))
     sites = extreme.groupBy("created_date", *SITE).agg(F.count("*").alias("n_rows"))
     members = connect_sites(sites, "created_date", radius_km)
-    regions = members.groupBy("component").agg(F.min(F.struct(*SITE)).alias("first"), F.count("*").alias("region_sites"))
-    return salted_join(members, regions, ["component"], "inner", spread_by=SITE).selectExpr(
-        *sites.columns, "first.latitude AS region_latitude", "first.longitude AS region_longitude", "region_sites"
+    regions = (
+        members.groupBy("component")
+        .agg(F.min(F.struct(*SITE)).alias("head"), F.count("*").alias("region_sites"))
+        .selectExpr("component", *(f"head.{axis} AS region_{axis}" for axis in SITE), "region_sites")
     )
+    return lookup_join(members, regions, ["component"], "inner", spread_by=SITE).drop("component")

@@ -10,6 +10,7 @@ from skytally.ingest.replies import OK, reading_columns, screen
 from skytally.operators.ordering import number_rows
 from skytally.operators.skew import salted_join
 from skytally.schemas import OBSERVATIONS
+from skytally.sources.merge import insert_new
 from skytally.sources.table import Table
 
 LAST_ID = "last_id"
@@ -48,9 +49,10 @@ def store_requests(
         rejects = numbered.where(is_rejected).selectExpr(
             "request_id", "trace_id", "fetched_at", "outcome AS reason", "evidence.*"
         )
-        if held.paths and not marks:
-            rejects = rejects.join(held.read().select("request_id"), "request_id", "left_anti")
-        held.append(rejects, marks)
+        if marks:
+            held.append(rejects, marks)
+        else:
+            insert_new(held, rejects, "request_id")
     if table.has_reached(marks):
         return table.read([])
 

@@ -7,6 +7,7 @@ from skytally.ingest.double_writes import with_second_copies, without_second_cop
 from skytally.ingest.loading import append_rows, ingest
 from skytally.ingest.staged import apply_staged, find_violations
 from skytally.operators.ordering import number_rows
+from skytally.operators.skew import broadcast_if_small
 from skytally.schemas import OBSERVATIONS, READING
 from skytally.sources.datasets import branch, load, load_for_parsing
 from skytally.sources.scratch import scratch_folder
@@ -72,7 +73,8 @@ def upsert_staged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "upsert")
     target = branch(spark, data_dir, "observations", f"{folder}/observations")
     changes = apply_staged(load(spark, data_dir, "staged_observations"), target, f"{folder}/quarantine")
-    return read_table(spark, target).join(changes, "id", "left").fillna({"change_kind": "unchanged"})
+    labelled = read_table(spark, target).join(broadcast_if_small(changes), "id", "left")
+    return labelled.fillna({"change_kind": "unchanged"})
 
 
 def collapse_double_writes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skytally.functions.rules import breaks_any, broken_rules
 from skytally.ingest.loading import LAST_ID, last_id
 from skytally.operators.latest import latest_by
-from skytally.operators.skew import salted_join
+from skytally.operators.skew import broadcast_if_small, lookup_join
 from skytally.schemas import MAX_NAME_LENGTH, OBSERVATIONS, READING
-from skytally.sources.merge import upsert, within_range
+from skytally.sources.merge import hold, upsert, within_range
 from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
 
@@ -25,7 +25,7 @@ def find_violations(staged: DataFrame) -> DataFrame:
     # Judging each row first keeps its other columns out of the join.
     lines = staged.select("line_id", "id", broken_rules(ROW_RULES).alias("_own"))
     return (
-        salted_join(lines, repeated, ["id"], "left", spread_by=["line_id"])
+        lookup_join(lines, repeated, ["id"], "left", spread_by=["line_id"])
         .selectExpr("line_id", "id", "concat_ws(',', if(_lines > 1, 'duplicate:id', NULL), nullif(_own, '')) AS violations")
         .withColumn("n_violations", F.regexp_count("violations", F.lit(":")))
     )
@@ -39,11 +39,16 @@ def apply_staged(staged: DataFrame, target: str, quarantine: str) -> DataFrame:
     """
     spark = staged.sparkSession
     invalid = staged.where(breaks_any(ROW_RULES)).withColumn("violations", broken_rules(ROW_RULES))
-    upsert(Table(spark, quarantine), checkpoint(invalid), ["line_id"])
+    hold(invalid, quarantine, "line_id")
 
     table = Table(spark, target, OBSERVATIONS)
-    winners = latest_by(staged.where(~breaks_any(ROW_RULES)), ["id"], ["line_id"]).select(*OBSERVATIONS)
-    stored = within_range(table.read(), staged, "id").select("id", F.struct(*OBSERVATIONS).alias("_stored"))
+    winners = checkpoint(latest_by(staged.where(~breaks_any(ROW_RULES)), ["id"], ["line_id"]).select(*OBSERVATIONS))
+    # Picking out the stored rows by id first keeps the rest of the table out of the comparison's shuffle.
+    stored = (
+        within_range(table.read(), winners, "id")
+        .join(broadcast_if_small(winners.select("id")), "id", "left_semi")
+        .select("id", F.struct(*OBSERVATIONS).alias("_stored"))
+    )
     changes = checkpoint(
         winners.join(stored, "id", "left")
         .where(~F.struct(*OBSERVATIONS).eqNullSafe(F.col("_stored")))

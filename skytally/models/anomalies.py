@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.conditions import is_plausible, is_second_copy
-from skytally.operators.skew import salted_join
+from skytally.operators.skew import lookup_join
 from skytally.schemas import PLACE
 from skytally.sources.scratch import checkpoint
 
@@ -81,7 +81,7 @@ def score_readings(observations: DataFrame, normals: DataFrame) -> DataFrame:
     )
     factors = " ".join(f"WHEN abs({name}_z) THEN '{name}'" for name in MIN_SPREADS)
     return (
-        salted_join(readings, normals, _CELL, "left", spread_by=["id"])
+        lookup_join(readings, normals, _CELL, "left", spread_by=["id"])
         .selectExpr("id", *PLACE, "created_at", *deviations)
         .withColumn("anomaly_score", F.greatest(*(F.abs(f"{name}_z") for name in MIN_SPREADS)))
         .selectExpr("*", f"CASE anomaly_score {factors} END AS main_factor", f"anomaly_score >= {ANOMALOUS_SCORE} AS is_anomalous")

@@ -9,7 +9,7 @@ from skytally.functions.times import micros_between, moment
 from skytally.ingest.replies import answered_names
 from skytally.monitoring.requests import each_request
 from skytally.operators.components import connected_components
-from skytally.operators.skew import salted_join
+from skytally.operators.skew import lookup_join
 
 
 def freshness(locations: DataFrame, responses: DataFrame, as_of: datetime) -> DataFrame:
@@ -38,5 +38,5 @@ def alias_groups(responses: DataFrame) -> DataFrame:
     links = answered_names(responses).where("city != '' AND name != ''").toDF("a", "b").distinct()
     members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
-    named = salted_join(members, groups, ["component"], "inner", spread_by=["node"])
+    named = lookup_join(members, groups, ["component"], "inner", spread_by=["node"])
     return named.selectExpr("node AS city_name", "group_name", "group_size")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.ordering import number_rows
+from skytally.operators.skew import broadcast_if_small
+from skytally.sources.scratch import checkpoint
 
 
 def exact_percentiles(
@@ -23,5 +25,6 @@ def exact_percentiles(
     wanted = groups.withColumn("_percent", F.explode(F.lit(sorted(set(percents.values()))))).withColumn(
         "_position", F.expr("_first + greatest((_percent * n_values + 99) div 100 - 1, 0)")
     )
-    picks = (F.max(F.when(F.col("_percent") == percent, F.col(value))).alias(name) for name, percent in percents.items())
-    return ranked.select("_position", value).join(wanted, "_position").groupBy(*keys, "n_rows", "n_values").agg(*picks)
+    found = ranked.select("_position", value).join(broadcast_if_small(checkpoint(wanted)), "_position")
+    picks = (F.expr(f"max(if(_percent = {percent}, {value}, NULL)) AS {name}") for name, percent in percents.items())
+    return found.groupBy(*keys, "n_rows", "n_values").agg(*picks)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.components import connected_components
-from skytally.operators.skew import salted_join
+from skytally.operators.skew import lookup_join, salted_join
 from skytally.sources.scratch import checkpoint
 
 EARTH_RADIUS_KM = 6371
@@ -119,5 +119,5 @@ def connect_sites(sites: DataFrame, scope: str, radius_km: float) -> DataFrame:
     confirmed = salted_join(doubtful, _as_others(points), ["_other_cell"], "left_semi", SITE, on=F.expr(_is_near(reach)))
     links = certain.union(confirmed.select("_cell", "_other_cell").distinct()).toDF("a", "b")
     labels = connected_components(links).withColumnRenamed("node", "_cell")
-    labelled = salted_join(points, labels, ["_cell"], "left", spread_by=SITE)
-    return checkpoint(labelled.selectExpr(*sites.columns, "coalesce(component, _cell) AS component"))
+    labelled = lookup_join(points, labels, ["_cell"], "left", spread_by=SITE)
+    return labelled.selectExpr(*sites.columns, "coalesce(component, _cell) AS component")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.session import parallelism
+from skytally.sources.scratch import checkpoint
 
 # A key is hot when it holds more than one task's share of the rows, within these two bounds.
 HOT_KEY_FLOOR_SETTING = "spark.skytally.hotKeyMinRows"
@@ -14,6 +15,10 @@ _HOT_KEY_CEILING = 5_000_000
 
 MAX_HOT_KEYS = 256
 
+# The most that is ever broadcast, in bytes of rows in memory.
+BROADCAST_LIMIT_SETTING = "spark.skytally.broadcastBytes"
+_BROADCAST_LIMIT = 64 << 20
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hottest keys, `MAX_HOT_KEYS` at most. Only the key columns are read."""
@@ -61,6 +66,26 @@ def salted_join(
     return joined.drop("_salt", *right_keys.values())
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    texts = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name, sql_type in rows.dtypes if sql_type == "string")
+    size = rows.selectExpr(f"sum({8 * (len(rows.columns) + 1)}L{texts})").first()[0] or 0
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure checkpointed rows without nested columns, and mark them for broadcast if they are within the limit."""
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+
+
+def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """`salted_join` for a flat `right` that is often small: if it measures so, `left` is not shuffled at all."""
+    right = checkpoint(right)
+    if _fits_broadcast(right):
+        joined = left.join(F.broadcast(right), list(keys), how)
+        return joined.select(*left.columns, *joined.columns[len(left.columns) :])
+    return salted_join(left, right, keys, how, spread_by)
+
+
 def fill_cluster(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan over all cores before costly per-row work, if it has far fewer splits than that.
 

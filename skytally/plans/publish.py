@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.reports import raw, typed
 from skytally.reports.questions import Criteria, Question
-from skytally.sources.scratch import scratch_table
+from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
 
 
@@ -21,19 +21,20 @@ def _publish(rows: DataFrame, questions: Mapping[str, Question], criteria: Crite
     def publish_one(name: str) -> DataFrame:
         answer = questions[name](rows, criteria)
         table = Table(spark, f"{target}/{name}")
-        table.replace(answer.report)
-        written = table.read()
-        matches = written if answer.matches is answer.report else answer.matches
-        rows_matched = matches.agg(F.count("*")).scalar().alias("rows_matched")
-        return written.agg(F.count("*").alias("rows_written")).select(F.lit(name).alias("report"), rows_matched, "*")
+        written = table.read(table.replace(answer.report))
+        if answer.matches is answer.report:
+            return written.selectExpr(f"'{name}'", "1", "1")
+        return written.selectExpr(f"'{name}'", "0", "1").union(answer.matches.selectExpr(f"'{name}'", "1", "0"))
 
     with ThreadPoolExecutor(len(questions)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(publish_one), name) for name in questions]
-    return reduce(DataFrame.union, (run.result() for run in runs))
+    zeros = spark.range(1).select(F.explode(F.lit(list(questions))), F.lit(0), F.lit(0))
+    tallies = reduce(DataFrame.union, (run.result() for run in runs), zeros).toDF("report", "matched", "written")
+    return tallies.groupBy("report").agg(F.sum("matched").alias("rows_matched"), F.sum("written").alias("rows_written"))
 
 
 def publish_typed(observations: DataFrame, criteria: Criteria, target: str) -> DataFrame:
-    """Write the typed reports under `target`. Returns, lazily, how many rows each matched and wrote.
+    """Write the typed reports under `target`, and return how many rows each matched and wrote.
 
     Each report scans only its own columns with its own filter pushed down, which costs less than a shared copy.
     """
@@ -41,8 +42,14 @@ def publish_typed(observations: DataFrame, criteria: Criteria, target: str) -> D
 
 
 def publish_raw(records: DataFrame, criteria: Criteria, target: str) -> DataFrame:
-    """Write the raw reports under `target`. Returns, lazily, how many rows each matched and wrote.
+    """Write the raw reports under `target`, and return how many rows each matched and wrote.
 
-    Parsing is nearly all of the work, so it is done once, into a columnar table that all reports read.
+    Parsing is nearly all of the work, so it is done once, into a columnar cache that spills to disk.
     """
-    return _publish(scratch_table(raw.parsed(records)), raw.QUESTIONS, criteria, target)
+    parsed = raw.parsed(records).persist()
+    try:
+        # Reports that started on a cold cache would each parse for themselves.
+        parsed.count()
+        return checkpoint(_publish(parsed, raw.QUESTIONS, criteria, target))
+    finally:
+        parsed.unpersist()

@@ -1,4 +1,4 @@
-"""Turning replica deliveries into a typed table that holds the current version of each source row."""
+"""Setting malformed replica records aside, and merging the others into a table of current rows."""
 
 from itertools import pairwise
 
@@ -8,25 +8,33 @@ from pyspark.sql import functions as F
 from skytally.operators.latest import latest_by
 from skytally.replication.payloads import PAYLOAD, validate
 from skytally.schemas import RAW_RECORDS
-from skytally.sources.merge import merge, upsert
+from skytally.sources.merge import fold_in, hold, insert_new
 from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
 
 
-def set_aside_malformed(records: DataFrame, quarantine: str) -> DataFrame:
-    """Quarantine the malformed records, payload unchanged, and return all others with typed fields.
+def _quarantine_malformed(checked: DataFrame, quarantine: str) -> Table:
+    """Keep the malformed records with their payloads unchanged. A replayed record is not added again."""
+    return hold(checked.where("reason IS NOT NULL").select(*RAW_RECORDS, "reason", "bad_fields"), quarantine, "raw_id")
 
-    Payloads are parsed once for both. The quarantine is keyed by `raw_id`, so a replay adds nothing to it.
-    """
+
+def pass_on_well_formed(records: DataFrame, target: str, quarantine: str) -> None:
+    """Quarantine the malformed records, and add all others, unchanged, to the raw table at `target`."""
+    held = _quarantine_malformed(validate(records), quarantine)
+    # What is not in quarantine is well-formed, which spares a second parse.
+    others = records.join(held.read().select("raw_id"), "raw_id", "left_anti")
+    insert_new(Table(records.sparkSession, target), others, "raw_id")
+
+
+def set_aside_malformed(records: DataFrame, quarantine: str) -> DataFrame:
+    """Quarantine the malformed records, and return the others as typed versions of their source rows."""
     checked = checkpoint(validate(records).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")))
-    malformed = checked.where("reason IS NOT NULL").select(*RAW_RECORDS, "reason", "bad_fields")
-    upsert(Table(records.sparkSession, quarantine), checkpoint(malformed), ["raw_id"])
-    return checked.where("reason IS NULL").drop("payload", "reason", "bad_fields")
+    _quarantine_malformed(checked, quarantine)
+    return checked.where("reason IS NULL").select("source_id", "raw_id", *(name for name in PAYLOAD if name != "id"))
 
 
-def current_versions(typed_records: DataFrame) -> DataFrame:
-    """The last delivered record of each source row."""
-    versions = typed_records.select("source_id", "raw_id", *(field for field in PAYLOAD if field != "id"))
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The last delivered version of each source row."""
     return latest_by(versions, ["source_id"], ["raw_id"])
 
 
@@ -35,9 +43,8 @@ def merge_load(records: DataFrame, target: str, quarantine: str) -> None:
 
     The greater `raw_id` wins and malformed records never count, so loads may come in any order or twice.
     """
-    incoming = checkpoint(current_versions(set_aside_malformed(records, quarantine)))
-    table = Table(records.sparkSession, target)
-    merge(table, incoming, ["source_id"], lambda stored, new: current_versions(stored.unionByName(new)))
+    versions = set_aside_malformed(records, quarantine)
+    fold_in(Table(records.sparkSession, target), versions, ["source_id"], current_versions)
 
 
 def merge_backlog(records: DataFrame, target: str, quarantine: str, loads: int) -> None:

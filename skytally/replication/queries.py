@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.conditions import is_second_copy
 from skytally.functions.times import iso_text
 from skytally.replication import audit, log_reports, payloads, shards
-from skytally.replication.current import merge_backlog, set_aside_malformed
+from skytally.replication.current import merge_backlog, pass_on_well_formed
 from skytally.replication.sync import FULL, INCREMENTAL, Replication, sync
 from skytally.schemas import OBSERVATIONS
 from skytally.sources.datasets import branch, load, load_for_parsing
@@ -65,9 +65,9 @@ def sync_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica records that are quarantined because they do not match the source's schema."""
-    quarantine = scratch_folder(spark, "rejects")
-    set_aside_malformed(load_for_parsing(spark, data_dir, "raw_records"), quarantine)
-    return read_table(spark, quarantine).select("raw_id", "sync_id", "source_id", "reason", "bad_fields")
+    folder = scratch_folder(spark, "rejects")
+    pass_on_well_formed(load_for_parsing(spark, data_dir, "raw_records"), f"{folder}/accepted", f"{folder}/quarantine")
+    return read_table(spark, f"{folder}/quarantine").select("raw_id", "sync_id", "source_id", "reason", "bad_fields")
 
 
 def merge_replica_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,19 +128,20 @@ def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_stage_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each replication run spent its time."""
-    return log_reports.stage_timings(load(spark, data_dir, "sync_logs"))
+    return log_reports.stage_timings(load_for_parsing(spark, data_dir, "sync_logs"))
 
 
 def sync_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status, volume, duration and throughput of each replication run."""
-    return log_reports.run_report(load(spark, data_dir, "sync_logs"))
+    return log_reports.run_report(load_for_parsing(spark, data_dir, "sync_logs"))
 
 
 def sync_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replicator's failures per day and kind."""
-    return log_reports.failure_report(load(spark, data_dir, "sync_logs"))
+    return log_reports.failure_report(load_for_parsing(spark, data_dir, "sync_logs"))
 
 
 def sync_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run reported as committed, beside what landed in the replica."""
-    return log_reports.delivery_audit(load(spark, data_dir, "sync_logs"), load(spark, data_dir, "raw_records"))
+    logs = load_for_parsing(spark, data_dir, "sync_logs")
+    return log_reports.delivery_audit(logs, load(spark, data_dir, "raw_records"))

@@ -1,4 +1,8 @@
-"""Changing rows of an unpartitioned `Table` by rewriting only the files that hold them."""
+"""Changing rows of an unpartitioned `Table` by rewriting only the files that hold them.
+
+Files are written in key order, so rows that change together lie together and old files are left alone.
+Keys are never null.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from math import ceil
@@ -6,7 +10,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.skew import broadcast_if_small
 from skytally.sources import files
+from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
 
 # Files below this size are worth merging, and a table below it is rewritten without searching it first.
@@ -16,13 +22,20 @@ _MAX_SMALL_TABLE_PATHS = 8
 
 TARGET_FILE_BYTES = 256 << 20
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Given the stored and the incoming rows, the stored rows that the incoming ones could touch.
+Narrowing = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _small_file_bytes(table: Table) -> int:
     return int(table.spark.conf.get(SMALL_FILE_SETTING, str(_SMALL_FILE_BYTES)))
 
 
+def _is_small(table: Table) -> bool:
+    if len(table.paths) > _MAX_SMALL_TABLE_PATHS:
+        return False
+    return sum(files.size(table.spark, path) for path in table.paths) <= _small_file_bytes(table)
+
+
 def within_range(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
     """The stored rows whose `column` lies in the span of the incoming ones, as a filter Parquet can skip by."""
     low, high = incoming.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
@@ -30,53 +43,77 @@ def within_range(stored: DataFrame, incoming: DataFrame, column: str) -> DataFra
     return stored.where(F.col(column).between(F.lit(low).cast(sql_type), F.lit(high).cast(sql_type)))
 
 
-def _touched_paths(table: Table, incoming: DataFrame, keys: Sequence[str], narrow: Combine | None) -> list[str]:
-    few = len(table.paths) <= _MAX_SMALL_TABLE_PATHS
-    if few and sum(files.size(table.spark, path) for path in table.paths) <= _small_file_bytes(table):
-        return table.paths
+def _keys_of(incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return broadcast_if_small(checkpoint(incoming.select(*keys).distinct()))
+
+
+def _touched_files(table: Table, incoming: DataFrame, keys: DataFrame, narrow: Narrowing | None = None) -> list[str]:
+    """The files that hold any of the `keys`. Only key columns are read, and only where statistics allow a match."""
     stored = table.read().withColumn("_file", F.col("_metadata.file_path"))
-    nearby = narrow(stored, incoming) if narrow else within_range(stored, incoming, keys[0])
-    touched = nearby.join(incoming.select(*keys).distinct(), list(keys), "left_semi").select("_file").distinct()
+    nearby = narrow(stored, incoming) if narrow else within_range(stored, keys, keys.columns[0])
+    touched = nearby.join(keys, keys.columns, "left_semi").select("_file").distinct()
     return [files.from_uri(table.spark, uri) for (uri,) in touched.collect()]
 
 
-def merge(
+def _rewrite(table: Table, paths: list[str], rows: DataFrame, order: Sequence[str], marks: Mapping | None) -> None:
+    table.commit(table.stage(rows.repartitionByRange(*order).sortWithinPartitions(*order)), paths, marks)
+
+
+def upsert(
     table: Table,
     incoming: DataFrame,
     keys: Sequence[str],
-    combine: Combine,
     *,
-    narrow: Combine | None = None,
     order: Sequence[str] | None = None,
     marks: Mapping | None = None,
 ) -> None:
-    """Replace the files that share a key with `incoming` by `combine(their rows, incoming)`, in one commit.
-
-    Files are written in `order` (by default that of the keys), so that rows which change together lie
-    together and old files are left alone. `narrow(stored, incoming)` limits the search for touched files;
-    by default it keeps the incoming range of the first key. Keys are never null. `incoming` is read more
-    than once, so checkpoint it first.
-    """
-    touched = _touched_paths(table, incoming, keys, narrow)
-    rows = combine(table.read(touched), incoming).select(*incoming.columns) if touched else incoming
-    order = order or keys
-    table.commit(table.stage(rows.repartitionByRange(*order).sortWithinPartitions(*order)), touched, marks)
-
-
-def upsert(
+    """Insert `incoming` in place of all stored rows with the same keys, in one commit."""
+    touched = table.paths
+    if touched:
+        incoming = checkpoint(incoming)
+        replaced = incoming.select(*keys).distinct()
+        if not _is_small(table):
+            replaced = _keys_of(incoming, keys)
+            touched = _touched_files(table, incoming, replaced)
+        incoming = incoming.unionByName(table.read(touched).join(replaced, list(keys), "left_anti"))
+    _rewrite(table, touched, incoming, order or keys, marks)
+
+
+def fold_in(
     table: Table,
     incoming: DataFrame,
     keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
     *,
+    narrow: Narrowing | None = None,
     order: Sequence[str] | None = None,
     marks: Mapping | None = None,
 ) -> None:
-    """Insert `incoming` in place of all stored rows with the same keys."""
-
-    def supersede(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return new.unionByName(stored.join(new.select(*keys).distinct(), list(keys), "left_anti"))
+    """Keep the table equal to `reduce` of all rows that were ever folded in, in one commit.
 
-    merge(table, incoming, keys, supersede, order=order, marks=marks)
+    `reduce` combines only rows of equal `keys`, and must accept its own output as input. `narrow` limits the
+    search for stored rows to combine with; by default it keeps the incoming range of the first key.
+    """
+    touched = table.paths
+    if not _is_small(table):
+        incoming = checkpoint(reduce(incoming))
+        touched = _touched_files(table, incoming, _keys_of(incoming, keys), narrow)
+    if touched:
+        incoming = incoming.unionByName(table.read(touched).select(*incoming.columns))
+    _rewrite(table, touched, reduce(incoming), order or keys, marks)
+
+
+def insert_new(table: Table, incoming: DataFrame, key: str) -> None:
+    """Append the rows whose `key` the table lacks, so that offering them again adds nothing."""
+    new = incoming.join(table.read().select(key), key, "left_anti") if table.paths else incoming
+    table.append(new.select(*incoming.columns))
+
+
+def hold(rejects: DataFrame, quarantine: str, key: str) -> Table:
+    """Add the rejects that the table at `quarantine` lacks. They are sparse, so they are gathered into few files."""
+    table = Table(rejects.sparkSession, quarantine)
+    insert_new(table, rejects.hint("rebalance"), key)
+    return table
 
 
 def merge_small_files(table: Table, order: Sequence[str]) -> int:

@@ -33,17 +33,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, into Parquet: slower to write than a checkpoint, but readers can prune it."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def checkpoint_in_loop(rows: DataFrame, step: int) -> DataFrame:
     """`checkpoint` for step 0, 1, 2, ... of an iteration.
 
     A checkpoint inherits the optimiser's size estimate, which every self-join squares until planning
     stalls on the number alone. Every fourth step therefore goes through Parquet, whose size is measured.
     """
-    return scratch_table(rows) if step % 4 == 3 else checkpoint(rows)
+    if step % 4 != 3:
+        return checkpoint(rows)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

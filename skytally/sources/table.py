@@ -49,6 +49,7 @@ class Table:
         self.partition_by: str | None = state.get("partition_by", partition_by)
         self.marks: dict = state.get("marks", {})
         self.paths = [f"{self.path}/{p}" if p.startswith(LOADS) else p for p in state.get("paths", [])]
+        self._staged_schema: Mapping[str, str] | None = None
         if partition_by and partition_by != self.partition_by:
             raise ValueError(f"{self.path} is not partitioned by {partition_by}")
 
@@ -99,9 +100,7 @@ class Table:
         """Write `rows` where no reader looks yet, and return the paths to `commit`."""
         if not self.version and files.entries(self.spark, self.path):
             raise ValueError(f"{self.path} holds other files; adopt them into a table in a new folder")
-        if self.paths and dict(rows.dtypes) != dict(self.schema):
-            raise ValueError(f"the columns {rows.dtypes} do not match those of {self.path}")
-        self.schema = dict(rows.dtypes)
+        self._staged_schema = dict(rows.dtypes)
         folder = f"{self.path}/{LOADS}/load=v{self.version + 1}-{uuid4().hex}"
         if not self.partition_by:
             rows.write.parquet(folder)
@@ -111,26 +110,33 @@ class Table:
 
     def commit(self, add: Sequence[str] = (), retire: Iterable[str] = (), marks: Mapping | None = None) -> list[str]:
         """Add staged paths, take out folders or single files and update marks, all at once. Returns `add`."""
-        retire = set(retire)
-        thinned = {_parent(path) for path in retire}
-        paths = []
-        for path in self.paths:
-            paths += [entry.path for entry in files.entries(self.spark, path)] if path in thinned else [path]
-        paths = [path for path in paths if path not in retire] + list(add)
+        kept = self._without(set(retire))
+        schema = self._staged_schema or self.schema
+        if kept and schema != self.schema:
+            raise ValueError(f"the columns {schema} do not match those of {self.path}")
         state = {
-            "schema": self.schema,
+            "schema": schema,
             "partition_by": self.partition_by,
             "marks": {**self.marks, **(marks or {})},
-            "paths": [path.removeprefix(f"{self.path}/") for path in paths],
-            "appended": [] if retire else [path.removeprefix(f"{self.path}/") for path in add],
+            "paths": [path.removeprefix(f"{self.path}/") for path in (*kept, *add)],
+            "appended": [path.removeprefix(f"{self.path}/") for path in add] if kept == self.paths else [],
         }
         try:
             files.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.path) from error
-        self.version, self.marks, self.paths = self.version + 1, state["marks"], paths
+        self.version += 1
+        self.schema, self.marks, self.paths = schema, state["marks"], [*kept, *add]
         return list(add)
 
+    def _without(self, retire: set[str]) -> list[str]:
+        """The table's paths but those in `retire`. A folder that loses some files gives way to its others."""
+        thinned = {_parent(path) for path in retire}
+        paths = []
+        for path in self.paths:
+            paths += [entry.path for entry in files.entries(self.spark, path)] if path in thinned else [path]
+        return [path for path in paths if path not in retire]
+
     def append(self, rows: DataFrame, marks: Mapping | None = None) -> list[str]:
         """Add `rows` and return the paths that hold them."""
         return self.commit(self.stage(rows), marks=marks)

@@ -17,8 +17,7 @@ from skytally.operators.latest import latest_by
 from skytally.replication import payloads
 from skytally.reports.raw import RECENCY
 from skytally.schemas import PLACE
-from skytally.sources.merge import Combine, merge
-from skytally.sources.scratch import checkpoint
+from skytally.sources.merge import Narrowing, fold_in
 from skytally.sources.table import Table
 from skytally.streaming.ingestion import first_deliveries
 from skytally.streaming.runner import Marks, StreamOptions, start_into_table
@@ -30,16 +29,15 @@ def _start_reducing(
     keys: Sequence[str],
     target: str,
     options: StreamOptions,
-    narrow: Combine | None = None,
+    narrow: Narrowing | None = None,
     order: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Keep `reduce(all parts so far)` at `target`. `reduce` must accept its own output as parts."""
 
-    def fold_in(table: Table, rows: DataFrame, marks: Marks) -> None:
-        batch = checkpoint(reduce(rows))
-        merge(table, batch, keys, lambda old, new: reduce(old.unionByName(new)), narrow=narrow, order=order, marks=marks)
+    def write(table: Table, rows: DataFrame, marks: Marks) -> None:
+        fold_in(table, rows, keys, reduce, narrow=narrow, order=order, marks=marks)
 
-    return start_into_table(parts, target, options, fold_in)
+    return start_into_table(parts, target, options, write)
 
 
 def start_latest_per_city(records: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:

@@ -11,7 +11,7 @@ from skytally.schemas import READING
 from skytally.sources.table import Table
 
 MONTH = "month"
-SORT_ORDER = ["country", "city", "created_at"]
+FILE_ORDER = [MONTH, "country", "city", "created_at"]
 
 # Spark has no unsigned integers, so each takes the next wider signed type and this greatest value.
 UNSIGNED_MAXIMA = {"humidity": 255, "pressure": 65_535, "wind_direction": 65_535, "visibility": 4_294_967_295}
@@ -65,11 +65,9 @@ def conform(rows: DataFrame, load_time: datetime) -> DataFrame:
 def in_file_order(rows: DataFrame, tiebreak: Column, ranges: int | None = None) -> DataFrame:
     """Arrange rows so that each month's files are sorted and do not overlap.
 
-    Ranges follow the data, so a large month or city gets as many tasks as it needs; `tiebreak` tells rows
-    of the same place and second apart, so that even those can be cut. Spark chooses the number of `ranges`
-    unless it is given.
+    Ranges follow the data, so a large month or city gets as many tasks as it needs; `tiebreak` tells rows of
+    the same place and second apart, so that even those can be cut. By default Spark sizes the `ranges`.
     """
-    order = [MONTH, *SORT_ORDER]
     count = [ranges] if ranges else []
-    ranged = rows.withColumn("_tiebreak", tiebreak).repartitionByRange(*count, *order, "_tiebreak")
-    return ranged.drop("_tiebreak").sortWithinPartitions(*order)
+    ranged = rows.withColumn("_tiebreak", tiebreak).repartitionByRange(*count, *FILE_ORDER, "_tiebreak")
+    return ranged.drop("_tiebreak").sortWithinPartitions(*FILE_ORDER)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.latest import latest_by
-from skytally.sources.merge import upsert, within_range
+from skytally.sources.merge import hold, within_range
 from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
 from skytally.warehouse.layout import BACKFILL_ID, MONTH, WAREHOUSE, conform, in_file_order, open_warehouse, rejected
@@ -26,9 +26,8 @@ def load_snapshot(rows: DataFrame, target: str, quarantine: str, load_time: date
 
 def append_rows(rows: DataFrame, target: str, quarantine: str, load_time: datetime) -> None:
     """Add `rows` as new files. This is cheap but splits the months it touches; compaction mends them."""
-    spark = rows.sparkSession
-    upsert(Table(spark, quarantine), checkpoint(rejected(rows)), ["id"])
-    open_warehouse(spark, target).append(_as_stored(rows, load_time))
+    hold(rejected(rows), quarantine, "id")
+    open_warehouse(rows.sparkSession, target).append(_as_stored(rows, load_time))
 
 
 def late_readings(staged: DataFrame, observations: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def backfill(late: DataFrame, target: str, quarantine: str, load_time: datetime)
     """
     spark = late.sparkSession
     late = checkpoint(late)
-    upsert(Table(spark, quarantine), rejected(late), ["id"])
+    hold(rejected(late), quarantine, "line_id")
 
     table = open_warehouse(spark, target)
     applied = table.read().select(BACKFILL_ID).where(F.col(BACKFILL_ID).isNotNull())

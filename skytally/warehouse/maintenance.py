@@ -1,6 +1,7 @@
 """Retention and compaction of a table that is partitioned by month."""
 
 from datetime import datetime
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from skytally.functions.times import as_utc, moment
 from skytally.sources import files
 from skytally.sources.merge import TARGET_FILE_BYTES
-from skytally.warehouse.layout import MONTH, in_file_order, open_warehouse
+from skytally.warehouse.layout import FILE_ORDER, MONTH, in_file_order, open_warehouse
 
 RETENTION_YEARS = 1
 
@@ -45,15 +46,28 @@ def expire(spark: SparkSession, target: str, as_of: datetime, years: int = RETEN
     return months.select(moment(as_of).alias("as_of"), MONTH, rows_removed, "rows_kept", "oldest_kept")
 
 
-def compact(spark: SparkSession, target: str) -> list[int]:
-    """Rewrite each month that appends have split into one sorted run of large files; return those months."""
+def compact(spark: SparkSession, target: str, file_bytes: int = TARGET_FILE_BYTES) -> list[int]:
+    """Rewrite each month that appends have split as one sorted run of large files, and return those months.
+
+    All months are written by one job and committed together. None ends up with more files than it had.
+    """
     table = open_warehouse(spark, target)
-    months = sorted(int(month) for month, folders in table.partitions().items() if len(folders) > 1)
-    if months:
-        paths = table.paths_of(months)
-        ranges = ceil(sum(files.size(spark, path) for path in paths) / TARGET_FILE_BYTES)
-        table.replace_partitions(in_file_order(table.read(paths), F.monotonically_increasing_id(), ranges))
-    return months
+    split = {int(month): folders for month, folders in table.partitions().items() if len(folders) > 1}
+    single_file_months, parts = [], []
+    for month, folders in split.items():
+        sizes = [entry.size for folder in folders for entry in files.entries(spark, folder)]
+        file_count = min(ceil(sum(sizes) / file_bytes), len(sizes))
+        if file_count == 1:
+            single_file_months.append(month)
+        else:
+            parts.append(in_file_order(table.read(folders), F.monotonically_increasing_id(), file_count))
+    if single_file_months:
+        task = F.array_position(F.lit(single_file_months), F.col(MONTH)).cast("int")
+        rows = table.read(table.paths_of(single_file_months))
+        parts.append(rows.repartitionById(len(single_file_months), task))
+    if parts:
+        table.replace_partitions(reduce(DataFrame.union, parts).sortWithinPartitions(*FILE_ORDER))
+    return sorted(split)
 
 
 def describe_months(spark: SparkSession, target: str) -> DataFrame:
