@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,16 @@ PACKAGES = ("reports", "ingest", "replication", "warehouse", "plans", "monitorin
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def named_queries() -> dict[str, Query]:
-    """Each query by its name."""
-    modules = (import_module(f"skytally.{package}.queries") for package in PACKAGES)
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a `queries` module defines."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """Each query by its name."""
+    modules = (import_module(f"skytally.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}

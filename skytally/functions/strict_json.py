@@ -8,6 +8,8 @@ keep their JSON type and tell a JSON null from an absent key.
 Callers generate one expression per field, so the helpers take and return SQL text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -33,24 +35,30 @@ def computed_once(rows: DataFrame, expression: str, alias: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {alias}")
 
 
-def with_object(rows: DataFrame, text: str, fields: list[str], alias: str) -> DataFrame:
+def with_object(
+    rows: DataFrame, text: str, fields: Sequence[str], alias: str, leaves: Sequence[str] | None = None
+) -> DataFrame:
     """Add the struct `alias` with the given "name type" fields of the JSON object in `text`.
 
     The struct is null unless `text` is one whole object. A mistyped field is null and leaves the others intact.
+    `from_json` may take a syntax error inside a field for a wrong type, so a text that yields any null is
+    checked again. If some fields are structs, `leaves` must list the dotted paths of all their members too.
     """
     parsed = _parse_with_marker(text, f"struct<{', '.join([*fields, f'{_MARKER} boolean'])}>")
-    return _with_first_element(rows, parsed, f"get(_parsed, 1).{_MARKER}", alias)
+    leaves = [field.split()[0] for field in fields] if leaves is None else leaves
+    is_complete = " AND ".join(f"get(_parsed, 0).{leaf} IS NOT NULL" for leaf in leaves) or "true"
+    is_whole = f"get(_parsed, 1).{_MARKER} AND ({is_complete} OR {is_one_value(text)})"
+    return computed_once(rows, _first_element(parsed, is_whole), alias)
 
 
-def with_members(rows: DataFrame, text: str, alias: str) -> DataFrame:
-    """Add the map `alias` from each key of the JSON object in `text` to its value as a variant."""
+def members(text: str) -> str:
+    """The map from each key of the JSON object in `text` to its value as a variant; null unless it is one whole object."""
     parsed = _parse_with_marker(text, "map<string, variant>")
-    return _with_first_element(rows, parsed, f"map_contains_key(get(_parsed, 1), '{_MARKER}')", alias)
+    return _first_element(parsed, f"map_contains_key(get(_parsed, 1), '{_MARKER}')")
 
 
-def _with_first_element(rows: DataFrame, parsed: str, has_marker: str, alias: str) -> DataFrame:
-    first = f"if(size(_parsed) = 2 AND {has_marker}, get(_parsed, 0), NULL) AS {alias}"
-    return computed_once(rows, parsed, "_parsed").selectExpr("* EXCEPT (_parsed)", first)
+def _first_element(parsed: str, is_whole: str) -> str:
+    return f"transform(array({parsed}), _parsed -> if(size(_parsed) = 2 AND {is_whole}, _parsed[0], NULL))[0]"
 
 
 def lookup(text: str, key: str, sql_type: str) -> str:
@@ -58,13 +66,11 @@ def lookup(text: str, key: str, sql_type: str) -> str:
 
     Each lookup parses the text anew, so jobs use `with_object`; this is for ad hoc SQL.
     """
-    value = f"get(parsed, 0)[{key}]"
-    kinds = {"double": "number", "boolean": "boolean", "string": "string"}
-    typed = integer_of(value)
+    typed = integer_of("_value")
     if sql_type != "bigint":
-        typed = f"if({json_type(type_tag(value))} = '{kinds[sql_type]}', try_cast({value} AS {sql_type}), NULL)"
-    is_whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_MARKER}')"
-    return f"transform(array({_parse_with_marker(text, 'map<string, variant>')}), parsed -> if({is_whole}, {typed}, NULL))[0]"
+        kind = "number" if sql_type == "double" else sql_type
+        typed = f"if({json_type(type_tag('_value'))} = '{kind}', try_cast(_value AS {sql_type}), NULL)"
+    return f"transform(array({members(text)}[{key}]), _value -> {typed})[0]"
 
 
 def is_one_value(text: str) -> str:

@@ -47,6 +47,7 @@ def _reply_schema(leaf_type: Callable[[str], str]) -> list[str]:
 
 _TYPED_SCHEMA = _reply_schema(strict_json.field_type)
 _UNTYPED_SCHEMA = _reply_schema(lambda _: "variant")
+_LEAVES = [path.partition(_FIRST)[0] for path, _ in REPLY_FIELDS.values()]
 
 
 def _field(reply: str, path: str) -> str:
@@ -93,10 +94,10 @@ def screen(responses: DataFrame) -> DataFrame:
         for column, (path, sql_type) in REPLY_FIELDS.items()
     )
     lacks_value = " OR ".join(f"_values.{column} IS NULL" for column in REPLY_FIELDS)
-    rows = strict_json.with_object(responses, "if(status_code = 200, body, NULL)", _TYPED_SCHEMA, "_typed")
+    rows = strict_json.with_object(responses, "if(status_code = 200, body, NULL)", _TYPED_SCHEMA, "_typed", _LEAVES)
     rows = rows.selectExpr("* EXCEPT (_typed)", f"if(_typed IS NULL, NULL, struct({values})) AS _values")
     rows = strict_json.with_object(
-        rows, f"if(_values IS NOT NULL AND ({lacks_value}), body, NULL)", _UNTYPED_SCHEMA, "_untyped"
+        rows, f"if(_values IS NOT NULL AND ({lacks_value}), body, NULL)", _UNTYPED_SCHEMA, "_untyped", leaves=[]
     )
     return strict_json.computed_once(rows, _outcome(), "outcome").selectExpr(
         "* EXCEPT (_values, _untyped)", f"if(outcome = '{OK}', _values, NULL) AS delivered"
@@ -133,7 +134,8 @@ def answered_names(responses: DataFrame) -> DataFrame:
 def field_coverage(responses: DataFrame) -> DataFrame:
     """Per reply field, how many 200 replies deliver it, hold a null there, or lack it and so get its default."""
     paths = [path for path, _ in REPLY_FIELDS.values()]
-    replies = strict_json.with_object(responses.where("status_code = 200"), "body", _UNTYPED_SCHEMA, "_untyped")
+    answered = responses.where("status_code = 200")
+    replies = strict_json.with_object(answered, "body", _UNTYPED_SCHEMA, "_untyped", _LEAVES)
     # One letter per field keeps the rows narrow while redeliveries are dropped.
     letters = ", ".join(
         f"CASE WHEN {field} IS NULL THEN 'a' WHEN is_variant_null({field}) THEN 'n' ELSE 'p' END"

@@ -1,6 +1,6 @@
 """Grouping places with similar weather."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,16 @@ def _standardised(places: DataFrame) -> list[Column]:
     ]
 
 
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """K-means, started again more thoroughly if many equal places left a cluster unused."""
+    for attempt, init_steps in enumerate((2, 2 * clusters, 4 * clusters)):
+        kmeans = KMeans(k=clusters, seed=seed + attempt, initSteps=init_steps, maxIter=50, tol=0.02)
+        model = kmeans.setPredictionCol("cluster_no").fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model
+
+
 def cluster_places(observations: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
     """Each place's mean temperature, humidity and wind speed, with its k-means `cluster_no`."""
     places = checkpoint(
@@ -33,8 +43,10 @@ def cluster_places(observations: DataFrame, clusters: int = 6, seed: int = 1) ->
         .groupBy(*PLACE)
         .agg(*(F.avg(measurement).alias(name) for name, measurement in _MEANS.items()))
     )
-    if places.isEmpty():
-        return places.withColumn("cluster_no", F.lit(0))
-    points = places.withColumn("features", array_to_vector(F.array(*_standardised(places))))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    points = places.withColumn("point", F.array(*_standardised(places)))
+    distinct = sorted(row.point for row in points.select("point").distinct().take(clusters + 1))
+    if len(distinct) <= clusters:
+        position = F.array_position(F.lit(distinct).cast("array<array<double>>"), F.col("point"))
+        return points.select(*places.columns, (position - 1).cast("int").alias("cluster_no"))
+    points = points.withColumn("features", array_to_vector(F.col("point")))
+    return _fit(points, clusters, seed).transform(points).select(*places.columns, "cluster_no")

@@ -84,11 +84,9 @@ def lag_by_day(observations: DataFrame, records: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in each stream's payloads, with when it was first and last seen."""
-    tagged = (
-        strict_json.with_members(records, "payload", "members")
-        .selectExpr("stream_name", "extracted_at", "explode(members) AS (field_name, value)")
-        .selectExpr("* EXCEPT (value)", f"{strict_json.type_tag('value')} AS tag")
-    )
+    members = f"explode({strict_json.members('payload')}) AS (field_name, value)"
+    fields = records.selectExpr("stream_name", "extracted_at", members)
+    tagged = fields.selectExpr("* EXCEPT (value)", f"{strict_json.type_tag('value')} AS tag")
     return (
         tagged.groupBy("stream_name", "field_name", F.expr(strict_json.json_type("tag")).alias("json_type"))
         .agg(

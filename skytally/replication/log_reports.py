@@ -40,9 +40,12 @@ def run_report(logs: DataFrame) -> DataFrame:
     """One line per run, from its last summary. A run that logged none keeps a line of nulls."""
     runs = logs.where("sync_id IS NOT NULL")
     phases = {"read_ms": "sourceRead", "write_ms": "destinationWrite"}
-    phase_times = ", ".join(f"{phase}{end}Time bigint" for phase in phases.values() for end in ("Start", "End"))
+
+    def phase_time(name: str) -> str:
+        return integer_of(member("doc.totalStats", f"{name}Time"))
+
     numbers = (f"{name} bigint" for name in ("recordsSynced", "bytesSynced", "startTime", "endTime"))
-    summaries = _summaries(runs, "status variant", *numbers, f"totalStats struct<{phase_times}>").selectExpr(
+    summaries = _summaries(runs, "status variant", *numbers, "totalStats variant").selectExpr(
         "sync_id",
         "log_id",
         f"{string_of('doc.status')} AS status",
@@ -51,7 +54,7 @@ def run_report(logs: DataFrame) -> DataFrame:
         "doc.startTime AS start_ms",
         "try_subtract(doc.endTime, doc.startTime) AS duration_ms",
         *(
-            f"try_subtract(doc.totalStats.{phase}EndTime, doc.totalStats.{phase}StartTime) AS {name}"
+            f"try_subtract({phase_time(phase + 'End')}, {phase_time(phase + 'Start')}) AS {name}"
             for name, phase in phases.items()
         ),
     )

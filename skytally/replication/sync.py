@@ -102,13 +102,14 @@ def _position(table: Table, replication: Replication) -> tuple[int | None, int]:
 
 
 def _filter_and_reshape(rows: DataFrame, replication: Replication, cursor: int | None, emitted: Observation) -> DataFrame:
-    is_kept = F.lit(True) if replication.where is None else replication.where
-    rows = rows.observe(
+    # Filtering on a column keeps the optimiser from dropping the count together with a constant condition.
+    judged = rows.withColumn("_is_kept", F.lit(True) if replication.where is None else replication.where).observe(
         emitted,
         F.count("*").alias("emitted"),
-        F.count_if(is_kept).alias("kept"),
+        F.count_if("_is_kept").alias("kept"),
         F.greatest(F.max(replication.cursor), F.lit(cursor)).alias("cursor"),
-    ).where(is_kept)
+    )
+    rows = judged.where("_is_kept").drop("_is_kept")
     return replication.transform(rows) if replication.transform else rows
 
 

@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Endless streams checkpoint in every batch, so Spark has to release what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run the same plans again and again, so their generated code is kept, and shared between streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

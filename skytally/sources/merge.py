@@ -49,7 +49,7 @@ def _keys_of(incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _touched_files(table: Table, incoming: DataFrame, keys: DataFrame, narrow: Narrowing | None = None) -> list[str]:
     """The files that hold any of the `keys`. Only key columns are read, and only where statistics allow a match."""
-    stored = table.read().withColumn("_file", F.col("_metadata.file_path"))
+    stored = table.read_with_file("_file")
     nearby = narrow(stored, incoming) if narrow else within_range(stored, keys, keys.columns[0])
     touched = nearby.join(keys, keys.columns, "left_semi").select("_file").distinct()
     return [files.from_uri(table.spark, uri) for (uri,) in touched.collect()]

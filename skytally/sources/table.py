@@ -19,6 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.schemas import ddl
 from skytally.sources import files
@@ -80,6 +81,10 @@ class Table:
             return reader.option("basePath", f"{self.path}/{LOADS}").parquet(*paths).drop("load")
         return reader.parquet(*paths)
 
+    def read_with_file(self, name: str) -> DataFrame:
+        """The rows of the table, with the URI of each row's file in the column `name`."""
+        return self.read().withColumn(name, F.col("_metadata.file_path") if self.paths else F.lit(""))
+
     def partitions(self, paths: Sequence[str] | None = None) -> dict[str, list[str]]:
         """The folders of a partitioned table, or some of them, by the text of their partition value."""
         folders: dict[str, list[str]] = {}

@@ -72,8 +72,8 @@ def compact(spark: SparkSession, target: str, file_bytes: int = TARGET_FILE_BYTE
 
 def describe_months(spark: SparkSession, target: str) -> DataFrame:
     """Per month, as stored now: its rows, places, first and last time, and data files."""
-    rows = open_warehouse(spark, target).read()
-    per_file = rows.groupBy(MONTH, F.col("_metadata.file_path").alias("file"), "country", "city").agg(
+    rows = open_warehouse(spark, target).read_with_file("file")
+    per_file = rows.groupBy(MONTH, "file", "country", "city").agg(
         F.count("*").alias("n_rows"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
     )
     return per_file.groupBy(MONTH).agg(
