@@ -54,10 +54,16 @@ def sync(spark: SparkSession, args: Namespace) -> None:
     syncing.sync(spark, read_source, replication, args.mode)
 
 
-@commands(SOURCE, TARGET, required("--jdbc-url", "the database that holds --target"), *DATABASE)
+@commands(
+    SOURCE,
+    TARGET,
+    option("--key", "the unique, numeric column (default %(default)s)", default="raw_id"),
+    required("--jdbc-url", "the database that holds --target"),
+    *DATABASE,
+)
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Append a table's rows to a table of a destination database."""
-    jdbc.write_database(read_table(spark, args.source), arguments.database(args), args.target)
+    """Append the rows that a table of a destination database lacks."""
+    jdbc.write_database(read_table(spark, args.source), arguments.database(args), args.target, args.key)
 
 
 @commands(
@@ -118,7 +124,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(*maintenance.compact(spark, args.target), sep="\n")
 
 
-@commands(required("--target", "an unpartitioned table"), required("--order", "the columns to sort by", nargs="+"))
+@commands(required("--target", "an unpartitioned table"), option("--order", "columns to sort by", nargs="+", default=()))
 def merge_small_files(spark: SparkSession, args: Namespace) -> None:
     """Fold the small files that frequent appends leave in a table into large ones."""
     print(merge.merge_small_files(Table(spark, args.target), args.order), "files merged")

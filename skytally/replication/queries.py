@@ -102,7 +102,7 @@ def shard_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw replica into a new table of an embedded database, and read it back."""
     with embedded_database(spark) as database:
-        write_database(load(spark, data_dir, "raw_records"), database, "raw_records")
+        write_database(load(spark, data_dir, "raw_records"), database, "raw_records", key="raw_id")
         return checkpoint(read_database(spark, database, "raw_records", "raw_id"))
 
 

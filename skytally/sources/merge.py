@@ -116,8 +116,8 @@ def hold(rejects: DataFrame, quarantine: str, key: str) -> Table:
     return table
 
 
-def merge_small_files(table: Table, order: Sequence[str]) -> int:
-    """Fold the small files that frequent appends leave into large ones in `order`; return how many there were."""
+def merge_small_files(table: Table, order: Sequence[str] = ()) -> int:
+    """Fold the small files that frequent appends leave into large ones, and return how many there were."""
     if table.partition_by:
         raise ValueError(f"{table.path} is partitioned, so it has to be compacted partition by partition")
     limit = _small_file_bytes(table)
@@ -126,6 +126,7 @@ def merge_small_files(table: Table, order: Sequence[str]) -> int:
         return 0
     paths = [entry.path for entry in small]
     file_count = ceil(sum(entry.size for entry in small) / TARGET_FILE_BYTES)
-    rows = table.read(paths).repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+    rows = table.read(paths)
+    rows = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order) if order else rows.coalesce(file_count)
     table.commit(table.stage(rows), paths)
     return len(small)

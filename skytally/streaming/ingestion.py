@@ -39,7 +39,7 @@ def start_ingest(
     def store(rows: DataFrame, marks: Marks) -> None:
         store_requests(checkpoint(rows), target, quarantine, double_write=double_write, marks=marks)
 
-    return start(requests, options, store)
+    return start(requests, [target, quarantine], options, store)
 
 
 def start_polling(
@@ -62,7 +62,7 @@ def start_polling(
     def poll(_tick: DataFrame, marks: Marks) -> None:
         sweep(read_locations(), service, landing, target, quarantine, double_write=double_write, marks=marks)
 
-    return start(ticks, options, poll)
+    return start(ticks, [landing, target, quarantine], options, poll)
 
 
 def start_replication(observations: DataFrame, replication: Replication, options: StreamOptions) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """Starting a stream whose batches reach their tables exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.ingest.poller import SWEEP_SECONDS
 from skytally.session import temporary_settings
+from skytally.sources.merge import merge_small_files
 from skytally.sources.table import Table
 
 # State that is never forgotten has to live on disk, and to be checkpointed by its changes alone.
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Marks = Mapping[str, int]
@@ -28,23 +31,30 @@ class StreamOptions:
     A stream started again with the same `checkpoint` goes on where it stopped. It runs a batch `every_s`
     seconds without end; with None it works off what has arrived and stops. `state_partitions` is fixed at the
     first start and defaults to the session's shuffle partitions. Streams that remember single rows do so for
-    ever, so nothing is too late for them, unless a `horizon` such as "7 days" bounds that memory.
+    ever, so nothing is too late for them, unless a `horizon` such as "7 days" bounds that memory. After
+    every `batches_per_merge` batches, the small files that they left in the stream's tables are merged.
     """
 
     checkpoint: str
     every_s: int | None = SWEEP_SECONDS
     state_partitions: int | None = None
     horizon: str | None = None
+    batches_per_merge: int = 100
 
 
-def start(stream: DataFrame, options: StreamOptions, handle: Callable[[DataFrame, Marks], object]) -> StreamingQuery:
-    """Call `handle(rows, marks)` for each batch. Committing the marks with the rows lets a table spot a replay."""
+def start(
+    stream: DataFrame, targets: Sequence[str], options: StreamOptions, handle: Callable[[DataFrame, Marks], object]
+) -> StreamingQuery:
+    """Call `handle(rows, marks)` for each batch. It commits the marks with its rows, so `targets` can spot a replay."""
     spark = stream.sparkSession
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint, so a new checkpoint counts its batches afresh.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, {f"batch:{query_id}": batch_id})
+        if (batch_id + 1) % options.batches_per_merge == 0:
+            for target in targets:
+                merge_small_files(Table(rows.sparkSession, target))
 
     settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     if options.state_partitions:
@@ -68,4 +78,4 @@ def start_into_table(
         else:
             write(table, rows, marks)
 
-    return start(stream, options, handle)
+    return start(stream, [target], options, handle)

@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skytally.replication import log_reports, shards
@@ -139,7 +140,7 @@ def test_loads_merge_alike_in_any_order_after_stops_and_replays(spark, tmp_path)
 def test_a_database_is_read_whole_whatever_the_portions(spark, awkward_dir):
     rows = load(spark, awkward_dir, "observations")
     with jdbc.embedded_database(spark) as database:
-        jdbc.write_database(rows, database, "readings")
+        jdbc.write_database(rows, database, "readings", "id")
         for connections, column, bounds in ((1, "id", None), (3, "id", (10, 20)), (4, "created_at", None)):
             extracted = jdbc.read_database(spark, replace(database, connections=connections), "readings", column, bounds)
             assert extracted.rdd.getNumPartitions() == connections
@@ -149,17 +150,32 @@ def test_a_database_is_read_whole_whatever_the_portions(spark, awkward_dir):
 def test_a_database_is_replicated_past_the_cursor(spark, replication):
     with jdbc.embedded_database(spark) as database:
         for ids in ([1, 2], [3]):
-            jdbc.write_database(rows_with_ids(spark, *ids), database, "readings")
+            jdbc.write_database(rows_with_ids(spark, *ids), database, "readings", "id")
             result = sync(spark, lambda: jdbc.read_database(spark, database, "readings", "id"), replication, INCREMENTAL)
             assert values_of(result.rows, "source_id") == ids
 
 
+def test_a_write_that_breaks_off_after_some_commits_repeats_no_row(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def commit_some_rows_first(writer, url, table, mode=None, properties=None):
+        if mode == "append":
+            monkeypatch.undo()
+            write(spark.range(3).write, url, table, mode, properties)
+        write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_some_rows_first)
+    with jdbc.embedded_database(spark) as database:
+        for _ in range(2):
+            jdbc.write_database(spark.range(0, 10, numPartitions=1), database, "ids", "id")
+            assert values_of(jdbc.read_database(spark, database, "ids", "id"), "id") == list(range(10))
+
+
 def test_database_failures_are_reported_and_raised(spark, caplog):
     with pytest.raises(jdbc.DatabaseError, match="connection"):
         jdbc.read_database(spark, jdbc.Database("jdbc:derby:memory:absent"), "readings", "id")
     with jdbc.embedded_database(spark) as database:
-        jdbc.execute(spark, database, 'CREATE TABLE ids ("id" BIGINT PRIMARY KEY)')
         with pytest.raises(jdbc.DatabaseError, match="write"):
-            jdbc.write_database(spark.range(0, 2, numPartitions=1).selectExpr("7L AS id"), database, "ids")
+            jdbc.write_database(spark.range(0, 2, numPartitions=1).selectExpr("7L AS id"), database, "ids", "id")
         assert jdbc.read_database(spark, database, "ids", "id").count() == 0
     assert "connection failure" in caplog.text and "write failure" in caplog.text

@@ -109,6 +109,14 @@ def test_a_late_row_merges_two_alerts(spark, tmp_path):
     assert values_of(alerts, "started_at", "last_at", "n_rows") == [(at(0), at(3600), 3), (at(9000), at(9000), 1)]
 
 
+def test_a_stream_merges_its_small_files_as_it_goes(spark, tmp_path):
+    harness = Harness(spark, tmp_path, "replicate")
+    harness.options = replace(harness.options, batches_per_merge=2)
+    replicas = [harness.run(observations=[observation(number)]) for number in range(3)]
+    assert [len(replica.inputFiles()) for replica in replicas] == [1, 1, 2]
+    assert values_of(replicas[-1], "raw_id", "source_id") == [(1, 0), (2, 1), (3, 2)]
+
+
 def test_a_horizon_drops_only_what_is_older_than_it(spark, tmp_path):
     harness = Harness(spark, tmp_path, "dedupe")
     harness.options = replace(harness.options, horizon="1 hour")
