@@ -1,0 +1,45 @@
+"""Patterns for JSON that one program writes again and again in the same way.
+
+Such *regular* text has every expected key, in a known order, with no spacing, escapes or nulls among their
+values. One regular expression then proves that it is a whole, rightly typed object and picks out its values,
+in half the time that `from_json` takes. Text that does not match is not wrong; it just has to be parsed.
+"""
+
+from collections.abc import Mapping
+from itertools import groupby
+
+# Ends a step of a dotted path that leads into the first element of an array.
+FIRST = "[0]"
+
+_TEXT = r'[^"\\\x00-\x1f]*'
+_INTEGER = r"-?(?!0\d)\d+"
+_NUMBER = rf"{_INTEGER}(?:\.\d+|)"
+_VALUES = {"string": _TEXT, "int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER, "boolean": "true|false"}
+
+_KEY = f'"{_TEXT}":'
+_SCALAR = f'(?:{_NUMBER}|"{_TEXT}"|true|false|null)'
+
+# Java follows a repeated group by recursion, so repeats are bounded.
+_A_FEW = "{0,12}?"
+
+
+def value_pattern(sql_type: str, is_captured: bool) -> str:
+    """A JSON value that fits `sql_type`. A captured string is captured without its quotes."""
+    group = f"({_VALUES[sql_type]})" if is_captured else f"(?:{_VALUES[sql_type]})"
+    return f'"{group}"' if sql_type == "string" else group
+
+
+def object_patterns(values: Mapping[str, str], others_between: bool) -> tuple[str, str]:
+    """An object up to its last expected member, and its end, given the pattern of each value by its path.
+
+    Simple members of other names may follow the expected ones, and with `others_between` also precede them.
+    """
+    members = {}
+    for step, paths in groupby(values, lambda path: path.partition(".")[0]):
+        inner = {path.partition(".")[2]: values[path] for path in paths}
+        value = inner[""] if "" in inner else "".join(object_patterns(inner, others_between))
+        members[step.removesuffix(FIRST)] = rf"\[{value}\]" if step.endswith(FIRST) else value
+    other = rf'(?!"(?:{"|".join(members)})"){_KEY}(?:{_SCALAR}|\{{{_KEY}{_SCALAR}\}})'
+    gap = f"(?:{other},){_A_FEW}" if others_between else ""
+    expected = ",".join(f'{gap}"{key}":{value}' for key, value in members.items())
+    return rf"\{{{expected}", rf"(?:,{other}){_A_FEW}\}}"

@@ -3,7 +3,8 @@
 `from_json` alone is too forgiving: it ignores whatever follows the first value, and it reads any value
 into a string column. So the text is parsed as the first element of an array whose second element is a
 marker, which only a text of exactly one value leaves in place, and strings are read as variants, which
-keep their JSON type and tell a JSON null from an absent key.
+keep their JSON type and tell a JSON null from an absent key. Of a repeated key the last value counts, but
+for numbers and booleans the last of the right type.
 
 Callers generate one expression per field, so the helpers take and return SQL text.
 """
@@ -21,7 +22,7 @@ def _parse_with_marker(text: str, element_type: str) -> str:
 
 
 def field_type(sql_type: str) -> str:
-    """The type to give `with_object` for a field of `sql_type`; `field_value` reads it back."""
+    """The type to give `whole_object` for a field of `sql_type`; `field_value` reads it back."""
     return "variant" if sql_type == "string" else sql_type
 
 
@@ -30,47 +31,54 @@ def field_value(field: str, sql_type: str) -> str:
     return string_of(field) if sql_type == "string" else field
 
 
-def computed_once(rows: DataFrame, expression: str, alias: str) -> DataFrame:
-    """Add a costly column through a generator, which keeps Spark from repeating it in every later filter."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {alias}")
+def once(expression: str) -> str:
+    """A costly `expression` as a generator, which keeps Spark from repeating it in every later filter."""
+    return f"explode(array({expression}))"
 
 
-def with_object(
-    rows: DataFrame, text: str, fields: Sequence[str], alias: str, leaves: Sequence[str] | None = None
-) -> DataFrame:
-    """Add the struct `alias` with the given "name type" fields of the JSON object in `text`.
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`, computed once and only if this expression is reached."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-    The struct is null unless `text` is one whole object. A mistyped field is null and leaves the others intact.
-    `from_json` may take a syntax error inside a field for a wrong type, so a text that yields any null is
-    checked again. If some fields are structs, `leaves` must list the dotted paths of all their members too.
+
+def whole_object(text: str, fields: Sequence[str], leaves: Sequence[str] | None = None) -> str:
+    """A struct with the given "name type" fields of the JSON object in `text`; null unless that is one whole object.
+
+    A mistyped field is null and leaves the others intact. `from_json` may take a syntax error inside a field
+    for a wrong type, so a text that yields any null is checked again. If some fields are structs, `leaves`
+    must list the dotted paths of all their members too.
     """
     parsed = _parse_with_marker(text, f"struct<{', '.join([*fields, f'{_MARKER} boolean'])}>")
     leaves = [field.split()[0] for field in fields] if leaves is None else leaves
     is_complete = " AND ".join(f"get(_parsed, 0).{leaf} IS NOT NULL" for leaf in leaves) or "true"
-    is_whole = f"get(_parsed, 1).{_MARKER} AND ({is_complete} OR {is_one_value(text)})"
-    return computed_once(rows, _first_element(parsed, is_whole), alias)
+    return _first_element(parsed, f"get(_parsed, 1).{_MARKER} AND ({is_complete} OR {is_one_value(text)})")
+
+
+def with_object(rows: DataFrame, text: str, fields: Sequence[str], alias: str) -> DataFrame:
+    """Add the `whole_object` in `text` as the column `alias`."""
+    return rows.selectExpr("*", f"{once(whole_object(text, fields))} AS {alias}")
 
 
 def members(text: str) -> str:
-    """The map from each key of the JSON object in `text` to its value as a variant; null unless it is one whole object."""
+    """The JSON object in `text` as a map from each key to a variant; null unless it is one whole object."""
     parsed = _parse_with_marker(text, "map<string, variant>")
     return _first_element(parsed, f"map_contains_key(get(_parsed, 1), '{_MARKER}')")
 
 
 def _first_element(parsed: str, is_whole: str) -> str:
-    return f"transform(array({parsed}), _parsed -> if(size(_parsed) = 2 AND {is_whole}, _parsed[0], NULL))[0]"
+    return let("_parsed", parsed, f"if(size(_parsed) = 2 AND {is_whole}, _parsed[0], NULL)")
 
 
 def lookup(text: str, key: str, sql_type: str) -> str:
     """The value of `sql_type` under the top-level `key` of the JSON object in `text`, else null.
 
-    Each lookup parses the text anew, so jobs use `with_object`; this is for ad hoc SQL.
+    Each lookup parses the text anew, so jobs use `whole_object`; this is for ad hoc SQL.
     """
     typed = integer_of("_value")
     if sql_type != "bigint":
         kind = "number" if sql_type == "double" else sql_type
         typed = f"if({json_type(type_tag('_value'))} = '{kind}', try_cast(_value AS {sql_type}), NULL)"
-    return f"transform(array({members(text)}[{key}]), _value -> {typed})[0]"
+    return let("_value", f"{members(text)}[{key}]", typed)
 
 
 def is_one_value(text: str) -> str:

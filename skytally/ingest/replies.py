@@ -1,64 +1,45 @@
 """Checking the weather service's replies and flattening the good ones into readings."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import strict_json
+from skytally.functions.json_layout import Layout, field_at
+from skytally.functions.regular_json import FIRST
 from skytally.schemas import MAX_NAME_LENGTH, READING
 
-# Where each reading column lies in a reply, and the type it must have there.
+# Where each reading column lies in a reply and the type it must have there, in the service's own order.
 REPLY_FIELDS = {
-    "city": ("name", "string"),
-    "country": ("sys.country", "string"),
-    "latitude": ("coord.lat", "double"),
     "longitude": ("coord.lon", "double"),
+    "latitude": ("coord.lat", "double"),
+    "description": ("weather[0].description", "string"),
     "temperature": ("main.temp", "double"),
     "feels_like": ("main.feels_like", "double"),
-    "humidity": ("main.humidity", "int"),
     "pressure": ("main.pressure", "int"),
+    "humidity": ("main.humidity", "int"),
+    "visibility": ("visibility", "int"),
     "wind_speed": ("wind.speed", "double"),
     "wind_direction": ("wind.deg", "int"),
-    "description": ("weather[0].description", "string"),
-    "visibility": ("visibility", "int"),
+    "country": ("sys.country", "string"),
     "is_daytime": ("sys.sunrise", "double"),
+    "city": ("name", "string"),
 }
+LAYOUT = Layout(REPLY_FIELDS, others_between=True)
 
 OK = "ok"
 
-_FIRST = "[0]"
-_PARENTS = sorted({path.rpartition(".")[0] for path, _ in REPLY_FIELDS.values()} - {""})
-
-
-def _reply_schema(leaf_type: Callable[[str], str]) -> list[str]:
-    """The fields to parse a reply with. Arrays hold variants, since only their first element matters."""
-    leaves: dict[str, list[str]] = {}
-    for path, sql_type in REPLY_FIELDS.values():
-        parent, _, leaf = path.rpartition(".")
-        leaves.setdefault(parent, []).append(f"{leaf} {leaf_type(sql_type)}")
-    return leaves[""] + [
-        f"{parent.removesuffix(_FIRST)} array<variant>"
-        if parent.endswith(_FIRST)
-        else f"{parent} struct<{', '.join(leaves[parent])}>"
-        for parent in _PARENTS
-    ]
+_PATHS = [path for path, _ in REPLY_FIELDS.values()]
+_PARENTS = sorted({path.rpartition(".")[0] for path in _PATHS} - {""})
 
 
-_TYPED_SCHEMA = _reply_schema(strict_json.field_type)
-_UNTYPED_SCHEMA = _reply_schema(lambda _: "variant")
-_LEAVES = [path.partition(_FIRST)[0] for path, _ in REPLY_FIELDS.values()]
-
-
-def _field(reply: str, path: str) -> str:
-    """The field at `path` of a parsed reply."""
-    array, is_in_array, leaf = path.partition(f"{_FIRST}.")
-    return strict_json.member(f"get({reply}.{array}, 0)", leaf) if is_in_array else f"{reply}.{path}"
+def _with_untyped_reply(expression: str) -> str:
+    """`expression`, in which `_untyped` is the reply with variants for fields: null only where they are absent."""
+    return strict_json.let("_untyped", LAYOUT.parsed("body", lambda _: "variant"), expression)
 
 
 def _is_bad_parent(parent: str) -> str:
     """Whether `parent` is present, but is not an object or an array that starts with one."""
-    key = parent.removesuffix(_FIRST)
+    key = parent.removesuffix(FIRST)
     is_object = f"_untyped.{key} IS NOT NULL"
     if key != parent:
         is_object = strict_json.json_type(strict_json.type_tag(f"get(_untyped.{key}, 0)")) + " = 'object'"
@@ -66,17 +47,19 @@ def _is_bad_parent(parent: str) -> str:
 
 
 def _outcome() -> str:
+    is_complete = " AND ".join(f"_values.{column} IS NOT NULL" for column in REPLY_FIELDS)
     misfits = [
-        f"(_values.{column} IS NULL AND {_field('_untyped', path)} IS NOT NULL)"
+        f"(_values.{column} IS NULL AND {field_at('_untyped', path)} IS NOT NULL)"
         for column, (path, _) in REPLY_FIELDS.items()
     ] + [_is_bad_parent(parent) for parent in _PARENTS]
     return f"""CASE
         WHEN status_code IS NULL THEN 'transport_error'
         WHEN status_code != 200 THEN 'http_error'
         WHEN _values IS NULL THEN if({strict_json.is_one_value("body")}, 'missing_name', 'bad_json')
-        WHEN _values.city IS NULL AND _untyped.name IS NULL THEN 'missing_name'
+        WHEN _values.city IS NULL AND NOT array_contains(json_object_keys(body), 'name') THEN 'missing_name'
         WHEN greatest(length(_values.city), length(_values.country)) > {MAX_NAME_LENGTH} THEN 'invalid'
-        WHEN _untyped IS NOT NULL AND ({" OR ".join(misfits)}) THEN 'invalid'
+        WHEN {is_complete} THEN '{OK}'
+        WHEN {_with_untyped_reply(" OR ".join(misfits))} THEN 'invalid'
         ELSE '{OK}' END"""
 
 
@@ -86,21 +69,13 @@ def screen(responses: DataFrame) -> DataFrame:
     The outcome is the first that applies of "transport_error", "http_error" (any status but 200),
     "bad_json", "missing_name", "invalid" (a field or its parent is null, mistyped or overlong) and "ok".
 
-    A complete reply is parsed once. Only one that lacks a value is parsed again, without types, to tell an
+    A complete reply is read once. Only one that lacks a value is parsed again, without types, to tell an
     absent field, which takes its default, from a null or mistyped one, which spoils the reply.
     """
-    values = ", ".join(
-        f"{strict_json.field_value(_field('_typed', path), sql_type)} AS {column}"
-        for column, (path, sql_type) in REPLY_FIELDS.items()
-    )
-    lacks_value = " OR ".join(f"_values.{column} IS NULL" for column in REPLY_FIELDS)
-    rows = strict_json.with_object(responses, "if(status_code = 200, body, NULL)", _TYPED_SCHEMA, "_typed", _LEAVES)
-    rows = rows.selectExpr("* EXCEPT (_typed)", f"if(_typed IS NULL, NULL, struct({values})) AS _values")
-    rows = strict_json.with_object(
-        rows, f"if(_values IS NOT NULL AND ({lacks_value}), body, NULL)", _UNTYPED_SCHEMA, "_untyped", leaves=[]
-    )
-    return strict_json.computed_once(rows, _outcome(), "outcome").selectExpr(
-        "* EXCEPT (_values, _untyped)", f"if(outcome = '{OK}', _values, NULL) AS delivered"
+    return (
+        LAYOUT.with_values(responses, "if(status_code = 200, body, NULL)", "_values")
+        .selectExpr("*", f"{strict_json.once(_outcome())} AS outcome")
+        .selectExpr("* EXCEPT (_values)", f"if(outcome = '{OK}', _values, NULL) AS delivered")
     )
 
 
@@ -127,21 +102,23 @@ def flatten(responses: DataFrame) -> DataFrame:
 
 def answered_names(responses: DataFrame) -> DataFrame:
     """The `city` asked for and the `name` answered, for each 200 reply with a name, whatever else it holds."""
-    replies = strict_json.with_object(responses.where("status_code = 200"), "body", ["name variant"], "_reply")
-    return replies.selectExpr("city", f"{strict_json.string_of('_reply.name')} AS name").where("name IS NOT NULL")
+    replies = LAYOUT.with_values(responses.where("status_code = 200"), "body", "_values", ["city"])
+    return replies.selectExpr("city", "_values.city AS name").where("name IS NOT NULL")
 
 
 def field_coverage(responses: DataFrame) -> DataFrame:
     """Per reply field, how many 200 replies deliver it, hold a null there, or lack it and so get its default."""
-    paths = [path for path, _ in REPLY_FIELDS.values()]
-    answered = responses.where("status_code = 200")
-    replies = strict_json.with_object(answered, "body", _UNTYPED_SCHEMA, "_untyped", _LEAVES)
     # One letter per field keeps the rows narrow while redeliveries are dropped.
     letters = ", ".join(
         f"CASE WHEN {field} IS NULL THEN 'a' WHEN is_variant_null({field}) THEN 'n' ELSE 'p' END"
-        for field in (_field("_untyped", path) for path in paths)
+        for field in (field_at("_untyped", path) for path in _PATHS)
+    )
+    spelt_out = F.expr(_with_untyped_reply(f"if(_untyped IS NULL, '', concat({letters}))"))
+    states = (
+        responses.where("status_code = 200")
+        .select("request_id", F.when(LAYOUT.is_regular("body"), "p" * len(_PATHS)).otherwise(spelt_out).alias("states"))
+        .distinct()
     )
-    states = replies.where("_untyped IS NOT NULL").selectExpr("request_id", f"concat({letters}) AS states").distinct()
 
     def counts(position: int) -> str:
         return ", ".join(
@@ -149,5 +126,5 @@ def field_coverage(responses: DataFrame) -> DataFrame:
             for state in ("present", "null", "absent")
         )
 
-    fields = ", ".join(f"struct('{path}' AS field_path, {counts(n)})" for n, path in enumerate(paths, start=1))
+    fields = ", ".join(f"struct('{path}' AS field_path, {counts(n)})" for n, path in enumerate(_PATHS, start=1))
     return states.groupBy("states").count().selectExpr(f"array({fields}) AS fields").selectExpr("inline(fields)")

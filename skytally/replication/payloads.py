@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import strict_json
+from skytally.functions.json_layout import Layout
 from skytally.functions.rules import broken_rules
 from skytally.functions.times import parse_iso_text
 from skytally.schemas import OBSERVATIONS
@@ -14,6 +15,9 @@ from skytally.schemas import OBSERVATIONS
 _JSON_TYPES = {"int": "bigint", "timestamp_ntz": "string"}
 PAYLOAD = {column: _JSON_TYPES.get(sql_type, sql_type) for column, sql_type in OBSERVATIONS.items()}
 
+# `encode` writes the columns in this order, and a column that the source gains comes after them.
+LAYOUT = Layout({column: (column, sql_type) for column, sql_type in PAYLOAD.items()})
+
 _NULLABLE = ("created_at", "trace_id")
 
 _ENCODING = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
@@ -24,25 +28,15 @@ def encode(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), _ENCODING)
 
 
-def _with_parsed(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    schema = [f"{field} {strict_json.field_type(PAYLOAD[field])}" for field in fields]
-    return strict_json.with_object(records, "payload", schema, "_object")
-
-
-def _value(field: str) -> str:
-    return strict_json.field_value(f"_object.{field}", PAYLOAD[field])
-
-
 def decode(records: DataFrame) -> DataFrame:
     """Each record's source id and payload, and all its fields, which are null where absent, null or mistyped."""
-    values = (f"{_value(field)} AS {field}" for field in PAYLOAD)
-    return _with_parsed(records, list(PAYLOAD)).selectExpr("source_id", "payload", *values)
+    return LAYOUT.with_values(records, "payload", "_values").select("source_id", "payload", "_values.*")
 
 
 def extract(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns and the named payload fields, as reports read them: '', 0 or false where unusable."""
-    values = (f"{strict_json.or_zero(_value(field), PAYLOAD[field])} AS {field}" for field in fields)
-    return _with_parsed(records, fields).selectExpr(*keep, *values)
+    values = (f"{strict_json.or_zero(f'_values.{field}', PAYLOAD[field])} AS {field}" for field in fields)
+    return LAYOUT.with_values(records, "payload", "_values", fields).selectExpr(*keep, *values)
 
 
 def may_mention(text: str) -> Column:
@@ -56,7 +50,13 @@ def may_mention(text: str) -> Column:
 
 def with_is_object(records: DataFrame) -> DataFrame:
     """Add `is_object`: whether the payload is one whole JSON object, whatever its keys."""
-    return _with_parsed(records, []).selectExpr("* EXCEPT (_object)", "_object IS NOT NULL AS is_object")
+    is_parsed = F.expr(strict_json.whole_object("payload", [])).isNotNull()
+    return records.withColumn("is_object", F.when(LAYOUT.is_regular("payload"), True).otherwise(is_parsed))
+
+
+def _is_json_null(field: str) -> str:
+    """Whether a field without a value is a JSON null, rather than absent or mistyped. This parses the payload again."""
+    return f"is_variant_null({strict_json.whole_object('payload', [f'{field} variant'], leaves=[])}.{field})"
 
 
 def validate(records: DataFrame) -> DataFrame:
@@ -65,16 +65,18 @@ def validate(records: DataFrame) -> DataFrame:
     A payload is well-formed if it is an object with all sixteen keys, each of its type, with a real time,
     and with nulls only where the operational table allows them. The reason is "no_object" or "bad_fields".
     """
-    values = ", ".join(f"{_value(field)} AS {field}" for field in PAYLOAD)
-    rows = strict_json.computed_once(_with_parsed(records, list(PAYLOAD)), f"struct({values})", "_values")
-    rows = rows.withColumn("created_at", F.explode(F.array(parse_iso_text("_values.created_at"))))
-    rows = rows.selectExpr("* EXCEPT (_values)", *(f"_values.{field}" for field in PAYLOAD if field != "created_at"))
-    rules = {field: f"{field} IS NULL" for field in PAYLOAD} | {
-        field: f"{field} IS NULL AND NOT is_variant_null(_object.{field})" for field in _NULLABLE
-    }
-    return rows.withColumn("_bad", broken_rules(rules)).selectExpr(
-        *records.columns,
-        *PAYLOAD,
-        "CASE WHEN _object IS NULL THEN 'no_object' WHEN _bad != '' THEN 'bad_fields' END AS reason",
-        "if(_object IS NULL, '', _bad) AS bad_fields",
+    values = {field: f"_values.{field}" for field in PAYLOAD} | {"created_at": "_created_at"}
+    rules = {field: f"{value} IS NULL" for field, value in values.items()}
+    rules |= {field: f"{rules[field]} AND NOT {_is_json_null(field)}" for field in _NULLABLE}
+    return (
+        LAYOUT.with_values(records, "payload", "_values")
+        .withColumn("_created_at", parse_iso_text("_values.created_at"))
+        .withColumn("_bad", broken_rules(rules))
+        .selectExpr("* EXCEPT (_bad)", f"{strict_json.once('_bad')} AS _bad_fields")
+        .selectExpr(
+            *records.columns,
+            *(f"{value} AS {field}" for field, value in values.items()),
+            "CASE WHEN _values IS NULL THEN 'no_object' WHEN _bad_fields != '' THEN 'bad_fields' END AS reason",
+            "if(_values IS NULL, '', _bad_fields) AS bad_fields",
+        )
     )

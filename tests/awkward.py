@@ -98,6 +98,7 @@ def _records() -> list[dict]:
         {"city": None, "trace_id": ABSENT},
         {"trace_id": 7, "created_at": ABSENT},
         {"temperature": 22.0},
+        {"units": "metric", "origin": {"city": "Relay"}, "gust": None},
         {"visibility": 2**32},
         {"visibility": 2**32 - 1, "origin": {"city": "Relay"}, "remarks": [1], "ID": 1},
     ]
@@ -118,7 +119,7 @@ def _logs() -> list[dict]:
     stages = {"a.b c": {"elapsedTimeInNanos": 7, "executionCount": 2}, "idle": {"executionCount": 0}, "odd": None}
     messages = [
         (1, summary(status="failed", streamStats=[stream])),
-        (1, summary(endTime=1710037803000, recordsSynced=7, performanceMetrics=stages).replace(", ", ",\n  ")),
+        (1, summary(endTime=1710037803000, recordsSynced=7, performanceMetrics=stages).replace(",", ",\n  ")),
         (2, summary(endTime=1710037800000, recordsSynced="7", streamStats=[stream, stream, {}])),
         (3, summary(status=7, totalStats={"sourceReadStartTime": 5, "sourceReadEndTime": 9})),
         (4, summary()[:-1]),

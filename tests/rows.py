@@ -41,9 +41,9 @@ def trace(number: int) -> str:
 
 
 def to_json(values: dict) -> str:
-    """JSON text without the keys whose value is `ABSENT`."""
+    """JSON text without spacing, and without the keys whose value is `ABSENT`."""
     present = {key: value for key, value in values.items() if value is not ABSENT}
-    return json.dumps(present, default=lambda time: time.isoformat(timespec="microseconds"))
+    return json.dumps(present, separators=(",", ":"), default=lambda time: time.isoformat(timespec="microseconds"))
 
 
 def observation(number: int, **changes: object) -> dict:
@@ -76,13 +76,13 @@ def staged_line(line_id: int, number: int | None, **changes: object) -> dict:
 def reply(name: object = "Velmorra", **changes: object) -> str:
     """The body of a complete reply, with some top-level keys changed."""
     complete = {
-        "name": name,
         "coord": {"lon": 9.24, "lat": 4.15},
         "weather": [{"description": "few clouds"}],
         "main": {"temp": 21.5, "feels_like": 22.25, "pressure": 1012, "humidity": 60},
         "visibility": 10000,
         "wind": {"speed": 3.5, "deg": 180},
         "sys": {"country": "XA", "sunrise": 1739166000},
+        "name": name,
     }
     return to_json(complete | changes)
 

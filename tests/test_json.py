@@ -1,11 +1,15 @@
 """Strict JSON reading, compared with Python's own parser on generated and deliberately corrupted text."""
 
 import json
+import re
 from datetime import datetime
+from random import Random
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
+from skytally.ingest import replies
 from skytally.ingest.replies import REPLY_FIELDS, classify, flatten
 from skytally.replication import audit, payloads
 from skytally.reports.views import register_json_functions
@@ -38,11 +42,25 @@ def mutated(document, random):
     return document
 
 
+def spelt(document, random):
+    spacing = random.choice([{"separators": (",", ":")}] * 3 + [{}, {"indent": 1}])
+    return json.dumps(document, ensure_ascii=False, **spacing)
+
+
+def with_member(text, key, random):
+    """JSON text with one more member, at any depth."""
+    position = random.choice([match.start() for match in re.finditer(',"|}', text)])
+    return f"{text[:position]},{to_json({key: random.choice(VALUES)})[1:-1]}{text[position:]}"
+
+
 def corrupted(text, random):
-    text = json.dumps(mutated(json.loads(text), random), indent=random.choice([None, 1]), ensure_ascii=False)
+    document = json.loads(text)
+    text = spelt(mutated(document, random) if random.random() < 0.6 else document, random)
     cut = random.randrange(len(text))
     damaged = [text[:cut], text[cut:], text[:cut] + text[cut + 1 :], f"{text},{text}", f"{text},{text}]", f"[{text}]"]
-    return random.choice(damaged) if random.random() < 0.3 else text
+    damaged += [text[:cut] + character + text[cut:] for character in '0-.e,"\\\t}']
+    damaged += [with_member(text, "other", random)] * 3
+    return random.choice(damaged) if random.random() < 0.5 else text
 
 
 def has_type(value, sql_type):
@@ -126,6 +144,31 @@ def test_an_encoded_row_comes_back_unchanged(spark, changes):
     assert checked.where("reason IS NULL").select(*OBSERVATIONS).collect() == rows.collect()
 
 
+def test_what_the_replicator_and_the_service_write_takes_the_shortcut(spark):
+    rows = frame(spark, "observations", [observation(1, city="Orvène 🌊")]).selectExpr("*", "'metric' AS units")
+    encoded = rows.select(payloads.encode(rows.columns).alias("payload"))
+    assert encoded.where(payloads.LAYOUT.is_regular("payload")).count() == 1
+    body = reply(weather=[{"id": 801, "description": "few clouds", "icon": "02d"}], clouds={"all": 20}, cod=200)
+    assert frame(spark, "responses", [response(1, body=body)]).where(replies.LAYOUT.is_regular("body")).count() == 1
+
+
+@pytest.mark.parametrize(("layout", "text"), [(payloads.LAYOUT, to_json(observation(1))), (replies.LAYOUT, reply())])
+def test_the_shortcut_agrees_with_a_full_parse_on_repeated_keys(spark, layout, text):
+    random = Random(1)
+    texts = [with_member(text, key, random) for key in re.findall(r'"(\w+)":', text) for _ in range(60)]
+    rows = layout.with_values(spark.createDataFrame([(text,) for text in texts], "text string"), "text", "quick")
+    # A leading space makes any text irregular.
+    assert layout.with_values(rows, "' ' || text", "in_full").where("NOT (quick <=> in_full)").collect() == []
+
+
+def test_long_texts_and_many_extra_members_are_read_whole(spark):
+    extras = {f"extra {number}": number for number in range(20_000)}
+    rows = [record(1, 1, description="x" * 1_000_000), record(2, 2, **extras)]
+    rows += [record(3, 3, rows[0]["payload"][:-1])]
+    checked = payloads.validate(frame(spark, "raw_records", rows)).selectExpr("id", "length(description)", "reason")
+    assert_rows(checked, [(1, 1_000_000, None), (2, len("few clouds"), None), (None, None, "no_object")])
+
+
 def test_a_reply_with_only_a_name_takes_every_default(spark):
     readings = flatten(frame(spark, "responses", [response(1, city="asked for", body='{"name": "Answered"}')]))
     assert_rows(readings, [(1, "Answered", "", 0.0, 0.0, 0.0, 0.0, 0, 0, 0.0, 0, "", 0, False, at(1), trace(1))])
