@@ -51,7 +51,9 @@ def episodes(observations: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
         measures={"max_temperature": (F.max, F.col("temperature")), "max_wind_speed": (F.max, F.col("wind_speed"))},
         max_gap_s=max_gap_s,
     )
-    return runs.select("kind", "first_id", *PLACE, "started_at", "ended_at", "n_rows", "max_temperature", "max_wind_speed")
+    return runs.select(
+        "kind", "first_id", *PLACE, "started_at", "ended_at", "n_rows", "max_temperature", "max_wind_speed"
+    )
 
 
 def _in_restless_periods(readings: DataFrame, period_s: int, jump: float) -> DataFrame:
@@ -60,7 +62,9 @@ def _in_restless_periods(readings: DataFrame, period_s: int, jump: float) -> Dat
     No other period holds a spike or a spike's history, and ordinary weather leaves few such periods.
     """
     readings = readings.withColumn("period", period_number("created_at", period_s))
-    periods = readings.groupBy(*PLACE, "period").agg(F.min("temperature").alias("low"), F.max("temperature").alias("high"))
+    periods = readings.groupBy(*PLACE, "period").agg(
+        F.min("temperature").alias("low"), F.max("temperature").alias("high")
+    )
     series = Window.partitionBy(*PLACE).orderBy("period")
     pairs = (series.rangeBetween(-1, 0), series.rangeBetween(0, 1))
     span = F.greatest(*(F.max("high").over(pair) - F.min("low").over(pair) for pair in pairs))

@@ -21,7 +21,8 @@ FROM (
 """
 
 MONTHLY_COUNTRY_ROLLUP = f"""
-SELECT CASE grouping("month", country, city) WHEN 0 THEN 'city' WHEN 1 THEN 'country' WHEN 3 THEN 'month' ELSE 'total' END
+SELECT CASE grouping("month", country, city)
+    WHEN 0 THEN 'city' WHEN 1 THEN 'country' WHEN 3 THEN 'month' ELSE 'total' END
         AS scope,
     "month", country, city, count(*) AS n_rows, count(DISTINCT place) AS n_places, max(temperature) AS max_temperature,
     max(wind_speed) AS max_wind_speed, avg({IS_RAINY}::INT) AS rainy_share
@@ -58,7 +59,8 @@ WITH judged AS (
     FROM linked WHERE holds
 )
 SELECT kind, first(id ORDER BY created_at, id) AS first_id, city, country, min(created_at) AS started_at,
-    max(created_at) AS ended_at, count(*) AS n_rows, max(temperature) AS max_temperature, max(wind_speed) AS max_wind_speed
+    max(created_at) AS ended_at, count(*) AS n_rows, max(temperature) AS max_temperature,
+    max(wind_speed) AS max_wind_speed
 FROM numbered GROUP BY kind, city, country, n
 """
 
@@ -66,7 +68,9 @@ TEMPERATURE_SPIKES = f"""
 SELECT id, city, country, created_at, temperature,
     min(temperature) OVER w AS prior_min, max(temperature) OVER w AS prior_max, count(*) OVER w AS n_prior
 FROM {_DATED}
-WINDOW w AS (PARTITION BY city, country ORDER BY epoch_us(created_at) RANGE BETWEEN 1800000000 PRECEDING AND 1 PRECEDING)
+WINDOW w AS (
+    PARTITION BY city, country ORDER BY epoch_us(created_at) RANGE BETWEEN 1800000000 PRECEDING AND 1 PRECEDING
+)
 QUALIFY round(temperature - prior_max, 2) >= 5 OR round(prior_min - temperature, 2) >= 5
 """
 
@@ -77,9 +81,11 @@ WITH sites AS (
     FROM {_DATED} WHERE {_HAS_POSITION} GROUP BY 1, 2, 3
 )
 SELECT a.*, count(b.temperature) AS n_neighbours, min(b.temperature) AS neighbour_min,
-    list(b.temperature ORDER BY b.temperature)[(count(*) + 1) // 2] AS neighbour_median, max(b.temperature) AS neighbour_max
+    list(b.temperature ORDER BY b.temperature)[(count(*) + 1) // 2] AS neighbour_median,
+    max(b.temperature) AS neighbour_max
 FROM sites a LEFT JOIN sites b
-    ON a.hour_start = b.hour_start AND (a.latitude <> b.latitude OR a.longitude <> b.longitude) AND {_HAVERSINE_KM} <= 50
+    ON a.hour_start = b.hour_start AND (a.latitude <> b.latitude OR a.longitude <> b.longitude)
+    AND {_HAVERSINE_KM} <= 50
 GROUP BY 1, 2, 3, 4
 """
 
@@ -89,7 +95,8 @@ WITH RECURSIVE sites AS MATERIALIZED (
         row_number() OVER (ORDER BY created_date, latitude, longitude) AS n
     FROM {_DATED} WHERE {IS_EXTREME} AND {_HAS_POSITION} GROUP BY 1, 2, 3
 ), links AS MATERIALIZED (
-    SELECT a.n AS here, b.n AS there FROM sites a JOIN sites b ON a.created_date = b.created_date AND {_HAVERSINE_KM} <= 30
+    SELECT a.n AS here, b.n AS there
+    FROM sites a JOIN sites b ON a.created_date = b.created_date AND {_HAVERSINE_KM} <= 30
 ), reach AS (
     SELECT n AS here, n AS there FROM sites
     UNION SELECT reach.here, links.there FROM reach JOIN links ON reach.there = links.here

@@ -44,7 +44,9 @@ def daily_summary(observations: DataFrame, thresholds: Thresholds = DEFAULT_THRE
     )
 
 
-def publish_daily_summary(observations: DataFrame, target: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def publish_daily_summary(
+    observations: DataFrame, target: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Write `daily_summary` in place of the days it covers, keep all other days, and return the whole table."""
     table = Table(observations.sparkSession, target)
     upsert(table, checkpoint(daily_summary(observations, thresholds)), ["created_date"], order=["created_date", *PLACE])

@@ -18,7 +18,9 @@ def distinct_cities(observations: DataFrame) -> DataFrame:
     """
     # The sketch ignores empty strings, and '' is a city, so it is fed hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("city"), _SKETCH_BITS)
-    days = checkpoint(dated(observations).groupBy("created_date").agg(F.count("*").alias("n_rows"), sketch.alias("own")))
+    days = checkpoint(
+        dated(observations).groupBy("created_date").agg(F.count("*").alias("n_rows"), sketch.alias("own"))
+    )
     trailing = (
         days.selectExpr("own", f"explode(sequence(created_date, created_date + {_TRAILING_DAYS - 1})) AS created_date")
         .groupBy("created_date")
@@ -33,12 +35,14 @@ def distinct_cities(observations: DataFrame) -> DataFrame:
         .withColumn("year", F.explode(F.sequence("earlier", "last")))
         .where("year > earlier")
     )
-    so_far = Window.partitionBy("year").orderBy("created_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    year = Window.partitionBy("year").orderBy("created_date")
+    so_far = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         days.unionByName(earlier_years.select("year", "own"), allowMissingColumns=True)
         .withColumn("cities_to_date", F.hll_sketch_estimate(F.hll_union_agg("own").over(so_far)))
         .join(trailing, "created_date")
-        .selectExpr("created_date", "n_rows", "hll_sketch_estimate(own) AS cities_day", "cities_30_days", "cities_to_date")
+        .withColumn("cities_day", F.hll_sketch_estimate("own"))
+        .select("created_date", "n_rows", "cities_day", "cities_30_days", "cities_to_date")
     )
 
 

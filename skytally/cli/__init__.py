@@ -4,16 +4,16 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from skytally.cli import collecting, reporting, storing, streams
+from skytally.cli import auditing, collecting, modelling, reporting, storing, streams
 from skytally.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="skytally", description="Collect, replicate and analyse weather observations.")
+    parser = argparse.ArgumentParser("skytally", description="Collect, replicate and analyse weather observations.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
     subcommands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for module in (collecting, storing, reporting, streams):
+    for module in (collecting, storing, auditing, reporting, modelling, streams):
         module.commands.add_to(subcommands)
     return parser
 

@@ -60,12 +60,15 @@ class Commands:
 SOURCE = required("--source", "the table or Parquet files to read")
 TARGET = required("--target", "the table to write; created if absent")
 QUARANTINE = required("--quarantine", "the table for rejected rows and their reasons")
+LOG = required("--log", "the folder of replication summaries and failures")
 DOUBLE_WRITE = option("--double-write", "follow each reading with an untraced copy", action="store_true")
 LOAD_TIME = time_option("--load-time", "the time for rows that have none; now by default")
 OUTPUT = option("--output", "a new folder for the whole result as Parquet; without it the first rows are shown")
 
 THRESHOLDS = tuple(
-    option(f"--{field.name.replace('_', '-')}", "threshold (default %(default)s)", type=field.type, default=field.default)
+    option(
+        f"--{field.name.replace('_', '-')}", "threshold (default %(default)s)", type=field.type, default=field.default
+    )
     for field in fields(Thresholds)
 )
 

@@ -37,6 +37,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     arguments.deliver(spark.sql(args.statement), args)
 
 
+@commands(SOURCE, option("--where", "a SQL condition for the rows to keep", default="true"), OUTPUT)
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Show any table that a job wrote, or copy it out as plain Parquet."""
+    arguments.deliver(read_table(spark, args.source).where(args.where), args)
+
+
 @commands(
     option("layer", "what --source is", choices=("operational", "raw", "warehouse")),
     SOURCE,

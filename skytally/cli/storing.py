@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.cli import arguments
-from skytally.cli.arguments import DATABASE, LOAD_TIME, QUARANTINE, SOURCE, TARGET, Commands, option, required
+from skytally.cli.arguments import DATABASE, LOAD_TIME, LOG, QUARANTINE, SOURCE, TARGET, Commands, option, required
 from skytally.functions.times import utc_now
 from skytally.plans.chains import load_then_transform
 from skytally.replication import current, shards
@@ -25,7 +25,7 @@ commands = Commands()
     SOURCE,
     TARGET,
     required("--mode", "replace the target, append past its cursor, or append all", choices=syncing.MODES),
-    required("--log", "the folder for run summaries and failures"),
+    LOG,
     option("--cursor", "the rising integer column (default %(default)s)", default="id"),
     option("--stream-name", "the name of the replicated table (default %(default)s)", default=Stream.name),
     option("--where", "a SQL condition for the rows to keep"),
@@ -124,7 +124,10 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(*maintenance.compact(spark, args.target), sep="\n")
 
 
-@commands(required("--target", "an unpartitioned table"), option("--order", "columns to sort by", nargs="+", default=()))
+@commands(
+    required("--target", "an unpartitioned table"),
+    option("--order", "columns to sort by", nargs="+", default=()),
+)
 def merge_small_files(spark: SparkSession, args: Namespace) -> None:
     """Fold the small files that frequent appends leave in a table into large ones."""
     print(merge.merge_small_files(Table(spark, args.target), args.order), "files merged")

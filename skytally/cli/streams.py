@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.cli.arguments import (
     DOUBLE_WRITE,
+    LOG,
     QUARANTINE,
     SOURCE,
     STREAM,
@@ -27,7 +28,8 @@ from skytally.streaming.store_latency import start_store_latency
 
 commands = Commands()
 
-_COMMON = (SOURCE, TARGET, *STREAM, option("--files-per-batch", "take at most this many arriving files at once", type=int))
+_FILES_PER_BATCH = option("--files-per-batch", "take at most this many arriving files at once", type=int)
+_COMMON = (SOURCE, TARGET, *STREAM, _FILES_PER_BATCH)
 
 
 def _stream(spark: SparkSession, args: Namespace, kind: str, path: str | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
-@commands(*_COMMON, required("--log", "the folder for the summary of each batch"))
+@commands(*_COMMON, LOG)
 def stream_replicate(spark: SparkSession, args: Namespace) -> None:
     """Keep the raw replica current with the operational rows."""
     observations, replication = _stream(spark, args, "observations"), Replication(args.target, args.log)

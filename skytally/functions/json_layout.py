@@ -28,16 +28,22 @@ class Layout:
     fields: Mapping[str, tuple[str, str]]
     others_between: bool = False
 
-    def with_values(self, rows: DataFrame, text: str, alias: str, columns: Collection[str] = ()) -> DataFrame:
+    def with_values(
+        self, rows: DataFrame, text: str, alias: str, columns: Collection[str] = (), nullable: Collection[str] = ()
+    ) -> DataFrame:
         """Add the struct `alias` with some or all columns, each null where it is absent, null or mistyped.
 
-        The struct itself is null unless the SQL expression `text` is one whole JSON object.
+        The struct itself is null unless the SQL expression `text` is one whole JSON object. For each string
+        column in `nullable` it also has `<column>_is_null`, which is true for a JSON null alone.
         """
         wanted = {column: field for column, field in self.fields.items() if column in (columns or self.fields)}
         picked, parsed = [], []
         for number, (column, (path, sql_type)) in enumerate(wanted.items(), start=1):
             picked.append(f"try_cast(_cells[{number}] AS {sql_type}) AS {column}")
             parsed.append(f"{strict_json.field_value(field_at('_object', path), sql_type)} AS {column}")
+            if column in nullable:
+                picked.append(f"false AS {column}_is_null")
+                parsed.append(f"is_variant_null({field_at('_object', path)}) AS {column}_is_null")
         in_full = strict_json.let(
             "_object",
             self.parsed(text, strict_json.field_type, wanted),

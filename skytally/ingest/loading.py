@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from skytally.ingest.double_writes import with_second_copies
 from skytally.ingest.replies import OK, reading_columns, screen
-from skytally.operators.ordering import number_rows
-from skytally.operators.skew import salted_join
+from skytally.operators.ordering import number_in_place
+from skytally.operators.skew import without_known
 from skytally.schemas import OBSERVATIONS
 from skytally.sources.merge import insert_new
 from skytally.sources.table import Table
 
 LAST_ID = "last_id"
 
+_IS_ACCEPTED = f"outcome = '{OK}'"
+_REQUEST_ORDER = ["fetched_at", "request_id"]
+
 
 def last_id(table: Table) -> int:
     """The greatest id of an operational table, or 0. Only a table with adopted rows has to be scanned for it."""
@@ -25,7 +28,7 @@ def last_id(table: Table) -> int:
 
 def screen_for_storing(responses: DataFrame) -> DataFrame:
     """Screen replies and keep only what storing them needs, so that good bodies never enter a shuffle."""
-    evidence = f"if(outcome = '{OK}', NULL, struct(city, status_code, error, body)) AS evidence"
+    evidence = f"if({_IS_ACCEPTED}, NULL, struct(city, status_code, error, body)) AS evidence"
     return screen(responses).selectExpr("request_id", "trace_id", "fetched_at", "outcome", "delivered", evidence)
 
 
@@ -34,19 +37,18 @@ def store_requests(
 ) -> DataFrame:
     """Append the accepted of the distinct, screened `requests` to `target`, and the others to `quarantine`.
 
-    Ids continue without gaps in order of request time. With `double_write`, each reading is followed by an
-    untraced copy. `marks` name the batch of a stream; a table that has it already is skipped. Returns the
-    appended rows as read back.
+    Ids continue without gaps, in order of request time within each partition. With `double_write`, each
+    reading is followed by an untraced copy. `marks` name the batch of a stream; a table that has it already
+    is skipped. `requests` are computed once and never shuffled. Returns the appended rows as read back.
     """
     spark = requests.sparkSession
     table, held = Table(spark, target, OBSERVATIONS), Table(spark, quarantine)
     first_id = last_id(table) + 1
-    is_rejected = F.col("outcome") != OK
-    numbered = number_rows(requests, [is_rejected, "fetched_at", "request_id"], "id", first_id)
+    numbered = number_in_place(requests, _REQUEST_ORDER, "id", first_id, where=_IS_ACCEPTED)
 
     # The quarantine goes first: a run that stops in between finds its readings still unstored and repeats.
     if not held.has_reached(marks):
-        rejects = numbered.where(is_rejected).selectExpr(
+        rejects = numbered.where(f"NOT {_IS_ACCEPTED}").selectExpr(
             "request_id", "trace_id", "fetched_at", "outcome AS reason", "evidence.*"
         )
         if marks:
@@ -57,7 +59,7 @@ def store_requests(
         return table.read([])
 
     created_at = F.col("fetched_at").alias("created_at")
-    rows = numbered.where(~is_rejected).select("id", *reading_columns(), created_at, "trace_id")
+    rows = numbered.where(_IS_ACCEPTED).select("id", *reading_columns(), created_at, "trace_id")
     if double_write:
         rows = with_second_copies(rows, first_id)
     return append_rows(table, rows, marks, after_id=first_id - 1)
@@ -75,11 +77,12 @@ def ingest(responses: DataFrame, target: str, quarantine: str, *, double_write:
     """Store the landed replies whose trace id the operational table at `target` lacks, creating it if absent.
 
     This is both the first load and the catch-up after a stop: a rerun on the same replies adds nothing.
-    Returns the appended rows as read back.
+    Ids follow the time of the requests. Returns the appended rows as read back.
     """
     requests = screen_for_storing(responses).distinct()
     table = Table(responses.sparkSession, target, OBSERVATIONS)
     if table.paths:
-        stored = table.read().select("trace_id").distinct()
-        requests = salted_join(requests, stored, ["trace_id"], "left_anti", ["request_id"], census=responses)
-    return store_requests(requests, target, quarantine, double_write=double_write)
+        requests = without_known(requests, table.read(), "trace_id", "request_id", census=responses)
+    # Ranging by outcome first gathers the sparse rejects into few files.
+    in_order = requests.repartitionByRange(F.expr(_IS_ACCEPTED), *_REQUEST_ORDER)
+    return store_requests(in_order, target, quarantine, double_write=double_write)

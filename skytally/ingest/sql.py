@@ -11,7 +11,9 @@ SELECT *, CASE
     WHEN json_type(doc) <> 'OBJECT' OR json_type(doc, '$.name') IS NULL THEN 'missing_name'
     WHEN list_bool_or([t <> 'OBJECT' FOR t IN json_type(doc, ['$.sys', '$.coord', '$.main', '$.wind'])])
         OR json_type(doc, '$.weather') IS NOT NULL AND json_type(doc, '$.weather[0]') IS DISTINCT FROM 'OBJECT'
-        OR list_bool_or([t <> 'VARCHAR' FOR t IN json_type(doc, ['$.name', '$.sys.country', '$.weather[0].description'])])
+        OR list_bool_or(
+            [t <> 'VARCHAR' FOR t IN json_type(doc, ['$.name', '$.sys.country', '$.weather[0].description'])]
+        )
         OR list_bool_or([t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') FOR t IN json_type(doc,
             ['$.coord.lat', '$.coord.lon', '$.main.temp', '$.main.feels_like', '$.wind.speed', '$.sys.sunrise'])])
         OR list_bool_or([v IS NOT NULL AND (json_type(v) NOT IN ('BIGINT', 'UBIGINT') OR try_cast(v AS INT) IS NULL)
@@ -27,7 +29,8 @@ REPLY_FIELD_COVERAGE = f"""
 WITH replies AS (SELECT doc FROM ({REQUESTS_WITH_OUTCOME}) WHERE status_code = 200 AND json_type(doc) = 'OBJECT'),
 fields AS (
     SELECT unnest(['name', 'sys.country', 'sys.sunrise', 'coord.lat', 'coord.lon', 'main.temp', 'main.feels_like',
-        'main.humidity', 'main.pressure', 'wind.speed', 'wind.deg', 'weather[0].description', 'visibility']) AS field_path
+        'main.humidity', 'main.pressure', 'wind.speed', 'wind.deg', 'weather[0].description',
+        'visibility']) AS field_path
 )
 SELECT field_path,
     count(doc) FILTER (json_type(doc, '$.' || field_path) <> 'NULL') AS n_present,
@@ -55,7 +58,9 @@ FROM ({REQUESTS_WITH_OUTCOME}) WHERE outcome = 'ok'
 
 FLATTEN_PAYLOAD = f"SELECT request_id, {READING_COLUMNS} FROM ({STAMP_ROWS})"
 
-ASSIGN_IDS = f"SELECT row_number() OVER (ORDER BY created_at, request_id) AS id, * EXCLUDE request_id FROM ({STAMP_ROWS})"
+ASSIGN_IDS = f"""
+SELECT row_number() OVER (ORDER BY created_at, request_id) AS id, * EXCLUDE request_id FROM ({STAMP_ROWS})
+"""
 
 INGEST_RESPONSES = ASSIGN_IDS
 

@@ -26,7 +26,8 @@ def find_violations(staged: DataFrame) -> DataFrame:
     lines = staged.select("line_id", "id", broken_rules(ROW_RULES).alias("_own"))
     return (
         lookup_join(lines, repeated, ["id"], "left", spread_by=["line_id"])
-        .selectExpr("line_id", "id", "concat_ws(',', if(_lines > 1, 'duplicate:id', NULL), nullif(_own, '')) AS violations")
+        .withColumn("violations", F.expr("concat_ws(',', if(_lines > 1, 'duplicate:id', NULL), nullif(_own, ''))"))
+        .select("line_id", "id", "violations")
         .withColumn("n_violations", F.regexp_count("violations", F.lit(":")))
     )
 

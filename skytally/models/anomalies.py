@@ -27,7 +27,9 @@ _PRIOR_READINGS = 10
 def _with_cell(observations: DataFrame) -> DataFrame:
     """Add `season` (0 for December to February, and so on) and `hour`, both -1 for a row without a time."""
     return observations.selectExpr(
-        "*", "coalesce(quarter(created_at + INTERVAL 1 MONTH) - 1, -1) AS season", "coalesce(hour(created_at), -1) AS hour"
+        "*",
+        "coalesce(quarter(created_at + INTERVAL 1 MONTH) - 1, -1) AS season",
+        "coalesce(hour(created_at), -1) AS hour",
     )
 
 
@@ -55,7 +57,8 @@ def learn_normals(observations: DataFrame) -> DataFrame:
     sums = []
     for name in MIN_SPREADS:
         teaches = is_plausible(name) & ~is_second_copy()
-        sums += [F.sum(F.when(teaches, F.pow(name, power)).otherwise(0)).alias(f"{name}_power{power}") for power in range(3)]
+        for power in range(3):
+            sums.append(F.sum(F.when(teaches, F.pow(name, power)).otherwise(0)).alias(f"{name}_power{power}"))
     cells = checkpoint(_with_cell(observations).groupBy(*_CELL).agg(*sums))
     totals = cells.agg(*(F.sum(column).alias(column) for column in cells.columns[len(_CELL) :])).first()
     overall = {}
@@ -84,5 +87,6 @@ def score_readings(observations: DataFrame, normals: DataFrame) -> DataFrame:
         lookup_join(readings, normals, _CELL, "left", spread_by=["id"])
         .selectExpr("id", *PLACE, "created_at", *deviations)
         .withColumn("anomaly_score", F.greatest(*(F.abs(f"{name}_z") for name in MIN_SPREADS)))
-        .selectExpr("*", f"CASE anomaly_score {factors} END AS main_factor", f"anomaly_score >= {ANOMALOUS_SCORE} AS is_anomalous")
+        .withColumn("main_factor", F.expr(f"CASE anomaly_score {factors} END"))
+        .withColumn("is_anomalous", F.col("anomaly_score") >= ANOMALOUS_SCORE)
     )

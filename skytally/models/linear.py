@@ -55,7 +55,9 @@ def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: str)
     values = [f"double({feature})" for feature in features]
     usable = rows.where(is_finite(F.expr(" + ".join([*values, f"double({label})"]))))
     vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-    return usable.select(vector.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight"))
+    return usable.select(
+        vector.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
+    )
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel:

@@ -53,7 +53,8 @@ def hourly_history(observations: DataFrame) -> DataFrame:
 
 def train(history: DataFrame, before: datetime) -> LinearModel:
     """Learn the change to the next hour from the pairs of hours that had both ended by `before`."""
-    known = history.where(F.col("next_temperature").isNotNull() & (F.col("hour_start") <= moment(before - timedelta(hours=2))))
+    has_ended = F.col("hour_start") <= moment(before - timedelta(hours=2))
+    known = history.where(F.col("next_temperature").isNotNull() & has_ended)
     return fit_least_squares(known, FEATURES, _clipped("next_temperature - avg_temperature"), penalty=0.01)
 
 

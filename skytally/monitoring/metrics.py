@@ -14,6 +14,10 @@ LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.
 
 SCRAPE_SECONDS = 15
 
+# The names by which dashboards know the request counter and the histogram.
+REQUESTS_METRIC = "weather_service_requests_total"
+LATENCY_METRIC = "weather_service_response_duration_seconds"
+
 
 def _timed(responses: DataFrame, *columns: str) -> DataFrame:
     return each_request(responses.dropna(subset=["status_code", "elapsed_s"]), "elapsed_s", *columns)
@@ -34,6 +38,20 @@ def histogram(responses: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS) ->
     return totals.selectExpr("inline(buckets)", "total_count", "total_seconds")
 
 
+def exposition(responses: DataFrame) -> str:
+    """The counter and the histogram in the plain text format that metrics scrapers read."""
+    buckets = sorted(histogram(responses).collect(), key=lambda bucket: float(bucket.le))
+    lines = [
+        f"# TYPE {REQUESTS_METRIC} counter",
+        f"{REQUESTS_METRIC} {count_requests(responses).first().requests_total}",
+        f"# TYPE {LATENCY_METRIC} histogram",
+        *(f'{LATENCY_METRIC}_bucket{{le="{bucket.le}"}} {bucket.bucket_count}' for bucket in buckets),
+        f"{LATENCY_METRIC}_count {buckets[-1].total_count}",
+        f"{LATENCY_METRIC}_sum {buckets[-1].total_seconds}",
+    ]
+    return "\n".join(lines) + "\n"
+
+
 def scrape_series(responses: DataFrame, every_s: int = SCRAPE_SECONDS) -> DataFrame:
     """The running request and latency totals at each scrape that would have seen a new request."""
     scrapes = (

@@ -62,6 +62,16 @@ def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_lists.alias_groups(load_for_parsing(spark, data_dir, "responses"))
 
 
+def request_spans(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+    """A trace span for each request, with its attributes and events."""
+    return spans.of_requests(load_for_parsing(spark, data_dir, "responses"), base_url)
+
+
+def span_event_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far into a request or insert each of its events happens."""
+    return spans.event_timings(load(spark, data_dir, "spans"))
+
+
 def span_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the time that requests, inserts and connections take, with and without their child spans."""
     return spans.time_breakdown(load(spark, data_dir, "spans"))

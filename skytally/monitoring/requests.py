@@ -1,5 +1,7 @@
 """What became of each request to the weather service."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,11 @@ def each_request(responses: DataFrame, *columns: str) -> DataFrame:
     return responses.selectExpr("request_id", *columns).distinct()
 
 
-def audit(responses: DataFrame, base_url: str) -> DataFrame:
-    """Each request's audit record: what was asked, the start of the reply, and its weather if it was accepted."""
+def audit(responses: DataFrame, base_url: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each request's audit record: what was asked, the start of the reply, and its weather if it was accepted.
+
+    The outcome is judged on the whole reply. The columns in `keep` are passed through.
+    """
     records = each_request(
         screen(responses).withColumn("is_ok", F.col("outcome") == OK),
         "trace_id",
@@ -34,6 +39,7 @@ def audit(responses: DataFrame, base_url: str) -> DataFrame:
         "if(is_ok, coalesce(delivered.temperature, 0), NULL) AS temperature",
         "if(is_ok, coalesce(delivered.humidity, 0), NULL) AS humidity",
         "if(is_ok, coalesce(delivered.description, 'Unknown'), NULL) AS weather_description",
+        *keep,
     )
     asked, answered = records.columns[:3], records.columns[3:]
     return records.select(*asked, F.lit(base_url).alias("base_url"), *answered)

@@ -1,11 +1,62 @@
-"""Call trees and time spent, from exported trace spans."""
+"""Trace spans: deriving them from landed replies, and the call trees and time spent that they show."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.times import date_of, micros_between
+from skytally.functions.times import date_of, micros_between, seconds
+from skytally.monitoring.requests import audit
 from skytally.operators.ancestry import with_top_ancestor
 
+REQUEST_SPAN = "weather_request"
+
+
+def of_requests(responses: DataFrame, base_url: str) -> DataFrame:
+    """Each request as a root span in the layout of the `spans` table, with its audit record as attributes.
+
+    A span's id follows from its request, so a rerun gives the same rows. An untimed request ends as it starts.
+    """
+    timing = ["fetched_at", "elapsed_s"]
+    records = audit(responses, base_url, keep=timing)
+    attributes = ", ".join(
+        f"struct('{name}' AS attr_key, string({name}) AS attr_value)" for name in records.columns if name not in timing
+    )
+    ending = "if(response_code IS NULL, 'request raised', 'reply received')"
+    duration = seconds(0.000001) * F.expr("try_cast(round(elapsed_s * 1e6) AS bigint)")
+    return records.withColumn("ended_at", F.coalesce(F.try_add("fetched_at", duration), "fetched_at")).selectExpr(
+        "lower(lpad(hex(xxhash64(request_id)), 16, '0')) AS span_id",
+        "trace_id",
+        "string(NULL) AS parent_span_id",
+        f"'{REQUEST_SPAN}' AS span_name",
+        "fetched_at AS started_at",
+        "ended_at",
+        f"filter(array({attributes}), a -> a.attr_value IS NOT NULL) AS span_attributes",
+        f"""array(
+            struct('request begun' AS event_name, fetched_at AS event_at),
+            struct({ending} AS event_name, ended_at AS event_at)) AS span_events""",
+    )
+
+
+def event_timings(spans: DataFrame) -> DataFrame:
+    """Per day, span name and event: how often it happened, and how long after its span began."""
+    offsets = F.transform(
+        "span_events",
+        lambda event: F.struct(
+            event.event_name.alias("event_name"), micros_between("started_at", event.event_at).alias("offset")
+        ),
+    )
+    eventful = spans.where(F.size("span_events") > 0).withColumn("span_date", date_of("started_at"))
+    return (
+        eventful.select("trace_id", "span_id", "span_date", "span_name", offsets.alias("events"))
+        .distinct()
+        .selectExpr("span_date", "span_name", "inline(events)")
+        .groupBy("span_date", "span_name", "event_name")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.avg("offset").alias("avg_offset_us"),
+            F.max("offset").alias("max_offset_us"),
+        )
+    )
+
 
 def time_breakdown(spans: DataFrame) -> DataFrame:
     """Per day and span name: the spans, their errors, and their time with and without that of their children.

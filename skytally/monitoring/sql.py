@@ -26,9 +26,12 @@ FROM series WHERE status_code IS DISTINCT FROM 200 GROUP BY city, answers_so_far
 """
 
 LAST_KNOWN_READING = f"""
-SELECT request_id, r.city, fetched_at, id AS observation_id, created_at AS observed_at, temperature, humidity, description
+SELECT request_id, r.city, fetched_at, id AS observation_id, created_at AS observed_at,
+    temperature, humidity, description
 FROM (FROM {REQUESTS} WHERE status_code IS DISTINCT FROM 200) r
-ASOF LEFT JOIN (SELECT DISTINCT ON (city, created_at) * FROM observations WHERE created_at IS NOT NULL ORDER BY id DESC) o
+ASOF LEFT JOIN (
+    SELECT DISTINCT ON (city, created_at) * FROM observations WHERE created_at IS NOT NULL ORDER BY id DESC
+) o
     ON r.city = o.city AND fetched_at >= created_at
 """
 
@@ -49,8 +52,8 @@ REQUEST_COUNT = f"SELECT count(*) AS requests_total FROM {REQUESTS}"
 LATENCY_HISTOGRAM = f"""
 SELECT le, count(latency) FILTER (le = '+Inf' OR latency <= try_cast(le AS DOUBLE)) AS bucket_count,
     count(latency) AS total_count, coalesce(sum(latency), 0) AS total_seconds
-FROM unnest(['0.005', '0.01', '0.025', '0.05', '0.075', '0.1', '0.25', '0.5', '0.75', '1.0', '2.5', '5.0', '7.5', '10.0',
-    '+Inf']) bounds(le)
+FROM unnest(['0.005', '0.01', '0.025', '0.05', '0.075', '0.1', '0.25', '0.5', '0.75',
+    '1.0', '2.5', '5.0', '7.5', '10.0', '+Inf']) bounds(le)
 LEFT JOIN {REQUESTS} ON latency IS NOT NULL GROUP BY le
 """
 
@@ -79,6 +82,13 @@ reach AS (SELECT a, a AS b FROM links UNION SELECT reach.a, links.b FROM reach J
 SELECT a AS city_name, min(b) AS group_name, count(*) AS group_size FROM reach GROUP BY a
 """
 
+SPAN_EVENT_TIMINGS = """
+SELECT started_at::DATE AS span_date, span_name, e.event_name AS event_name, count(*) AS n_events,
+    avg(epoch_us(e.event_at) - epoch_us(started_at)) AS avg_offset_us,
+    max(epoch_us(e.event_at) - epoch_us(started_at)) AS max_offset_us
+FROM (SELECT started_at, span_name, unnest(span_events) AS e FROM (SELECT DISTINCT * FROM spans)) GROUP BY ALL
+"""
+
 SPAN_TIME_BREAKDOWN = """
 WITH timed AS (SELECT DISTINCT *, greatest(epoch_us(ended_at) - epoch_us(started_at), 0) AS us FROM spans),
 children AS (SELECT trace_id, parent_span_id AS span_id, sum(us) AS child_us FROM timed GROUP BY 1, 2)

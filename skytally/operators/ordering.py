@@ -29,13 +29,24 @@ def _per_block(values: Mapping[int, object], sql_type: str) -> Column:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add the column `name`, which counts from `start` without gaps along `order`. The result is checkpointed."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_in_place(rows.repartitionByRange(*order), order, name, start)
+
+
+def number_in_place(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, where: str = "true"
+) -> DataFrame:
+    """Number rows without gaps and without a shuffle: partition by partition, and along `order` within each.
+
+    Only rows that meet the SQL condition `where`, which is never null, are counted; the others get null.
+    The result is checkpointed.
+    """
+    ordered = rows.sortWithinPartitions(~F.expr(where), *order)
     blocks = checkpoint(ordered.withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     shifts = {}
-    for block, first, size in sorted(blocks.groupBy(BLOCK).agg(F.min(name), F.count("*")).collect()):
+    for block, first, size in sorted(blocks.where(where).groupBy(BLOCK).agg(F.min(name), F.count("*")).collect()):
         shifts[block] = start - first
         start += size
-    return blocks.withColumn(name, F.col(name) + _per_block(shifts, "bigint")).drop(BLOCK)
+    return blocks.withColumn(name, F.when(F.expr(where), F.col(name) + _per_block(shifts, "bigint"))).drop(BLOCK)
 
 
 def running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

@@ -116,7 +116,8 @@ def connect_sites(sites: DataFrame, scope: str, radius_km: float) -> DataFrame:
     in_reach = _cells_in_reach(points, scope, reach).where("_cell < _other_cell")
     certain = in_reach.where("_wholly").select("_cell", "_other_cell").distinct()
     doubtful = in_reach.where("NOT _wholly")
-    confirmed = salted_join(doubtful, _as_others(points), ["_other_cell"], "left_semi", SITE, on=F.expr(_is_near(reach)))
+    is_near = F.expr(_is_near(reach))
+    confirmed = salted_join(doubtful, _as_others(points), ["_other_cell"], "left_semi", SITE, on=is_near)
     links = certain.union(confirmed.select("_cell", "_other_cell").distinct()).toDF("a", "b")
     labels = connected_components(links).withColumnRenamed("node", "_cell")
     labelled = lookup_join(points, labels, ["_cell"], "left", spread_by=SITE)

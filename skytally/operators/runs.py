@@ -89,7 +89,9 @@ def _runs_within_blocks(
     )
 
 
-def _join_across_blocks(pieces: DataFrame, keys: Sequence[str], totals: list[Column], max_gap_s: int | None) -> DataFrame:
+def _join_across_blocks(
+    pieces: DataFrame, keys: Sequence[str], totals: list[Column], max_gap_s: int | None
+) -> DataFrame:
     """Join the pieces that meet at a cut. Only a key's end pieces share a window: two per block at most."""
     at_cut = F.expr(f"{BLOCK} != {UNCUT} AND (_opens OR _closes)")
     ends = Window.partitionBy(*keys, "kind", "_inner_block").orderBy(BLOCK, F.desc("_opens"))

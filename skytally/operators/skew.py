@@ -77,7 +77,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _fits_broadcast(rows) else rows
 
 
-def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def lookup_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
     """`salted_join` for a flat `right` that is often small: if it measures so, `left` is not shuffled at all."""
     right = checkpoint(right)
     if _fits_broadcast(right):
@@ -86,6 +88,19 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return salted_join(left, right, keys, how, spread_by)
 
 
+def without_known(rows: DataFrame, known: DataFrame, key: str, row_id: str, *, census: DataFrame) -> DataFrame:
+    """The rows whose `key` does not occur in `known`, a table that may be far larger than they are.
+
+    If the distinct keys in `census` measure small, `known` is scanned for just those and nothing is shuffled
+    but the keys found. Otherwise this is a `salted_join`.
+    """
+    offered, stored = checkpoint(census.select(key).distinct()), known.select(key)
+    if not _fits_broadcast(offered):
+        return salted_join(rows, stored.distinct(), [key], "left_anti", [row_id], census=census)
+    found = stored.join(F.broadcast(offered), key, "left_semi").distinct()
+    return rows.join(F.broadcast(found), key, "left_anti").select(*rows.columns)
+
+
 def fill_cluster(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan over all cores before costly per-row work, if it has far fewer splits than that.
 

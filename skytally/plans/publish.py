@@ -1,36 +1,42 @@
 """Answering all standing questions in one run, with a folder for each answer."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.reports import raw, typed
-from skytally.reports.questions import Criteria, Question
-from skytally.sources.scratch import checkpoint
+from skytally.reports.questions import Answer, Criteria, Question, everything
+from skytally.session import side_by_side
 from skytally.sources.table import Table
 
 
-def _publish(rows: DataFrame, questions: Mapping[str, Question], criteria: Criteria, target: str) -> DataFrame:
-    """Replace each report's table. Reports run side by side, since most end in a stage of one small task."""
+def _publish(rows: DataFrame, questions: Mapping[str, Question], criteria: Criteria, target: str) -> dict[str, Answer]:
+    """Replace each report's table, and return the answers with their reports as read back."""
     spark = rows.sparkSession
 
-    def publish_one(name: str) -> DataFrame:
+    def publish_one(name: str) -> Answer:
         answer = questions[name](rows, criteria)
         table = Table(spark, f"{target}/{name}")
         written = table.read(table.replace(answer.report))
-        if answer.matches is answer.report:
-            return written.selectExpr(f"'{name}'", "1", "1")
-        return written.selectExpr(f"'{name}'", "0", "1").union(answer.matches.selectExpr(f"'{name}'", "1", "0"))
+        return everything(written) if answer.matches is answer.report else Answer(answer.matches, written)
+
+    answers = side_by_side(spark, *(partial(publish_one, name) for name in questions))
+    return dict(zip(questions, answers, strict=True))
 
-    with ThreadPoolExecutor(len(questions)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(publish_one), name) for name in questions]
-    zeros = spark.range(1).select(F.explode(F.lit(list(questions))), F.lit(0), F.lit(0))
-    tallies = reduce(DataFrame.union, (run.result() for run in runs), zeros).toDF("report", "matched", "written")
-    return tallies.groupBy("report").agg(F.sum("matched").alias("rows_matched"), F.sum("written").alias("rows_written"))
+
+def _sizes(spark: SparkSession, answers: Mapping[str, Answer]) -> DataFrame:
+    """The rows that each report matched and wrote. A row of zeros keeps empty reports in the result."""
+    tallies = [spark.range(1).select(F.explode(F.lit(list(answers))), F.lit(0), F.lit(0))]
+    for name, answer in answers.items():
+        if answer.matches is answer.report:
+            tallies.append(answer.report.selectExpr(f"'{name}'", "1", "1"))
+        else:
+            tallies.append(answer.matches.selectExpr(f"'{name}'", "1", "0"))
+            tallies.append(answer.report.selectExpr(f"'{name}'", "0", "1"))
+    rows = reduce(DataFrame.union, tallies).toDF("report", "matched", "written")
+    return rows.groupBy("report").agg(F.sum("matched").alias("rows_matched"), F.sum("written").alias("rows_written"))
 
 
 def publish_typed(observations: DataFrame, criteria: Criteria, target: str) -> DataFrame:
@@ -38,18 +44,19 @@ def publish_typed(observations: DataFrame, criteria: Criteria, target: str) -> D
 
     Each report scans only its own columns with its own filter pushed down, which costs less than a shared copy.
     """
-    return _publish(observations, typed.QUESTIONS, criteria, target)
+    return _sizes(observations.sparkSession, _publish(observations, typed.QUESTIONS, criteria, target))
 
 
 def publish_raw(records: DataFrame, criteria: Criteria, target: str) -> DataFrame:
     """Write the raw reports under `target`, and return how many rows each matched and wrote.
 
-    Parsing is nearly all of the work, so it is done once, into a columnar cache that spills to disk.
+    Reading JSON is nearly all of the work, so it is done once, for the report that extracts every record.
+    The other ten are answered from that report's files, in which `raw_id` is stored unseen to break ties.
     """
-    parsed = raw.parsed(records).persist()
-    try:
-        # Reports that started on a cold cache would each parse for themselves.
-        parsed.count()
-        return checkpoint(_publish(parsed, raw.QUESTIONS, criteria, target))
-    finally:
-        parsed.unpersist()
+    spark = records.sparkSession
+    parsed = raw.parsed(records)
+    extract = Table(spark, f"{target}/{raw.EXTRACT}")
+    paths = extract.commit(extract.stage(parsed, hidden=["raw_id"]), retire=extract.paths)
+    others = {name: question for name, question in raw.QUESTIONS.items() if name != raw.EXTRACT}
+    answers = _publish(spark.read.schema(parsed.schema).parquet(*paths), others, criteria, target)
+    return _sizes(spark, answers | {raw.EXTRACT: everything(extract.read())})

@@ -27,7 +27,8 @@ _SHARED_MATCHES = {
 
 def _report_sizes(source: str, limited: dict[str, str], unlimited: dict[str, str]) -> str:
     lines = [
-        f"{{report: '{name}', rows_matched: {matches}, rows_written: least({matches}, {10 if name in limited else 'NULL'})}}"
+        f"{{report: '{name}', rows_matched: {matches}, "
+        f"rows_written: least({matches}, {10 if name in limited else 'NULL'})}}"
         for name, matches in (limited | unlimited).items()
     ]
     return f"SELECT unnest([{', '.join(lines)}], recursive := true) FROM {source}"
@@ -43,5 +44,10 @@ PUBLISH_RAW_REPORTS = _report_sizes(
     reports.RAW_READINGS,
     limited={"raw_city_history": f"count(*) FILTER ({reports.IS_CITY})"}
     | {f"raw_{name}": matches for name, matches in _SHARED_MATCHES.items()},
-    unlimited={"raw_row_count": "1", "raw_extract": "count(*)", "raw_latest_per_city": _CITIES, "raw_latest_report": _CITIES},
+    unlimited={
+        "raw_row_count": "1",
+        "raw_extract": "count(*)",
+        "raw_latest_per_city": _CITIES,
+        "raw_latest_report": _CITIES,
+    },
 )

@@ -23,7 +23,7 @@ def pass_on_well_formed(records: DataFrame, target: str, quarantine: str) -> Non
     held = _quarantine_malformed(validate(records), quarantine)
     # What is not in quarantine is well-formed, which spares a second parse.
     others = records.join(held.read().select("raw_id"), "raw_id", "left_anti")
-    insert_new(Table(records.sparkSession, target), others, "raw_id")
+    insert_new(Table(records.sparkSession, target), others, "raw_id", drawn_from=records)
 
 
 def set_aside_malformed(records: DataFrame, quarantine: str) -> DataFrame:

@@ -13,7 +13,8 @@ from skytally.replication.run_log import FAILURE_PREFIX, SUMMARY_PREFIX
 def _messages(logs: DataFrame, prefix: str, fields: list[str]) -> DataFrame:
     """The entries whose message starts with `prefix`, with the JSON after it as `doc`, null if that is broken."""
     rows = logs.where(F.col("entry").contains(prefix)).withColumn("message", F.expr("get(split(entry, ' ', 5), 4)"))
-    return with_object(rows.where(F.col("message").startswith(prefix)), f"substr(message, {len(prefix) + 1})", fields, "doc")
+    messages = rows.where(F.col("message").startswith(prefix))
+    return with_object(messages, f"substr(message, {len(prefix) + 1})", fields, "doc")
 
 
 def _summaries(logs: DataFrame, *fields: str) -> DataFrame:

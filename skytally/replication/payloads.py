@@ -54,11 +54,6 @@ def with_is_object(records: DataFrame) -> DataFrame:
     return records.withColumn("is_object", F.when(LAYOUT.is_regular("payload"), True).otherwise(is_parsed))
 
 
-def _is_json_null(field: str) -> str:
-    """Whether a field without a value is a JSON null, rather than absent or mistyped. This parses the payload again."""
-    return f"is_variant_null({strict_json.whole_object('payload', [f'{field} variant'], leaves=[])}.{field})"
-
-
 def validate(records: DataFrame) -> DataFrame:
     """Add the typed payload fields, `reason` (null for a well-formed record) and `bad_fields`.
 
@@ -67,16 +62,15 @@ def validate(records: DataFrame) -> DataFrame:
     """
     values = {field: f"_values.{field}" for field in PAYLOAD} | {"created_at": "_created_at"}
     rules = {field: f"{value} IS NULL" for field, value in values.items()}
-    rules |= {field: f"{rules[field]} AND NOT {_is_json_null(field)}" for field in _NULLABLE}
+    rules |= {field: f"{rules[field]} AND NOT _values.{field}_is_null" for field in _NULLABLE}
     return (
-        LAYOUT.with_values(records, "payload", "_values")
-        .withColumn("_created_at", parse_iso_text("_values.created_at"))
+        LAYOUT.with_values(records, "payload", "_values", nullable=_NULLABLE)
+        .withColumn("_created_at", F.explode(F.array(parse_iso_text("_values.created_at"))))
         .withColumn("_bad", broken_rules(rules))
-        .selectExpr("* EXCEPT (_bad)", f"{strict_json.once('_bad')} AS _bad_fields")
         .selectExpr(
             *records.columns,
             *(f"{value} AS {field}" for field, value in values.items()),
-            "CASE WHEN _values IS NULL THEN 'no_object' WHEN _bad_fields != '' THEN 'bad_fields' END AS reason",
-            "if(_values IS NULL, '', _bad_fields) AS bad_fields",
+            "CASE WHEN _values IS NULL THEN 'no_object' WHEN _bad != '' THEN 'bad_fields' END AS reason",
+            "if(_values IS NULL, '', _bad) AS bad_fields",
         )
     )

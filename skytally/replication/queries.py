@@ -1,6 +1,6 @@
 """Replication jobs and audits on a data folder. Jobs write to a scratch folder and return what they wrote."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from skytally.functions.conditions import is_second_copy
 from skytally.functions.times import iso_text
 from skytally.replication import audit, log_reports, payloads, shards
 from skytally.replication.current import merge_backlog, pass_on_well_formed
+from skytally.replication.repair import repair
 from skytally.replication.sync import FULL, INCREMENTAL, Replication, sync
 from skytally.schemas import OBSERVATIONS
+from skytally.session import side_by_side
 from skytally.sources.datasets import branch, load, load_for_parsing
 from skytally.sources.jdbc import embedded_database, read_database, write_database
 from skytally.sources.scratch import checkpoint, scratch_folder
@@ -85,10 +87,12 @@ def _shard_figures() -> list[Column]:
 def shard_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the operational table as day shards and as month shards, and size up each shard."""
     rows, folder = load(spark, data_dir, "observations"), scratch_folder(spark, "shards")
-    written = (
-        shards.write_shards(rows, f"{folder}/{grain}", shards.time_shard(grain)).read().withColumn("grain", F.lit(grain))
-        for grain in shards.GRAINS
-    )
+
+    def write(grain: str) -> DataFrame:
+        table = shards.write_shards(rows, f"{folder}/{grain}", shards.time_shard(grain))
+        return table.read().withColumn("grain", F.lit(grain))
+
+    written = side_by_side(spark, *(partial(write, grain) for grain in shards.GRAINS))
     return reduce(DataFrame.unionByName, written).groupBy("grain", shards.SHARD).agg(*_shard_figures())
 
 
@@ -116,6 +120,12 @@ def reconcile_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile(load(spark, data_dir, "observations"), load_for_parsing(spark, data_dir, "raw_records"))
 
 
+def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of the records that are sent again because the replica lost, spoilt or outdated their rows."""
+    resent = repair(load(spark, data_dir, "observations"), _onto_existing_replica(spark, data_dir)).rows
+    return payloads.decode(resent).drop("payload")
+
+
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long stored rows took to reach the replica and how many never did."""
     return audit.lag_by_day(load(spark, data_dir, "observations"), load(spark, data_dir, "raw_records"))

@@ -25,6 +25,13 @@ PROCESS = "processFromSource"
 WRITE = "writeToDest"
 COMMIT = "processFromDest"
 
+# The phases of a summary, each from the start of one stage to the end of another.
+_PHASES = {
+    "sourceRead": (READ_SOURCE, WRITE),
+    "destinationWrite": (WRITE, COMMIT),
+    "replication": (READ_SOURCE, COMMIT),
+}
+
 _FAILURE_KINDS = {READ_SOURCE: "connection", READ_DESTINATION: "connection", PROCESS: "format"}
 
 # Spark reads the source while it writes, so a lost source shows up in the write stage with one of these.
@@ -49,12 +56,13 @@ class Stream:
 
 @dataclass(frozen=True)
 class SyncCounts:
-    """What a run moved."""
+    """What a run moved. Bytes are those of JSON payloads; of typed rows only the written files are measured."""
 
     records_emitted: int = 0
     records_filtered_out: int = 0
     records_committed: int = 0
     bytes_committed: int = 0
+    bytes_filtered_out: int = 0
 
 
 class SyncRun:
@@ -110,11 +118,13 @@ class SyncRun:
             "recordsEmitted": self.counts.records_emitted,
             "recordsFilteredOut": self.counts.records_filtered_out,
             "recordsCommitted": self.counts.records_committed,
+            "bytesEmitted": self.counts.bytes_committed + self.counts.bytes_filtered_out,
+            "bytesFilteredOut": self.counts.bytes_filtered_out,
             "bytesCommitted": self.counts.bytes_committed,
         }
-        phases = {"sourceRead": (READ_SOURCE, WRITE), "destinationWrite": (WRITE, COMMIT), "replication": (READ_SOURCE, COMMIT)}
+        stream = {"streamName": self._stream.name, "streamNamespace": self._stream.namespace, "stats": stats}
         times = {}
-        for phase, (first, last) in phases.items():
+        for phase, (first, last) in _PHASES.items():
             if last in self._stages:
                 times[f"{phase}StartTime"] = self._stages[first][0] // 1_000_000
                 times[f"{phase}EndTime"] = self._stages[last][1] // 1_000_000
@@ -125,9 +135,9 @@ class SyncRun:
             "startTime": self.sync_id,
             "endTime": time.time_ns() // 1_000_000,
             "totalStats": stats | times,
-            "streamStats": [{"streamName": self._stream.name, "streamNamespace": self._stream.namespace, "stats": stats}],
+            "streamStats": [stream],
             "performanceMetrics": {
-                name: {"elapsedTimeInNanos": end - start, "executionCount": 1}
+                name: {"elapsedTimeInNanos": end - start, "executionCount": 1, "avgExecTimeInNanos": end - start}
                 for name, (start, end) in self._stages.items()
             },
         }

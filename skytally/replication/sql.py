@@ -68,7 +68,9 @@ SELECT id AS source_id, * REPLACE (
 ) FROM observations
 """
 
-REPLICATED_VALUES_PAST_CURSOR = f"{REPLICATED_VALUES} WHERE coalesce(id > (SELECT max(source_id) FROM raw_records), true)"
+REPLICATED_VALUES_PAST_CURSOR = f"""
+{REPLICATED_VALUES} WHERE coalesce(id > (SELECT max(source_id) FROM raw_records), true)
+"""
 
 SYNC_TRANSFORM = """
 SELECT id, city, country, temperature, humidity, wind_speed, description AS weather_condition,
@@ -105,7 +107,8 @@ JDBC_SINK = "SELECT * FROM raw_records"
 SYNC_STATS = f"""
 SELECT CASE WHEN grouping(stream_name) = 1 THEN 'total' ELSE 'stream' END AS scope, stream_namespace, stream_name,
     count(*) AS records_emitted, count(doc) AS records_committed, count(*) - count(doc) AS records_filtered_out,
-    coalesce(sum(strlen(payload)), 0)::BIGINT AS bytes_emitted, coalesce(sum(strlen(doc)), 0)::BIGINT AS bytes_committed,
+    coalesce(sum(strlen(payload)), 0)::BIGINT AS bytes_emitted,
+    coalesce(sum(strlen(doc)), 0)::BIGINT AS bytes_committed,
     bytes_emitted - bytes_committed AS bytes_filtered_out
 FROM ({RECORDS_WITH_FIELDS}) GROUP BY GROUPING SETS ((stream_namespace, stream_name), ())
 """
@@ -125,6 +128,11 @@ SELECT id, CASE
 FROM source FULL JOIN replica USING (id) WHERE finding IS NOT NULL
 """
 
+REPAIR_REPLICA = f"""
+{REPLICATED_VALUES}
+WHERE id IN (SELECT id FROM ({RECONCILE_REPLICA}) WHERE finding IN ('missing', 'malformed', 'different'))
+"""
+
 REPLICATION_LAG = """
 WITH lags AS (
     SELECT created_at::DATE AS created_date, epoch_us(min(extracted_at)) - epoch_us(created_at) AS lag_us
@@ -160,7 +168,8 @@ WHERE starts_with(message, 'sync summary: ') AND doc IS NOT NULL
 """
 
 _LAST_SUMMARIES = f"""
-SELECT sync_id, arg_max(doc, log_id) AS doc, count(*) AS n FROM ({_SUMMARIES}) WHERE sync_id IS NOT NULL GROUP BY sync_id
+SELECT sync_id, arg_max(doc, log_id) AS doc, count(*) AS n
+FROM ({_SUMMARIES}) WHERE sync_id IS NOT NULL GROUP BY sync_id
 """
 
 SYNC_STAGE_TIMINGS = f"""
@@ -197,7 +206,8 @@ FROM failures GROUP BY ALL
 
 SYNC_DELIVERY_AUDIT = f"""
 WITH reported AS (
-    SELECT sync_id, {_typed("streamNamespace", "VARCHAR", "s")} AS space, {_typed("streamName", "VARCHAR", "s")} AS name,
+    SELECT sync_id, {_typed("streamNamespace", "VARCHAR", "s")} AS space,
+        {_typed("streamName", "VARCHAR", "s")} AS name,
         sum({_typed("stats.recordsCommitted", doc="s")}) AS n, sum({_typed("stats.bytesCommitted", doc="s")}) AS size
     FROM (SELECT sync_id, unnest(json_extract(doc, '$.streamStats[*]')) AS s FROM ({_LAST_SUMMARIES})) GROUP BY ALL
 ), landed AS (

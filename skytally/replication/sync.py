@@ -78,9 +78,16 @@ def sync(
         with run.stage(run_log.COMMIT):
             seen = emitted.get | committed.get
             size = seen["bytes"] if replication.as_json else files.size(spark, staged[0])
-            counts = SyncCounts(seen["emitted"], seen["emitted"] - seen["kept"], seen["committed"], size or 0)
+            counts = SyncCounts(
+                records_emitted=seen["emitted"],
+                records_filtered_out=seen["emitted"] - seen["kept"],
+                records_committed=seen["committed"],
+                bytes_committed=size or 0,
+                bytes_filtered_out=seen["bytes_filtered_out"] or 0,
+            )
             position = {"cursor": seen["cursor"], "last_raw_id": seen.get("last_raw_id") or last_raw_id}
-            table.commit(staged, table.paths if mode == FULL else [], {**(marks or {}), **position, "last_sync": asdict(counts)})
+            replaced = table.paths if mode == FULL else []
+            table.commit(staged, replaced, {**(marks or {}), **position, "last_sync": asdict(counts)})
         run.counts = counts
     return SyncResult(run.sync_id, counts, table.read(staged))
 
@@ -101,12 +108,16 @@ def _position(table: Table, replication: Replication) -> tuple[int | None, int]:
     return cursor, last_raw_id or 0
 
 
-def _filter_and_reshape(rows: DataFrame, replication: Replication, cursor: int | None, emitted: Observation) -> DataFrame:
+def _filter_and_reshape(
+    rows: DataFrame, replication: Replication, cursor: int | None, emitted: Observation
+) -> DataFrame:
+    size = F.octet_length(payloads.encode(rows.columns)) if replication.as_json else F.lit(0)
     # Filtering on a column keeps the optimiser from dropping the count together with a constant condition.
     judged = rows.withColumn("_is_kept", F.lit(True) if replication.where is None else replication.where).observe(
         emitted,
         F.count("*").alias("emitted"),
         F.count_if("_is_kept").alias("kept"),
+        F.sum(F.when(F.col("_is_kept"), 0).otherwise(size)).alias("bytes_filtered_out"),
         F.greatest(F.max(replication.cursor), F.lit(cursor)).alias("cursor"),
     )
     rows = judged.where("_is_kept").drop("_is_kept")

@@ -106,9 +106,11 @@ def heatwave(records: DataFrame, criteria: Criteria) -> Answer:
     return _newest(_readings(records).where(conditions.is_heatwave(criteria.thresholds)), criteria, _report_columns())
 
 
+EXTRACT = "raw_extract"
+
 QUESTIONS: dict[str, Question] = {
     "raw_row_count": row_count,
-    "raw_extract": extract,
+    EXTRACT: extract,
     "raw_latest_per_city": latest_per_city,
     "raw_latest_report": latest_report,
     "raw_hottest": hottest,

@@ -1,9 +1,10 @@
-"""Spark session settings."""
+"""Starting a Spark session and sharing it between jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -34,6 +35,13 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Run independent jobs at once, so that the narrow stages of one leave no cores idle, and return their results."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [run.result() for run in runs]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block and restore the earlier values afterwards."""

@@ -94,19 +94,24 @@ def fold_in(
     `reduce` combines only rows of equal `keys`, and must accept its own output as input. `narrow` limits the
     search for stored rows to combine with; by default it keeps the incoming range of the first key.
     """
-    touched = table.paths
+    touched, merged = table.paths, reduce(incoming)
     if not _is_small(table):
-        incoming = checkpoint(reduce(incoming))
+        incoming = merged = checkpoint(merged)
         touched = _touched_files(table, incoming, _keys_of(incoming, keys), narrow)
     if touched:
-        incoming = incoming.unionByName(table.read(touched).select(*incoming.columns))
-    _rewrite(table, touched, reduce(incoming), order or keys, marks)
+        merged = reduce(incoming.unionByName(table.read(touched).select(*incoming.columns)))
+    _rewrite(table, touched, merged, order or keys, marks)
+
 
+def insert_new(table: Table, incoming: DataFrame, key: str, *, drawn_from: DataFrame | None = None) -> None:
+    """Append the rows whose `key` the table lacks, so that offering them again adds nothing.
 
-def insert_new(table: Table, incoming: DataFrame, key: str) -> None:
-    """Append the rows whose `key` the table lacks, so that offering them again adds nothing."""
-    new = incoming.join(table.read().select(key), key, "left_anti") if table.paths else incoming
-    table.append(new.select(*incoming.columns))
+    If they are `drawn_from` rows that are cheap to read, only that span of the table's keys is searched.
+    """
+    if table.paths:
+        stored = table.read() if drawn_from is None else within_range(table.read(), drawn_from, key)
+        incoming = incoming.join(stored.select(key), key, "left_anti").select(*incoming.columns)
+    table.append(incoming)
 
 
 def hold(rejects: DataFrame, quarantine: str, key: str) -> Table:
@@ -127,6 +132,9 @@ def merge_small_files(table: Table, order: Sequence[str] = ()) -> int:
     paths = [entry.path for entry in small]
     file_count = ceil(sum(entry.size for entry in small) / TARGET_FILE_BYTES)
     rows = table.read(paths)
-    rows = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order) if order else rows.coalesce(file_count)
+    if order:
+        rows = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+    else:
+        rows = rows.coalesce(file_count)
     table.commit(table.stage(rows), paths)
     return len(small)

@@ -101,11 +101,14 @@ class Table:
         """Whether some commit has carried these counters, or higher ones, so that their work is done."""
         return bool(marks) and all(self.marks.get(name, -1) >= value for name, value in marks.items())
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write `rows` where no reader looks yet, and return the paths to `commit`."""
+    def stage(self, rows: DataFrame, hidden: Sequence[str] = ()) -> list[str]:
+        """Write `rows` where no reader looks yet, and return the paths to `commit`.
+
+        `hidden` columns are stored in the files but are no part of the table.
+        """
         if not self.version and files.entries(self.spark, self.path):
             raise ValueError(f"{self.path} holds other files; adopt them into a table in a new folder")
-        self._staged_schema = dict(rows.dtypes)
+        self._staged_schema = {name: sql_type for name, sql_type in rows.dtypes if name not in hidden}
         folder = f"{self.path}/{LOADS}/load=v{self.version + 1}-{uuid4().hex}"
         if not self.partition_by:
             rows.write.parquet(folder)

@@ -4,6 +4,7 @@ import re
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -94,15 +95,20 @@ def fetch(locations: DataFrame, service: WeatherService, first_request_id: int =
     """One row of `ATTEMPTS` per location, failures included, with distinct ids from `first_request_id` up.
 
     Every action on the result makes the requests again, so write it once and go on from what was written.
+    Requests mostly wait, so if the service allows more of them than there are cores, each task makes several.
     """
-    connections = service.connections or parallelism(locations.sparkSession)
+    cores = parallelism(locations.sparkSession)
+    connections = service.connections or cores
+    tasks = min(connections, cores)
     schema = StructType.fromDDL(ddl(ATTEMPTS))
     arrow_schema = to_arrow_schema(schema)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        request_ids = count(first_request_id + TaskContext.get().partitionId(), connections)
-        for batch in batches:
-            rows = [{"request_id": next(request_ids), **service.attempt(location)} for location in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return locations.repartition(connections, "location_id").mapInArrow(ask, schema)
+        request_ids = count(first_request_id + TaskContext.get().partitionId(), tasks)
+        with ThreadPoolExecutor(connections // tasks) as pool:
+            for batch in batches:
+                attempts = pool.map(service.attempt, batch.to_pylist())
+                rows = [{"request_id": next(request_ids), **attempt} for attempt in attempts]
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return locations.repartition(tasks, "location_id").mapInArrow(ask, schema)

@@ -25,7 +25,7 @@ def arriving_files(
 
 
 def replay(spark: SparkSession, path: str, schema: Mapping[str, str], batches: int) -> DataFrame:
-    """All rows stored at `path`, unchanged, as a stream of about `batches` batches: how a live job catches up on history.
+    """All rows stored at `path` as a stream of about `batches` batches: how a live job catches up on history.
 
     A plain folder with files enough is streamed where it lies. Anything else is first cut into files in the
     scratch folder, in storage order and without a shuffle.

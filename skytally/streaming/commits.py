@@ -89,4 +89,5 @@ def committed_rows(spark: SparkSession, path: str) -> DataFrame:
     table = Table(spark, path)
     schema = table.read([]).schema
     spark.dataSource.register(_Commits)
-    return spark.readStream.format(_Commits.name()).schema(schema).options(table=table.path, version=table.version).load()
+    reader = spark.readStream.format(_Commits.name()).schema(schema)
+    return reader.options(table=table.path, version=table.version).load()

@@ -9,7 +9,6 @@ from skytally.functions.times import as_instant
 from skytally.ingest.loading import screen_for_storing, store_requests
 from skytally.ingest.poller import sweep
 from skytally.replication.sync import APPEND, Replication, sync
-from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
 from skytally.sources.weather_service import WeatherService
 from skytally.streaming.runner import Marks, StreamOptions, start, start_into_table
@@ -37,7 +36,7 @@ def start_ingest(
     requests = first_deliveries(screened, options.horizon).select(*screened.columns)
 
     def store(rows: DataFrame, marks: Marks) -> None:
-        store_requests(checkpoint(rows), target, quarantine, double_write=double_write, marks=marks)
+        store_requests(rows, target, quarantine, double_write=double_write, marks=marks)
 
     return start(requests, [target, quarantine], options, store)
 

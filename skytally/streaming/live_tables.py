@@ -80,7 +80,8 @@ def start_request_health(
     responses: DataFrame, target: str, options: StreamOptions, length: str = "10 minutes", slide: str = "2 minutes"
 ) -> StreamingQuery:
     """Keep the requests, failures and response times of each sliding period, counting a request once."""
-    requests = first_deliveries(responses.select("request_id", "fetched_at", "status_code", "elapsed_s"), options.horizon)
+    deliveries = responses.select("request_id", "fetched_at", "status_code", "elapsed_s")
+    requests = first_deliveries(deliveries, options.horizon)
     sums = {
         "n_requests": "1",
         "n_transport_errors": "if(status_code IS NULL, 1, 0)",
@@ -89,7 +90,9 @@ def start_request_health(
         "sum_elapsed_s": LATENCY,
     }
     parts = requests.withColumn("period", F.window("fetched_at", length, slide)).selectExpr(
-        "period.start AS period_start", *(f"{sql} AS {name}" for name, sql in sums.items()), f"{LATENCY} AS max_elapsed_s"
+        "period.start AS period_start",
+        *(f"{sql} AS {name}" for name, sql in sums.items()),
+        f"{LATENCY} AS max_elapsed_s",
     )
 
     def periods(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def stream_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of hourly weather figures per place."""
     hours = _catch_up(spark, data_dir, ["observations"], live_tables.start_hourly_summary)
-    return hours.select(*PLACE, "hour_start", "n_rows", "min_temperature", "max_temperature", "max_wind_speed", "avg_humidity")
+    figures = ["n_rows", "min_temperature", "max_temperature", "max_wind_speed", "avg_humidity"]
+    return hours.select(*PLACE, "hour_start", *figures)
 
 
 def stream_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

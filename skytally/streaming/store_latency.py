@@ -57,5 +57,7 @@ def start_store_latency(
         AND _created <= _fetched + INTERVAL {max_latency_s} SECONDS"""
     )
     latency_us = (F.unix_micros("_created") - F.unix_micros("_fetched")).alias("latency_us")
-    pairs = requests.join(stored, matches).select("request_id", "observation_id", "asked_city", "stored_city", latency_us)
+    pairs = requests.join(stored, matches).select(
+        "request_id", "observation_id", "asked_city", "stored_city", latency_us
+    )
     return start_into_table(pairs, target, options, Table.append)

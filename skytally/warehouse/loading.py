@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.latest import latest_by
+from skytally.session import side_by_side
 from skytally.sources.merge import hold, within_range
 from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
@@ -20,8 +21,11 @@ def _as_stored(rows: DataFrame, load_time: datetime) -> DataFrame:
 def load_snapshot(rows: DataFrame, target: str, quarantine: str, load_time: datetime) -> None:
     """Make `rows` the whole warehouse at `target`, and those that it cannot hold the whole `quarantine`."""
     spark = rows.sparkSession
-    Table(spark, quarantine).replace(rejected(rows).hint("rebalance"))
-    open_warehouse(spark, target).replace(_as_stored(rows, load_time))
+    side_by_side(
+        spark,
+        lambda: open_warehouse(spark, target).replace(_as_stored(rows, load_time)),
+        lambda: Table(spark, quarantine).replace(rejected(rows).hint("rebalance")),
+    )
 
 
 def append_rows(rows: DataFrame, target: str, quarantine: str, load_time: datetime) -> None:
@@ -48,7 +52,8 @@ def backfill(late: DataFrame, target: str, quarantine: str, load_time: datetime)
 
     table = open_warehouse(spark, target)
     applied = table.read().select(BACKFILL_ID).where(F.col(BACKFILL_ID).isNotNull())
-    added = checkpoint(conform(late, load_time).withColumnRenamed("id", BACKFILL_ID).join(applied, BACKFILL_ID, "left_anti"))
+    offered = conform(late, load_time).withColumnRenamed("id", BACKFILL_ID)
+    added = checkpoint(offered.join(applied, BACKFILL_ID, "left_anti"))
     months = [month for (month,) in added.select(MONTH).distinct().collect()]
     written = []
     if months:

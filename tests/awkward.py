@@ -21,7 +21,9 @@ def _observations() -> list[dict]:
     changes = [{"city": name, "temperature": 45.0} for name in ODD_NAMES]
     changes += [{"country": country, "temperature": 45.0, "description": "light rain"} for country in ("", "XB", "XC")]
     changes += [{"description": text} for text in ("Rain", "snow grains", "clear sky", "clear  sky", "", "x" * 40_000)]
-    changes += [{"wind_speed": wind, "visibility": view} for wind, view in ((10, 2000), (10.01, 2000), (10, 1999), (0, -1))]
+    changes += [
+        {"wind_speed": wind, "visibility": view} for wind, view in ((10, 2000), (10.01, 2000), (10, 1999), (0, -1))
+    ]
     changes += [{"temperature": heat, "humidity": damp} for heat, damp in ((35, 71), (35.000001, 70), (35.000001, 71))]
     changes += [{"humidity": 255}, {"humidity": 256}, {"pressure": 65535}, {"pressure": 65536, "wind_direction": -1}]
     changes += [{"created_at": None, "description": "rain", "trace_id": trace_id} for trace_id in (None, NO_TRACE_ID)]
@@ -41,13 +43,15 @@ def _observations() -> list[dict]:
     changes += [{"created_at": time} for time in times]
     changes += [{"city": "Twice", "created_at": at(30), "trace_id": None}]
     changes += [
-        {"city": "Twice", "created_at": at(30 + delay), "trace_id": NO_TRACE_ID} for delay in (-TICK, 0, 1, 60, 60 + TICK)
+        {"city": "Twice", "created_at": at(30 + delay), "trace_id": NO_TRACE_ID}
+        for delay in (-TICK, 0, 1, 60, 60 + TICK)
     ]
     offsets = [0, 240, 480 + TICK, 1080 + TICK, 1680 + 2 * TICK, 3480 + 2 * TICK, 5280 + 3 * TICK]
     changes += [{"city": "Gusty", "created_at": at(offset), "wind_speed": 11.0} for offset in reversed(offsets)]
     series = [(0, 20), (0, 21), (1800, 26), (3600 + TICK, 0), (3601, 4.996), (3602, 9.99), (3603, -5), (7200, 273)]
     changes += [{"city": "Spiky", "created_at": at(offset), "temperature": degrees} for offset, degrees in series]
-    sites = [(0, 0), (91, 0), (0, 179.95), (0, -179.95), (0, 180), (0, -180), (90, 0), (90, 77), (89.9, 10), (89.9, -170)]
+    sites = [(0, 0), (91, 0), (0, 179.95), (0, -179.95), (0, 180), (0, -180)]
+    sites += [(90, 0), (90, 77), (89.9, 10), (89.9, -170)]
     sites += [(10 + step / 4, 20) for step in range(12)]
     changes += [
         {"city": "Sited", "latitude": lat, "longitude": lon, "visibility": 0, "temperature": n % 4}
@@ -69,7 +73,9 @@ def _responses() -> list[dict]:
     changes += [{"status_code": 201}, {"elapsed_s": None}, {"elapsed_s": 0.005}, {"elapsed_s": 10.5}]
     changes += [{"fetched_at": SKIPPED_HOUR}, {"fetched_at": at(15)}, {"trace_id": NO_TRACE_ID, "fetched_at": at(30)}]
     statuses = [500, None, 404, 200, 500, 500, 200, None, None, 429, 500]
-    changes += [{"city": "Gusty", "status_code": code, "fetched_at": at(240 * (n // 2))} for n, code in enumerate(statuses)]
+    changes += [
+        {"city": "Gusty", "status_code": code, "fetched_at": at(240 * (n // 2))} for n, code in enumerate(statuses)
+    ]
     # The key in this error is made up.
     changes += [{"city": "Nowhere", "status_code": None, "error": "refused ?appid=made-up&q=a appid= appid=end"}]
     changes += [{"city": f"Alias {n}", "body": reply(f"Alias {n + 1}")} for n in range(12)]
@@ -102,7 +108,8 @@ def _records() -> list[dict]:
         {"visibility": 2**32},
         {"visibility": 2**32 - 1, "origin": {"city": "Relay"}, "remarks": [1], "ID": 1},
     ]
-    times = ("2025-02-10 12:00:00", "2025-02-30T00:00:00", "2025-02-10T24:00:00", "2025-02-10", "2025-02-10T12:00:00Z", "soon")
+    times = ["2025-02-10 12:00:00", "2025-02-30T00:00:00", "2025-02-10T24:00:00"]
+    times += ["2025-02-10", "2025-02-10T12:00:00Z", "soon"]
     faults += [{"created_at": time} for time in times]
     damaged = [(number, to_json(observation(number) | fault)) for number, fault in enumerate(faults, start=9)]
     escaped = to_json(observation(-50, description="rain")).replace("rain", "r\\u0061in").replace("Vel", "\\u0056el")
@@ -143,6 +150,8 @@ def _spans() -> list[dict]:
     parents |= {f"deep {n}": f"deep {n - 1}" if n else "root" for n in range(20)}
     parents |= {f"wide {n}": "root" for n in range(10)}
     attributes = [None, [], [{"attr_key": "error", "attr_value": "true"}], [{"attr_key": "error", "attr_value": None}]]
+    begun = {"event_name": "request begun", "event_at": at(1)}
+    events = [None, [], [begun, begun], [begun | {"event_at": None}, begun | {"event_name": None}], [None, begun]]
     rows = [
         {
             "span_id": span_id,
@@ -152,7 +161,7 @@ def _spans() -> list[dict]:
             "started_at": at(3600 * n),
             "ended_at": at(3600 * n + (n + 4) % 5 - 1),
             "span_attributes": attributes[n % 4],
-            "span_events": [],
+            "span_events": events[n % 5],
         }
         for n, (span_id, parent) in enumerate(parents.items())
     ]

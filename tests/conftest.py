@@ -35,8 +35,6 @@ def spark() -> SparkSession:
         "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # No test runs long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     # Two attempts per task, so that tests can make the first one fail.
     session = build_session("local[*,2]", settings)

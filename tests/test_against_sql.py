@@ -25,7 +25,8 @@ PARTLY_OPEN = {
 
 ESTIMATES = ["approx_distinct_cities", "approx_heavy_cities", "approx_latency_quantiles", "balanced_time_shards"]
 MODELS = [name for name, query in QUERIES.items() if query.__module__ == "skytally.models.queries"]
-EXACT = [name for name in QUERIES if name not in ESTIMATES + MODELS]
+WITHOUT_SQL = [*ESTIMATES, *MODELS, "request_spans"]
+EXACT = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
 def compare(spark, name, data_dir, settings):
@@ -62,6 +63,6 @@ def test_matches_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", ESTIMATES + MODELS)
-def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

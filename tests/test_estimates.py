@@ -21,7 +21,9 @@ def crowded_dir(tmp_path_factory):
     times = [at(0 if number % 3 == 0 else random.randrange(80) * 10 * 86400 + number) for number in range(40_000)]
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
-        observations=[observation(n, city=f"City {random.randrange(30_000)}", created_at=t) for n, t in enumerate(times)],
+        observations=[
+            observation(n, city=f"City {random.randrange(30_000)}", created_at=t) for n, t in enumerate(times)
+        ],
         responses=[response(n, fetched_at=t, elapsed_s=random.lognormvariate(-1, 1)) for n, t in enumerate(times)],
     )
 

@@ -66,14 +66,17 @@ def test_a_double_write_can_be_undone(load):
 
 
 def test_violations_are_listed_in_order(spark):
-    lines = [staged_line(1, 7, city="x" * 256, humidity=None), staged_line(2, 7), staged_line(3, None), staged_line(4, 8)]
-    expected = [(1, 7, "duplicate:id,null:humidity,too_long:city", 3), (2, 7, "duplicate:id", 1), (3, None, "null:id", 1)]
-    assert_rows(find_violations(frame(spark, "staged_observations", lines)), [*expected, (4, 8, "", 0)])
+    lines = [staged_line(1, 7, city="x" * 256, humidity=None), staged_line(2, 7)]
+    lines += [staged_line(3, None), staged_line(4, 8)]
+    expected = [(1, 7, "duplicate:id,null:humidity,too_long:city", 3), (2, 7, "duplicate:id", 1)]
+    expected += [(3, None, "null:id", 1), (4, 8, "", 0)]
+    assert_rows(find_violations(frame(spark, "staged_observations", lines)), expected)
 
 
 def test_staged_rows_are_applied_once_and_later_ids_pass_them(spark, tmp_path, load):
     load([response(1), response(2)])
-    lines = [staged_line(1, 1, humidity=1), staged_line(2, 1, humidity=2), staged_line(3, 1, city=None), staged_line(4, 50)]
+    lines = [staged_line(1, 1, humidity=1), staged_line(2, 1, humidity=2), staged_line(3, 1, city=None)]
+    lines += [staged_line(4, 50)]
     arguments = frame(spark, "staged_observations", lines), tmp_path / "table", tmp_path / "invalid"
     assert_rows(apply_staged(*arguments), [(1, "updated"), (50, "inserted")])
     version = Table(spark, tmp_path / "table").version

@@ -190,7 +190,8 @@ def test_the_last_of_a_repeated_key_counts(spark):
 
 def test_sql_functions_read_unusable_values_as_zero(spark):
     register_json_functions(spark)
-    documents = ['{"a": "7"}', '{"a": 7}', '{"a": 7.5}', '{"a": true}', '{"a": null}', '{"b": 7}', '{"a": 7} tail', None]
+    documents = ['{"a": "7"}', '{"a": 7}', '{"a": 7.5}', '{"a": true}']
+    documents += ['{"a": null}', '{"b": 7}', '{"a": 7} tail', None]
     records = frame(spark, "raw_records", [record(number, number, text) for number, text in enumerate(documents)])
     found = records.selectExpr(*(f"json_{kind}(payload, 'a')" for kind in ("string", "number", "integer", "boolean")))
     usable = [("7", 0.0, 0, False), ("", 7.0, 7, False), ("", 7.5, 0, False), ("", 0.0, 0, True)]

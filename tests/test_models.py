@@ -39,7 +39,8 @@ def test_rain_is_told_from_the_measurements(spark, large_dir):
 
 def test_the_felt_temperature_beats_the_measured_one(spark, large_dir):
     known = queries.impute_feels_like(spark, large_dir).where("NOT is_missing")
-    rows = known.join(spark.read.parquet(f"{large_dir}/observations.parquet").select("id", "temperature"), "id").toPandas()
+    measured = spark.read.parquet(f"{large_dir}/observations.parquet").select("id", "temperature")
+    rows = known.join(measured, "id").toPandas()
     assert error_ratio(rows.feels_like, rows.predicted_feels_like, rows.temperature) <= 0.7
 
 
@@ -54,7 +55,9 @@ def test_later_rows_never_change_a_prediction(spark, tmp_path, sample_dir, query
     rows = parquet.read_table(f"{sample_dir}/observations.parquet").to_pylist()
     times = sorted(row["created_at"] for row in rows if row["created_at"] and row["created_at"] >= queries.TRAINING_END)
     cut = times[len(times) // 2].replace(minute=0, second=0, microsecond=0)
-    earlier = write_tables(tmp_path, observations=[row for row in rows if not row["created_at"] or row["created_at"] < cut])
+    earlier = write_tables(
+        tmp_path, observations=[row for row in rows if not row["created_at"] or row["created_at"] < cut]
+    )
     fewer = query(spark, earlier).drop("next_temperature")
     keys = [name for name in ("id", "city", "country", "hour_start") if name in fewer.columns]
     assert fewer.count() > 0
@@ -65,7 +68,8 @@ def test_later_rows_never_change_a_prediction(spark, tmp_path, sample_dir, query
 @pytest.mark.parametrize("query", PREDICTIONS)
 def test_predictions_stay_finite_with_next_to_nothing_to_learn_from(spark, tmp_path, query, training_rows):
     rows = [observation(hour, created_at=datetime(2024, 6, 1, hour)) for hour in range(training_rows)]
-    rows += [observation(10, wind_speed=float("nan"), longitude=float("inf")), observation(11, city="", wind_speed=-1e300)]
+    rows += [observation(10, wind_speed=float("nan"), longitude=float("inf"))]
+    rows += [observation(11, city="", wind_speed=-1e300)]
     predictions = values_of(query(spark, write_tables(tmp_path, observations=rows)), PREDICTIONS[query])
     assert len(predictions) == 2 and np.isfinite(predictions).all()
 
@@ -109,7 +113,8 @@ def test_a_reading_is_unusual_only_for_its_own_place_season_and_hour(spark):
     normals = anomalies.learn_normals(frame(spark, "observations", history))
 
     unseen = [reading(number, *cell) for number, cell in enumerate(usual)]
-    unseen += [reading(4, "Cold", 1, 15, 25), reading(5, "Cold", 1, 3, -8), reading(6, "Cold", 1, 15, -8, pressure=101200)]
+    unseen += [reading(4, "Cold", 1, 15, 25), reading(5, "Cold", 1, 3, -8)]
+    unseen += [reading(6, "Cold", 1, 15, -8, pressure=101200)]
     unseen.append(reading(7, "Unknown", 1, 15, 20))
     scores = anomalies.score_readings(frame(spark, "observations", unseen), normals).orderBy("id").collect()
     assert [row.is_anomalous for row in scores] == [False] * 4 + [True] * 3 + [None]

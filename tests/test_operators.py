@@ -75,12 +75,28 @@ def test_only_a_side_that_measures_small_is_broadcast(spark):
         assert is_broadcast(10) and not is_broadcast(200)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000"])
+def test_known_keys_are_left_out_with_or_without_a_broadcast(spark, broadcast_bytes):
+    rows = series(600) + [(None, 0, -1, 0)]
+    offered, known = series_frame(spark, rows), spark.createDataFrame([(0,), (0,), (2,), (None,)], "key int")
+    with temporary_settings(spark, {skew.BROADCAST_LIMIT_SETTING: broadcast_bytes}):
+        new = skew.without_known(offered, known, "key", "id", census=offered)
+    assert_rows(new, [row for row in rows if row[0] not in (0, 2)])
+
+
 def test_rows_are_numbered_without_gaps(spark):
     rows = series(600)
     numbered = ordering.number_rows(series_frame(spark, rows), ["time", "id"], "n", start=2**40)
     assert_rows(numbered, [(*row, n) for n, row in enumerate(sorted(rows, key=lambda row: row[1:3]), 2**40)])
 
 
+def test_only_the_chosen_rows_are_numbered_in_place(spark):
+    rows = spark.range(0, 90, numPartitions=9)
+    numbered = ordering.number_in_place(rows, [F.desc("id")], "n", start=5, where="id % 3 = 0 AND id < 60")
+    chosen = sorted(range(0, 60, 3), key=lambda number: (number // 10, -number))
+    assert_rows(numbered, [(number, 5 + chosen.index(number) if number in chosen else None) for number in range(90)])
+
+
 def test_running_totals_carry_over_the_blocks(spark):
     rows = series(600)
     totals = ordering.running_totals(series_frame(spark, rows), ["id"], {"total": "value"})
@@ -104,14 +120,16 @@ def test_runs_are_joined_across_cuts(spark, monkeypatch, max_hot_keys):
             run = []
             for row in [*members, (key, None, None, -1)]:
                 if run and (row[3] < threshold or row[1] - run[-1][1] > 12):
-                    expected.append((key, kind, run[0][2], run[0][1], run[-1][1], row[1], len(run), sum(r[3] for r in run)))
+                    total = sum(member[3] for member in run)
+                    expected.append((key, kind, run[0][2], run[0][1], run[-1][1], row[1], len(run), total))
                     run = []
                 if row[3] >= threshold:
                     run.append(row)
     timed = series_frame(spark, rows).withColumn("time", F.timestamp_seconds("time"))
     conditions = {kind: F.col("value") >= threshold for kind, threshold in thresholds.items()}
     runs = find_runs(timed, ["key"], "time", "id", conditions, {"total": (F.sum, F.col("value"))}, max_gap_s=12)
-    assert_rows(runs.withColumns({name: F.unix_seconds(name) for name in ("started_at", "ended_at", "next_at")}), expected)
+    as_seconds = {name: F.unix_seconds(name) for name in ("started_at", "ended_at", "next_at")}
+    assert_rows(runs.withColumns(as_seconds), expected)
 
 
 @pytest.mark.parametrize("fact_count", [3, 500])
@@ -159,7 +177,8 @@ def test_ancestors_in_deep_wide_broken_and_cyclic_trees(spark):
 
 def kilometres(a, b):
     lat_a, lon_a, lat_b, lon_b = map(radians, (*a[1:3], *b[1:3]))
-    return 2 * 6371 * asin(sqrt(sin((lat_a - lat_b) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lon_a - lon_b) / 2) ** 2))
+    haversine = sin((lat_a - lat_b) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lon_a - lon_b) / 2) ** 2
+    return 2 * 6371 * asin(sqrt(haversine))
 
 
 @pytest.fixture
@@ -180,7 +199,8 @@ def sites_frame(spark, sites):
 def test_neighbours_match_a_comparison_of_all_pairs(spark, sites):
     expected = []
     for site in sites:
-        near = sorted(other[3] for other in sites if other != site and other[0] == site[0] and kilometres(site, other) <= 50)
+        others = [other for other in sites if other != site and other[0] == site[0]]
+        near = sorted(other[3] for other in others if kilometres(site, other) <= 50)
         expected.append((*site, len(near), *((near[0], near[(len(near) - 1) // 2], near[-1]) if near else [None] * 3)))
     assert_rows(neighbour_summary(sites_frame(spark, sites), "day", "value", 50), expected)
 

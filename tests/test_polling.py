@@ -2,6 +2,7 @@
 
 import io
 import re
+import time
 from urllib.error import HTTPError
 
 import pytest
@@ -24,7 +25,8 @@ CITIES = ["Velmorra", "Velmorra", "", "Offline"]
 
 @pytest.fixture
 def locations(spark):
-    return frame(spark, "locations", [{"location_id": n, "poller_id": 1, "city": city} for n, city in enumerate(CITIES)])
+    rows = [{"location_id": n, "poller_id": 1, "city": city} for n, city in enumerate(CITIES)]
+    return frame(spark, "locations", rows)
 
 
 @pytest.fixture
@@ -80,6 +82,19 @@ def test_a_task_that_dies_midway_lands_each_location_once(tmp_path, locations):
     assert values_of(landed, "location_id") == [0, 1, 2, 3]
 
 
+def test_more_requests_than_cores_can_be_in_flight(spark, tmp_path):
+    def answer(_request):
+        time.sleep(1)
+        return 404, ""
+
+    listed = frame(spark, "locations", [{"location_id": n, "city": "Velmorra"} for n in range(96)])
+    landed = land_sweep(listed, WeatherService(URL, KEY, answer, connections=32), tmp_path)
+    starts = values_of(landed, "fetched_at")
+    in_flight = max(sum(0 <= (start - other).total_seconds() < 0.9 for other in starts) for start in starts)
+    assert spark.sparkContext.defaultParallelism < in_flight <= 32
+    assert len(set(values_of(landed, "request_id"))) == 96
+
+
 def test_polling_resumes_from_the_landed_sweep_without_asking_again(spark, tmp_path, locations, service, calls):
     def poll_once():
         options = StreamOptions(tmp_path / "checkpoint", every_s=None)

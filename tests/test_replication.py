@@ -2,18 +2,21 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skytally.replication import log_reports, shards
+from skytally.replication.audit import reconcile
 from skytally.replication.current import merge_load, pass_on_well_formed
+from skytally.replication.repair import repair
 from skytally.replication.run_log import SyncCounts, SyncError, read_log
 from skytally.replication.sync import FULL, INCREMENTAL, Replication, sync
 from skytally.sources import jdbc
 from skytally.sources.datasets import load
-from skytally.sources.table import read_table
+from skytally.sources.table import Table, read_table
 from tests.compare import assert_rows
 from tests.rows import Stopped, at, frame, observation, record, stopping_at_commit, to_json, values_of
 
@@ -68,9 +71,11 @@ def test_failed_runs_are_logged_and_change_neither_replica_nor_cursor(spark, tmp
     replica, log = read_table(spark, replication.target), read_log(spark, replication.log_folder)
 
     assert values_of(replica, "source_id") == [1, 2, 3]
-    assert values_of(log_reports.failure_report(log), "kind", "n_runs") == [("connection", 1), ("format", 1), ("write", 2)]
+    reported = values_of(log_reports.failure_report(log), "kind", "n_runs")
+    assert reported == [("connection", 1), ("format", 1), ("write", 2)]
     runs = log_reports.run_report(log).orderBy("sync_id").collect()
-    assert [(run.status, run.records_synced) for run in runs] == [("completed", 1), *[("failed", 0)] * 4, ("completed", 2)]
+    endings = [(run.status, run.records_synced) for run in runs]
+    assert endings == [("completed", 1), *[("failed", 0)] * 4, ("completed", 2)]
     assert 0 < runs[-1].write_ms <= runs[-1].duration_ms
     assert all(values_of(log_reports.delivery_audit(log, replica), "agrees"))
 
@@ -87,11 +92,26 @@ def test_rows_are_filtered_and_reshaped_in_flight(spark, replication):
 
 def test_a_filter_that_keeps_nothing_still_counts(spark, replication):
     result = sync(spark, rows_with_ids(spark, 1, 2), replace(replication, where=F.lit(False)), FULL)
-    assert result.counts == SyncCounts(2, 2, 0, 0)
+    assert result.counts == SyncCounts(2, 2, 0, 0, bytes_filtered_out=2 * len(to_json(observation(1))))
+
+
+def test_a_repair_resends_only_what_is_wrong_and_leaves_the_cursor(spark, replication):
+    records = [record(1, 1), record(2, 3, "{cut"), record(3, 4, humidity=1), record(4, 5)]
+    Table(spark, replication.target).append(frame(spark, "raw_records", records))
+    source = rows_with_ids(spark, 1, 2, 3, 4, 5, 6)
+    assert values_of(repair(source, replication).rows, "source_id") == [2, 3, 4]
+    assert values_of(reconcile(source, read_table(spark, replication.target)), "id", "finding") == [
+        (3, "repeated"),
+        (4, "repeated"),
+        (6, "pending"),
+    ]
+    assert repair(source, replication).counts == SyncCounts()
+    assert values_of(sync(spark, source, replication, INCREMENTAL).rows, "source_id") == [6]
 
 
 def test_redoing_a_shard_leaves_the_others_untouched(spark, tmp_path):
-    rows = frame(spark, "observations", [observation(1), observation(2, created_at=None), observation(3, created_at=at(86400))])
+    readings = [observation(1), observation(2, created_at=None), observation(3, created_at=at(86400))]
+    rows = frame(spark, "observations", readings)
     by_day = shards.time_shard("day")
     before = shards.write_shards(rows, tmp_path, by_day).partitions()
     assert sorted(before) == ["2025-02-10", "2025-02-11", "undated"]
@@ -142,7 +162,8 @@ def test_a_database_is_read_whole_whatever_the_portions(spark, awkward_dir):
     with jdbc.embedded_database(spark) as database:
         jdbc.write_database(rows, database, "readings", "id")
         for connections, column, bounds in ((1, "id", None), (3, "id", (10, 20)), (4, "created_at", None)):
-            extracted = jdbc.read_database(spark, replace(database, connections=connections), "readings", column, bounds)
+            limited = replace(database, connections=connections)
+            extracted = jdbc.read_database(spark, limited, "readings", column, bounds)
             assert extracted.rdd.getNumPartitions() == connections
             assert_rows(extracted, rows)
 
@@ -151,7 +172,8 @@ def test_a_database_is_replicated_past_the_cursor(spark, replication):
     with jdbc.embedded_database(spark) as database:
         for ids in ([1, 2], [3]):
             jdbc.write_database(rows_with_ids(spark, *ids), database, "readings", "id")
-            result = sync(spark, lambda: jdbc.read_database(spark, database, "readings", "id"), replication, INCREMENTAL)
+            connect = partial(jdbc.read_database, spark, database, "readings", "id")
+            result = sync(spark, connect, replication, INCREMENTAL)
             assert values_of(result.rows, "source_id") == ids
 
 

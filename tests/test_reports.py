@@ -87,11 +87,13 @@ def test_the_whole_chain_can_be_restarted_at_any_stage(spark, tmp_path):
         with pytest.raises((Stopped, SyncError)), stopping_at_commit(tmp_path / stage, after=True):
             run_end_to_end(landed, tmp_path)
     assert values_of(run_end_to_end(landed, tmp_path), "city", "temperature") == [("Velmorra", 30.0)]
-    assert [read_table(spark, tmp_path / name).count() for name in ("quarantine", "observations", "replica")] == [1, 2, 2]
+    sizes = [read_table(spark, tmp_path / name).count() for name in ("quarantine", "observations", "replica")]
+    assert sizes == [1, 2, 2]
 
 
 def test_the_warehouse_is_built_only_after_a_successful_load(spark, tmp_path):
-    records = frame(spark, "raw_records", [record(1, 1), record(2, 1, "{cut"), record(3, 2), record(4, 2, humidity=256)])
+    rows = [record(1, 1), record(2, 1, "{cut"), record(3, 2), record(4, 2, humidity=256)]
+    records = frame(spark, "raw_records", rows)
     with pytest.raises(SyncError), stopping_at_commit(tmp_path / "raw"):
         load_then_transform(records, tmp_path, NOW)
     assert Table(spark, tmp_path / "warehouse").version == 0

@@ -136,7 +136,8 @@ def test_with_a_horizon_either_side_of_a_pair_may_still_come_first(spark, tmp_pa
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, sample_dir):
     path = f"{sample_dir}/responses.parquet"
     options = StreamOptions(tmp_path / "checkpoint", every_s=None)
-    start_into_table(replay(spark, path, TABLES["responses"], 3), tmp_path / "copy", options, Table.append).awaitTermination()
+    stream = replay(spark, path, TABLES["responses"], 3)
+    start_into_table(stream, tmp_path / "copy", options, Table.append).awaitTermination()
     assert Table(spark, tmp_path / "copy").version == 3
     assert_rows(read_table(spark, tmp_path / "copy"), spark.read.parquet(path))
 
@@ -149,7 +150,8 @@ def test_following_a_table_gives_each_committed_row_once(spark, tmp_path):
         return frame(spark, "observations", [observation(number)])
 
     def catch_up():
-        start_into_table(committed_rows(spark, source.path), tmp_path / "copy", options, Table.append).awaitTermination()
+        stream = committed_rows(spark, source.path)
+        start_into_table(stream, tmp_path / "copy", options, Table.append).awaitTermination()
 
     source.append(rows(1))
     catch_up()

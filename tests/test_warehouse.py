@@ -47,7 +47,8 @@ def scattered(count, months, seed=1):
 def is_sorted(folders):
     """Whether a month's files, read in name order, are one sorted run."""
     paths = [path for folder in folders for path in sorted(Path(folder.removeprefix("file:")).glob("*.parquet"))]
-    keys = [(row["country"], row["city"], row["created_at"]) for p in paths for row in parquet.ParquetFile(p).read().to_pylist()]
+    rows = [row for path in paths for row in parquet.ParquetFile(path).read().to_pylist()]
+    keys = [(row["country"], row["city"], row["created_at"]) for row in rows]
     return bool(keys) and keys == sorted(keys)
 
 
@@ -60,7 +61,8 @@ def test_months_are_sorted_and_a_rerun_gives_the_same_warehouse(spark, tmp_path,
     assert sorted(months) == ["202401", "202402", "202503"] and all(map(is_sorted, months.values()))
     assert_rows(read_warehouse(spark, target), first)
     assert first.count() == 201
-    assert values_of(read_table(spark, tmp_path / "quarantine"), "reason") == ["out_of_range:humidity,out_of_range:pressure"]
+    reasons = values_of(read_table(spark, tmp_path / "quarantine"), "reason")
+    assert reasons == ["out_of_range:humidity,out_of_range:pressure"]
 
 
 def test_a_backfill_keeps_months_sorted_spares_the_others_and_is_not_repeated(spark, tmp_path, target, store):
