@@ -20,7 +20,7 @@ from skytally.warehouse.layout import read_warehouse
 
 commands = Commands()
 
-_DATA_DIR = required("--data-dir", "the folder that holds each table as <name>.parquet")
+_DATA_DIR = required("--data-dir", "the folder that holds each table as <name> or <name>.parquet")
 
 
 @commands(option("name", "one of %(choices)s", choices=sorted(named_queries()), metavar="NAME"), _DATA_DIR, OUTPUT)

@@ -60,6 +60,20 @@ def stream_replicate(spark: SparkSession, args: Namespace) -> None:
     ingestion.start_replication(observations, replication, stream_options(args)).awaitTermination()
 
 
+@commands(*_COMMON, QUARANTINE)
+def stream_merge(spark: SparkSession, args: Namespace) -> None:
+    """Keep a typed table of the current version of each row from replica records."""
+    records = _stream(spark, args, "raw_records")
+    ingestion.start_merge(records, args.target, args.quarantine, stream_options(args)).awaitTermination()
+
+
+@commands(*_COMMON, QUARANTINE)
+def stream_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Append new operational rows to the warehouse."""
+    observations = _stream(spark, args, "observations")
+    ingestion.start_warehouse_load(observations, args.target, args.quarantine, stream_options(args)).awaitTermination()
+
+
 @commands(*_COMMON)
 def stream_latest(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the latest weather per city from replica records."""

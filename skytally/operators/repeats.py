@@ -1,0 +1,22 @@
+"""Dropping repeated rows of a stream before they are shuffled."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep only the first row of each non-null integer `key` in every chunk that a task reads.
+
+    On a stream, `dropDuplicates` has no step before its shuffle, so all copies of a much repeated row would
+    meet in one task. This supplies that step, for which streams have no built-in. Only keys leave the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        first = np.zeros(len(keys), dtype=bool)
+        first[np.unique(keys, return_index=True)[1]] = True
+        return pa.array(first)
+
+    return rows.where(is_first.asNondeterministic()(key))

@@ -14,7 +14,7 @@ JSON_FUNCTIONS = {"json_string": "string", "json_number": "double", "json_intege
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make each table of a data folder a temporary view, with the parsed replica as `raw_readings`."""
     for name in TABLES:
-        if files.exists(spark, dataset_path(data_dir, name)):
+        if files.exists(spark, dataset_path(spark, data_dir, name)):
             load(spark, data_dir, name).createOrReplaceTempView(name)
             if name == "raw_records":
                 raw.parsed(spark.table(name)).createOrReplaceTempView("raw_readings")

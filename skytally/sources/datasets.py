@@ -1,20 +1,22 @@
-"""Reading a data folder, which holds each table as `<name>.parquet`."""
+"""Reading a data folder, which holds each table under its name, with or without `.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.skew import fill_cluster
 from skytally.schemas import TABLES
+from skytally.sources import files
 from skytally.sources.table import Table, read_table
 
 
-def dataset_path(data_dir: str, name: str) -> str:
+def dataset_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    path = f"{str(data_dir).rstrip('/')}/{name}"
+    return f"{path}.parquet" if files.exists(spark, f"{path}.parquet") else path
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder, read with its declared schema."""
-    return read_table(spark, dataset_path(data_dir, name), TABLES[name])
+    return read_table(spark, dataset_path(spark, data_dir, name), TABLES[name])
 
 
 def read_for_parsing(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -25,9 +27,9 @@ def read_for_parsing(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_for_parsing` on the table `name` of a data folder."""
-    return read_for_parsing(spark, dataset_path(data_dir, name), name)
+    return read_for_parsing(spark, dataset_path(spark, data_dir, name), name)
 
 
 def branch(spark: SparkSession, data_dir: str, name: str, target: str) -> str:
     """Start a table at `target` from the table `name`, so that a job can be tried without changing the original."""
-    return Table(spark, target, TABLES[name]).adopt(dataset_path(data_dir, name)).path
+    return Table(spark, target, TABLES[name]).adopt(dataset_path(spark, data_dir, name)).path

@@ -1,21 +1,26 @@
-"""Polling, landing and replicating without end."""
+"""Polling, landing, replicating and loading without end."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import as_instant
+from skytally.functions.times import as_instant, utc_now
 from skytally.ingest.loading import screen_for_storing, store_requests
 from skytally.ingest.poller import sweep
+from skytally.operators.repeats import thin_repeats
+from skytally.replication.current import merge_load
 from skytally.replication.sync import APPEND, Replication, sync
 from skytally.sources.table import Table
 from skytally.sources.weather_service import WeatherService
 from skytally.streaming.runner import Marks, StreamOptions, start, start_into_table
+from skytally.warehouse.loading import append_rows
 
 
 def first_deliveries(responses: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each request as it first arrives. With a `horizon`, rows older than that are forgotten or, if late, dropped."""
+    responses = thin_repeats(responses, "request_id")
     if horizon is None:
         return responses.dropDuplicates(["request_id"])
     timed = responses.withColumn("_fetched", as_instant("fetched_at")).withWatermark("_fetched", horizon)
@@ -71,3 +76,19 @@ def start_replication(observations: DataFrame, replication: Replication, options
         sync(rows.sparkSession, rows, replication, APPEND, marks)
 
     return start_into_table(observations, replication.target, options, replicate)
+
+
+def start_merge(records: DataFrame, target: str, quarantine: str, options: StreamOptions) -> StreamingQuery:
+    """Merge arriving replica records into the typed table of current rows. Merging a batch twice does no harm."""
+    return start(records, [target, quarantine], options, lambda rows, _marks: merge_load(rows, target, quarantine))
+
+
+def start_warehouse_load(
+    observations: DataFrame, target: str, quarantine: str, options: StreamOptions, load_time: datetime | None = None
+) -> StreamingQuery:
+    """Append each arriving row to its month of the warehouse once. Undated rows get `load_time`, or the clock."""
+
+    def load(rows: DataFrame, marks: Marks) -> None:
+        append_rows(rows, target, quarantine, load_time or utc_now(), marks)
+
+    return start(observations, [quarantine], options, load)

@@ -1,6 +1,7 @@
 """The continuous jobs, run over a data folder's history in several batches. Each returns its final table."""
 
 from collections.abc import Callable
+from datetime import datetime
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from skytally.streaming import ingestion, live_tables
 from skytally.streaming.arrivals import replay
 from skytally.streaming.runner import StreamOptions
 from skytally.streaming.store_latency import start_store_latency
+from skytally.warehouse.layout import WAREHOUSE
+from skytally.warehouse.queries import LOAD_TIME
 
 BATCHES = 3
 
@@ -26,7 +29,7 @@ _BYTES_PER_STATE_PARTITION = 1 << 30
 
 def _catch_up(spark: SparkSession, data_dir: str, tables: list[str], start: Callable[..., StreamingQuery]) -> DataFrame:
     """Replay `tables` through the job `start(*streams, target, options)` until nothing is left."""
-    paths = [dataset_path(data_dir, name) for name in tables]
+    paths = [dataset_path(spark, data_dir, name) for name in tables]
     streams = [replay(spark, path, TABLES[name], BATCHES) for name, path in zip(tables, paths, strict=True)]
     size = sum(files.size(spark, path) for path in paths)
     partitions = max(parallelism(spark), ceil(size / _BYTES_PER_STATE_PARTITION))
@@ -59,6 +62,24 @@ def stream_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.decode(_catch_up(spark, data_dir, ["observations"], start))
 
 
+def stream_merge_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table of current rows that continuous merging builds from the replica's records."""
+
+    def start(records: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:
+        return ingestion.start_merge(records, target, f"{target}-quarantine", options)
+
+    return _catch_up(spark, data_dir, ["raw_records"], start)
+
+
+def stream_load_warehouse(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """The monthly warehouse that continuous loading builds from the operational rows."""
+
+    def start(observations: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:
+        return ingestion.start_warehouse_load(observations, target, f"{target}-quarantine", options, load_time)
+
+    return _catch_up(spark, data_dir, ["observations"], start).select(*WAREHOUSE)
+
+
 def stream_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of the latest weather per city, fed by replica records."""
     latest = _catch_up(spark, data_dir, ["raw_records"], live_tables.start_latest_per_city)

@@ -45,7 +45,10 @@ class StreamOptions:
 def start(
     stream: DataFrame, targets: Sequence[str], options: StreamOptions, handle: Callable[[DataFrame, Marks], object]
 ) -> StreamingQuery:
-    """Call `handle(rows, marks)` for each batch. It commits the marks with its rows, so `targets` can spot a replay."""
+    """Call `handle(rows, marks)` for each batch. It commits the marks with its rows, so that it can spot a replay.
+
+    `targets` are the unpartitioned tables that it writes, whose small files are merged now and then.
+    """
     spark = stream.sparkSession
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:

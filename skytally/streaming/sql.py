@@ -2,13 +2,19 @@
 
 from skytally.ingest.sql import STAMP_ROWS
 from skytally.monitoring.sql import REQUESTS
+from skytally.replication.sql import MERGE_REPLICA_CURRENT
 from skytally.reports.sql import IS_EXTREME, IS_HEATWAVE, latest_raw
+from skytally.warehouse.sql import LOAD_WAREHOUSE
 
 STREAM_DEDUPE_RESPONSES = "SELECT DISTINCT * FROM responses"
 
 # Ids depend on how the stream was batched, so this states all other columns.
 INGESTED_READINGS = f"SELECT * EXCLUDE request_id FROM ({STAMP_ROWS})"
 
+STREAM_MERGE_REPLICA = MERGE_REPLICA_CURRENT
+
+STREAM_LOAD_WAREHOUSE = LOAD_WAREHOUSE
+
 STREAM_LATEST_PER_CITY = latest_raw("wind_speed, description, created_at, raw_id")
 
 STREAM_HOURLY_SUMMARY = """

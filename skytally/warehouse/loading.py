@@ -1,5 +1,6 @@
 """Getting operational rows and late readings into the warehouse."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,10 +29,17 @@ def load_snapshot(rows: DataFrame, target: str, quarantine: str, load_time: date
     )
 
 
-def append_rows(rows: DataFrame, target: str, quarantine: str, load_time: datetime) -> None:
-    """Add `rows` as new files. This is cheap but splits the months it touches; compaction mends them."""
-    hold(rejected(rows), quarantine, "id")
-    open_warehouse(rows.sparkSession, target).append(_as_stored(rows, load_time))
+def append_rows(
+    rows: DataFrame, target: str, quarantine: str, load_time: datetime, marks: Mapping | None = None
+) -> None:
+    """Add `rows` as new files. This is cheap but splits the months it touches; compaction mends them.
+
+    `marks` name the batch of a stream; one that the warehouse has already is skipped.
+    """
+    table = open_warehouse(rows.sparkSession, target)
+    if not table.has_reached(marks):
+        hold(rejected(rows), quarantine, "id")
+        table.append(_as_stored(rows, load_time), marks)
 
 
 def late_readings(staged: DataFrame, observations: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from skytally.operators.asof import asof_join
 from skytally.operators.components import connected_components
 from skytally.operators.percentiles import exact_percentiles
 from skytally.operators.proximity import connect_sites, neighbour_summary
+from skytally.operators.repeats import thin_repeats
 from skytally.operators.runs import find_runs
 from skytally.session import temporary_settings
 from tests.compare import assert_rows
@@ -84,6 +85,11 @@ def test_known_keys_are_left_out_with_or_without_a_broadcast(spark, broadcast_by
     assert_rows(new, [row for row in rows if row[0] not in (0, 2)])
 
 
+def test_thinning_keeps_every_key_but_few_copies_of_a_hot_one(spark):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert_rows(thin_repeats(rows, "key"), [(-1,)] * 3 + [(number,) for number in range(9000) if number % 3])
+
+
 def test_rows_are_numbered_without_gaps(spark):
     rows = series(600)
     numbered = ordering.number_rows(series_frame(spark, rows), ["time", "id"], "n", start=2**40)

@@ -19,6 +19,7 @@ from skytally.streaming.arrivals import arriving_files, replay
 from skytally.streaming.commits import committed_rows
 from skytally.streaming.runner import StreamOptions, start_into_table
 from skytally.streaming.store_latency import start_store_latency
+from skytally.warehouse.queries import LOAD_TIME
 from tests import awkward
 from tests.compare import assert_rows, run_sql
 from tests.rows import arrow_table, at, frame, observation, response, stopping_at_commit, trace, values_of
@@ -32,10 +33,20 @@ def start_replication(observations, target, options):
     return ingestion.start_replication(observations, Replication(target, f"{target}-log"), options)
 
 
+def start_merge(records, target, options):
+    return ingestion.start_merge(records, target, f"{target}-quarantine", options)
+
+
+def start_warehouse_load(observations, target, options):
+    return ingestion.start_warehouse_load(observations, target, f"{target}-quarantine", options, LOAD_TIME)
+
+
 JOBS = {
     "dedupe": (ingestion.start_dedupe, ["responses"], sql.STREAM_DEDUPE_RESPONSES),
     "ingest": (start_ingest, ["responses"], sql.INGESTED_READINGS),
     "replicate": (start_replication, ["observations"], REPLICATED_VALUES),
+    "merge": (start_merge, ["raw_records"], sql.STREAM_MERGE_REPLICA),
+    "warehouse": (start_warehouse_load, ["observations"], sql.STREAM_LOAD_WAREHOUSE),
     "latest": (live_tables.start_latest_per_city, ["raw_records"], sql.STREAM_LATEST_PER_CITY),
     "hourly": (live_tables.start_hourly_summary, ["observations"], sql.STREAM_HOURLY_SUMMARY),
     "alerts": (live_tables.start_weather_alerts, ["observations"], sql.STREAM_WEATHER_ALERTS),
