@@ -8,10 +8,25 @@ from skytally.cli import auditing, collecting, modelling, reporting, storing, st
 from skytally.session import build_session
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, has_value, value = text.partition("=")
+    if not has_value:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("skytally", description="Collect, replicate and analyse weather observations.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
+    parser.add_argument(
+        "--setting",
+        help="a Spark setting, which also overrides the library's defaults; may be repeated",
+        metavar="KEY=VALUE",
+        type=_setting,
+        action="append",
+        default=[],
+    )
     subcommands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for module in (collecting, storing, auditing, reporting, modelling, streams):
         module.commands.add_to(subcommands)
@@ -23,4 +38,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s %(message)s")
     logging.getLogger("skytally").setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    args.run(build_session(args.master, dict(args.setting)), args)

@@ -82,6 +82,7 @@ STREAM = (
     option("--every", "seconds between batches (default %(default)s)", type=int, default=SWEEP_SECONDS),
     option("--once", "work off what has arrived, then stop", action="store_true"),
     option("--horizon", "forget requests and drop late rows older than this, such as '7 days'; never by default"),
+    option("--state-partitions", "tasks per batch, fixed at the first start; shuffle partitions by default", type=int),
 )
 
 
@@ -98,7 +99,7 @@ def database(args: Namespace) -> Database:
 
 def stream_options(args: Namespace) -> StreamOptions:
     """The value of the `STREAM` options."""
-    return StreamOptions(args.checkpoint, every_s=None if args.once else args.every, horizon=args.horizon)
+    return StreamOptions(args.checkpoint, None if args.once else args.every, args.state_partitions, args.horizon)
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:

@@ -37,9 +37,9 @@ commands = Commands()
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Replicate a table, from files or from a database."""
 
-    def read_source() -> DataFrame:
+    def read_source(after: int | None) -> DataFrame:
         if args.jdbc_url:
-            return jdbc.read_database(spark, arguments.database(args), args.source, args.cursor)
+            return jdbc.read_database(spark, arguments.database(args), args.source, args.cursor, after=after)
         return read_table(spark, args.source)
 
     replication = syncing.Replication(
@@ -78,7 +78,8 @@ def shard(spark: SparkSession, args: Namespace) -> None:
     rows = read_table(spark, args.source, OBSERVATIONS)
     label = shards.key_shard(rows, args.count) if args.by == "id" else shards.time_shard(args.by)
     if args.redo:
-        table = shards.redo_shard(rows, args.target, label, args.redo)
+        nearby = rows if args.by == "id" else rows.where(shards.in_time_shard(args.by, args.redo))
+        table = shards.redo_shard(nearby, args.target, label, args.redo)
     else:
         table = shards.write_shards(rows, args.target, label)
     print(*table.paths, sep="\n")
@@ -114,8 +115,9 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @commands(required("--target", "the warehouse"), arguments.time_option("--as-of", "now by default"))
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Take rows that are a year old out of the warehouse, and show what each month lost."""
-    report = maintenance.expire(spark, args.target, args.as_of or utc_now())
-    report.where("rows_removed > 0").orderBy("month").show(truncate=False)
+    as_of = args.as_of or utc_now()
+    report = maintenance.expire(spark, args.target, as_of)
+    report.where(F.col("month") <= maintenance.month_due(as_of)).orderBy("month").show(truncate=False)
 
 
 @commands(required("--target", "the warehouse"))
@@ -130,7 +132,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 )
 def merge_small_files(spark: SparkSession, args: Namespace) -> None:
     """Fold the small files that frequent appends leave in a table into large ones."""
-    print(merge.merge_small_files(Table(spark, args.target), args.order), "files merged")
+    print(merge.merge_small_files(Table(spark, args.target).must_exist(), args.order), "files merged")
 
 
 @commands(SOURCE, TARGET)
@@ -142,5 +144,5 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 @commands(required("--target", "a table that nothing is writing to"))
 def retired_files(spark: SparkSession, args: Namespace) -> None:
     """List the folders and files that a table no longer uses, so that you can free their space."""
-    for path in Table(spark, args.target).retired():
+    for path in Table(spark, args.target).must_exist().retired():
         print(path)

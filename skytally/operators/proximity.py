@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.components import connected_components
-from skytally.operators.skew import lookup_join, salted_join
+from skytally.operators.skew import fill_cluster, lookup_join, salted_join
 from skytally.sources.scratch import checkpoint
 
 EARTH_RADIUS_KM = 6371
@@ -24,7 +24,7 @@ _AXES = ("_x", "_y", "_z")
 
 
 def _sum_of_squares(term: str) -> str:
-    return " + ".join(f"pow({term.format(axis)}, 2)" for axis in _AXES)
+    return " + ".join(f"({term.format(axis)}) * ({term.format(axis)})" for axis in _AXES)
 
 
 def _chord(radius_km: float) -> float:
@@ -88,16 +88,19 @@ def neighbour_summary(sites: DataFrame, scope: str, value: str, radius_km: float
     singly = _as_others(points, [f"{value} AS _value", "1L AS _sites", "false AS _wholly"])
     wholly = singly.groupBy("_other_cell", "_value").agg(F.count("*").alias("_sites"), F.lit(True).alias("_wholly"))
     others = singly.unionByName(wholly, allowMissingColumns=True)
+    # In a crowded area, rows that are few enough for one task still hold work for many.
+    in_reach = fill_cluster(_cells_in_reach(points, scope, reach), [scope, *SITE])
     counts = (
-        salted_join(_cells_in_reach(points, scope, reach), others, ["_other_cell", "_wholly"], "inner", spread_by=SITE)
+        salted_join(in_reach, others, ["_other_cell", "_wholly"], "inner", spread_by=SITE)
         .where(f"_wholly OR {_is_near(reach)}")
         .groupBy(*sites.columns, "_value")
         # Every site finds itself exactly once, which keeps those without neighbours in the result.
         .agg(F.expr(f"sum(_sites) - int(_value <=> {value}) AS _sites"))
     )
-    site = Window.partitionBy(*sites.columns)
-    up_to = site.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns({"_up_to": F.sum("_sites").over(up_to), "_all": F.sum("_sites").over(site)})
+    by_value = Window.partitionBy(scope, *SITE).orderBy("_value")
+    up_to = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.withColumns({"_up_to": F.sum("_sites").over(up_to), "_all": F.sum("_sites").over(whole)})
     return ranked.groupBy(*sites.columns).agg(
         F.sum("_sites").alias("n_neighbours"),
         F.expr("min(if(_sites > 0, _value, NULL)) AS neighbour_min"),

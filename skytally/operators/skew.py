@@ -91,22 +91,23 @@ def lookup_join(
 def without_known(rows: DataFrame, known: DataFrame, key: str, row_id: str, *, census: DataFrame) -> DataFrame:
     """The rows whose `key` does not occur in `known`, a table that may be far larger than they are.
 
-    If the distinct keys in `census` measure small, `known` is scanned for just those and nothing is shuffled
-    but the keys found. Otherwise this is a `salted_join`.
+    `census` is a stored table with at least the keys of `rows`. If those measure small, `known` is scanned
+    for just them and nothing is shuffled but the keys found. Otherwise this is a `salted_join`.
     """
-    offered, stored = checkpoint(census.select(key).distinct()), known.select(key)
+    offered, stored = census.select(key), known.select(key)
     if not _fits_broadcast(offered):
         return salted_join(rows, stored.distinct(), [key], "left_anti", [row_id], census=census)
     found = stored.join(F.broadcast(offered), key, "left_semi").distinct()
     return rows.join(F.broadcast(found), key, "left_anti").select(*rows.columns)
 
 
-def fill_cluster(scan: DataFrame, key: str) -> DataFrame:
+def fill_cluster(scan: DataFrame, even_keys: Sequence[str] = ()) -> DataFrame:
     """Spread a scan over all cores before costly per-row work, if it has far fewer splits than that.
 
-    A large table has splits enough and passes through without a shuffle.
+    A large table has splits enough and passes through without a shuffle. Rows are dealt out in turn, or more
+    cheaply by a hash of `even_keys`, of which no value may be hot.
     """
     cores = parallelism(scan.sparkSession)
     if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, key)
+    return scan.repartition(cores, *even_keys)

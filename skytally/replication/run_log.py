@@ -29,7 +29,7 @@ COMMIT = "processFromDest"
 _PHASES = {
     "sourceRead": (READ_SOURCE, WRITE),
     "destinationWrite": (WRITE, COMMIT),
-    "replication": (READ_SOURCE, COMMIT),
+    "replication": (READ_DESTINATION, COMMIT),
 }
 
 _FAILURE_KINDS = {READ_SOURCE: "connection", READ_DESTINATION: "connection", PROCESS: "format"}

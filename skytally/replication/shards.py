@@ -1,10 +1,12 @@
 """Splitting a transfer into shards that can be moved, and redone, independently."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from skytally.functions.times import date_of
+from skytally.functions.times import date_of, moment
 from skytally.sources.table import Table
 
 SHARD = "shard"
@@ -19,6 +21,14 @@ def time_shard(grain: str, column: str = "created_at") -> Column:
     return F.coalesce(F.substring(date_of(column).cast("string"), 1, _LABEL_LENGTHS[grain]), F.lit(UNDATED))
 
 
+def in_time_shard(grain: str, label: str, column: str = "created_at") -> Column:
+    """Whether a row's `time_shard` is `label`, as a range of times by which Parquet can skip the other shards."""
+    if label == UNDATED:
+        return F.col(column).isNull()
+    start = moment(datetime.fromisoformat(label if grain == "day" else f"{label}-01"))
+    return (F.col(column) >= start) & (F.col(column) < start + F.expr(f"INTERVAL 1 {grain}"))
+
+
 def key_shard(rows: DataFrame, count: int, column: str = "id") -> Column:
     """A row's shard from 0 to `count` - 1: the remainder of an integer key, or of any other key's hash."""
     key = F.col(column) if isinstance(rows.schema[column].dataType, IntegralType) else F.xxhash64(column)

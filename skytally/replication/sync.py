@@ -21,8 +21,9 @@ INCREMENTAL = "incremental"
 APPEND = "append"
 MODES = (FULL, INCREMENTAL, APPEND)
 
-# A table's path, its rows, or a function that connects to a database and returns them.
-Source = str | DataFrame | Callable[[], DataFrame]
+# A table's path, its rows, or a function that connects to a database and returns them. The function is told
+# as `after` which cursor value the rows must exceed, or None, so that it can split just those among its tasks.
+Source = str | DataFrame | Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,15 @@ def sync(
     if mode not in MODES:
         raise ValueError(f"the sync mode must be one of {MODES}, not {mode!r}")
     with SyncRun(spark, replication.log_folder, replication.stream) as run:
-        with run.stage(run_log.READ_SOURCE):
-            rows = _open(spark, source)
         with run.stage(run_log.READ_DESTINATION):
             table = Table(spark, replication.target)
             cursor, last_raw_id = _position(table, replication)
+        after = cursor if mode == INCREMENTAL else None
+        with run.stage(run_log.READ_SOURCE):
+            rows = _open(spark, source, after)
         with run.stage(run_log.PROCESS):
-            if mode == INCREMENTAL and cursor is not None:
-                rows = rows.where(F.col(replication.cursor) > cursor)
+            if after is not None:
+                rows = rows.where(F.col(replication.cursor) > after)
             emitted, committed = Observation(), Observation()
             rows = _filter_and_reshape(rows, replication, None if mode == FULL else cursor, emitted)
             rows = _for_destination(rows, replication, run.sync_id, last_raw_id, committed)
@@ -92,10 +94,10 @@ def sync(
     return SyncResult(run.sync_id, counts, table.read(staged))
 
 
-def _open(spark: SparkSession, source: Source) -> DataFrame:
+def _open(spark: SparkSession, source: Source, after: int | None) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
-    return source() if callable(source) else read_table(spark, source)
+    return source(after=after) if callable(source) else read_table(spark, source)
 
 
 def _position(table: Table, replication: Replication) -> tuple[int | None, int]:

@@ -76,6 +76,14 @@ TABLES = {
     "spans": SPANS,
 }
 
+# The tables without repeated rows, and the columns that tell their rows apart.
+UNIQUE_KEYS = {
+    "locations": ["location_id"],
+    "observations": ["id"],
+    "staged_observations": ["line_id"],
+    "raw_records": ["raw_id"],
+}
+
 PLACE = ["city", "country"]
 
 # The trace id of the second copy of a reading that was stored twice.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.skew import fill_cluster
-from skytally.schemas import TABLES
+from skytally.schemas import TABLES, UNIQUE_KEYS
 from skytally.sources import files
 from skytally.sources.table import Table, read_table
 
@@ -21,8 +21,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table of the kind `name` whose JSON is about to be parsed, with a part for every core."""
-    schema = TABLES[name]
-    return fill_cluster(read_table(spark, path, schema), key=next(iter(schema)))
+    return fill_cluster(read_table(spark, path, TABLES[name]), UNIQUE_KEYS.get(name, ()))
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -67,10 +67,9 @@ def upsert(
     order: Sequence[str] | None = None,
     marks: Mapping | None = None,
 ) -> None:
-    """Insert `incoming` in place of all stored rows with the same keys, in one commit."""
+    """Insert `incoming`, which should be checkpointed, in place of all stored rows with its keys, in one commit."""
     touched = table.paths
     if touched:
-        incoming = checkpoint(incoming)
         replaced = incoming.select(*keys).distinct()
         if not _is_small(table):
             replaced = _keys_of(incoming, keys)

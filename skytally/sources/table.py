@@ -68,6 +68,12 @@ class Table:
             bound *= 2
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1
 
+    def must_exist(self) -> "Table":
+        """This table, for upkeep that would otherwise take a mistyped path for a table with nothing to do."""
+        if not self.version:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self
+
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its paths. Later commits do not change the result."""
         paths = self.paths if paths is None else paths

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skytally.operators.skew import find_hot_keys
 from skytally.replication import payloads
 from skytally.replication.sync import Replication
 from skytally.schemas import PLACE, TABLES
 from skytally.session import parallelism
 from skytally.sources import files
-from skytally.sources.datasets import dataset_path
+from skytally.sources.datasets import dataset_path, load
 from skytally.sources.scratch import scratch_folder
 from skytally.sources.table import read_table
 from skytally.streaming import ingestion, live_tables
@@ -107,4 +109,5 @@ def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests matched live with the rows that they stored, and the time between the two."""
-    return _catch_up(spark, data_dir, ["responses", "observations"], start_store_latency)
+    hot = find_hot_keys(load(spark, data_dir, "observations"), ["trace_id"])
+    return _catch_up(spark, data_dir, ["responses", "observations"], partial(start_store_latency, hot_traces=hot))

@@ -1,17 +1,20 @@
 """How long a reading takes from its request into the operational table, seen live."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.times import as_instant, period_number, seconds
+from skytally.operators.skew import has_key
 from skytally.schemas import NO_TRACE_ID
 from skytally.sources.table import Table
 from skytally.streaming.ingestion import first_deliveries
 from skytally.streaming.runner import StreamOptions, start_into_table
 
-# Half of all stored rows may share the placeholder trace id, so they are dealt over this many join keys.
-_PLACEHOLDER_SALTS = 256
+# The stored rows of a hot trace id are dealt over this many join keys.
+_SALTS = 256
 
 
 def start_store_latency(
@@ -21,14 +24,19 @@ def start_store_latency(
     options: StreamOptions,
     clock_skew_s: int = 1,
     max_latency_s: int = 120,
+    hot_traces: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append each request and stored row of the same trace id as a pair, once both have arrived in either order.
 
     The row must be created from `clock_skew_s` before to `max_latency_s` after the request. The join key
     includes a period of that length, so a trace id that is used again and again meets only its own time.
+
+    Half of all rows may bear the placeholder trace id, so it is salted, as are the `hot_traces` that
+    `find_hot_keys` saw in the history. Salts are part of the state: pass the same ones after a restart.
     """
     period_s = clock_skew_s + max_latency_s
-    salts = f"if(trace_id = '{NO_TRACE_ID}', {_PLACEHOLDER_SALTS}L, 1L)"
+    is_hot = (F.col("trace_id") == NO_TRACE_ID) | has_key(["trace_id"], hot_traces)
+    salts = F.when(is_hot, _SALTS).otherwise(1).cast("bigint")
     first_period = period_number(F.col("fetched_at") - seconds(clock_skew_s), period_s)
     requests = first_deliveries(responses.select("request_id", "city", "trace_id", "fetched_at"), options.horizon)
     stored = observations.dropna(subset=["trace_id", "created_at"]).select(
@@ -36,7 +44,7 @@ def start_store_latency(
         F.col("city").alias("stored_city"),
         F.col("trace_id").alias("stored_trace_id"),
         period_number("created_at", period_s).alias("stored_period"),
-        F.expr(f"pmod(xxhash64(id), {salts}) AS stored_salt"),
+        F.pmod(F.xxhash64("id"), salts).alias("stored_salt"),
         as_instant("created_at").alias("_created"),
     )
     if options.horizon:
@@ -49,7 +57,7 @@ def start_store_latency(
         "trace_id",
         "_fetched",
         F.explode(F.array(first_period, first_period + 1)).alias("period"),
-        F.expr(f"explode(sequence(0, {salts} - 1)) AS salt"),
+        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
     )
     matches = F.expr(
         f"""trace_id = stored_trace_id AND period = stored_period AND salt = stored_salt

@@ -20,16 +20,21 @@ def is_expired(as_of: datetime, years: int = RETENTION_YEARS) -> Column:
     return F.col("created_at") + F.expr(f"INTERVAL {years} YEAR") <= moment(as_of)
 
 
+def month_due(as_of: datetime, years: int = RETENTION_YEARS) -> int:
+    """The last month, as yyyymm, that can hold expired rows at `as_of`."""
+    as_of = as_utc(as_of)
+    return (as_of.year - years) * 100 + as_of.month
+
+
 def expire(spark: SparkSession, target: str, as_of: datetime, years: int = RETENTION_YEARS) -> DataFrame:
     """Take the expired rows out of the table in one commit, and report what each month lost and kept.
 
     Only the month that comes due is read and rewritten. Earlier months are dropped unread and later ones
     are not touched. The report is lazy, so it costs nothing unless it is used.
     """
-    table = open_warehouse(spark, target)
+    table = open_warehouse(spark, target).must_exist()
     before = table.read()
-    as_of = as_utc(as_of)
-    due_month = (as_of.year - years) * 100 + as_of.month
+    due_month = month_due(as_of, years)
     staged, retire = [], table.paths_of(month for month in table.partitions() if int(month) < due_month)
 
     due_paths = table.paths_of([due_month])
@@ -51,7 +56,7 @@ def compact(spark: SparkSession, target: str, file_bytes: int = TARGET_FILE_BYTE
 
     All months are written by one job and committed together. None ends up with more files than it had.
     """
-    table = open_warehouse(spark, target)
+    table = open_warehouse(spark, target).must_exist()
     split = {int(month): folders for month, folders in table.partitions().items() if len(folders) > 1}
     single_file_months, parts = [], []
     for month, folders in split.items():

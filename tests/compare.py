@@ -1,5 +1,6 @@
-"""Comparing a DataFrame with the result of DuckDB SQL, or with expected rows."""
+"""Comparing a DataFrame with the result of DuckDB SQL, or with expected rows, and looking at its plan."""
 
+import re
 from collections.abc import Iterable, Sequence
 from math import isclose, isnan
 from pathlib import Path
@@ -54,3 +55,14 @@ def assert_matches_sql(found: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert found.dtypes == columns, f"found {found.dtypes}, expected {columns}"
     assert_rows(found, rows)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+def unscalable_steps(rows: DataFrame) -> list[str]:
+    """The plan's cross joins, row-at-a-time Python, and windows that take all rows into one task."""
+    steps = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
+    return re.findall(steps, plan_of(rows, "simple"))

@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 from pyarrow import parquet
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.schemas import TABLES, ddl
@@ -137,6 +138,17 @@ def values_of(rows: DataFrame, *names: str) -> list:
     return sorted(row[0] if len(names) == 1 else tuple(row) for row in rows.select(*names).collect())
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed them all on."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise MemoryError
+
+    return rows.coalesce(2).mapInArrow(pass_on, rows.schema)
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

@@ -9,7 +9,7 @@ from pyspark.java_gateway import ensure_callback_server_started
 from skytally.catalog import named_queries
 from skytally.replication.sql import REPLICATED_VALUES, REPLICATED_VALUES_PAST_CURSOR
 from skytally.streaming.sql import INGESTED_READINGS
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, unscalable_steps
 from tests.conftest import AT_SCALE, IN_NEW_YORK
 
 QUERIES = named_queries()
@@ -34,6 +34,7 @@ def compare(spark, name, data_dir, settings):
     for key, value in settings.items():
         session.conf.set(key, value)
     result = QUERIES[name](session, data_dir)
+    assert unscalable_steps(result) == []
     if name in PARTLY_OPEN:
         open_column, sql = PARTLY_OPEN[name]
         result = result.drop(open_column)
@@ -66,3 +67,9 @@ def test_matches_sql(comparisons, name, tables):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_unscalable_plans_are_recognised(spark):
+    rows = spark.range(9)
+    assert unscalable_steps(rows.selectExpr("row_number() OVER (ORDER BY -id)"))
+    assert unscalable_steps(rows.join(rows.toDF("other")))

@@ -16,7 +16,8 @@ from skytally.operators.proximity import connect_sites, neighbour_summary
 from skytally.operators.repeats import thin_repeats
 from skytally.operators.runs import find_runs
 from skytally.session import temporary_settings
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
+from tests.rows import dying_once, values_of
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -70,7 +71,7 @@ def test_only_a_side_that_measures_small_is_broadcast(spark):
         right = spark.range(7).selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
         joined = skew.lookup_join(left, right, ["key"], "left", ["id"])
         assert joined.columns == ["id", "key", "text"] and joined.count() == 100
-        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+        return "Broadcast" in plan_of(joined)
 
     with temporary_settings(spark, {skew.BROADCAST_LIMIT_SETTING: "1000"}):
         assert is_broadcast(10) and not is_broadcast(200)
@@ -103,6 +104,12 @@ def test_only_the_chosen_rows_are_numbered_in_place(spark):
     assert_rows(numbered, [(number, 5 + chosen.index(number) if number in chosen else None) for number in range(90)])
 
 
+def test_numbers_stay_gapless_and_fixed_when_tasks_die(spark):
+    numbered = ordering.number_in_place(dying_once(spark.range(50)), [F.rand()], "n")
+    assert values_of(numbered, "n") == list(range(1, 51))
+    assert values_of(numbered, "id", "n") == values_of(numbered.where("id >= 0"), "id", "n")
+
+
 def test_running_totals_carry_over_the_blocks(spark):
     rows = series(600)
     totals = ordering.running_totals(series_frame(spark, rows), ["id"], {"total": "value"})

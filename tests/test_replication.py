@@ -1,6 +1,7 @@
 """Syncs, shards, the typed copy of the replica, and databases."""
 
 import json
+import re
 from dataclasses import replace
 from functools import partial
 
@@ -17,8 +18,8 @@ from skytally.replication.sync import FULL, INCREMENTAL, Replication, sync
 from skytally.sources import jdbc
 from skytally.sources.datasets import load
 from skytally.sources.table import Table, read_table
-from tests.compare import assert_rows
-from tests.rows import Stopped, at, frame, observation, record, stopping_at_commit, to_json, values_of
+from tests.compare import assert_rows, plan_of
+from tests.rows import Stopped, at, dying_once, frame, observation, record, stopping_at_commit, to_json, values_of
 
 
 @pytest.fixture
@@ -80,6 +81,13 @@ def test_failed_runs_are_logged_and_change_neither_replica_nor_cursor(spark, tmp
     assert all(values_of(log_reports.delivery_audit(log, replica), "agrees"))
 
 
+def test_tasks_that_die_midway_are_neither_written_nor_counted_twice(spark, replication):
+    result = sync(spark, dying_once(rows_with_ids(spark, *range(40))), replication, FULL)
+    assert (result.counts.records_emitted, result.counts.records_committed) == (40, 40)
+    assert values_of(result.rows, "source_id") == list(range(40))
+    assert len(set(values_of(result.rows, "raw_id"))) == 40
+
+
 def test_rows_are_filtered_and_reshaped_in_flight(spark, replication):
     odd_only = replace(
         replication, where=F.expr("id % 2 = 1"), transform=lambda rows: rows.selectExpr("-id AS n"), as_json=False
@@ -123,6 +131,15 @@ def test_redoing_a_shard_leaves_the_others_untouched(spark, tmp_path):
     assert table.partitions()["2025-02-11"] == before["2025-02-11"]
 
 
+@pytest.mark.usefixtures("in_new_york")
+@pytest.mark.parametrize(("grain", "label"), [("day", "2025-02-28"), ("month", "2024-02"), ("day", "undated")])
+def test_a_time_shard_can_be_picked_out_by_a_pushed_down_range(spark, awkward_dir, grain, label):
+    rows = load(spark, awkward_dir, "observations")
+    picked = rows.where(shards.in_time_shard(grain, label))
+    assert_rows(picked, rows.where(shards.time_shard(grain) == label))
+    assert picked.count() > 0 and re.search(r"PushedFilters: .*(LessThan|IsNull)\(created_at", plan_of(picked))
+
+
 def test_text_keys_are_sharded_by_their_hash(spark):
     rows = frame(spark, "observations", [observation(number, city=f"City {number % 20}") for number in range(60)])
     assigned = rows.select("city", shards.key_shard(rows, 4, "city").alias("shard")).distinct()
@@ -177,6 +194,13 @@ def test_a_database_is_replicated_past_the_cursor(spark, replication):
             assert values_of(result.rows, "source_id") == ids
 
 
+def test_the_rows_past_a_cursor_are_shared_among_all_connections(spark):
+    with jdbc.embedded_database(spark) as database:
+        jdbc.write_database(spark.range(100), database, "ids", "id")
+        newer = jdbc.read_database(spark, replace(database, connections=4), "ids", "id", after=91)
+        assert values_of(newer.groupBy(F.spark_partition_id()).count(), "count") == [2, 2, 2, 2]
+
+
 def test_a_write_that_breaks_off_after_some_commits_repeats_no_row(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 

@@ -17,16 +17,12 @@ from skytally.sources.datasets import load
 from skytally.sources.table import Table, read_table
 from skytally.warehouse.layout import read_warehouse
 from skytally.warehouse.loading import load_snapshot
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.rows import Stopped, frame, observation, record, reply, response, stopping_at_commit, values_of
 
 NOW = datetime(2025, 3, 15)
 
 
-def plan_of(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 @pytest.mark.parametrize(
     ("publish", "table", "questions"),
     [(publish_typed, "observations", typed.QUESTIONS), (publish_raw, "raw_records", raw.QUESTIONS)],

@@ -119,3 +119,10 @@ def test_expiry_drops_old_months_trims_the_due_one_and_spares_the_rest(spark, ta
     assert open_warehouse(spark, target).version == table.version
     expire(spark, target, datetime(2025, 3, 1))
     assert open_warehouse(spark, target).partitions() == {}
+
+
+def test_upkeep_of_a_mistyped_path_fails(spark, target):
+    with pytest.raises(FileNotFoundError):
+        expire(spark, target, NOW)
+    with pytest.raises(FileNotFoundError):
+        compact(spark, target)
