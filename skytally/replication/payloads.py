@@ -60,17 +60,19 @@ def validate(records: DataFrame) -> DataFrame:
     A payload is well-formed if it is an object with all sixteen keys, each of its type, with a real time,
     and with nulls only where the operational table allows them. The reason is "no_object" or "bad_fields".
     """
-    values = {field: f"_values.{field}" for field in PAYLOAD} | {"created_at": "_created_at"}
-    rules = {field: f"{value} IS NULL" for field, value in values.items()}
-    rules |= {field: f"{rules[field]} AND NOT _values.{field}_is_null" for field in _NULLABLE}
+    rules = {field: f"{field} IS NULL" for field in PAYLOAD}
+    rules |= {field: f"{field} IS NULL AND NOT {field}_is_null" for field in _NULLABLE}
+    # The fields get their names before the rules use them. Renaming one afterwards would double the
+    # constraints that the optimiser derives from the rules, sixteen times over.
     return (
         LAYOUT.with_values(records, "payload", "_values", nullable=_NULLABLE)
-        .withColumn("_created_at", F.explode(F.array(parse_iso_text("_values.created_at"))))
+        .selectExpr(*records.columns, "_values.*", "_values IS NULL AS _is_no_object")
+        .withColumn("created_at", F.explode(F.array(parse_iso_text("created_at"))))
         .withColumn("_bad", broken_rules(rules))
         .selectExpr(
             *records.columns,
-            *(f"{value} AS {field}" for field, value in values.items()),
-            "CASE WHEN _values IS NULL THEN 'no_object' WHEN _bad != '' THEN 'bad_fields' END AS reason",
-            "if(_values IS NULL, '', _bad) AS bad_fields",
+            *PAYLOAD,
+            "CASE WHEN _is_no_object THEN 'no_object' WHEN _bad != '' THEN 'bad_fields' END AS reason",
+            "if(_is_no_object, '', _bad) AS bad_fields",
         )
     )

@@ -161,6 +161,11 @@ def test_the_shortcut_agrees_with_a_full_parse_on_repeated_keys(spark, layout, t
     assert layout.with_values(rows, "' ' || text", "in_full").where("NOT (quick <=> in_full)").collect() == []
 
 
+def test_validation_leaves_the_optimiser_few_constraints_to_carry(spark):
+    checked = payloads.validate(frame(spark, "raw_records", [record(1, 1)]))
+    assert checked._jdf.queryExecution().optimizedPlan().validConstraints().size() < 100
+
+
 def test_long_texts_and_many_extra_members_are_read_whole(spark):
     extras = {f"extra {number}": number for number in range(20_000)}
     rows = [record(1, 1, description="x" * 1_000_000), record(2, 2, **extras)]
