@@ -73,9 +73,9 @@ class Layout:
         """Whether `text` is regular, and so a whole object in which every column is present and not null."""
         return F.expr(text).rlike(r"\A{}{}\z".format(*self._patterns()))
 
-    def abridged(self, text: str, key: str) -> Column:
-        """`text` with the one member `key` in place of all expected ones if it is regular, else unchanged."""
-        return F.regexp_replace(F.expr(text), r"\A{}(?={}\z)".format(*self._patterns()), f'{{"{key}":null')
+    def abridged(self, text: str) -> Column:
+        """`text` with one first member in place of all expected ones if it is regular, else unchanged."""
+        return F.regexp_replace(F.expr(text), r"\A{}(?={}\z)".format(*self._patterns()), '{"":null')
 
     def _cells(self, text: str, columns: Collection[str]) -> Column:
         """The closing brace of a regular `text` and the text of each column, or else as many empty strings.

@@ -2,7 +2,7 @@
 
 Such *regular* text has every expected key, in a known order, with no spacing, escapes or nulls among their
 values. One regular expression then proves that it is a whole, rightly typed object and picks out its values,
-in half the time that `from_json` takes. Text that does not match is not wrong; it just has to be parsed.
+in as little as half the time of a strict parse. Text that does not match is not wrong; it just has to be parsed.
 """
 
 from collections.abc import Mapping
@@ -21,6 +21,7 @@ _SCALAR = f'(?:{_NUMBER}|"{_TEXT}"|true|false|null)'
 
 # Java follows a repeated group by recursion, so repeats are bounded.
 _A_FEW = "{0,12}?"
+_LATER_ELEMENTS = rf"(?:,\{{{_KEY}{_SCALAR}(?:,{_KEY}{_SCALAR}){_A_FEW}\}}){_A_FEW}"
 
 
 def value_pattern(sql_type: str, is_captured: bool) -> str:
@@ -38,7 +39,7 @@ def object_patterns(values: Mapping[str, str], others_between: bool) -> tuple[st
     for step, paths in groupby(values, lambda path: path.partition(".")[0]):
         inner = {path.partition(".")[2]: values[path] for path in paths}
         value = inner[""] if "" in inner else "".join(object_patterns(inner, others_between))
-        members[step.removesuffix(FIRST)] = rf"\[{value}\]" if step.endswith(FIRST) else value
+        members[step.removesuffix(FIRST)] = rf"\[{value}{_LATER_ELEMENTS}\]" if step.endswith(FIRST) else value
     other = rf'(?!"(?:{"|".join(members)})"){_KEY}(?:{_SCALAR}|\{{{_KEY}{_SCALAR}\}})'
     gap = f"(?:{other},){_A_FEW}" if others_between else ""
     expected = ",".join(f'{gap}"{key}":{value}' for key, value in members.items())

@@ -10,7 +10,6 @@ from skytally.replication.payloads import LAYOUT, PAYLOAD, validate, with_is_obj
 
 STREAM = ["stream_namespace", "stream_name"]
 
-_ALL_KNOWN_FIELDS = "_all_known_fields"
 _JSON_TYPES = {"string": "string", "boolean": "boolean", "bigint": "number", "double": "number"}
 
 
@@ -88,7 +87,7 @@ def lag_by_day(observations: DataFrame, records: DataFrame) -> DataFrame:
 def schema_drift(records: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in each stream's payloads, with when it was first and last seen.
 
-    The sixteen known fields of a regular payload are counted as one, and spelt out only after counting.
+    The sixteen known fields of a regular payload are counted as one nameless field, and spelt out afterwards.
     """
     keys = ["stream_name", "field_name", "json_type"]
     totals = [
@@ -97,12 +96,13 @@ def schema_drift(records: DataFrame) -> DataFrame:
         F.max("last_seen_at").alias("last_seen_at"),
     ]
     sightings = (
-        records.withColumn("payload", LAYOUT.abridged("payload", _ALL_KNOWN_FIELDS))
-        .selectExpr("stream_name", "extracted_at", f"explode({strict_json.members('payload')})")
+        records.withColumn("abridged", LAYOUT.abridged("payload"))
+        .selectExpr("stream_name", "extracted_at", "abridged", "abridged != payload AS is_regular")
+        .selectExpr("* EXCEPT (abridged)", f"posexplode({strict_json.members('abridged')})")
         .withColumn("tag", F.expr(strict_json.type_tag("value")))
         .selectExpr(
             "stream_name",
-            "key AS field_name",
+            "if(is_regular AND pos = 0, NULL, key) AS field_name",
             f"{strict_json.json_type('tag')} AS json_type",
             "1L AS n_records",
             "extracted_at AS first_seen_at",
@@ -110,7 +110,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
         )
     )
     known = ", ".join(f"'{field}', '{_JSON_TYPES[sql_type]}'" for field, sql_type in PAYLOAD.items())
-    fields = f"if(field_name = '{_ALL_KNOWN_FIELDS}', map({known}), map(field_name, json_type))"
+    fields = f"if(field_name IS NULL, map({known}), map(field_name, json_type))"
     return (
         sightings.groupBy(*keys)
         .agg(*totals)

@@ -29,6 +29,8 @@ few_large_examples = settings(
 VALUES = [None, True, 0, -7, 2**31, 2**63 - 1, 2**63, 1.0, 1e-7, 1e300, "", "7", "NaN", 'a"\\\n🌊', "x" * 256]
 VALUES += [[], {}, [None], [[]], [{}, 1], [{"description": None}], {"temp": "7"}, {"name": {"name": "inner"}}]
 
+MIXED_WEATHER = [{"id": 801, "description": "few clouds", "icon": "02d"}, {"id": 701, "description": "mist"}]
+
 
 def mutated(document, random):
     """A parsed document with one value somewhere inside it replaced or removed."""
@@ -110,7 +112,8 @@ def expected_fields(payload):
 @few_large_examples
 @given(random=st.randoms(use_true_random=True))
 def test_outcomes_of_corrupted_replies(spark, random):
-    rows = [response(number, body=corrupted(reply(), random)) for number in range(1500)]
+    bodies = [reply()] * 1500 + [reply(weather=MIXED_WEATHER)] * 500
+    rows = [response(number, body=corrupted(body, random)) for number, body in enumerate(bodies)]
     found = classify(frame(spark, "responses", rows)).select("request_id", "outcome")
     assert_rows(found, [(row["request_id"], expected_outcome(row["body"])) for row in rows])
 
@@ -148,7 +151,7 @@ def test_what_the_replicator_and_the_service_write_takes_the_shortcut(spark):
     rows = frame(spark, "observations", [observation(1, city="Orvène 🌊")]).selectExpr("*", "'metric' AS units")
     encoded = rows.select(payloads.encode(rows.columns).alias("payload"))
     assert encoded.where(payloads.LAYOUT.is_regular("payload")).count() == 1
-    body = reply(weather=[{"id": 801, "description": "few clouds", "icon": "02d"}], clouds={"all": 20}, cod=200)
+    body = reply(weather=MIXED_WEATHER, clouds={"all": 20}, cod=200)
     assert frame(spark, "responses", [response(1, body=body)]).where(replies.LAYOUT.is_regular("body")).count() == 1
 
 
@@ -188,6 +191,13 @@ def test_a_syntax_error_inside_a_field_spoils_the_whole_text(spark):
     assert audit.schema_drift(records).count() == 0
 
 
+def test_drift_counts_regular_and_irregular_payloads_alike_whatever_their_keys(spark):
+    regular = to_json(observation(1) | {"": None})
+    texts = [regular, f" {regular}", '{"":null}']
+    drift = audit.schema_drift(frame(spark, "raw_records", [record(n, n, text) for n, text in enumerate(texts)]))
+    assert_rows(drift.select("field_name", "n_records"), [("", 3), *((name, 2) for name in OBSERVATIONS)])
+
+
 def test_the_last_of_a_repeated_key_counts(spark):
     records = frame(spark, "raw_records", [record(1, 1, '{"city": "first", "humidity": 1, "city": "last"}')])
     assert_rows(payloads.extract(records, ["city", "humidity"]), [("last", 1)])
