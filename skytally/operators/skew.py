@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skytally.session import parallelism
 from skytally.sources.scratch import checkpoint
@@ -13,28 +14,35 @@ HOT_KEY_FLOOR_SETTING = "spark.skytally.hotKeyMinRows"
 _HOT_KEY_FLOOR = 10_000
 _HOT_KEY_CEILING = 5_000_000
 
-MAX_HOT_KEYS = 256
+# No key beyond this many can hold more than that fraction of the rows, which is a task's share on a large cluster.
+MAX_HOT_KEYS = 32_768
 
 # The most that is ever broadcast, in bytes of rows in memory.
 BROADCAST_LIMIT_SETTING = "spark.skytally.broadcastBytes"
 _BROADCAST_LIMIT = 64 << 20
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hottest keys, `MAX_HOT_KEYS` at most. Only the key columns are read."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> list[int]:
+    """The hashes of the hottest keys, `MAX_HOT_KEYS` at most. Only the key columns are read.
+
+    If keys are counted already, `weight` names the column that says how many rows each row stands for.
+    """
     spark = rows.sparkSession
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    floor = int(spark.conf.get(HOT_KEY_FLOOR_SETTING, str(_HOT_KEY_FLOOR)))
+    weighed = rows.select(F.xxhash64(*keys).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    counts = weighed.rollup("key").agg(F.sum("weight").alias("count")).where(F.col("count") > floor)
     largest = counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1).collect()
     if not largest:
         return []
-    floor = int(spark.conf.get(HOT_KEY_FLOOR_SETTING, str(_HOT_KEY_FLOOR)))
     share = min(largest[0]["count"] / parallelism(spark), _HOT_KEY_CEILING)
-    return [key for key, count in largest[1:] if count > max(share, floor)]
+    return [key for key, count in largest[1:] if count > share]
 
 
 def has_key(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     """Whether a row's key is one of those that `find_hot_keys` returned."""
-    return F.xxhash64(*keys).isin(list(hashes))
+    if not hashes:
+        return F.lit(False)
+    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
 def salted_join(
@@ -46,16 +54,16 @@ def salted_join(
     *,
     on: Column | None = None,
     census: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join by `keys`, and by the condition `on`, in which `left` may have hot keys.
 
     The left rows of a hot key are dealt over many tasks by a hash of `spread_by`, and only the right rows
-    of that key are repeated for each. Without hot keys this is a plain join. Should there be more than
-    `MAX_HOT_KEYS`, the lesser ones are left to Spark's adaptive skew handling. Keys are counted in
-    `census` if given: rows with at least the keys of `left` that are cheaper to read.
+    of that key are repeated for each. Without hot keys this is a plain join. Keys are counted in `census` if
+    given: rows with at least the hot keys of `left` that are cheaper to read, each standing for `weight` rows.
     """
     right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
-    if hot := find_hot_keys(left if census is None else census, keys):
+    if hot := find_hot_keys(left if census is None else census, keys, weight):
         salts = F.when(has_key(keys, hot), 4 * parallelism(left.sparkSession)).otherwise(1).cast("bigint")
         left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -66,21 +74,33 @@ def salted_join(
     return joined.drop("_salt", *right_keys.values())
 
 
+def _bytes_sql(value: str, data_type: DataType, depth: int = 0) -> str:
+    """SQL for about the bytes that a value takes in a row in memory."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16L", *(_bytes_sql(f"{value}.`{f.name}`", f.dataType, depth) for f in data_type)])
+    if isinstance(data_type, ArrayType):
+        element = _bytes_sql(f"item{depth}", data_type.elementType, depth + 1)
+        return f"16L + coalesce(aggregate({value}, 0L, (sum{depth}, item{depth}) -> sum{depth} + {element}), 0)"
+    return "8L"
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
-    texts = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name, sql_type in rows.dtypes if sql_type == "string")
-    size = rows.selectExpr(f"sum({8 * (len(rows.columns) + 1)}L{texts})").first()[0] or 0
+    columns = "".join(f" + {_bytes_sql(f'`{field.name}`', field.dataType)}" for field in rows.schema)
+    size = rows.selectExpr(f"sum(8L{columns})").first()[0] or 0
     return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure checkpointed rows without nested columns, and mark them for broadcast if they are within the limit."""
+    """Measure checkpointed rows without maps, and mark them for broadcast if they are within the limit."""
     return F.broadcast(rows) if _fits_broadcast(rows) else rows
 
 
 def lookup_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """`salted_join` for a flat `right` that is often small: if it measures so, `left` is not shuffled at all."""
+    """`salted_join` for a `right` that is often small: if it measures so, `left` is not shuffled at all."""
     right = checkpoint(right)
     if _fits_broadcast(right):
         joined = left.join(F.broadcast(right), list(keys), how)

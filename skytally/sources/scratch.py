@@ -6,8 +6,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
@@ -33,14 +37,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once, now, into Parquet, and release the shuffle files that it took to make them.
+
+    Unlike a checkpoint, the result is compressed, can be read column by column and has a measured size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_in_loop(rows: DataFrame, step: int) -> DataFrame:
     """`checkpoint` for step 0, 1, 2, ... of an iteration.
 
     A checkpoint inherits the optimiser's size estimate, which every self-join squares until planning
     stalls on the number alone. Every fourth step therefore goes through Parquet, whose size is measured.
     """
-    if step % 4 != 3:
-        return checkpoint(rows)
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return store(rows, "step") if step % 4 == 3 else checkpoint(rows)
