@@ -102,7 +102,8 @@ def _merged(spans: Column) -> Column:
             sources = {"first_word": first, "end_word": last, "start": first, "end": last}
             return F.struct(*(source[name].alias(name) for name, source in sources.items()))
 
-        return F.zip_with(F.filter(opens, lambda _, i: is_break(i)), F.filter(closes, lambda _, i: is_break(i + 1)), span)
+        firsts, lasts = F.filter(opens, lambda _, at: is_break(at)), F.filter(closes, lambda _, at: is_break(at + 1))
+        return F.zip_with(firsts, lasts, span)
 
     ends = F.transform(spans, lambda span: F.struct(span["end_word"].alias("end_word"), span["end"].alias("end")))
     return let(F.struct(F.sort_array(spans).alias("opens"), F.sort_array(ends).alias("closes")), runs)

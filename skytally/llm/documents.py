@@ -36,15 +36,18 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def repeats_ids(docs: DataFrame) -> bool:
+    """Whether two rows share an id. Only ids are read."""
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text`, one row per id. Of rows that share an id the greatest text counts; null ids are left out.
 
     Only ids are shuffled, unless some id is repeated.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).where("doc_id IS NOT NULL")
-    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return rows
-    return rows.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return rows.groupBy("doc_id").agg(F.max("text").alias("text")) if repeats_ids(rows) else rows
 
 
 def row_key(*evidence: Column) -> Column:
@@ -60,9 +63,10 @@ def wrapped(docs: DataFrame, *working: Column) -> DataFrame:
 
 def unwrapped(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Undo `wrapped`, with the `results` in place of the columns of the same name, or after the others."""
-    names = rows.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    return rows.select(*(columns | {name: result.alias(name) for name, result in results.items()}).values())
+    inputs = [(name, F.col("row")[name]) for name in rows.schema["row"].dataType.names]
+    columns = dict({name.lower(): (name, column) for name, column in [*inputs, *results.items()]}.values())
+    # Naming the columns afterwards keeps an input column from being taken for a working column of the same name.
+    return rows.select(*(column.alias(f"_{at}") for at, column in enumerate(columns.values()))).toDF(*columns)
 
 
 def annotated(docs: DataFrame, key: Column, findings: DataFrame, results: Mapping[str, Column]) -> DataFrame:

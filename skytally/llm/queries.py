@@ -1,6 +1,8 @@
 """Each corpus operator on the whole tables of a data folder, with results reduced to what is easy to compare."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.boilerplate import remove_boilerplate
@@ -8,15 +10,26 @@ from skytally.llm.decontamination import find_contamination
 from skytally.llm.documents import read_texts
 from skytally.llm.encoding import tokenizer_file
 from skytally.llm.jaccard import near_duplicate_groups
+from skytally.llm.language import identify_languages, is_identified
+from skytally.llm.licenses import find_licenses
 from skytally.llm.packing import pack_by_retrieval
+from skytally.llm.pii import replace_personal_data
 from skytally.llm.quality import COUNTS, apply_quality_rules
+from skytally.llm.secret_scan import GENERIC_RULES, find_secrets
+from skytally.llm.text_likelihood import fit_text_model
 from skytally.llm.token_files import read_token_files, write_token_files
+from skytally.llm.web_pages import as_documents
 from skytally.sources.datasets import dataset_path
 from skytally.sources.scratch import scratch_folder
 from skytally.sources.table import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
+SURROGATE_KEY_VARIABLE = "SKYTALLY_SURROGATE_KEY"
+
+# Anyone can read this key, so surrogates made with it only show what real ones would look like.
+_TRIAL_KEY = "trial"
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
@@ -26,8 +39,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = pack_by_retrieval(read_texts(spark, data_dir), tokenizer_file(VOCABULARY), end_id=2)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "seed_id", "score")
+    place = "doc_tokens", "sequence_id", "offset", "seed_id", "score"
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +55,62 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(read_texts(spark, data_dir)).select("doc_id", *COUNTS, *verdict, "failed_rules")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the generic rules find."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    generic = [rule.kind for rule in GENERIC_RULES]
+    return find_secrets(read_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in generic),
+        F.sha2(listed(of_kind(*generic)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every raw page, by a text model fitted on a sample of the documents.
+
+    A row has either a `doc_id` or a `page_id`. A page's markup and URL are evidence as a document's `lang` and
+    `source` are.
+    """
+    docs, pages = read_texts(spark, data_dir), as_documents(read_texts(spark, data_dir, "pages", "page_id"))
+    model = fit_text_model(docs)
+    of_pages = identify_languages(pages, model).withColumnRenamed("doc_id", "page_id")
+    both = identify_languages(docs, model).unionByName(of_pages, allowMissingColumns=True)
+    verdict = "language", "confidence", is_identified().alias("kept")
+    return both.select("doc_id", "page_id", F.col("lang").alias("declared"), *verdict)
+
+
+def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for personal data, under the key in `SKYTALLY_SURROGATE_KEY`."""
+    key = os.environ.get(SURROGATE_KEY_VARIABLE, _TRIAL_KEY).encode()
+    replaced = replace_personal_data(read_texts(spark, data_dir), key)
+    return replaced.select("doc_id", "text", F.size("surrogates").cast("bigint").alias("n_replaced"), "surrogates")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document announces, and where."""
+    return find_licenses(read_texts(spark, data_dir)).select("doc_id", "licenses", "license_matches")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten words of a benchmark item, with a digest of the items, and where."""
     benchmark = read_table(spark, dataset_path(spark, data_dir, "benchmark"))
-    found = find_contamination(read_texts(spark, data_dir), benchmark)
-    items = F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
-    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated", F.to_json("spans").alias("spans"))
+    return find_contamination(read_texts(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "spans",
+    )
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

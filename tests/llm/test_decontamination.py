@@ -80,4 +80,5 @@ def test_a_filter_on_the_result_scans_once_and_shuffles_nothing(spark):
 
 def test_no_rows_on_either_side(spark):
     assert find_contamination(documents(spark, []), benchmark_of(spark, [(1, "a")])).isEmpty()
-    assert find_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, [])).first()[5:] == (2, 0, [], [], False)
+    unopposed = find_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, []))
+    assert unopposed.first()[5:] == (2, 0, [], [], False)

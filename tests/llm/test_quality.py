@@ -67,7 +67,8 @@ def test_odd_rows(spark):
     repetitive = [prose(seed, 5 + seed, vocabulary=2) for seed in range(40)]
     rows = [*enumerate([*ODD_TEXTS, *repetitive, ODD_TEXTS[-1] * 2]), (3, "one"), (None, GOOD, None, None)]
     found = apply_quality_rules(with_clashing_columns(documents(spark, rows), "KEPT", "n_words")).collect()
-    assert_rows([(row.doc_id, *(row[name] for name in COUNTS)) for row in found], [(r[0], *counted(r[1])) for r in rows])
+    expected = [(doc_id, *counted(text)) for doc_id, text, *_ in rows]
+    assert_rows([(row.doc_id, *(row[name] for name in COUNTS)) for row in found], expected)
     assert all(map(has_clashing_columns, found)) and [row.doc_id for row in found if row.kept] == [None]
 
 

@@ -35,7 +35,7 @@ def laid_out(texts: dict[int, str | None]) -> list[tuple[int, int, int, bytes]]:
 @pytest.mark.parametrize("name", [queries.VOCABULARY, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_plain_tokenizer(name):
     encoder, tokenizer = Encoder(read_definition(tokenizer_file(name))), Tokenizer.from_file(tokenizer_file(name))
-    fragments = st.sampled_from([" ", "\n", "\t", "\x1c", " ", "́", "~", "'s", "Σ", "<|endoftext|>"])
+    fragments = st.sampled_from([" ", "\n", "\t", "\x1c", "\xa0", "\u0301", "~", "'s", "Σ", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(fragments | st.text(max_size=4), max_size=12).map("".join), min_size=1, max_size=4))

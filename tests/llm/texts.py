@@ -34,7 +34,7 @@ ODD_TEXTS = (
     "one",
     "ONE",
     "Two words",
-    "  Éé É ǅ İ ß no break 漢字 😀 é ́x\x00y\x1fz\x85 ",
+    "  Éé É ǅ İ ß no\xa0break 漢字\u3000😀 e\u0301 \u0301x\x00y\x1fz\x85 ",
     "a ~ b~ ~~ <|endoftext|> x<|startoftext|>y <|ENDOFTEXT|> it's 12,5 ΟΔΟΣ",
     "same line\nsame line\n\n \n\nsame line\r\nsame line ",
     "la " * 3000,
