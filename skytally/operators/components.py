@@ -23,6 +23,10 @@ from skytally.sources.scratch import checkpoint_in_loop
 # The task function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Once no more than this many edges are left, one task finishes them, which spares a long tail of tiny steps.
+TASK_EDGES_SETTING = "spark.skytally.edgesPerTask"
+_TASK_EDGES = 250_000
+
 
 def _smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to size - 1, the smallest node that the edges a[i] - b[i] connect it with."""
@@ -51,12 +55,15 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
 
-def _contract(edges: DataFrame, step: int) -> DataFrame:
+def _contract(edges: DataFrame, n_edges: int, step: int) -> DataFrame:
     """Each node with its sorted `roots`, one at most from each task."""
     node_type = dict(edges.dtypes)["a"]
     ranked = edges.selectExpr("a", "b", f"xxhash64({step}, a) AS rank_a", f"xxhash64({step}, b) AS rank_b")
-    # Any split of the edges is correct, so rebalancing may cut up a hub's edges to keep every task small.
-    shares = ranked.selectExpr("*", "greatest(rank_a, rank_b) AS owner").hint("rebalance", "owner")
+    if n_edges <= int(edges.sparkSession.conf.get(TASK_EDGES_SETTING, str(_TASK_EDGES))):
+        shares = ranked.repartition(1)
+    else:
+        # Any split of the edges is correct, so rebalancing may cut up a hub's edges to keep every task small.
+        shares = ranked.selectExpr("*", "greatest(rank_a, rank_b) AS owner").hint("rebalance", "owner")
     local = shares.mapInArrow(_local_roots, f"node {node_type}, root {node_type}")
     return checkpoint_in_loop(local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")), step)
 
@@ -66,14 +73,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are non-null strings or integers. An edge from a node to itself keeps a lone node in the result.
     """
-    levels = []
+    edges = checkpoint(edges)
+    levels, n_edges = [], edges.count()
     for step in count():
-        contracted = _contract(edges, step)
+        contracted = _contract(edges, n_edges, step)
         levels.append(contracted.selectExpr("node", "roots[0] AS component"))
-        ties = contracted.where("size(roots) > 1")
-        if ties.isEmpty():
+        n_edges = contracted.selectExpr("sum(size(roots) - 1)").first()[0]
+        if not n_edges:
             break
-        edges = ties.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
+        edges = contracted.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
     labels = levels.pop()
     for step, level in enumerate(reversed(levels)):
         merged = labels.selectExpr("node AS component", "component AS merged")

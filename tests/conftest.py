@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skytally.operators.components import TASK_EDGES_SETTING
 from skytally.operators.skew import BROADCAST_LIMIT_SETTING, HOT_KEY_FLOOR_SETTING
 from skytally.schemas import TABLES
 from skytally.session import build_session, temporary_settings
@@ -20,6 +21,7 @@ AT_SCALE = {
     HOT_KEY_FLOOR_SETTING: "1",
     BROADCAST_LIMIT_SETTING: "-1",
     SMALL_FILE_SETTING: "0",
+    TASK_EDGES_SETTING: "0",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -56,6 +58,8 @@ def in_new_york(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
