@@ -3,11 +3,12 @@
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skytally.functions import regular_json, strict_json
-from skytally.functions.regular_json import FIRST
+from skytally.functions import strict_json
+
+# Ends a step of a dotted path that leads into the first element of an array.
+FIRST = "[0]"
 
 
 def field_at(document: str, path: str) -> str:
@@ -18,15 +19,9 @@ def field_at(document: str, path: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the columns lie in a document: each with its path, of one or two steps, and its SQL type.
-
-    `fields` are in the order in which the documents' writer emits them, and `others_between` says whether it
-    puts further members among them. Documents written so take the shortcut of `regular_json` and all others
-    are parsed in full, so only speed depends on these two.
-    """
+    """Where the columns lie in a document: each with its path, of one or two steps, and its SQL type."""
 
     fields: Mapping[str, tuple[str, str]]
-    others_between: bool = False
 
     def with_values(
         self, rows: DataFrame, text: str, alias: str, columns: Collection[str] = (), nullable: Collection[str] = ()
@@ -37,23 +32,15 @@ class Layout:
         column in `nullable` it also has `<column>_is_null`, which is true for a JSON null alone.
         """
         wanted = {column: field for column, field in self.fields.items() if column in (columns or self.fields)}
-        picked, parsed = [], []
-        for number, (column, (path, sql_type)) in enumerate(wanted.items(), start=1):
-            picked.append(f"try_cast(_cells[{number}] AS {sql_type}) AS {column}")
-            parsed.append(f"{strict_json.field_value(field_at('_object', path), sql_type)} AS {column}")
+        values = []
+        for column, (path, sql_type) in wanted.items():
+            values.append(f"{strict_json.field_value(field_at('_object', path), sql_type)} AS {column}")
             if column in nullable:
-                picked.append(f"false AS {column}_is_null")
-                parsed.append(f"is_variant_null({field_at('_object', path)}) AS {column}_is_null")
-        in_full = strict_json.let(
-            "_object",
-            self.parsed(text, strict_json.field_type, wanted),
-            f"if(_object IS NULL, NULL, struct({', '.join(parsed)}))",
-        )
-        return (
-            rows.withColumn("_cells", self._cells(text, wanted))
-            .selectExpr("* EXCEPT (_cells)", f"if(_cells[0] != '', struct({', '.join(picked)}), {in_full}) AS _read")
-            .selectExpr("* EXCEPT (_read)", f"{strict_json.once('_read')} AS {alias}")
-        )
+                values.append(f"is_variant_null({field_at('_object', path)}) AS {column}_is_null")
+        typed = f"if(_object IS NULL, NULL, struct({', '.join(values)}))"
+        strict_json.allow_repeated_keys(rows.sparkSession)
+        read = rows.selectExpr("*", f"{strict_json.once(self.parsed(text, strict_json.field_type, wanted))} AS _object")
+        return read.selectExpr("* EXCEPT (_object)", f"{strict_json.once(typed)} AS {alias}")
 
     def parsed(self, text: str, leaf_type: Callable[[str], str], columns: Collection[str] = ()) -> str:
         """The SQL that parses `text` in full, reading a column of `sql_type` as `leaf_type(sql_type)`."""
@@ -68,27 +55,3 @@ class Layout:
             parent_type = "array<variant>" if parent.endswith(FIRST) else f"struct<{', '.join(members)}>"
             schema.append(f"{parent.removesuffix(FIRST)} {parent_type}")
         return strict_json.whole_object(text, schema, [path.partition(FIRST)[0] for path, _ in fields])
-
-    def is_regular(self, text: str) -> Column:
-        """Whether `text` is regular, and so a whole object in which every column is present and not null."""
-        return F.expr(text).rlike(r"\A{}{}\z".format(*self._patterns()))
-
-    def abridged(self, text: str) -> Column:
-        """`text` with one first member in place of all expected ones if it is regular, else unchanged."""
-        return F.regexp_replace(F.expr(text), r"\A{}(?={}\z)".format(*self._patterns()), '{"":null')
-
-    def _cells(self, text: str, columns: Collection[str]) -> Column:
-        """The closing brace of a regular `text` and the text of each column, or else as many empty strings.
-
-        Quotes can part the cells, since no value of a regular text holds one.
-        """
-        regular_or_anything = r"(?s)\A(?:{}{}\z(?<=(.))|.*)".format(*self._patterns(columns))
-        groups = '"'.join(f"${number}" for number in (len(columns) + 1, *range(1, len(columns) + 1)))
-        return F.split(F.regexp_replace(F.expr(text), regular_or_anything, groups), '"')
-
-    def _patterns(self, captured: Collection[str] = ()) -> tuple[str, str]:
-        values = {
-            path: regular_json.value_pattern(sql_type, column in captured)
-            for column, (path, sql_type) in self.fields.items()
-        }
-        return regular_json.object_patterns(values, self.others_between)

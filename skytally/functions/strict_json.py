@@ -6,15 +6,24 @@ marker, which only a text of exactly one value leaves in place, and strings are
 keep their JSON type and tell a JSON null from an absent key. Of a repeated key the last value counts, but
 for numbers and booleans the last of the right type.
 
-Callers generate one expression per field, so the helpers take and return SQL text.
+Callers generate one expression per field, so the helpers take and return SQL text. It needs a session on
+which `allow_repeated_keys` was called.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_MARKER = "_end_of_json_text"
+
+# Drawn at random, so that no text can hold it.
+_MARKER = f"_{uuid4().hex}"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let variants take objects that repeat a key, as JSON allows. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _parse_with_marker(text: str, element_type: str) -> str:
@@ -56,13 +65,18 @@ def whole_object(text: str, fields: Sequence[str], leaves: Sequence[str] | None
 
 def with_object(rows: DataFrame, text: str, fields: Sequence[str], alias: str) -> DataFrame:
     """Add the `whole_object` in `text` as the column `alias`."""
+    allow_repeated_keys(rows.sparkSession)
     return rows.selectExpr("*", f"{once(whole_object(text, fields))} AS {alias}")
 
 
 def members(text: str) -> str:
     """The JSON object in `text` as a map from each key to a variant; null unless it is one whole object."""
     parsed = _parse_with_marker(text, "map<string, variant>")
-    return _first_element(parsed, f"map_contains_key(get(_parsed, 1), '{_MARKER}')")
+    with_repeats = _first_element(parsed, f"map_contains_key(get(_parsed, 1), '{_MARKER}')")
+    is_last = "array_position(_backwards, _member.key) = size(_backwards) - _at"
+    lasts = f"map_from_entries(filter(map_entries(_all), (_member, _at) -> {is_last}))"
+    distinct = f"if(size(array_distinct(_backwards)) = size(_backwards), _all, {lasts})"
+    return let("_all", with_repeats, let("_backwards", "reverse(map_keys(_all))", distinct))
 
 
 def _first_element(parsed: str, is_whole: str) -> str:

@@ -4,27 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import strict_json
-from skytally.functions.json_layout import Layout, field_at
-from skytally.functions.regular_json import FIRST
+from skytally.functions.json_layout import FIRST, Layout, field_at
 from skytally.schemas import MAX_NAME_LENGTH, READING
 
-# Where each reading column lies in a reply and the type it must have there, in the service's own order.
+# Where each reading column lies in a reply, and the type it must have there.
 REPLY_FIELDS = {
-    "longitude": ("coord.lon", "double"),
+    "city": ("name", "string"),
+    "country": ("sys.country", "string"),
     "latitude": ("coord.lat", "double"),
-    "description": ("weather[0].description", "string"),
+    "longitude": ("coord.lon", "double"),
     "temperature": ("main.temp", "double"),
     "feels_like": ("main.feels_like", "double"),
-    "pressure": ("main.pressure", "int"),
     "humidity": ("main.humidity", "int"),
-    "visibility": ("visibility", "int"),
+    "pressure": ("main.pressure", "int"),
     "wind_speed": ("wind.speed", "double"),
     "wind_direction": ("wind.deg", "int"),
-    "country": ("sys.country", "string"),
+    "description": ("weather[0].description", "string"),
+    "visibility": ("visibility", "int"),
     "is_daytime": ("sys.sunrise", "double"),
-    "city": ("name", "string"),
 }
-LAYOUT = Layout(REPLY_FIELDS, others_between=True)
+LAYOUT = Layout(REPLY_FIELDS)
 
 OK = "ok"
 
@@ -114,11 +113,8 @@ def field_coverage(responses: DataFrame) -> DataFrame:
         for field in (field_at("_untyped", path) for path in _PATHS)
     )
     spelt_out = F.expr(_with_untyped_reply(f"if(_untyped IS NULL, '', concat({letters}))"))
-    states = (
-        responses.where("status_code = 200")
-        .select("request_id", F.when(LAYOUT.is_regular("body"), "p" * len(_PATHS)).otherwise(spelt_out).alias("states"))
-        .distinct()
-    )
+    strict_json.allow_repeated_keys(responses.sparkSession)
+    states = responses.where("status_code = 200").select("request_id", spelt_out.alias("states")).distinct()
 
     def counts(position: int) -> str:
         return ", ".join(

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from skytally.functions import strict_json
 from skytally.functions.times import date_of, micros_between
 from skytally.operators.percentiles import exact_percentiles
-from skytally.replication.payloads import LAYOUT, PAYLOAD, validate, with_is_object
+from skytally.replication.payloads import PAYLOAD, validate, with_is_object
 
 STREAM = ["stream_namespace", "stream_name"]
 
-_JSON_TYPES = {"string": "string", "boolean": "boolean", "bigint": "number", "double": "number"}
-
 
 def volume_by_stream(records: DataFrame) -> DataFrame:
     """Records and UTF-8 bytes per stream and in total. Records that are no JSON object count as filtered out."""
@@ -85,37 +83,17 @@ def lag_by_day(observations: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """Every top-level key and JSON type in each stream's payloads, with when it was first and last seen.
-
-    The sixteen known fields of a regular payload are counted as one nameless field, and spelt out afterwards.
-    """
-    keys = ["stream_name", "field_name", "json_type"]
-    totals = [
-        F.sum("n_records").alias("n_records"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-    ]
-    sightings = (
-        records.withColumn("abridged", LAYOUT.abridged("payload"))
-        .selectExpr("stream_name", "extracted_at", "abridged", "abridged != payload AS is_regular")
-        .selectExpr("* EXCEPT (abridged)", f"posexplode({strict_json.members('abridged')})")
+    """Every top-level key and JSON type in each stream's payloads, with its records and when they came."""
+    strict_json.allow_repeated_keys(records.sparkSession)
+    return (
+        records.selectExpr("stream_name", "extracted_at", f"explode({strict_json.members('payload')})")
         .withColumn("tag", F.expr(strict_json.type_tag("value")))
-        .selectExpr(
-            "stream_name",
-            "if(is_regular AND pos = 0, NULL, key) AS field_name",
-            f"{strict_json.json_type('tag')} AS json_type",
-            "1L AS n_records",
-            "extracted_at AS first_seen_at",
-            "extracted_at AS last_seen_at",
+        .selectExpr("stream_name", "key AS field_name", f"{strict_json.json_type('tag')} AS json_type", "extracted_at")
+        .groupBy("stream_name", "field_name", "json_type")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.min("extracted_at").alias("first_seen_at"),
+            F.max("extracted_at").alias("last_seen_at"),
         )
-    )
-    known = ", ".join(f"'{field}', '{_JSON_TYPES[sql_type]}'" for field, sql_type in PAYLOAD.items())
-    fields = f"if(field_name IS NULL, map({known}), map(field_name, json_type))"
-    return (
-        sightings.groupBy(*keys)
-        .agg(*totals)
-        .selectExpr("* EXCEPT (field_name, json_type)", f"explode({fields}) AS (field_name, json_type)")
-        .groupBy(*keys)
-        .agg(*totals)
         .withColumn("is_known", F.col("field_name").isin(*PAYLOAD))
     )

@@ -14,8 +14,6 @@ from skytally.schemas import OBSERVATIONS
 # JSON has one integer width and no time type.
 _JSON_TYPES = {"int": "bigint", "timestamp_ntz": "string"}
 PAYLOAD = {column: _JSON_TYPES.get(sql_type, sql_type) for column, sql_type in OBSERVATIONS.items()}
-
-# `encode` writes the columns in this order, and a column that the source gains comes after them.
 LAYOUT = Layout({column: (column, sql_type) for column, sql_type in PAYLOAD.items()})
 
 _NULLABLE = ("created_at", "trace_id")
@@ -28,9 +26,9 @@ def encode(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), _ENCODING)
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Each record's source id and payload, and all its fields, which are null where absent, null or mistyped."""
-    return LAYOUT.with_values(records, "payload", "_values").select("source_id", "payload", "_values.*")
+def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, source id and payload, and all fields, which are null where absent, null or mistyped."""
+    return LAYOUT.with_values(records, "payload", "_values").select(*keep, "source_id", "payload", "_values.*")
 
 
 def extract(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -50,8 +48,7 @@ def may_mention(text: str) -> Column:
 
 def with_is_object(records: DataFrame) -> DataFrame:
     """Add `is_object`: whether the payload is one whole JSON object, whatever its keys."""
-    is_parsed = F.expr(strict_json.whole_object("payload", [])).isNotNull()
-    return records.withColumn("is_object", F.when(LAYOUT.is_regular("payload"), True).otherwise(is_parsed))
+    return records.withColumn("is_object", F.expr(strict_json.whole_object("payload", [])).isNotNull())
 
 
 def validate(records: DataFrame) -> DataFrame:

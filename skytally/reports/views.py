@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from skytally.functions.strict_json import lookup, or_zero
+from skytally.functions.strict_json import allow_repeated_keys, lookup, or_zero
 from skytally.reports import raw
 from skytally.schemas import TABLES
 from skytally.sources import files
@@ -22,6 +22,7 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 def register_json_functions(spark: SparkSession) -> None:
     """Define `json_string(payload, key)` and its kin, which read any key as reports do: '', 0 or false if unusable."""
+    allow_repeated_keys(spark)
     for name, sql_type in JSON_FUNCTIONS.items():
         body = or_zero(lookup("doc", "field", sql_type), sql_type)
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(doc string, field string) RETURN {body}")

@@ -3,13 +3,10 @@
 import json
 import re
 from datetime import datetime
-from random import Random
 
-import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from skytally.ingest import replies
 from skytally.ingest.replies import REPLY_FIELDS, classify, flatten
 from skytally.replication import audit, payloads
 from skytally.reports.views import register_json_functions
@@ -49,10 +46,11 @@ def spelt(document, random):
     return json.dumps(document, ensure_ascii=False, **spacing)
 
 
-def with_member(text, key, random):
-    """JSON text with one more member, at any depth."""
+def with_members(text, key, count, random):
+    """JSON text with `count` more members of one name, at any depth."""
     position = random.choice([match.start() for match in re.finditer(',"|}', text)])
-    return f"{text[:position]},{to_json({key: random.choice(VALUES)})[1:-1]}{text[position:]}"
+    members = "".join(f",{to_json({key: random.choice(VALUES)})[1:-1]}" for _ in range(count))
+    return text[:position] + members + text[position:]
 
 
 def corrupted(text, random):
@@ -61,7 +59,7 @@ def corrupted(text, random):
     cut = random.randrange(len(text))
     damaged = [text[:cut], text[cut:], text[:cut] + text[cut + 1 :], f"{text},{text}", f"{text},{text}]", f"[{text}]"]
     damaged += [text[:cut] + character + text[cut:] for character in '0-.e,"\\\t}']
-    damaged += [with_member(text, "other", random)] * 3
+    damaged += [with_members(text, "other", count, random) for count in (1, 1, 1, 2, 2, 3, 20)]
     return random.choice(damaged) if random.random() < 0.5 else text
 
 
@@ -147,21 +145,24 @@ def test_an_encoded_row_comes_back_unchanged(spark, changes):
     assert checked.where("reason IS NULL").select(*OBSERVATIONS).collect() == rows.collect()
 
 
-def test_what_the_replicator_and_the_service_write_takes_the_shortcut(spark):
-    rows = frame(spark, "observations", [observation(1, city="Orvène 🌊")]).selectExpr("*", "'metric' AS units")
-    encoded = rows.select(payloads.encode(rows.columns).alias("payload"))
-    assert encoded.where(payloads.LAYOUT.is_regular("payload")).count() == 1
-    body = reply(weather=MIXED_WEATHER, clouds={"all": 20}, cod=200)
-    assert frame(spark, "responses", [response(1, body=body)]).where(replies.LAYOUT.is_regular("body")).count() == 1
+def test_neither_spacing_nor_further_members_change_what_repeated_keys_mean(spark):
+    body = '{"name":"A","weather":[{"description":"x","b":1,"b":2},{"a":1,"a":2}]}'
+    bodies = [body, f" {body}", body.replace('"b":1', ",".join(f'"b{n // 2}":{n}' for n in range(40)))]
+    rows = frame(spark, "responses", [response(number, body=text) for number, text in enumerate(bodies)])
+    assert_rows(flatten(rows).select("city", "description"), [("A", "x")] * 3)
 
 
-@pytest.mark.parametrize(("layout", "text"), [(payloads.LAYOUT, to_json(observation(1))), (replies.LAYOUT, reply())])
-def test_the_shortcut_agrees_with_a_full_parse_on_repeated_keys(spark, layout, text):
-    random = Random(1)
-    texts = [with_member(text, key, random) for key in re.findall(r'"(\w+)":', text) for _ in range(60)]
-    rows = layout.with_values(spark.createDataFrame([(text,) for text in texts], "text string"), "text", "quick")
-    # A leading space makes any text irregular.
-    assert layout.with_values(rows, "' ' || text", "in_full").where("NOT (quick <=> in_full)").collect() == []
+def test_a_text_cannot_pass_off_its_own_ending(spark):
+    text = '{"name":"A","city":"A"},{"_end_of_json_text":true}] junk'
+    assert classify(frame(spark, "responses", [response(1, body=text)])).first().outcome == "bad_json"
+    assert_rows(payloads.extract(frame(spark, "raw_records", [record(1, 1, text)]), ["city"]), [("",)])
+
+
+def test_drift_counts_a_record_once_whatever_it_repeats(spark):
+    texts = ['{"city":{"a":1,"a":2},"humidity":7}', '{"a":1,"a":2}', '{"a":"one","b":null,"a":2}']
+    drift = audit.schema_drift(frame(spark, "raw_records", [record(n, n, text) for n, text in enumerate(texts)]))
+    expected = [("city", "object", 1), ("humidity", "number", 1), ("a", "number", 2), ("b", "null", 1)]
+    assert_rows(drift.select("field_name", "json_type", "n_records"), expected)
 
 
 def test_validation_leaves_the_optimiser_few_constraints_to_carry(spark):
@@ -191,7 +192,7 @@ def test_a_syntax_error_inside_a_field_spoils_the_whole_text(spark):
     assert audit.schema_drift(records).count() == 0
 
 
-def test_drift_counts_regular_and_irregular_payloads_alike_whatever_their_keys(spark):
+def test_drift_counts_payloads_alike_whatever_their_spacing_and_keys(spark):
     regular = to_json(observation(1) | {"": None})
     texts = [regular, f" {regular}", '{"":null}']
     drift = audit.schema_drift(frame(spark, "raw_records", [record(n, n, text) for n, text in enumerate(texts)]))
