@@ -2,19 +2,21 @@
 
 Sites become points on the unit sphere and fall into the cubes of a three-dimensional grid, which has no
 seam at the date line or the poles. A site is first compared with the bounding boxes of the few cells
-around it. A cell that is out of reach is skipped and one that is wholly within reach counts as a unit, so
-only the sites of cells that straddle the radius are ever compared one by one.
+around it. A cell that is out of reach is skipped and one that is wholly within reach counts as a unit. A
+crowded cell that straddles the radius is split in eight, again and again, so only the sites of a thin ring
+are ever compared one by one.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from math import sin, sqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.components import connected_components
 from skytally.operators.skew import fill_cluster, lookup_join, salted_join
-from skytally.sources.scratch import checkpoint
+from skytally.sources.scratch import checkpoint, checkpoint_in_loop
 
 EARTH_RADIUS_KM = 6371
 
@@ -22,6 +24,10 @@ SITE = ["latitude", "longitude"]
 
 _AXES = ("_x", "_y", "_z")
 
+# A straddling cell with more sites than this is split, down to a millionth of its width.
+CROWDED_SITES = 16
+_MAX_SPLITS = 20
+
 
 def _sum_of_squares(term: str) -> str:
     return " + ".join(f"({term.format(axis)}) * ({term.format(axis)})" for axis in _AXES)
@@ -36,24 +42,38 @@ def _is_near(reach: float) -> str:
     return f"{_sum_of_squares('{0} - {0}_other')} <= {reach**2}D"
 
 
+def _cell(scope: str, reach: float, splits: int = 0) -> Column:
+    """A point's cell. Even before any split, all sites of one are within reach of each other."""
+    indexes = ", ".join(f"floor({axis} / {0.999 * reach / sqrt(3)}D * {2**splits})" for axis in _AXES)
+    return F.expr(f"concat_ws(' ', {scope}, {splits}, {indexes})")
+
+
 def _as_points(sites: DataFrame, scope: str, reach: float) -> DataFrame:
-    """Add each site's point and `_cell`. Cells are so small that all sites of one are within reach of each other."""
-    side = 0.999 * reach / sqrt(3)
+    """Add each site's point and `_cell`."""
     points = sites.selectExpr(
         "*",
         "cos(radians(latitude)) * cos(radians(longitude)) AS _x",
         "cos(radians(latitude)) * sin(radians(longitude)) AS _y",
         "sin(radians(latitude)) AS _z",
     )
-    indexes = ", ".join(f"floor({axis} / {side}D)" for axis in _AXES)
-    return checkpoint(points.selectExpr("*", f"concat_ws(' ', {scope}, {indexes}) AS _cell"))
+    return checkpoint(points.withColumn("_cell", _cell(scope, reach)))
+
+
+def _boxes(points: DataFrame, *keys: str) -> DataFrame:
+    bounds = (F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max"))
+    return points.groupBy(*keys, F.col("_cell").alias("_other_cell")).agg(*bounds, F.count("*").alias("_size"))
+
+
+def _touching(with_boxes: DataFrame, columns: Sequence[str], reach: float) -> DataFrame:
+    nearest = _sum_of_squares("greatest({0}_min - {0}, {0} - {0}_max, 0)")
+    farthest = _sum_of_squares("greatest({0} - {0}_min, {0}_max - {0})")
+    touched = with_boxes.where(f"{nearest} <= {reach**2}D")
+    return touched.selectExpr(*columns, "_other_cell", "_size", f"{farthest} <= {reach**2}D AS _wholly")
 
 
 def _cells_in_reach(points: DataFrame, scope: str, reach: float) -> DataFrame:
-    """Each point with every `_other_cell` that its radius touches, and whether it holds that cell `_wholly`."""
-    boxes = points.groupBy(scope, F.col("_cell").alias("_other_cell")).agg(
-        *(F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max"))
-    )
+    """Each point with every `_other_cell` that its radius touches, its `_size`, and whether it holds it `_wholly`."""
+    boxes = _boxes(points, scope)
     # A box is listed in each coarse tile that it can be reached from, so a point looks in one tile only.
     tile, margin = f"{3 * reach}D", f"{1.001 * reach}D"
     boxes = boxes.selectExpr(
@@ -64,13 +84,26 @@ def _cells_in_reach(points: DataFrame, scope: str, reach: float) -> DataFrame:
         ),
     )
     tiled = points.selectExpr("*", *(f"floor({axis} / {tile}) AS {axis}_tile" for axis in _AXES))
-    nearest = _sum_of_squares("greatest({0}_min - {0}, {0} - {0}_max, 0)")
-    farthest = _sum_of_squares("greatest({0} - {0}_min, {0}_max - {0})")
-    return checkpoint(
-        salted_join(tiled, boxes, [scope, *(f"{axis}_tile" for axis in _AXES)], "inner", spread_by=SITE)
-        .where(f"{nearest} <= {reach**2}D")
-        .selectExpr(*points.columns, "_other_cell", f"{farthest} <= {reach**2}D AS _wholly")
-    )
+    joined = salted_join(tiled, boxes, [scope, *(f"{axis}_tile" for axis in _AXES)], "inner", spread_by=SITE)
+    return checkpoint(_touching(joined, points.columns, reach))
+
+
+def _split_crowded(points: DataFrame, scope: str, reach: float) -> tuple[DataFrame, DataFrame]:
+    """`_cells_in_reach` with the parts of crowded, straddling cells in their place, and the points of all the cells."""
+    is_crowded = F.expr(f"NOT _wholly AND _size > {CROWDED_SITES}")
+    in_reach, settled, members = _cells_in_reach(points, scope, reach), [], [points]
+    for splits in range(1, _MAX_SPLITS + 1):
+        crowded = in_reach.where(is_crowded).selectExpr(*points.columns, "_other_cell AS _parent")
+        if crowded.isEmpty():
+            break
+        settled.append(in_reach.where(~is_crowded))
+        parents = members[-1].withColumn("_parent", F.col("_cell")).withColumn("_cell", _cell(scope, reach, splits))
+        inside = checkpoint(lookup_join(parents, crowded.select("_parent").distinct(), ["_parent"], "left_semi", SITE))
+        members.append(inside.drop("_parent"))
+        spread = fill_cluster(crowded, [scope, *SITE])
+        with_parts = lookup_join(spread, _boxes(inside, "_parent"), ["_parent"], "inner", SITE)
+        in_reach = checkpoint_in_loop(_touching(with_parts, points.columns, reach), splits)
+    return reduce(DataFrame.unionByName, settled, in_reach), reduce(DataFrame.unionByName, members)
 
 
 def _as_others(points: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -84,12 +117,12 @@ def neighbour_summary(sites: DataFrame, scope: str, value: str, radius_km: float
     are found, so no list of them is ever held or shuffled.
     """
     reach = _chord(radius_km)
-    points = _as_points(sites, scope, reach)
-    singly = _as_others(points, [f"{value} AS _value", "1L AS _sites", "false AS _wholly"])
+    in_reach, members = _split_crowded(_as_points(sites, scope, reach), scope, reach)
+    singly = _as_others(members, [f"{value} AS _value", "1L AS _sites", "false AS _wholly"])
     wholly = singly.groupBy("_other_cell", "_value").agg(F.count("*").alias("_sites"), F.lit(True).alias("_wholly"))
     others = singly.unionByName(wholly, allowMissingColumns=True)
     # In a crowded area, rows that are few enough for one task still hold work for many.
-    in_reach = fill_cluster(_cells_in_reach(points, scope, reach), [scope, *SITE])
+    in_reach = fill_cluster(in_reach, [scope, *SITE])
     counts = (
         salted_join(in_reach, others, ["_other_cell", "_wholly"], "inner", spread_by=SITE)
         .where(f"_wholly OR {_is_near(reach)}")
