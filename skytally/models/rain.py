@@ -1,5 +1,7 @@
 """Telling rain from the measurements alone, so that readings without a description can be judged too."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,8 @@ FEATURES = [
     "least(greatest(temperature, -2), 3)",
 ]
 
-# Training on counts per cell of this grid keeps the solver's passes short, however many readings there are.
-_GRID = [
-    "rint(temperature) AS temperature",
-    "humidity",
-    "pressure",
-    "rint(wind_speed) AS wind_speed",
-    "ceil(visibility / 100) * 100 AS visibility",
-]
+# The steps to which training rounds the measurements by default.
+GRID = {"temperature": 1, "humidity": 1, "pressure": 1, "wind_speed": 1, "visibility": 100}
 
 
 def usable_readings(observations: DataFrame) -> DataFrame:
@@ -38,9 +34,14 @@ def usable_readings(observations: DataFrame) -> DataFrame:
     return usable.withColumn("is_rainy", F.when(F.col("description") != "", is_rainy()))
 
 
-def train(readings: DataFrame) -> LinearModel:
-    """Learn the log odds of rain from the labelled ones among `usable_readings`."""
-    cells = readings.where("is_rainy IS NOT NULL").groupBy(*map(F.expr, _GRID), "is_rainy").count()
+def train(readings: DataFrame, grid: Mapping[str, float] = GRID) -> LinearModel:
+    """Learn the log odds of rain from all labelled ones among `usable_readings`.
+
+    Measurements are rounded to the steps in `grid`, and the solver passes over counts per cell, which are few however
+    many readings there are. One that `grid` leaves out is not rounded.
+    """
+    rounded = (f"rint({name} / {grid[name]}) * {grid[name]} AS {name}" if name in grid else name for name in GRID)
+    cells = readings.where("is_rainy IS NOT NULL").groupBy(*map(F.expr, rounded), "is_rainy").count()
     return fit_log_odds(checkpoint(cells), FEATURES, "is_rainy", "count", penalty=0.001)
 
 

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyarrow import parquet
 
-from skytally.models import anomalies, queries
-from tests.compare import assert_rows
+from skytally.models import anomalies, queries, sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import frame, observation, values_of, write_tables
 
 MEANS = ["avg_temperature", "avg_humidity", "avg_wind_speed"]
@@ -30,7 +30,7 @@ def error_ratio(actual, predicted, naive):
 
 
 def test_rain_is_told_from_the_measurements(spark, large_dir):
-    labelled = queries.rain_classifier(spark, large_dir).dropna().toPandas()
+    labelled = queries.rain_classifier(spark, large_dir).where("is_rainy IS NOT NULL").toPandas()
     rainy, dry = labelled.is_rainy.sum(), (~labelled.is_rainy).sum()
     rank_sum = labelled.rain_probability.rank()[labelled.is_rainy].sum()
     assert (rank_sum - rainy * (rainy + 1) / 2) / (rainy * dry) >= 0.85
@@ -45,11 +45,18 @@ def test_the_felt_temperature_beats_the_measured_one(spark, large_dir):
 
 
 def test_the_nowcast_beats_no_change(spark, large_dir):
-    hours = queries.temperature_nowcast(spark, large_dir).dropna().toPandas()
+    hours = queries.temperature_nowcast(spark, large_dir).where("next_temperature IS NOT NULL").toPandas()
     assert len(hours) >= 200
     assert error_ratio(hours.next_temperature, hours.predicted_next, hours.avg_temperature) <= 0.9
 
 
+@pytest.mark.parametrize("query", PREDICTIONS)
+def test_every_row_that_is_due_gets_a_finite_prediction(spark, sample_dir, query):
+    predicted = query(spark, sample_dir)
+    assert_matches_sql(predicted.drop(PREDICTIONS[query]), getattr(sql, f"{query.__name__.upper()}_ROWS"), sample_dir)
+    assert np.isfinite(values_of(predicted, PREDICTIONS[query])).all()
+
+
 @pytest.mark.parametrize("query", PREDICTIONS)
 def test_later_rows_never_change_a_prediction(spark, tmp_path, sample_dir, query):
     rows = parquet.read_table(f"{sample_dir}/observations.parquet").to_pylist()
