@@ -79,10 +79,14 @@ DATABASE = (
 
 STREAM = (
     required("--checkpoint", "the stream's own folder; start with the same one to go on after a stop"),
-    option("--every", "seconds between batches (default %(default)s)", type=int, default=SWEEP_SECONDS),
+    option("--every", f"seconds between batches; {SWEEP_SECONDS} unless the job says otherwise", type=int),
     option("--once", "work off what has arrived, then stop", action="store_true"),
-    option("--horizon", "forget requests and drop late rows older than this, such as '7 days'; never by default"),
-    option("--state-partitions", "tasks per batch, fixed at the first start; shuffle partitions by default", type=int),
+    option(
+        "--batches-per-merge",
+        "look after the stream's tables this often (default %(default)s)",
+        type=int,
+        default=StreamOptions.batches_per_merge,
+    ),
 )
 
 
@@ -97,9 +101,10 @@ def database(args: Namespace) -> Database:
     return Database(args.jdbc_url, {name: value for name, value in login.items() if value}, args.connections)
 
 
-def stream_options(args: Namespace) -> StreamOptions:
-    """The value of the `STREAM` options."""
-    return StreamOptions(args.checkpoint, None if args.once else args.every, args.state_partitions, args.horizon)
+def stream_options(args: Namespace, every_s: int = SWEEP_SECONDS) -> StreamOptions:
+    """The value of the `STREAM` options, for a job that runs `every_s` seconds by default."""
+    every_s = every_s if args.every is None else args.every
+    return StreamOptions(args.checkpoint, None if args.once else every_s, args.batches_per_merge)
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:

@@ -11,11 +11,12 @@ from skytally.cli import arguments
 from skytally.cli.arguments import OUTPUT, SOURCE, TARGET, THRESHOLDS, Commands, option, required, time_option
 from skytally.plans.chains import run_end_to_end
 from skytally.plans.publish import publish_raw, publish_typed
+from skytally.replication import bare_replica
 from skytally.reports import views
 from skytally.reports.questions import Criteria
 from skytally.schemas import OBSERVATIONS
 from skytally.sources.datasets import read_for_parsing
-from skytally.sources.table import read_table
+from skytally.sources.table import between_days, read_dated, read_table
 from skytally.warehouse.layout import read_warehouse
 
 commands = Commands()
@@ -43,9 +44,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
     arguments.deliver(read_table(spark, args.source).where(args.where), args)
 
 
-@commands(
-    option("layer", "what --source is", choices=("operational", "raw", "warehouse")),
-    SOURCE,
+_REPORTS = (
     required("--target", "the folder under which each report gets a table"),
     required("--city", "the city of the single-city report"),
     time_option("--start", "the first moment of the time frame", default=datetime.min),
@@ -53,25 +52,52 @@ def show(spark: SparkSession, args: Namespace) -> None:
     option("--limit", "the rows of a ranking (default %(default)s)", type=int, default=Criteria.limit),
     *THRESHOLDS,
 )
+
+
+def _criteria(args: Namespace) -> Criteria:
+    return Criteria(args.city, args.start, args.end, arguments.thresholds(args), args.limit)
+
+
+@commands(
+    SOURCE,
+    required("--replica", "a table of one JSON column; use `adopt` to start it from another tool's files"),
+    required("--json-column", "the name of that column"),
+    *_REPORTS,
+)
+def take_over_replica(spark: SparkSession, args: Namespace) -> None:
+    """Bring a replica without bookkeeping up to date with the operational rows, and publish its reports."""
+    bare_replica.catch_up(read_table(spark, args.source, OBSERVATIONS), args.replica, args.json_column)
+    records = bare_replica.as_records(read_table(spark, args.replica), args.json_column)
+    publish_raw(records, _criteria(args), args.target).show()
+
+
+@commands(
+    option("layer", "what --source is", choices=("operational", "raw", "warehouse")),
+    SOURCE,
+    option("--json-column", "of a raw source, read this column alone"),
+    *_REPORTS,
+)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Answer all eleven standing questions, replacing the earlier reports."""
-    criteria = Criteria(args.city, args.start, args.end, arguments.thresholds(args), args.limit)
-    if args.layer == "raw":
+    criteria = _criteria(args)
+    if args.layer == "raw" and args.json_column:
+        records = bare_replica.as_records(read_table(spark, args.source), args.json_column)
+        sizes = publish_raw(records, criteria, args.target)
+    elif args.layer == "raw":
         sizes = publish_raw(read_for_parsing(spark, args.source, "raw_records"), criteria, args.target)
     elif args.layer == "warehouse":
         sizes = publish_typed(read_warehouse(spark, args.source), criteria, args.target)
     else:
-        sizes = publish_typed(read_table(spark, args.source, OBSERVATIONS), criteria, args.target)
+        sizes = publish_typed(read_dated(spark, args.source, OBSERVATIONS), criteria, args.target)
     sizes.show()
 
 
 @commands(SOURCE, TARGET, time_option("--since", "summarise only this day and later ones"), *THRESHOLDS)
 def daily_summary(spark: SparkSession, args: Namespace) -> None:
     """Write the daily weather of each place, replacing the days it covers."""
-    observations = read_table(spark, args.source, OBSERVATIONS)
-    if args.since:
-        observations = observations.where(f"created_at >= TIMESTAMP_NTZ '{args.since.date()}'")
-    publish_daily_summary(observations, args.target, arguments.thresholds(args))
+    since = (args.since or datetime.min).date()
+    recent = between_days(read_dated(spark, args.source, OBSERVATIONS), since).where(f"date(created_at) >= '{since}'")
+    publish_daily_summary(recent, args.target, arguments.thresholds(args))
 
 
 @commands(SOURCE, required("--target", "the folder for the operational table, quarantine, replica and log"), OUTPUT)

@@ -1,6 +1,7 @@
 """Subcommands that replicate tables and look after the warehouse."""
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from skytally.plans.chains import load_then_transform
 from skytally.replication import current, shards
 from skytally.replication import sync as syncing
 from skytally.replication.run_log import Stream
+from skytally.replication.sharded_sync import Sharding, sync_in_shards
 from skytally.schemas import OBSERVATIONS, STAGED_OBSERVATIONS
 from skytally.sources import jdbc, merge
 from skytally.sources.datasets import read_for_parsing
-from skytally.sources.table import Table, read_table
+from skytally.sources.table import RETIRED_MIN_AGE, Table, read_dated, read_table
 from skytally.warehouse import loading, maintenance
 
 commands = Commands()
@@ -54,6 +56,20 @@ def sync(spark: SparkSession, args: Namespace) -> None:
     syncing.sync(spark, read_source, replication, args.mode)
 
 
+@commands(
+    SOURCE,
+    TARGET,
+    LOG,
+    required("--by", "what to split by", choices=(*shards.GRAINS, "id")),
+    option("--ids-per-shard", "the width of id shards (default %(default)s)", type=int, default=Sharding.ids_per_shard),
+    option("--at-once", "how many shards move side by side (default %(default)s)", type=int, default=Sharding.at_once),
+)
+def sync_shards(spark: SparkSession, args: Namespace) -> None:
+    """Replace the raw replica shard by shard. After a failure, the same command sends only the unfinished shards."""
+    rows, sharding = read_dated(spark, args.source, OBSERVATIONS), Sharding(args.by, args.ids_per_shard, args.at_once)
+    sync_in_shards(rows, syncing.Replication(args.target, args.log), sharding)
+
+
 @commands(
     SOURCE,
     TARGET,
@@ -78,8 +94,9 @@ def shard(spark: SparkSession, args: Namespace) -> None:
     rows = read_table(spark, args.source, OBSERVATIONS)
     label = shards.key_shard(rows, args.count) if args.by == "id" else shards.time_shard(args.by)
     if args.redo:
-        nearby = rows if args.by == "id" else rows.where(shards.in_time_shard(args.by, args.redo))
-        table = shards.redo_shard(nearby, args.target, label, args.redo)
+        if args.by != "id":
+            rows = shards.rows_of_time_shard(read_dated(spark, args.source, OBSERVATIONS), args.by, args.redo)
+        table = shards.redo_shard(rows, args.target, label, args.redo)
     else:
         table = shards.write_shards(rows, args.target, label)
     print(*table.paths, sep="\n")
@@ -135,14 +152,18 @@ def merge_small_files(spark: SparkSession, args: Namespace) -> None:
     print(merge.merge_small_files(Table(spark, args.target).must_exist(), args.order), "files merged")
 
 
-@commands(SOURCE, TARGET)
+@commands(SOURCE, TARGET, option("--dated-by", "a time column by which filters shall skip files written from now on"))
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a table from existing Parquet files, without copying or changing them."""
-    Table(spark, args.target).adopt(args.source)
+    Table(spark, args.target, dated_by=args.dated_by).adopt(args.source)
 
 
-@commands(required("--target", "a table that nothing is writing to"))
+@commands(
+    required("--target", "any table"),
+    option("--min-age", "days since a file was in use (default %(default)s)", type=int, default=RETIRED_MIN_AGE.days),
+    option("--dependents", "the tables that have adopted it, or are fed by a stream from it", nargs="+", default=()),
+)
 def retired_files(spark: SparkSession, args: Namespace) -> None:
-    """List the folders and files that a table no longer uses, so that you can free their space."""
-    for path in Table(spark, args.target).must_exist().retired():
+    """List the folders and files of a table that nothing needs any more, so that you can free their space."""
+    for path in Table(spark, args.target).must_exist().retired(timedelta(days=args.min_age), args.dependents):
         print(path)

@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from skytally.cli.arguments import (
     DOUBLE_WRITE,
@@ -17,25 +17,29 @@ from skytally.cli.arguments import (
     required,
     stream_options,
     thresholds,
+    time_option,
 )
+from skytally.functions.times import utc_now
 from skytally.replication.sync import Replication
 from skytally.schemas import TABLES
 from skytally.sources.table import Table
 from skytally.streaming import ingestion, live_tables
 from skytally.streaming.arrivals import arriving_files
 from skytally.streaming.commits import committed_rows
+from skytally.streaming.runner import Source
 from skytally.streaming.store_latency import start_store_latency
+from skytally.streaming.traces import COLLECT_SECONDS, start_trace_collection
 
 commands = Commands()
 
-_FILES_PER_BATCH = option("--files-per-batch", "take at most this many arriving files at once", type=int)
+_FILES_PER_BATCH = option("--files-per-batch", "take at most this many arriving files, or commits, at once", type=int)
 _COMMON = (SOURCE, TARGET, *STREAM, _FILES_PER_BATCH)
 
 
-def _stream(spark: SparkSession, args: Namespace, kind: str, path: str | None = None) -> DataFrame:
+def _stream(spark: SparkSession, args: Namespace, kind: str, path: str | None = None) -> Source:
     path = path or args.source
     if Table(spark, path).version:
-        return committed_rows(spark, path).select(*TABLES[kind])
+        return committed_rows(spark, path, TABLES[kind], args.files_per_batch)
     return arriving_files(spark, path, TABLES[kind], args.files_per_batch)
 
 
@@ -74,6 +78,22 @@ def stream_warehouse(spark: SparkSession, args: Namespace) -> None:
     ingestion.start_warehouse_load(observations, args.target, args.quarantine, stream_options(args)).awaitTermination()
 
 
+@commands(*_COMMON, QUARANTINE, time_option("--as-of", "a fixed time for the retention clock; now by default"))
+def stream_upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Run the warehouse unattended: load new operational rows, take out expired ones and merge small files."""
+    observations, options = _stream(spark, args, "observations"), stream_options(args)
+    ingestion.start_warehouse_load(
+        observations, args.target, args.quarantine, options, retention_clock=lambda: args.as_of or utc_now()
+    ).awaitTermination()
+
+
+@commands(*_COMMON, required("--span-store", "the table that keeps each span once"))
+def stream_traces(spark: SparkSession, args: Namespace) -> None:
+    """Store exported spans and keep a table with one line per trace, every ten seconds."""
+    spans, options = _stream(spark, args, "spans"), stream_options(args, COLLECT_SECONDS)
+    start_trace_collection(spans, args.target, args.span_store, options).awaitTermination()
+
+
 @commands(*_COMMON)
 def stream_latest(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the latest weather per city from replica records."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.ingest.double_writes import with_second_copies
@@ -19,6 +19,11 @@ _IS_ACCEPTED = f"outcome = '{OK}'"
 _REQUEST_ORDER = ["fetched_at", "request_id"]
 
 
+def open_observations(spark: SparkSession, path: str) -> Table:
+    """The operational table at `path`."""
+    return Table(spark, path, OBSERVATIONS, dated_by="created_at")
+
+
 def last_id(table: Table) -> int:
     """The greatest id of an operational table, or 0. Only a table with adopted rows has to be scanned for it."""
     if LAST_ID in table.marks or not table.paths:
@@ -42,7 +47,7 @@ def store_requests(
     is skipped. `requests` are computed once and never shuffled. Returns the appended rows as read back.
     """
     spark = requests.sparkSession
-    table, held = Table(spark, target, OBSERVATIONS), Table(spark, quarantine)
+    table, held = open_observations(spark, target), Table(spark, quarantine)
     first_id = last_id(table) + 1
     numbered = number_in_place(requests, _REQUEST_ORDER, "id", first_id, where=_IS_ACCEPTED)
 
@@ -66,7 +71,7 @@ def store_requests(
 
 
 def append_rows(table: Table, rows: DataFrame, marks: Mapping | None = None, after_id: int | None = None) -> DataFrame:
-    """Append numbered rows, record the table's new `last_id` with them, and return them as read back."""
+    """Append rows known to keep the constraints, record the new `last_id` with them, and return them as read back."""
     after_id = last_id(table) if after_id is None else after_id
     written = Observation()
     staged = table.stage(rows.observe(written, F.greatest(F.max("id"), F.lit(after_id)).alias(LAST_ID)))
@@ -77,12 +82,13 @@ def ingest(responses: DataFrame, target: str, quarantine: str, *, double_write:
     """Store the landed replies whose trace id the operational table at `target` lacks, creating it if absent.
 
     This is both the first load and the catch-up after a stop: a rerun on the same replies adds nothing.
-    Ids follow the time of the requests. Returns the appended rows as read back.
+    Only replies that the table lacks are parsed. Ids follow the time of the requests.
+    Returns the appended rows as read back.
     """
-    requests = screen_for_storing(responses).distinct()
-    table = Table(responses.sparkSession, target, OBSERVATIONS)
+    table = open_observations(responses.sparkSession, target)
     if table.paths:
-        requests = without_known(requests, table.read(), "trace_id", "request_id", census=responses)
+        responses = without_known(responses, table.read(), "trace_id", "request_id")
+    requests = screen_for_storing(responses).distinct()
     # Ranging by outcome first gathers the sparse rejects into few files.
     in_order = requests.repartitionByRange(F.expr(_IS_ACCEPTED), *_REQUEST_ORDER)
     return store_requests(in_order, target, quarantine, double_write=double_write)

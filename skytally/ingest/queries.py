@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.ingest import replies
 from skytally.ingest.double_writes import with_second_copies, without_second_copies
-from skytally.ingest.loading import append_rows, ingest
-from skytally.ingest.staged import apply_staged, find_violations
+from skytally.ingest.loading import ingest
+from skytally.ingest.staged import append_checked, apply_staged, find_violations
 from skytally.operators.ordering import number_rows
 from skytally.operators.skew import broadcast_if_small
 from skytally.schemas import OBSERVATIONS, READING
 from skytally.sources.datasets import branch, load, load_for_parsing
 from skytally.sources.scratch import scratch_folder
-from skytally.sources.table import Table, read_table
+from skytally.sources.table import read_table
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def double_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move rows that have their ids already into a new operational table."""
-    table = Table(spark, scratch_folder(spark, "observations"), OBSERVATIONS)
-    return append_rows(table, load(spark, data_dir, "observations"))
+    """Move rows that have their ids already into a new operational table, checking its constraints."""
+    folder = scratch_folder(spark, "append")
+    return append_checked(load(spark, data_dir, "observations"), f"{folder}/observations", f"{folder}/quarantine")
 
 
 def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Checking staged rows against the operational table's constraints, and upserting the valid ones."""
+"""Checking staged rows against the operational table's constraints, and appending or upserting the valid ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.rules import breaks_any, broken_rules
-from skytally.ingest.loading import LAST_ID, last_id
+from skytally.ingest.loading import LAST_ID, append_rows, last_id, open_observations
 from skytally.operators.latest import latest_by
 from skytally.operators.skew import broadcast_if_small, lookup_join
+from skytally.replication import payloads
 from skytally.schemas import MAX_NAME_LENGTH, OBSERVATIONS, READING
 from skytally.sources.merge import hold, upsert, within_range
 from skytally.sources.scratch import checkpoint
-from skytally.sources.table import Table
 
 # Parquet enforces no constraints, so the table's rules for a single row are kept here.
 ROW_RULES = {f"null:{column}": f"{column} IS NULL" for column in ("id", *READING)} | {
@@ -32,6 +32,28 @@ def find_violations(staged: DataFrame) -> DataFrame:
     )
 
 
+def append_checked(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Append rows that have their ids already, keeping the table's constraints, and return them as read back.
+
+    A row that the table holds is skipped, so a rerun adds nothing. One that breaks a rule, or whose id belongs to
+    another row, is quarantined with its `violations`. Of new rows that share an id, the latest is stored.
+    """
+    table, rows = open_observations(rows.sparkSession, target), rows.select(*OBSERVATIONS)
+    valid, stored = rows.where(~breaks_any(ROW_RULES)), within_range(table.read(), rows, "id")
+    # Only ids are shuffled to find the rows, usually few, that have to be compared in full.
+    claims = valid.select("id").union(stored.select("id")).groupBy("id").count()
+    contested = checkpoint(claims.where("count > 1").select("id"))
+    rivals, holders = (
+        checkpoint(lookup_join(side, contested, ["id"], "left_semi", ["trace_id"]).distinct())
+        for side in (valid, stored)
+    )
+    winners = latest_by(rivals.join(holders, "id", "left_anti"), ["id"], ["created_at", "trace_id", *READING])
+    losers = rivals.subtract(holders.unionByName(winners)).withColumn("violations", F.lit("duplicate:id"))
+    refused = rows.where(breaks_any(ROW_RULES)).withColumn("violations", broken_rules(ROW_RULES)).unionByName(losers)
+    hold(refused.withColumn("digest", F.sha2(payloads.encode(OBSERVATIONS), 256)), quarantine, "digest")
+    return append_rows(table, lookup_join(valid, contested, ["id"], "left_anti", ["trace_id"]).unionByName(winners))
+
+
 def apply_staged(staged: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Upsert the last valid line of each id into the operational table, and quarantine invalid lines.
 
@@ -42,7 +64,7 @@ def apply_staged(staged: DataFrame, target: str, quarantine: str) -> DataFrame:
     invalid = staged.where(breaks_any(ROW_RULES)).withColumn("violations", broken_rules(ROW_RULES))
     hold(invalid, quarantine, "line_id")
 
-    table = Table(spark, target, OBSERVATIONS)
+    table = open_observations(spark, target)
     winners = checkpoint(latest_by(staged.where(~breaks_any(ROW_RULES)), ["id"], ["line_id"]).select(*OBSERVATIONS))
     # Picking out the stored rows by id first keeps the rest of the table out of the comparison's shuffle.
     stored = (

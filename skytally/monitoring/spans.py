@@ -9,14 +9,18 @@ from skytally.operators.ancestry import with_top_ancestor
 
 REQUEST_SPAN = "weather_request"
 
+_IS_ERROR = "exists(span_attributes, a -> a.attr_key = 'error' AND a.attr_value = 'true')"
+
 
 def of_requests(responses: DataFrame, base_url: str) -> DataFrame:
     """Each request as a root span in the layout of the `spans` table, with its audit record as attributes.
 
     A span's id follows from its request, so a rerun gives the same rows. An untimed request ends as it starts.
+    The last event names the outcome, and a call that raised keeps its `exception`, without the service key.
     """
     timing = ["fetched_at", "elapsed_s"]
-    records = audit(responses, base_url, keep=timing)
+    exception = "regexp_replace(error, 'appid=[^& ]*', 'appid=***') AS exception"
+    records = audit(responses, base_url, keep=["outcome", exception, *timing])
     attributes = ", ".join(
         f"struct('{name}' AS attr_key, string({name}) AS attr_value)" for name in records.columns if name not in timing
     )
@@ -32,7 +36,8 @@ def of_requests(responses: DataFrame, base_url: str) -> DataFrame:
         f"filter(array({attributes}), a -> a.attr_value IS NOT NULL) AS span_attributes",
         f"""array(
             struct('request begun' AS event_name, fetched_at AS event_at),
-            struct({ending} AS event_name, ended_at AS event_at)) AS span_events""",
+            struct({ending} AS event_name, ended_at AS event_at),
+            struct('outcome: ' || outcome AS event_name, ended_at AS event_at)) AS span_events""",
     )
 
 
@@ -71,7 +76,7 @@ def time_breakdown(spans: DataFrame) -> DataFrame:
         "span_name",
         date_of("started_at").alias("span_date"),
         F.greatest(micros_between("started_at", "ended_at"), F.lit(0)).alias("duration"),
-        F.expr("exists(span_attributes, a -> a.attr_key = 'error' AND a.attr_value = 'true') AS is_error"),
+        F.expr(f"{_IS_ERROR} AS is_error"),
     ).distinct()
     with_children = (
         distinct_spans.selectExpr("*", "posexplode(array(span_id, parent_span_id)) AS (as_child, account)")
@@ -99,3 +104,34 @@ def call_trees(spans: DataFrame) -> DataFrame:
     return with_top_ancestor(nodes, "trace_id", "span_id", "parent_span_id").selectExpr(
         "trace_id", "span_id", "span_name", "top AS top_span_id", "cast(depth AS int)", "is_rooted"
     )
+
+
+def trace_lines(spans: DataFrame) -> DataFrame:
+    """One line per trace of distinct spans: its root's name and city, its extent, and its spans, orphans and errors.
+
+    The root is the earliest span without a parent, and an orphan is a span whose parent is not in the trace. As in
+    `time_breakdown`, each span also posts under its parent's id, so a trace of any size needs no join.
+    """
+    city = "get(filter(span_attributes, a -> a.attr_key = 'city' AND a.attr_value IS NOT NULL), 0).attr_value"
+    root = f"if(parent_span_id IS NULL, struct(started_at, span_id, span_name, {city} AS city), NULL) AS root"
+    extent = [F.min("root").alias("root"), F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+    accounts = (
+        spans.selectExpr("*", root, "posexplode(array(span_id, parent_span_id)) AS (as_child, account)")
+        .where("account IS NOT NULL")
+        .groupBy("trace_id", "account")
+        .agg(
+            *extent,
+            F.expr("any(as_child = 0) AS is_present"),
+            F.expr(f"any(as_child = 0 AND {_IS_ERROR}) AS is_error"),
+            F.sum("as_child").alias("children"),
+        )
+    )
+    counts = {
+        "n_spans": "count_if(is_present)",
+        "n_orphans": "sum(if(is_present, 0, children))",
+        "n_errors": "count_if(is_error)",
+    }
+    traces = accounts.groupBy("trace_id").agg(*extent, *(F.expr(sql).alias(name) for name, sql in counts.items()))
+    duration = F.greatest(micros_between("started_at", "ended_at"), F.lit(0)).alias("duration_us")
+    root_name = F.col("root.span_name").alias("root_name")
+    return traces.select("trace_id", root_name, "root.city", "started_at", duration, *counts)

@@ -108,17 +108,19 @@ def lookup_join(
     return salted_join(left, right, keys, how, spread_by)
 
 
-def without_known(rows: DataFrame, known: DataFrame, key: str, row_id: str, *, census: DataFrame) -> DataFrame:
-    """The rows whose `key` does not occur in `known`, a table that may be far larger than they are.
+def without_known(rows: DataFrame, known: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The stored `rows` whose `key` does not occur in `known`, a table that may be far larger than they are.
 
-    `census` is a stored table with at least the keys of `rows`. If those measure small, `known` is scanned
-    for just them and nothing is shuffled but the keys found. Otherwise this is a `salted_join`.
+    Only keys are compared. If those of `rows` measure small, `known` is scanned for just them and not shuffled.
+    Otherwise the keys that it lacks are found first, and the rows are shuffled only if those too are many.
     """
-    offered, stored = census.select(key), known.select(key)
-    if not _fits_broadcast(offered):
-        return salted_join(rows, stored.distinct(), [key], "left_anti", [row_id], census=census)
-    found = stored.join(F.broadcast(offered), key, "left_semi").distinct()
-    return rows.join(F.broadcast(found), key, "left_anti").select(*rows.columns)
+    offered, stored = rows.select(key), known.select(key)
+    if _fits_broadcast(offered):
+        found = stored.join(F.broadcast(offered), key, "left_semi").distinct()
+        return rows.join(F.broadcast(found), key, "left_anti").select(*rows.columns)
+    # Inside a struct, a null key equals itself.
+    lacking = offered.distinct().join(stored.distinct(), key, "left_anti").select(F.struct(key).alias("_key"))
+    return lookup_join(rows.withColumn("_key", F.struct(key)), lacking, ["_key"], "left_semi", [row_id]).drop("_key")
 
 
 def fill_cluster(scan: DataFrame, even_keys: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from skytally.replication.current import current_versions, set_aside_malformed
 from skytally.replication.sync import FULL, INCREMENTAL, Replication, sync
 from skytally.reports import raw
 from skytally.sources.datasets import read_for_parsing
-from skytally.sources.scratch import checkpoint
+from skytally.sources.scratch import store
 from skytally.warehouse.loading import load_snapshot
 
 
@@ -33,6 +33,6 @@ def load_then_transform(records: DataFrame, root: str, load_time: datetime) -> s
     """
     landing = Replication(f"{root}/raw", f"{root}/sync_log", cursor="raw_id", as_json=False)
     committed = sync(records.sparkSession, records, landing, FULL).rows
-    current = checkpoint(current_versions(set_aside_malformed(committed, f"{root}/malformed")))
+    current = store(current_versions(set_aside_malformed(committed, f"{root}/malformed")), "current")
     load_snapshot(current.withColumnRenamed("source_id", "id"), f"{root}/warehouse", f"{root}/out_of_range", load_time)
     return f"{root}/warehouse"

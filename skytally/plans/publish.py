@@ -1,9 +1,10 @@
 """Answering all standing questions in one run, with a folder for each answer."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.reports import raw, typed
@@ -20,21 +21,26 @@ def _publish(rows: DataFrame, questions: Mapping[str, Question], criteria: Crite
         answer = questions[name](rows, criteria)
         table = Table(spark, f"{target}/{name}")
         written = table.read(table.replace(answer.report))
-        return everything(written) if answer.matches is answer.report else Answer(answer.matches, written)
+        return everything(written) if answer.matches is answer.report else replace(answer, report=written)
 
     answers = side_by_side(spark, *(partial(publish_one, name) for name in questions))
     return dict(zip(questions, answers, strict=True))
 
 
-def _sizes(spark: SparkSession, answers: Mapping[str, Answer]) -> DataFrame:
+def _sizes(source: DataFrame, answers: Mapping[str, Answer]) -> DataFrame:
     """The rows that each report matched and wrote. A row of zeros keeps empty reports in the result."""
-    tallies = [spark.range(1).select(F.explode(F.lit(list(answers))), F.lit(0), F.lit(0))]
+    tallies = [source.sparkSession.range(1).select(F.explode(F.lit(list(answers))), F.lit(0), F.lit(0))]
+    counts = {name: F.count_if(answer.condition) for name, answer in answers.items() if answer.condition is not None}
+    if counts:
+        at_once = source.agg(F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values())).alias("counts"))
+        tallies.append(at_once.select(F.explode("counts"), F.lit(0)))
     for name, answer in answers.items():
         if answer.matches is answer.report:
             tallies.append(answer.report.selectExpr(f"'{name}'", "1", "1"))
         else:
-            tallies.append(answer.matches.selectExpr(f"'{name}'", "1", "0"))
             tallies.append(answer.report.selectExpr(f"'{name}'", "0", "1"))
+            if name not in counts:
+                tallies.append(answer.matches.selectExpr(f"'{name}'", "1", "0"))
     rows = reduce(DataFrame.union, tallies).toDF("report", "matched", "written")
     return rows.groupBy("report").agg(F.sum("matched").alias("rows_matched"), F.sum("written").alias("rows_written"))
 
@@ -44,7 +50,7 @@ def publish_typed(observations: DataFrame, criteria: Criteria, target: str) -> D
 
     Each report scans only its own columns with its own filter pushed down, which costs less than a shared copy.
     """
-    return _sizes(observations.sparkSession, _publish(observations, typed.QUESTIONS, criteria, target))
+    return _sizes(observations, _publish(observations, typed.QUESTIONS, criteria, target))
 
 
 def publish_raw(records: DataFrame, criteria: Criteria, target: str) -> DataFrame:
@@ -59,4 +65,4 @@ def publish_raw(records: DataFrame, criteria: Criteria, target: str) -> DataFram
     paths = extract.commit(extract.stage(parsed, hidden=["raw_id"]), retire=extract.paths)
     others = {name: question for name, question in raw.QUESTIONS.items() if name != raw.EXTRACT}
     answers = _publish(spark.read.schema(parsed.schema).parquet(*paths), others, criteria, target)
-    return _sizes(spark, answers | {raw.EXTRACT: everything(extract.read())})
+    return _sizes(records, answers | {raw.EXTRACT: everything(extract.read())})

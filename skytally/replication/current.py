@@ -9,7 +9,7 @@ from skytally.operators.latest import latest_by
 from skytally.replication.payloads import PAYLOAD, validate
 from skytally.schemas import RAW_RECORDS
 from skytally.sources.merge import fold_in, hold, insert_new
-from skytally.sources.scratch import checkpoint
+from skytally.sources.scratch import store
 from skytally.sources.table import Table
 
 
@@ -28,7 +28,7 @@ def pass_on_well_formed(records: DataFrame, target: str, quarantine: str) -> Non
 
 def set_aside_malformed(records: DataFrame, quarantine: str) -> DataFrame:
     """Quarantine the malformed records, and return the others as typed versions of their source rows."""
-    checked = checkpoint(validate(records).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")))
+    checked = store(validate(records).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")), "validated")
     _quarantine_malformed(checked, quarantine)
     return checked.where("reason IS NULL").select("source_id", "raw_id", *(name for name in PAYLOAD if name != "id"))
 

@@ -34,6 +34,8 @@ _PHASES = {
 
 _FAILURE_KINDS = {READ_SOURCE: "connection", READ_DESTINATION: "connection", PROCESS: "format"}
 
+_MAX_ENTRIES = 1_000_000
+
 # Spark reads the source while it writes, so a lost source shows up in the write stage with one of these.
 _SIGNS_OF_A_LOST_SOURCE = ("FAILED_READ_FILE", "FAILED_JDBC", "JDBCRDD")
 
@@ -46,6 +48,13 @@ class SyncError(RuntimeError):
         self.kind = kind
 
 
+def failure_in(stage: str, cause: Exception, part: str = "") -> SyncError:
+    """What went wrong in a stage. The cause's own text may hold a URL with a password, so it stays out."""
+    lost_source = any(sign in str(cause) for sign in _SIGNS_OF_A_LOST_SOURCE)
+    kind = "connection" if lost_source else _FAILURE_KINDS.get(stage, "write")
+    return SyncError(kind, f"{kind} failure in {stage}{part and f' of {part}'}: {type(cause).__name__}")
+
+
 @dataclass(frozen=True)
 class Stream:
     """The name of a replicated table, and the schema it comes from."""
@@ -84,7 +93,7 @@ class SyncRun:
 
     def __exit__(self, _error_type, error: BaseException | None, _traceback) -> None:
         if isinstance(error, SyncError):
-            self._log(logging.ERROR, FAILURE_PREFIX + json.dumps({"kind": error.kind, "message": str(error)}))
+            self.report(error)
         self._log(logging.INFO, SUMMARY_PREFIX + json.dumps(self._summary("failed" if error else "completed")))
         try:
             files.create_text(self._spark, f"{self._log_folder}/{self.sync_id}.json", "\n".join(self._entries))
@@ -93,6 +102,10 @@ class SyncRun:
                 raise
             logger.error("the log of the failed run %s could not be written either", self.sync_id)
 
+    def report(self, error: SyncError) -> None:
+        """Log a failure, whether or not it ends the run."""
+        self._log(logging.ERROR, FAILURE_PREFIX + json.dumps({"kind": error.kind, "message": str(error)}))
+
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
         """Time a stage, and turn whatever goes wrong in it into a `SyncError`."""
@@ -100,17 +113,14 @@ class SyncRun:
         try:
             yield
         except Exception as cause:
-            lost_source = any(sign in str(cause) for sign in _SIGNS_OF_A_LOST_SOURCE)
-            kind = "connection" if lost_source else _FAILURE_KINDS.get(name, "write")
-            # The cause's own text may hold a connection URL with a password, so it stays out of the log.
-            raise SyncError(kind, f"{kind} failure in {name}: {type(cause).__name__}") from cause
+            raise failure_in(name, cause) from cause
         finally:
             self._stages[name] = (started, time.time_ns())
 
     def _log(self, level: int, message: str) -> None:
         logger.log(level, "%s", message)
         entry = f"{utc_now():%Y-%m-%d %H:%M:%S} replicator {logging.getLevelName(level)} {message}"
-        log_id = self.sync_id * 10 + len(self._entries)
+        log_id = self.sync_id * _MAX_ENTRIES + len(self._entries)
         self._entries.append(json.dumps({"log_id": log_id, "sync_id": self.sync_id, "entry": entry}))
 
     def _summary(self, status: str) -> dict:

@@ -1,13 +1,14 @@
 """Splitting a transfer into shards that can be moved, and redone, independently."""
 
-from datetime import datetime
+from calendar import monthrange
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from skytally.functions.times import date_of, moment
-from skytally.sources.table import Table
+from skytally.functions.times import date_of
+from skytally.sources.table import DAY, Table, between_days
 
 SHARD = "shard"
 UNDATED = "undated"
@@ -21,12 +22,13 @@ def time_shard(grain: str, column: str = "created_at") -> Column:
     return F.coalesce(F.substring(date_of(column).cast("string"), 1, _LABEL_LENGTHS[grain]), F.lit(UNDATED))
 
 
-def in_time_shard(grain: str, label: str, column: str = "created_at") -> Column:
-    """Whether a row's `time_shard` is `label`, as a range of times by which Parquet can skip the other shards."""
+def rows_of_time_shard(rows: DataFrame, grain: str, label: str) -> DataFrame:
+    """The rows whose `time_shard` is `label`. Of rows from `read_dated`, the files of other days are not read."""
     if label == UNDATED:
-        return F.col(column).isNull()
-    start = moment(datetime.fromisoformat(label if grain == "day" else f"{label}-01"))
-    return (F.col(column) >= start) & (F.col(column) < start + F.expr(f"INTERVAL 1 {grain}"))
+        return rows.where(F.isnull(DAY if DAY in rows.columns else "created_at")).drop(DAY)
+    first = date.fromisoformat(label if grain == "day" else f"{label}-01")
+    last = first if grain == "day" else first.replace(day=monthrange(first.year, first.month)[1])
+    return between_days(rows, first, last).where(f"date(created_at) BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
 def key_shard(rows: DataFrame, count: int, column: str = "id") -> Column:

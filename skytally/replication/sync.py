@@ -4,7 +4,7 @@ A run is one pass without a shuffle: each task reads, filters, reshapes and writ
 what it moves on the way. The rows and the cursor are then committed together.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skytally.functions.times import moment, utc_now
 from skytally.replication import payloads, run_log
 from skytally.replication.run_log import Stream, SyncCounts, SyncRun
+from skytally.session import planned_partitions
 from skytally.sources import files
 from skytally.sources.table import Table, read_table
 
@@ -21,6 +22,9 @@ INCREMENTAL = "incremental"
 APPEND = "append"
 MODES = (FULL, INCREMENTAL, APPEND)
 
+# `monotonically_increasing_id` counts a partition's rows in its lowest 33 bits.
+_IDS_PER_PARTITION = 1 << 33
+
 # A table's path, its rows, or a function that connects to a database and returns them. The function is told
 # as `after` which cursor value the rows must exceed, or None, so that it can split just those among its tasks.
 Source = str | DataFrame | Callable[..., DataFrame]
@@ -52,6 +56,67 @@ class SyncResult:
     rows: DataFrame
 
 
+class Transfer:
+    """Source rows as the `rows` that their destination takes. Once those are written, it knows what it moved.
+
+    Tasks take turns in numbering their records after `last_raw_id`, so a run spends about as many ids as it has
+    rows, and a repeated task takes no other's. Transfers that run side by side each take a `lane` of all `lanes`.
+    """
+
+    def __init__(
+        self, rows: DataFrame, replication: Replication, sync_id: int, last_raw_id: int, lane: int = 0, lanes: int = 1
+    ):
+        self._replication, self._last_raw_id = replication, last_raw_id
+        self._emitted, self._committed = Observation(), Observation()
+        metrics, kept = [F.count("*").alias("committed")], self._filter_and_reshape(rows)
+        if replication.as_json:
+            tasks = max(planned_partitions(rows), 1)
+            turn = F.monotonically_increasing_id() % _IDS_PER_PARTITION * tasks + F.spark_partition_id()
+            kept = kept.coalesce(tasks).select(
+                (turn * lanes + (last_raw_id + 1 + lane)).alias("raw_id"),
+                F.lit(sync_id).cast("bigint").alias("sync_id"),
+                F.lit(replication.stream.namespace).cast("string").alias("stream_namespace"),
+                F.lit(replication.stream.name).alias("stream_name"),
+                F.col(replication.cursor).cast("bigint").alias("source_id"),
+                moment(utc_now()).alias("extracted_at"),
+                payloads.encode(kept.columns).alias("payload"),
+            )
+            metrics += [F.sum(F.octet_length("payload")).alias("bytes"), F.max("raw_id").alias("last_raw_id")]
+        self.rows = kept.observe(self._committed, *metrics)
+
+    def _filter_and_reshape(self, rows: DataFrame) -> DataFrame:
+        replication = self._replication
+        size = F.octet_length(payloads.encode(rows.columns)) if replication.as_json else F.lit(0)
+        # Filtering on a column keeps the optimiser from dropping the count together with a constant condition.
+        judged = rows.withColumn("_is_kept", F.lit(True) if replication.where is None else replication.where).observe(
+            self._emitted,
+            F.count("*").alias("emitted"),
+            F.count_if("_is_kept").alias("kept"),
+            F.sum(F.when(F.col("_is_kept"), 0).otherwise(size)).alias("bytes_filtered_out"),
+            F.max(replication.cursor).alias("cursor"),
+        )
+        rows = judged.where("_is_kept").drop("_is_kept")
+        return replication.transform(rows) if replication.transform else rows
+
+    def counts(self, staged: Sequence[str]) -> SyncCounts:
+        """What was read, filtered out and written to the `staged` paths."""
+        seen = self._emitted.get | self._committed.get
+        size = seen["bytes"] if self._replication.as_json else files.size(self.rows.sparkSession, staged[0])
+        return SyncCounts(
+            records_emitted=seen["emitted"],
+            records_filtered_out=seen["emitted"] - seen["kept"],
+            records_committed=seen["committed"],
+            bytes_committed=size or 0,
+            bytes_filtered_out=seen["bytes_filtered_out"] or 0,
+        )
+
+    def position(self, cursor: int | None = None) -> dict:
+        """The marks to commit with the rows: the cursor, which does not fall behind `cursor`, and the last raw id."""
+        cursors = [value for value in (cursor, self._emitted.get["cursor"]) if value is not None]
+        last_raw_id = self._committed.get.get("last_raw_id") or self._last_raw_id
+        return {"cursor": max(cursors, default=None), "last_raw_id": last_raw_id}
+
+
 def sync(
     spark: SparkSession, source: Source, replication: Replication, mode: str, marks: Mapping | None = None
 ) -> SyncResult:
@@ -65,29 +130,19 @@ def sync(
     with SyncRun(spark, replication.log_folder, replication.stream) as run:
         with run.stage(run_log.READ_DESTINATION):
             table = Table(spark, replication.target)
-            cursor, last_raw_id = _position(table, replication)
+            cursor, last_raw_id = position_of(table, replication)
         after = cursor if mode == INCREMENTAL else None
         with run.stage(run_log.READ_SOURCE):
             rows = _open(spark, source, after)
         with run.stage(run_log.PROCESS):
             if after is not None:
                 rows = rows.where(F.col(replication.cursor) > after)
-            emitted, committed = Observation(), Observation()
-            rows = _filter_and_reshape(rows, replication, None if mode == FULL else cursor, emitted)
-            rows = _for_destination(rows, replication, run.sync_id, last_raw_id, committed)
+            transfer = Transfer(rows, replication, run.sync_id, last_raw_id)
         with run.stage(run_log.WRITE):
-            staged = table.stage(rows)
+            staged = table.stage(transfer.rows)
         with run.stage(run_log.COMMIT):
-            seen = emitted.get | committed.get
-            size = seen["bytes"] if replication.as_json else files.size(spark, staged[0])
-            counts = SyncCounts(
-                records_emitted=seen["emitted"],
-                records_filtered_out=seen["emitted"] - seen["kept"],
-                records_committed=seen["committed"],
-                bytes_committed=size or 0,
-                bytes_filtered_out=seen["bytes_filtered_out"] or 0,
-            )
-            position = {"cursor": seen["cursor"], "last_raw_id": seen.get("last_raw_id") or last_raw_id}
+            counts = transfer.counts(staged)
+            position = transfer.position(None if mode == FULL else cursor)
             replaced = table.paths if mode == FULL else []
             table.commit(staged, replaced, {**(marks or {}), **position, "last_sync": asdict(counts)})
         run.counts = counts
@@ -100,7 +155,7 @@ def _open(spark: SparkSession, source: Source, after: int | None) -> DataFrame:
     return source(after=after) if callable(source) else read_table(spark, source)
 
 
-def _position(table: Table, replication: Replication) -> tuple[int | None, int]:
+def position_of(table: Table, replication: Replication) -> tuple[int | None, int]:
     """The committed cursor and greatest raw id. Only a table with adopted rows has to be scanned for them."""
     if "cursor" in table.marks or not table.paths:
         return table.marks.get("cursor"), table.marks.get("last_raw_id", 0)
@@ -108,37 +163,3 @@ def _position(table: Table, replication: Replication) -> tuple[int | None, int]:
         return table.read().agg(F.max(replication.cursor)).first()[0], 0
     cursor, last_raw_id = table.read().agg(F.max("source_id"), F.max("raw_id")).first()
     return cursor, last_raw_id or 0
-
-
-def _filter_and_reshape(
-    rows: DataFrame, replication: Replication, cursor: int | None, emitted: Observation
-) -> DataFrame:
-    size = F.octet_length(payloads.encode(rows.columns)) if replication.as_json else F.lit(0)
-    # Filtering on a column keeps the optimiser from dropping the count together with a constant condition.
-    judged = rows.withColumn("_is_kept", F.lit(True) if replication.where is None else replication.where).observe(
-        emitted,
-        F.count("*").alias("emitted"),
-        F.count_if("_is_kept").alias("kept"),
-        F.sum(F.when(F.col("_is_kept"), 0).otherwise(size)).alias("bytes_filtered_out"),
-        F.greatest(F.max(replication.cursor), F.lit(cursor)).alias("cursor"),
-    )
-    rows = judged.where("_is_kept").drop("_is_kept")
-    return replication.transform(rows) if replication.transform else rows
-
-
-def _for_destination(
-    rows: DataFrame, replication: Replication, sync_id: int, last_raw_id: int, committed: Observation
-) -> DataFrame:
-    metrics = [F.count("*").alias("committed")]
-    if replication.as_json:
-        rows = rows.select(
-            (F.monotonically_increasing_id() + (last_raw_id + 1)).alias("raw_id"),
-            F.lit(sync_id).cast("bigint").alias("sync_id"),
-            F.lit(replication.stream.namespace).cast("string").alias("stream_namespace"),
-            F.lit(replication.stream.name).alias("stream_name"),
-            F.col(replication.cursor).cast("bigint").alias("source_id"),
-            moment(utc_now()).alias("extracted_at"),
-            payloads.encode(rows.columns).alias("payload"),
-        )
-        metrics += [F.sum(F.octet_length("payload")).alias("bytes"), F.max("raw_id").alias("last_raw_id")]
-    return rows.observe(committed, *metrics)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.reports import raw, typed
 from skytally.reports.questions import Criteria
-from skytally.sources.datasets import load, load_for_parsing
+from skytally.sources.datasets import load, load_dated, load_for_parsing
 
 CRITERIA = Criteria(city="Velmorra", start=datetime(2025, 2, 1), end=datetime(2025, 2, 28))
 
@@ -38,7 +38,7 @@ def windiest(spark: SparkSession, data_dir: str, criteria: Criteria = CRITERIA)
 
 def time_range(spark: SparkSession, data_dir: str, criteria: Criteria = CRITERIA) -> DataFrame:
     """All observations within a time frame."""
-    return typed.time_range(load(spark, data_dir, "observations"), criteria).report
+    return typed.time_range(load_dated(spark, data_dir, "observations"), criteria).report
 
 
 def rainy(spark: SparkSession, data_dir: str, criteria: Criteria = CRITERIA) -> DataFrame:

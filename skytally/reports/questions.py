@@ -25,10 +25,14 @@ class Criteria:
 
 @dataclass(frozen=True)
 class Answer:
-    """Everything that matches a question, and the part of it that the report shows."""
+    """Everything that matches a question, and the part of it that the report shows.
+
+    If the matches are simply the rows that meet a `condition`, those of several questions can be counted at once.
+    """
 
     matches: DataFrame
     report: DataFrame
+    condition: Column | None = None
 
 
 Question = Callable[[DataFrame, Criteria], Answer]

@@ -3,13 +3,16 @@
 Readings that were stored twice count twice. A row without a time counts as the newest.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import conditions
-from skytally.functions.times import moment, month_number
+from skytally.functions.times import as_utc, moment, month_number
 from skytally.reports import questions
 from skytally.reports.questions import Answer, Criteria, Question
+from skytally.sources.table import DAY, between_days
 from skytally.warehouse.layout import MONTH
 
 _SUMMARY = ["city", "country", "temperature", "humidity"]
@@ -20,14 +23,20 @@ def _row_key(rows: DataFrame) -> str:
     return "id" if "id" in rows.columns else "trace_id"
 
 
-def _newest(matches: DataFrame, criteria: Criteria, *details: str) -> Answer:
-    order = [F.desc_nulls_first("created_at"), F.desc(_row_key(matches))]
-    return questions.first(matches, order, criteria.limit, [*_SUMMARY, *details, "description"])
+def _newest(rows: DataFrame, condition: Column, criteria: Criteria, *details: str) -> Answer:
+    order = [F.desc_nulls_first("created_at"), F.desc(_row_key(rows))]
+    answer = questions.first(rows.where(condition), order, criteria.limit, [*_SUMMARY, *details, "description"])
+    return replace(answer, condition=condition)
+
+
+def _earliest(rows: DataFrame, condition: Column, criteria: Criteria) -> Answer:
+    answer = questions.first(rows.where(condition).drop(DAY), [_row_key(rows)], criteria.limit)
+    return replace(answer, condition=condition)
 
 
 def preview(rows: DataFrame, criteria: Criteria) -> Answer:
     """The first rows that were stored."""
-    return questions.first(rows, [_row_key(rows)], criteria.limit)
+    return _earliest(rows, F.lit(True), criteria)
 
 
 def row_count(rows: DataFrame, _criteria: Criteria) -> Answer:
@@ -37,7 +46,7 @@ def row_count(rows: DataFrame, _criteria: Criteria) -> Answer:
 
 def city_rows(rows: DataFrame, criteria: Criteria) -> Answer:
     """The first rows that were stored for one city, in any country."""
-    return preview(rows.where(F.col("city") == criteria.city), criteria)
+    return _earliest(rows, F.col("city") == criteria.city, criteria)
 
 
 def hottest(rows: DataFrame, criteria: Criteria) -> Answer:
@@ -51,7 +60,8 @@ def windiest(rows: DataFrame, criteria: Criteria) -> Answer:
 
 
 def time_range(rows: DataFrame, criteria: Criteria) -> Answer:
-    """All rows of a time frame. Of the warehouse, only the months in the frame are read."""
+    """All rows of a time frame. Only its months of the warehouse are read, and only its days of a dated table."""
+    rows = between_days(rows, as_utc(criteria.start).date(), as_utc(criteria.end).date())
     start, end = moment(criteria.start), moment(criteria.end)
     if MONTH in rows.columns:
         rows = rows.where(F.col(MONTH).between(month_number(start), month_number(end)))
@@ -60,22 +70,22 @@ def time_range(rows: DataFrame, criteria: Criteria) -> Answer:
 
 def rainy(rows: DataFrame, criteria: Criteria) -> Answer:
     """The newest rows that mention rain."""
-    return _newest(rows.where(conditions.is_rainy()), criteria, "wind_speed")
+    return _newest(rows, conditions.is_rainy(), criteria, "wind_speed")
 
 
 def clear_sky(rows: DataFrame, criteria: Criteria) -> Answer:
     """The newest rows of a clear sky."""
-    return _newest(rows.where(conditions.is_clear_sky()), criteria, "wind_speed")
+    return _newest(rows, conditions.is_clear_sky(), criteria, "wind_speed")
 
 
 def extreme(rows: DataFrame, criteria: Criteria) -> Answer:
     """The newest rows with high wind or low visibility."""
-    return _newest(rows.where(conditions.is_extreme(criteria.thresholds)), criteria, "wind_speed", "visibility")
+    return _newest(rows, conditions.is_extreme(criteria.thresholds), criteria, "wind_speed", "visibility")
 
 
 def heatwave(rows: DataFrame, criteria: Criteria) -> Answer:
     """The newest rows that are both hot and humid."""
-    return _newest(rows.where(conditions.is_heatwave(criteria.thresholds)), criteria)
+    return _newest(rows, conditions.is_heatwave(criteria.thresholds), criteria)
 
 
 def latest_per_city(rows: DataFrame, _criteria: Criteria) -> Answer:

@@ -62,8 +62,8 @@ SPANS = {
     "span_name": "string",
     "started_at": "timestamp_ntz",
     "ended_at": "timestamp_ntz",
-    "span_attributes": "array<struct<attr_key: string, attr_value: string>>",
-    "span_events": "array<struct<event_name: string, event_at: timestamp_ntz>>",
+    "span_attributes": "array<struct<attr_key:string,attr_value:string>>",
+    "span_events": "array<struct<event_name:string,event_at:timestamp_ntz>>",
 }
 
 TABLES = {

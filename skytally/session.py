@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PLANNING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session tuned for the library. Every job also runs on a session of your own."""
@@ -35,9 +38,9 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T], at_once: int | None = None) -> list[T]:
     """Run independent jobs at once, so that the narrow stages of one leave no cores idle, and return their results."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(at_once or len(jobs)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [run.result() for run in runs]
 
@@ -56,3 +59,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def planned_partitions(rows: DataFrame) -> int:
+    """How many partitions `rows` are planned to have. Adaptive execution would run their shuffles to answer that."""
+    with _PLANNING, temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return rows.select("*").rdd.getNumPartitions()

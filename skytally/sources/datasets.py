@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.operators.skew import fill_cluster
 from skytally.schemas import TABLES, UNIQUE_KEYS
 from skytally.sources import files
-from skytally.sources.table import Table, read_table
+from skytally.sources.table import Table, read_dated, read_table
 
 
 def dataset_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -19,6 +19,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, dataset_path(spark, data_dir, name), TABLES[name])
 
 
+def load_dated(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`load` for a reader that goes on to filter by `between_days`."""
+    return read_dated(spark, dataset_path(spark, data_dir, name), TABLES[name])
+
+
 def read_for_parsing(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table of the kind `name` whose JSON is about to be parsed, with a part for every core."""
     return fill_cluster(read_table(spark, path, TABLES[name]), UNIQUE_KEYS.get(name, ()))

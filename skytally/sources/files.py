@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach. None of them deletes anything."""
 
+import time
+from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -43,6 +45,21 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in found if not entry.path.rpartition("/")[2].startswith(("_", ".")))
 
 
+def small_files(spark: SparkSession, paths: Sequence[str], limit: int) -> list[Entry]:
+    """The data files under `paths` with fewer than `limit` bytes. Spark lists them, and only those are returned."""
+    if not paths:
+        return []
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    small = listed.where(f"length < {limit}").select("path", "length")
+    return sorted(Entry(path, False, length) for path, length in small.collect())
+
+
+def age_s(spark: SparkSession, path: str) -> float:
+    """The seconds since the file or folder at `path` was last changed."""
+    file_system, location = _resolve(spark, path)
+    return time.time() - file_system.getFileStatus(location).getModificationTime() / 1000
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _resolve(spark, path)

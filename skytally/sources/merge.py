@@ -7,13 +7,13 @@ Keys are never null.
 from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import broadcast_if_small
 from skytally.sources import files
 from skytally.sources.scratch import checkpoint
-from skytally.sources.table import Table
+from skytally.sources.table import CORRECTED, DAY, Table
 
 # Files below this size are worth merging, and a table below it is rewritten without searching it first.
 SMALL_FILE_SETTING = "spark.skytally.smallFileBytes"
@@ -37,26 +37,38 @@ def _is_small(table: Table) -> bool:
 
 
 def within_range(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose `column` lies in the span of the incoming ones, as a filter Parquet can skip by."""
+    """The stored rows whose `column` lies in the span of the incoming ones. Parquet skips by any type but times."""
     low, high = incoming.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     sql_type = stored.schema[column].dataType
     return stored.where(F.col(column).between(F.lit(low).cast(sql_type), F.lit(high).cast(sql_type)))
 
 
+def on_days_of(stored: DataFrame, incoming: DataFrame, *times: Column) -> DataFrame:
+    """The rows of `Table.read_dated` on the days of the incoming `times`. A very late row costs one day more."""
+    days = incoming.select(F.explode(F.array(*times).cast("array<date>")).alias(DAY)).dropna().distinct()
+    listed = ", ".join(f"DATE '{day}'" for (day,) in days.selectExpr(f"string({DAY})").collect())
+    return stored.where(f"{DAY} IN ({listed})" if listed else "false")
+
+
 def _keys_of(incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     return broadcast_if_small(checkpoint(incoming.select(*keys).distinct()))
 
 
 def _touched_files(table: Table, incoming: DataFrame, keys: DataFrame, narrow: Narrowing | None = None) -> list[str]:
     """The files that hold any of the `keys`. Only key columns are read, and only where statistics allow a match."""
-    stored = table.read_with_file("_file")
-    nearby = narrow(stored, incoming) if narrow else within_range(stored, keys, keys.columns[0])
+    stored = table.read_dated("_file")
+    if narrow:
+        nearby = narrow(stored, incoming)
+    elif table.dated_by in keys.columns:
+        nearby = on_days_of(stored, keys, F.col(table.dated_by))
+    else:
+        nearby = within_range(stored, keys, keys.columns[0])
     touched = nearby.join(keys, keys.columns, "left_semi").select("_file").distinct()
     return [files.from_uri(table.spark, uri) for (uri,) in touched.collect()]
 
 
-def _rewrite(table: Table, paths: list[str], rows: DataFrame, order: Sequence[str], marks: Mapping | None) -> None:
-    table.commit(table.stage(rows.repartitionByRange(*order).sortWithinPartitions(*order)), paths, marks)
+def _stage_in_order(table: Table, rows: DataFrame, order: Sequence[str]) -> list[str]:
+    return table.stage(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def upsert(
@@ -67,15 +79,23 @@ def upsert(
     order: Sequence[str] | None = None,
     marks: Mapping | None = None,
 ) -> None:
-    """Insert `incoming`, which should be checkpointed, in place of all stored rows with its keys, in one commit."""
-    touched = table.paths
-    if touched:
-        replaced = incoming.select(*keys).distinct()
-        if not _is_small(table):
-            replaced = _keys_of(incoming, keys)
-            touched = _touched_files(table, incoming, replaced)
-        incoming = incoming.unionByName(table.read(touched).join(replaced, list(keys), "left_anti"))
-    _rewrite(table, touched, incoming, order or keys, marks)
+    """Insert `incoming`, which should be checkpointed, in place of all stored rows with its keys, in one commit.
+
+    Rows with new keys get files of their own, so that the streams which follow the table receive them.
+    """
+    keys, order, touched = list(keys), order or keys, table.paths
+    replaced = incoming.select(*keys).distinct()
+    if touched and not _is_small(table):
+        replaced = _keys_of(incoming, keys)
+        touched = _touched_files(table, incoming, replaced)
+    if not touched or table.read(touched).join(replaced, keys, "left_semi").isEmpty():
+        table.commit(_stage_in_order(table, incoming, order), marks=marks)
+        return
+    stored = table.read(touched)
+    inserted, updated = (incoming.join(stored, keys, how).select(*incoming.columns) for how in ("anti", "semi"))
+    new = _stage_in_order(table, inserted, order)
+    rewritten = _stage_in_order(table, updated.unionByName(stored.join(replaced, keys, "left_anti")), order)
+    table.commit([*rewritten, *new], touched, marks, new=new, change=CORRECTED)
 
 
 def fold_in(
@@ -91,7 +111,7 @@ def fold_in(
     """Keep the table equal to `reduce` of all rows that were ever folded in, in one commit.
 
     `reduce` combines only rows of equal `keys`, and must accept its own output as input. `narrow` limits the
-    search for stored rows to combine with; by default it keeps the incoming range of the first key.
+    search for stored rows to combine with; by default it keeps the incoming days, or the range of the first key.
     """
     touched, merged = table.paths, reduce(incoming)
     if not _is_small(table):
@@ -99,7 +119,7 @@ def fold_in(
         touched = _touched_files(table, incoming, _keys_of(incoming, keys), narrow)
     if touched:
         merged = reduce(incoming.unionByName(table.read(touched).select(*incoming.columns)))
-    _rewrite(table, touched, merged, order or keys, marks)
+    table.commit(_stage_in_order(table, merged, order or keys), touched, marks)
 
 
 def insert_new(table: Table, incoming: DataFrame, key: str, *, drawn_from: DataFrame | None = None) -> None:
@@ -124,16 +144,17 @@ def merge_small_files(table: Table, order: Sequence[str] = ()) -> int:
     """Fold the small files that frequent appends leave into large ones, and return how many there were."""
     if table.partition_by:
         raise ValueError(f"{table.path} is partitioned, so it has to be compacted partition by partition")
-    limit = _small_file_bytes(table)
-    small = [entry for path in table.paths for entry in files.entries(table.spark, path) if entry.size < limit]
+    small = files.small_files(table.spark, table.paths, _small_file_bytes(table))
     if len(small) < 2:
         return 0
     paths = [entry.path for entry in small]
     file_count = ceil(sum(entry.size for entry in small) / TARGET_FILE_BYTES)
     rows = table.read(paths)
+    if table.dated_by and not order:
+        order = [table.dated_by]
     if order:
         rows = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
     else:
         rows = rows.coalesce(file_count)
-    table.commit(table.stage(rows), paths)
+    table.commit(table.stage(rows), paths, change=None)
     return len(small)

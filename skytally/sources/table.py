@@ -11,11 +11,16 @@ Until that file exists, readers see the table as it was. It also carries the wri
 replication cursor, which therefore move together with the rows. Replaced files are never deleted here,
 because a reader may still be using them; `Table.retired` lists them for the owner of the storage.
 A table has one writer at a time.
+
+Spark's Parquet reader skips no data by a `timestamp_ntz`. A table that is `dated_by` such a column therefore
+stores its date too, unseen unless a reader asks for it in order to filter by it.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, timedelta
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +30,18 @@ from skytally.schemas import ddl
 from skytally.sources import files
 
 LOADS = "_loads"
-COMMIT_FILE = "_commits/{:010d}.json"
+COMMITS = "_commits"
+DAY = "_day"
+
+# What a commit did to earlier rows, if it did more than move them to other files.
+CORRECTED = "corrected"
+REPLACED = "replaced"
+
+# Marks: the staged paths that a later commit will add, and the version up to which a stream has followed a table.
+RESERVED = "reserved"
+FOLLOWED = "followed:{}"
+
+RETIRED_MIN_AGE = timedelta(days=7)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -40,22 +56,35 @@ class Table:
     """The Parquet table at `path`, as of its latest commit. The first commit creates it."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Mapping[str, str] | None = None,
+        partition_by: str | None = None,
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.version = self._latest_version()
-        state = json.loads(files.read_text(spark, self._commit_path(self.version))) if self.version else {}
+        state = self.state_at(self.version) if self.version else {"dated_by": dated_by}
+        self.dated_by: str | None = state.get("dated_by")
         self.schema: Mapping[str, str] | None = state.get("schema") or schema
         self.partition_by: str | None = state.get("partition_by", partition_by)
         self.marks: dict = state.get("marks", {})
-        self.paths = [f"{self.path}/{p}" if p.startswith(LOADS) else p for p in state.get("paths", [])]
+        self.paths: list[str] = state.get("paths", [])
         self._staged_schema: Mapping[str, str] | None = None
         if partition_by and partition_by != self.partition_by:
             raise ValueError(f"{self.path} is not partitioned by {partition_by}")
 
     def _commit_path(self, version: int) -> str:
-        return f"{self.path}/{COMMIT_FILE.format(version)}"
+        return f"{self.path}/{COMMITS}/{version:010d}.json"
+
+    def state_at(self, version: int) -> dict:
+        """What a commit recorded: among others all `paths` of the table, those it `appended`, and its `change`."""
+        state = json.loads(files.read_text(self.spark, self._commit_path(version)))
+        for name in ("paths", "appended"):
+            state[name] = [f"{self.path}/{path}" if path.startswith(LOADS) else path for path in state[name]]
+        return state
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a search finds the last without listing a long history."""
@@ -87,9 +116,17 @@ class Table:
             return reader.option("basePath", f"{self.path}/{LOADS}").parquet(*paths).drop("load")
         return reader.parquet(*paths)
 
-    def read_with_file(self, name: str) -> DataFrame:
-        """The rows of the table, with the URI of each row's file in the column `name`."""
-        return self.read().withColumn(name, F.col("_metadata.file_path") if self.paths else F.lit(""))
+    def read_dated(self, file_column: str | None = None) -> DataFrame:
+        """The rows of the table, with their `DAY` if it is dated, and with the URI of their file in `file_column`."""
+        parts = [self.read()]
+        if self.dated_by:
+            own = {path for path in self.paths if path.startswith(f"{self.path}/{LOADS}/")}
+            adopted = [path for path in self.paths if path not in own]
+            parts = [self.spark.read.schema(ddl({**self.schema, DAY: "date"})).parquet(*sorted(own))] if own else []
+            if adopted or not own:
+                parts.append(self.read(adopted).withColumn(DAY, F.col(self.dated_by).cast("date")))
+        file = {file_column: F.col("_metadata.file_path") if self.paths else F.lit("")} if file_column else {}
+        return reduce(DataFrame.union, (part.withColumns(file) for part in parts))
 
     def partitions(self, paths: Sequence[str] | None = None) -> dict[str, list[str]]:
         """The folders of a partitioned table, or some of them, by the text of their partition value."""
@@ -116,24 +153,43 @@ class Table:
             raise ValueError(f"{self.path} holds other files; adopt them into a table in a new folder")
         self._staged_schema = {name: sql_type for name, sql_type in rows.dtypes if name not in hidden}
         folder = f"{self.path}/{LOADS}/load=v{self.version + 1}-{uuid4().hex}"
+        if self.dated_by in rows.columns:
+            rows = rows.withColumn(DAY, F.col(self.dated_by).cast("date"))
         if not self.partition_by:
             rows.write.parquet(folder)
             return [folder]
         rows.write.partitionBy(self.partition_by).parquet(folder)
         return [entry.path for entry in files.entries(self.spark, folder)]
 
-    def commit(self, add: Sequence[str] = (), retire: Iterable[str] = (), marks: Mapping | None = None) -> list[str]:
-        """Add staged paths, take out folders or single files and update marks, all at once. Returns `add`."""
+    def commit(
+        self,
+        add: Sequence[str] = (),
+        retire: Iterable[str] = (),
+        marks: Mapping | None = None,
+        *,
+        new: Sequence[str] = (),
+        change: str | None = REPLACED,
+    ) -> list[str]:
+        """Add staged paths, take out folders or single files and update marks, all at once. Returns `add`.
+
+        If nothing is taken out, all added rows are new to the streams that follow the table. Otherwise `new` are
+        the added paths that hold only new rows, and `change` says what became of the earlier ones.
+        """
         kept = self._without(set(retire))
         schema = self._staged_schema or self.schema
         if kept and schema != self.schema:
             raise ValueError(f"the columns {schema} do not match those of {self.path}")
+        if kept == self.paths:
+            new, change = add, None
+        self.dated_by = self.dated_by if self.dated_by in (schema or ()) else None
         state = {
             "schema": schema,
+            "dated_by": self.dated_by,
             "partition_by": self.partition_by,
             "marks": {**self.marks, **(marks or {})},
             "paths": [path.removeprefix(f"{self.path}/") for path in (*kept, *add)],
-            "appended": [path.removeprefix(f"{self.path}/") for path in add] if kept == self.paths else [],
+            "appended": [path.removeprefix(f"{self.path}/") for path in new],
+            "change": change,
         }
         try:
             files.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(state))
@@ -173,14 +229,28 @@ class Table:
         self.commit(origin.paths if origin.version else [origin.path])
         return self
 
-    def retired(self) -> list[str]:
-        """The table's own folders and files that it no longer uses. Ask while no writer is running."""
-        live = set(self.paths)
-        partly_live = {_parent(path) for path in live}
-        unused = []
+    def retired(self, min_age: timedelta = RETIRED_MIN_AGE, dependents: Sequence[str] = ()) -> list[str]:
+        """The table's own folders and files that nothing needs any more.
+
+        Whatever was in the table, or being written, within `min_age` counts as needed by a running job. So does
+        whatever the tables at `dependents` have adopted, or their streams have yet to take, however old it is.
+        """
+        needed, read_from = set(self.marks.get(RESERVED) or ()), self.version
+        for dependent in (Table(self.spark, path).must_exist() for path in dependents):
+            needed.update(dependent.paths)
+            read_from = min(read_from, dependent.marks.get(FOLLOWED.format(self.path), read_from))
+
+        def is_old(path: str) -> bool:
+            return files.age_s(self.spark, path) >= min_age.total_seconds()
+
+        for version in range(self.version, 0, -1):
+            needed.update(self.state_at(version)["paths"])
+            if version <= read_from + 1 and is_old(self._commit_path(version)):
+                break
+        partly_needed, unused = {_parent(path) for path in needed} - needed, []
         for load in files.entries(self.spark, f"{self.path}/{LOADS}"):
-            inside = files.entries(self.spark, load.path) if load.path in partly_live else [load]
-            unused += [entry.path for entry in inside if entry.path not in live]
+            inside = files.entries(self.spark, load.path) if load.path in partly_needed else [load]
+            unused += [entry.path for entry in inside if entry.path not in needed and is_old(entry.path)]
         return unused
 
 
@@ -190,3 +260,14 @@ def read_table(spark: SparkSession, path: str, schema: Mapping[str, str] | None
     if table.version:
         return table.read().select(*schema) if schema else table.read()
     return (spark.read.schema(ddl(schema)) if schema else spark.read).parquet(table.path)
+
+
+def read_dated(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
+    """`read_table`, with the column `DAY` for `between_days` if the table stores it."""
+    table = Table(spark, path)
+    return table.read_dated().select(*schema, DAY) if table.dated_by else read_table(spark, path, schema)
+
+
+def between_days(rows: DataFrame, first: date = date.min, last: date = date.max) -> DataFrame:
+    """Rows from `read_dated` without their `DAY`. If they have one, other days are left out and their files unread."""
+    return rows.where(f"{DAY} BETWEEN DATE '{first}' AND DATE '{last}'").drop(DAY) if DAY in rows.columns else rows

@@ -1,93 +1,53 @@
 """Following a `Table` as a stream, so that one continuous job can feed the next.
 
-Watching a table's folders would also pick up loads that were never committed. This source follows the
-commit files instead, and its offset is the table's version.
+Watching a table's folders would also pick up loads that were never committed. So Spark's file source watches the
+commit files, and its Parquet reader then reads the folders that they name.
 """
 
-import json
-import sys
-from collections.abc import Iterator
+import logging
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyarrow import fs, parquet
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from skytally.sources.table import COMMIT_FILE, LOADS, Table
+from skytally.sources.table import COMMITS, CORRECTED, FOLLOWED, REPLACED, Table
+from skytally.streaming.runner import Feed, Marks
 
-# The source travels with the query, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+logger = logging.getLogger(__name__)
 
 
-class _CommitReader(DataSourceStreamReader):
-    def __init__(self, table: str, known_version: int, schema: StructType):
-        self.table, self.version, self.schema = table, known_version, to_arrow_schema(schema)
+class CannotFollowError(RuntimeError):
+    """A followed table was changed in a way that a stream of new rows cannot convey."""
 
-    def _commit(self, version: int) -> dict | None:
-        file_system, path = _open(f"{self.table}/{COMMIT_FILE.format(version)}")
-        if not file_system.get_file_info(path).is_file:
-            return None
-        with file_system.open_input_stream(path) as stream:
-            return json.loads(stream.read())
 
-    def initialOffset(self) -> dict:
-        return {"version": 0}
+def _new_paths(table: Table, version: int) -> list[str]:
+    state = table.state_at(version)
+    if state.get("change") == REPLACED:
+        raise CannotFollowError(f"commit {version} replaced rows of {table.path}; start anew on a new target")
+    if state.get("change") == CORRECTED:
+        logger.warning("commit %s of %s also corrects earlier rows, which are not delivered again", version, table.path)
+    return state["appended"]
 
-    def latestOffset(self) -> dict:
-        while self._commit(self.version + 1):
-            self.version += 1
-        return {"version": self.version}
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        if start["version"] == 0:
-            paths = self._commit(end["version"])["paths"]
-        else:
-            versions = range(start["version"] + 1, end["version"] + 1)
-            paths = [path for version in versions for path in self._commit(version)["appended"]]
-        absolute = (f"{self.table}/{path}" if path.startswith(LOADS) else path for path in paths)
-        return [InputPartition(file) for path in absolute for file in _data_files(path)]
+def committed_rows(
+    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, commits_per_batch: int | None = None
+) -> Feed:
+    """The rows that the table at `path` holds, and then those that are appended or that an upsert inserts.
 
-    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
-        if partition is None:
-            return
-        file_system, path = _open(partition.value)
-        for batch in parquet.ParquetFile(path, filesystem=file_system).iter_batches(columns=self.schema.names):
-            yield batch.select(self.schema.names).cast(self.schema)
-
-
-class _Commits(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "skytally_commits"
-
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _CommitReader(self.options["table"], int(self.options["version"]), schema)
-
-
-def _open(qualified_path: str) -> tuple[fs.FileSystem, str]:
-    if qualified_path.startswith("file:"):
-        return fs.LocalFileSystem(), qualified_path.removeprefix("file:")
-    return fs.FileSystem.from_uri(qualified_path.replace("s3a://", "s3://", 1))
-
-
-def _data_files(qualified_path: str) -> list[str]:
-    file_system, path = _open(qualified_path)
-    if file_system.get_file_info(path).is_file:
-        return [qualified_path]
-    names = sorted(info.base_name for info in file_system.get_file_info(fs.FileSelector(path)))
-    return [f"{qualified_path}/{name}" for name in names if not name.startswith(("_", "."))]
-
-
-def committed_rows(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of the rows that the table at `path` holds now, and then of those appended to it.
-
-    Commits that rewrite rows, such as upserts and compactions, are passed over.
+    Merged files are not delivered again. Corrections are reported in the log, and a commit that replaces rows
+    without telling the new ones apart stops the stream with `CannotFollowError`.
     """
-    table = Table(spark, path)
-    schema = table.read([]).schema
-    spark.dataSource.register(_Commits)
-    reader = spark.readStream.format(_Commits.name()).schema(schema)
-    return reader.options(table=table.path, version=table.version).load()
+    reader = spark.readStream.option("wholetext", "true")
+    if commits_per_batch:
+        reader = reader.option("maxFilesPerTrigger", commits_per_batch)
+    commit_files = reader.text(f"{Table(spark, path).must_exist().path}/{COMMITS}")
+
+    def resolve(commits: DataFrame) -> tuple[DataFrame, Marks]:
+        table, versions = Table(commits.sparkSession, path), sorted(version for (version,) in commits.collect())
+        # The table's first commits are taken as the one state that they lead to.
+        history = sum(version == turn for turn, version in enumerate(versions, start=1))
+        paths = table.state_at(history)["paths"] if history else []
+        paths += [new for version in versions[history:] for new in _new_paths(table, version)]
+        position = {FOLLOWED.format(table.path): versions[-1]} if versions else {}
+        return table.read(paths).select(*(schema or table.schema)), position
+
+    return Feed(commit_files.selectExpr("bigint(substring_index(_metadata.file_name, '.', 1)) AS version"), resolve)

@@ -1,49 +1,76 @@
 """Polling, landing, replicating and loading without end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import as_instant, utc_now
+from skytally.functions.times import utc_now
 from skytally.ingest.loading import screen_for_storing, store_requests
 from skytally.ingest.poller import sweep
-from skytally.operators.repeats import thin_repeats
+from skytally.operators.skew import fill_cluster
 from skytally.replication.current import merge_load
 from skytally.replication.sync import APPEND, Replication, sync
+from skytally.sources.merge import within_range
+from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
 from skytally.sources.weather_service import WeatherService
-from skytally.streaming.runner import Marks, StreamOptions, start, start_into_table
+from skytally.streaming.runner import Marks, Source, StreamOptions, start, start_into_table
+from skytally.warehouse import maintenance
 from skytally.warehouse.loading import append_rows
 
 
-def first_deliveries(responses: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each request as it first arrives. With a `horizon`, rows older than that are forgotten or, if late, dropped."""
-    responses = thin_repeats(responses, "request_id")
-    if horizon is None:
-        return responses.dropDuplicates(["request_id"])
-    timed = responses.withColumn("_fetched", as_instant("fetched_at")).withWatermark("_fetched", horizon)
-    return timed.dropDuplicates(["request_id", "_fetched"])
+def start_on_new_requests(
+    responses: Source,
+    prepare: Callable[[DataFrame], DataFrame],
+    targets: Sequence[str],
+    options: StreamOptions,
+    handle: Callable[[DataFrame, Marks], object],
+) -> StreamingQuery:
+    """`start` on each request as it first arrives, however late it comes again, in the form that `prepare` gives it.
+
+    The ids passed on so far are remembered in a table. They rise with time, so a batch reads only its last files.
+    """
 
+    def handle_new(deliveries: DataFrame, marks: Marks) -> None:
+        seen = Table(deliveries.sparkSession, options.memory)
+        if seen.has_reached(marks):
+            return
+        requests = prepare(deliveries).distinct()
+        if seen.paths:
+            requests = requests.join(within_range(seen.read(), deliveries, "request_id"), "request_id", "left_anti")
+        requests = checkpoint(requests)
+        handle(requests, marks)
+        # The ids go last, so that a replayed batch finds the same requests new.
+        seen.append(requests.select("request_id").hint("rebalance"), marks)
 
-def start_dedupe(responses: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:
+    return start(responses, [*targets, options.memory], options, handle_new)
+
+
+def start_dedupe(responses: Source, target: str, options: StreamOptions) -> StreamingQuery:
     """Append each request to the table at `target` once, failed ones too, however often it is delivered."""
-    requests = first_deliveries(responses, options.horizon).select(*responses.columns)
-    return start_into_table(requests, target, options, Table.append)
+
+    def append(requests: DataFrame, marks: Marks) -> None:
+        table = Table(requests.sparkSession, target)
+        if not table.has_reached(marks):
+            table.append(requests, marks)
+
+    return start_on_new_requests(responses, lambda rows: rows, [target], options, append)
 
 
 def start_ingest(
-    responses: DataFrame, target: str, quarantine: str, options: StreamOptions, *, double_write: bool = False
+    responses: Source, target: str, quarantine: str, options: StreamOptions, *, double_write: bool = False
 ) -> StreamingQuery:
     """Append each accepted request to the operational table once, and each other request to the quarantine."""
-    screened = screen_for_storing(responses)
-    requests = first_deliveries(screened, options.horizon).select(*screened.columns)
 
-    def store(rows: DataFrame, marks: Marks) -> None:
-        store_requests(rows, target, quarantine, double_write=double_write, marks=marks)
+    def screen(deliveries: DataFrame) -> DataFrame:
+        return screen_for_storing(fill_cluster(deliveries))
 
-    return start(requests, [target, quarantine], options, store)
+    def store(requests: DataFrame, marks: Marks) -> None:
+        store_requests(requests, target, quarantine, double_write=double_write, marks=marks)
+
+    return start_on_new_requests(responses, screen, [target, quarantine], options, store)
 
 
 def start_polling(
@@ -57,7 +84,7 @@ def start_polling(
     *,
     double_write: bool = False,
 ) -> StreamingQuery:
-    """Sweep the city list once per batch. The list is read anew each time, so edits need no restart.
+    """Sweep the city list, pause, and sweep again. The list is read anew each time, so edits need no restart.
 
     A sweep that landed before a stop is stored from the landed replies, without asking the service again.
     """
@@ -66,10 +93,10 @@ def start_polling(
     def poll(_tick: DataFrame, marks: Marks) -> None:
         sweep(read_locations(), service, landing, target, quarantine, double_write=double_write, marks=marks)
 
-    return start(ticks, [landing, target, quarantine], options, poll)
+    return start(ticks, [landing, target, quarantine], options, poll, pausing=True)
 
 
-def start_replication(observations: DataFrame, replication: Replication, options: StreamOptions) -> StreamingQuery:
+def start_replication(observations: Source, replication: Replication, options: StreamOptions) -> StreamingQuery:
     """Append each arriving row to the replica. Every batch is a sync of its own, with its records and bytes logged."""
 
     def replicate(_table: Table, rows: DataFrame, marks: Marks) -> None:
@@ -78,17 +105,31 @@ def start_replication(observations: DataFrame, replication: Replication, options
     return start_into_table(observations, replication.target, options, replicate)
 
 
-def start_merge(records: DataFrame, target: str, quarantine: str, options: StreamOptions) -> StreamingQuery:
+def start_merge(records: Source, target: str, quarantine: str, options: StreamOptions) -> StreamingQuery:
     """Merge arriving replica records into the typed table of current rows. Merging a batch twice does no harm."""
     return start(records, [target, quarantine], options, lambda rows, _marks: merge_load(rows, target, quarantine))
 
 
 def start_warehouse_load(
-    observations: DataFrame, target: str, quarantine: str, options: StreamOptions, load_time: datetime | None = None
+    observations: Source,
+    target: str,
+    quarantine: str,
+    options: StreamOptions,
+    load_time: datetime | None = None,
+    retention_clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
-    """Append each arriving row to its month of the warehouse once. Undated rows get `load_time`, or the clock."""
+    """Append each arriving row to its month of the warehouse once. Undated rows get `load_time`, or the time now.
+
+    Between batches, the stream now and then merges each month's small files. With a `retention_clock` it also takes
+    out the rows that have expired, and loads none that arrives expired. Readers see each step whole or not at all.
+    """
 
     def load(rows: DataFrame, marks: Marks) -> None:
-        append_rows(rows, target, quarantine, load_time or utc_now(), marks)
+        append_rows(rows, target, quarantine, load_time or utc_now(), marks, retention_clock and retention_clock())
+
+    def upkeep(spark: SparkSession) -> None:
+        if retention_clock:
+            maintenance.expire(spark, target, retention_clock())
+        maintenance.compact(spark, target, small_only=True)
 
-    return start(observations, [quarantine], options, load)
+    return start(observations, [quarantine], options, load, upkeep=upkeep)

@@ -4,67 +4,44 @@ Each batch is reduced by itself and then merged with the stored rows that it tou
 own state: nothing has to be dropped behind a watermark, and nothing is kept twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.conditions import DEFAULT_THRESHOLDS, Thresholds, is_extreme, is_heatwave
-from skytally.functions.times import moment, period_number, period_start, seconds
+from skytally.functions.times import date_of, moment, period_number, period_start, seconds
 from skytally.monitoring.requests import LATENCY
 from skytally.operators.latest import latest_by
 from skytally.replication import payloads
 from skytally.reports.raw import RECENCY
 from skytally.schemas import PLACE
-from skytally.sources.merge import Narrowing, fold_in
-from skytally.sources.table import Table
-from skytally.streaming.ingestion import first_deliveries
-from skytally.streaming.runner import Marks, StreamOptions, start_into_table
+from skytally.sources.merge import fold_in
+from skytally.sources.table import DAY, Table
+from skytally.streaming.ingestion import start_on_new_requests
+from skytally.streaming.runner import Marks, Source, StreamOptions, needing, start_into_table
 
+_MEASURED = [*PLACE, "created_at", "temperature", "humidity", "wind_speed"]
 
-def _start_reducing(
-    parts: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    target: str,
-    options: StreamOptions,
-    narrow: Narrowing | None = None,
-    order: Sequence[str] | None = None,
-) -> StreamingQuery:
-    """Keep `reduce(all parts so far)` at `target`. `reduce` must accept its own output as parts."""
-
-    def write(table: Table, rows: DataFrame, marks: Marks) -> None:
-        fold_in(table, rows, keys, reduce, narrow=narrow, order=order, marks=marks)
-
-    return start_into_table(parts, target, options, write)
 
-
-def start_latest_per_city(records: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:
+def start_latest_per_city(records: Source, target: str, options: StreamOptions) -> StreamingQuery:
     """Keep each city's newest replica record. An older one that arrives late never replaces it."""
     fields = ["id", *PLACE, "temperature", "humidity", "wind_speed", "description", "created_at"]
-    readings = payloads.extract(records, fields, keep=["raw_id"])
-    return _start_reducing(readings, lambda rows: latest_by(rows, ["city"], RECENCY), ["city"], target, options)
 
+    def write(table: Table, rows: DataFrame, marks: Marks) -> None:
+        readings = payloads.extract(rows, fields, keep=["raw_id"])
+        fold_in(table, readings, ["city"], lambda some: latest_by(some, ["city"], RECENCY), marks=marks)
+
+    return start_into_table(needing(records, "raw_id", "payload"), target, options, write)
 
-def start_hourly_summary(observations: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:
+
+def start_hourly_summary(observations: Source, target: str, options: StreamOptions) -> StreamingQuery:
     """Keep the figures of each place and clock hour."""
     keys = ["hour_start", *PLACE]
-    parts = (
-        observations.where("created_at IS NOT NULL")
-        .withColumn("hour_start", period_start("created_at", 3600))
-        .selectExpr(
-            *keys,
-            "1L AS n_rows",
-            "temperature AS min_temperature",
-            "temperature AS max_temperature",
-            "wind_speed AS max_wind_speed",
-            "humidity AS sum_humidity",
-        )
-    )
 
-    def hours(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(
+    def hours(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*keys).agg(
             F.sum("n_rows").alias("n_rows"),
             F.min("min_temperature").alias("min_temperature"),
             F.max("max_temperature").alias("max_temperature"),
@@ -73,15 +50,26 @@ def start_hourly_summary(observations: DataFrame, target: str, options: StreamOp
         )
         return totals.withColumn("avg_humidity", F.col("sum_humidity") / F.col("n_rows"))
 
-    return _start_reducing(parts, hours, keys, target, options)
+    def write(table: Table, rows: DataFrame, marks: Marks) -> None:
+        timed = rows.where("created_at IS NOT NULL").withColumn("hour_start", period_start("created_at", 3600))
+        parts = timed.selectExpr(
+            *keys,
+            "1L AS n_rows",
+            "temperature AS min_temperature",
+            "temperature AS max_temperature",
+            "wind_speed AS max_wind_speed",
+            "humidity AS sum_humidity",
+        )
+        fold_in(table, parts, keys, hours, marks=marks)
+
+    return start_into_table(needing(observations, *_MEASURED), target, options, write, dated_by="hour_start")
 
 
 def start_request_health(
-    responses: DataFrame, target: str, options: StreamOptions, length: str = "10 minutes", slide: str = "2 minutes"
+    responses: Source, target: str, options: StreamOptions, length: str = "10 minutes", slide: str = "2 minutes"
 ) -> StreamingQuery:
     """Keep the requests, failures and response times of each sliding period, counting a request once."""
-    deliveries = responses.select("request_id", "fetched_at", "status_code", "elapsed_s")
-    requests = first_deliveries(deliveries, options.horizon)
+    needed = ["request_id", "fetched_at", "status_code", "elapsed_s"]
     sums = {
         "n_requests": "1",
         "n_transport_errors": "if(status_code IS NULL, 1, 0)",
@@ -89,23 +77,28 @@ def start_request_health(
         "n_timed": f"if({LATENCY} IS NULL, 0, 1)",
         "sum_elapsed_s": LATENCY,
     }
-    parts = requests.withColumn("period", F.window("fetched_at", length, slide)).selectExpr(
-        "period.start AS period_start",
-        *(f"{sql} AS {name}" for name, sql in sums.items()),
-        f"{LATENCY} AS max_elapsed_s",
-    )
 
-    def periods(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("period_start").agg(
+    def periods(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy("period_start").agg(
             *(F.sum(name).alias(name) for name in sums), F.max("max_elapsed_s").alias("max_elapsed_s")
         )
         return totals.withColumn("avg_elapsed_s", F.try_divide("sum_elapsed_s", "n_timed"))
 
-    return _start_reducing(parts, periods, ["period_start"], target, options)
+    def write(requests: DataFrame, marks: Marks) -> None:
+        table = Table(requests.sparkSession, target, dated_by="period_start")
+        parts = requests.withColumn("period", F.window("fetched_at", length, slide)).selectExpr(
+            "period.start AS period_start",
+            *(f"{sql} AS {name}" for name, sql in sums.items()),
+            f"{LATENCY} AS max_elapsed_s",
+        )
+        if not table.has_reached(marks):
+            fold_in(table, parts, ["period_start"], periods, marks=marks)
+
+    return start_on_new_requests(needing(responses, *needed), lambda rows: rows[needed], [target], options, write)
 
 
 def start_weather_alerts(
-    observations: DataFrame,
+    observations: Source,
     target: str,
     options: StreamOptions,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
@@ -114,10 +107,20 @@ def start_weather_alerts(
     """Keep one alert per spell of extreme or heatwave readings at a place. A late row may merge two alerts."""
     keys = [*PLACE, "kind"]
     kinds = F.array(F.when(is_extreme(thresholds), "extreme"), F.when(is_heatwave(thresholds), "heatwave"))
-    parts = (
-        observations.where(F.col("created_at").isNotNull() & (is_extreme(thresholds) | is_heatwave(thresholds)))
-        .withColumn("kind", F.explode(F.array_compact(kinds)))
-        .selectExpr(
+
+    def within_gap(stored: DataFrame, new: DataFrame) -> DataFrame:
+        first, last = new.agg(F.min("started_at"), F.max("last_at")).first()
+        if first is None:
+            return stored.limit(0)
+        start, end = moment(first) - seconds(max_gap_s), moment(last) + seconds(max_gap_s)
+        return stored.where((F.col(DAY) >= date_of(start)) & (F.col("last_at") >= start) & (F.col("started_at") <= end))
+
+    def spells(parts: DataFrame) -> DataFrame:
+        return _merge_spells(parts, keys, max_gap_s)
+
+    def write(table: Table, rows: DataFrame, marks: Marks) -> None:
+        alarming = rows.where(F.col("created_at").isNotNull() & (is_extreme(thresholds) | is_heatwave(thresholds)))
+        parts = alarming.withColumn("kind", F.explode(F.array_compact(kinds))).selectExpr(
             *keys,
             "created_at AS started_at",
             "created_at AS last_at",
@@ -125,18 +128,9 @@ def start_weather_alerts(
             "temperature AS max_temperature",
             "wind_speed AS max_wind_speed",
         )
-    )
+        fold_in(table, parts, keys, spells, narrow=within_gap, order=["last_at", *keys], marks=marks)
 
-    def within_gap(stored: DataFrame, new: DataFrame) -> DataFrame:
-        first, last = new.agg(F.min("started_at"), F.max("last_at")).first()
-        if first is None:
-            return stored.limit(0)
-        gap = seconds(max_gap_s)
-        return stored.where((F.col("last_at") >= moment(first) - gap) & (F.col("started_at") <= moment(last) + gap))
-
-    return _start_reducing(
-        parts, lambda rows: _merge_spells(rows, keys, max_gap_s), keys, target, options, within_gap, ["last_at", *keys]
-    )
+    return start_into_table(needing(observations, *_MEASURED, "visibility"), target, options, write, dated_by="last_at")
 
 
 def _merge_spells(spells: DataFrame, keys: Sequence[str], max_gap_s: int) -> DataFrame:

@@ -2,41 +2,32 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.operators.skew import find_hot_keys
 from skytally.replication import payloads
 from skytally.replication.sync import Replication
 from skytally.schemas import PLACE, TABLES
-from skytally.session import parallelism
-from skytally.sources import files
-from skytally.sources.datasets import dataset_path, load
+from skytally.sources.datasets import dataset_path
 from skytally.sources.scratch import scratch_folder
 from skytally.sources.table import read_table
 from skytally.streaming import ingestion, live_tables
 from skytally.streaming.arrivals import replay
 from skytally.streaming.runner import StreamOptions
 from skytally.streaming.store_latency import start_store_latency
+from skytally.streaming.traces import start_trace_collection
 from skytally.warehouse.layout import WAREHOUSE
 from skytally.warehouse.queries import LOAD_TIME
 
 BATCHES = 3
 
-_BYTES_PER_STATE_PARTITION = 1 << 30
-
 
 def _catch_up(spark: SparkSession, data_dir: str, tables: list[str], start: Callable[..., StreamingQuery]) -> DataFrame:
     """Replay `tables` through the job `start(*streams, target, options)` until nothing is left."""
-    paths = [dataset_path(spark, data_dir, name) for name in tables]
-    streams = [replay(spark, path, TABLES[name], BATCHES) for name, path in zip(tables, paths, strict=True)]
-    size = sum(files.size(spark, path) for path in paths)
-    partitions = max(parallelism(spark), ceil(size / _BYTES_PER_STATE_PARTITION))
+    streams = [replay(spark, dataset_path(spark, data_dir, name), TABLES[name], BATCHES) for name in tables]
     folder = scratch_folder(spark, "stream")
-    options = StreamOptions(f"{folder}/checkpoint", every_s=None, state_partitions=partitions)
+    options = StreamOptions(f"{folder}/checkpoint", every_s=None)
     start(*streams, f"{folder}/table", options).awaitTermination()
     return read_table(spark, f"{folder}/table")
 
@@ -109,5 +100,13 @@ def stream_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests matched live with the rows that they stored, and the time between the two."""
-    hot = find_hot_keys(load(spark, data_dir, "observations"), ["trace_id"])
-    return _catch_up(spark, data_dir, ["responses", "observations"], partial(start_store_latency, hot_traces=hot))
+    return _catch_up(spark, data_dir, ["responses", "observations"], start_store_latency)
+
+
+def stream_collect_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table of traces, for finding slow, failed and incomplete requests, fed by exported spans."""
+
+    def start(spans: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:
+        return start_trace_collection(spans, target, f"{target}-spans", options)
+
+    return _catch_up(spark, data_dir, ["spans"], start)

@@ -1,84 +1,123 @@
-"""Starting a stream whose batches reach their tables exactly once."""
+"""Starting a stream whose batches reach their tables exactly once.
 
+No stream keeps state in Spark's state store, which could be bounded only by dropping late rows. What a job has to
+remember lies in Parquet tables, of which each batch reads the days or ids that it touches.
+"""
+
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.ingest.poller import SWEEP_SECONDS
-from skytally.session import temporary_settings
 from skytally.sources.merge import merge_small_files
 from skytally.sources.table import Table
 
-# State that is never forgotten has to live on disk, and to be checkpointed by its changes alone.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state would cost a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 Marks = Mapping[str, int]
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A stream of notices. `resolve` gives the rows that a batch of them announces, and marks to commit with those."""
+
+    notices: DataFrame
+    resolve: Callable[[DataFrame], tuple[DataFrame, Marks]] = lambda rows: (rows, {})
+
+
+Source = DataFrame | Feed
+
+
+def needing(source: Source, *columns: str) -> Source:
+    """A source of which only these columns are read. Spark does not prune a stream by what its batches are used for."""
+    return source if isinstance(source, Feed) else source.select(*columns)
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a stream runs.
 
     A stream started again with the same `checkpoint` goes on where it stopped. It runs a batch `every_s`
-    seconds without end; with None it works off what has arrived and stops. `state_partitions` is fixed at the
-    first start and defaults to the session's shuffle partitions. Streams that remember single rows do so for
-    ever, so nothing is too late for them, unless a `horizon` such as "7 days" bounds that memory. After
-    every `batches_per_merge` batches, the small files that they left in the stream's tables are merged.
+    seconds without end; with None it works off what has arrived and stops. After every `batches_per_merge`
+    batches it looks after its tables, merging the small files that those left.
     """
 
     checkpoint: str
     every_s: int | None = SWEEP_SECONDS
-    state_partitions: int | None = None
-    horizon: str | None = None
     batches_per_merge: int = 100
 
+    @property
+    def memory(self) -> str:
+        """The table in which the job keeps what it must remember of earlier batches."""
+        return f"{self.checkpoint}/memory"
+
+
+def _pause(spark: SparkSession, query_id: str, seconds: int) -> None:
+    """Wait, but no longer than the stream runs."""
+    for _ in range(seconds):
+        if (query := spark.streams.get(query_id)) and query.isActive:
+            time.sleep(1)
+
 
 def start(
-    stream: DataFrame, targets: Sequence[str], options: StreamOptions, handle: Callable[[DataFrame, Marks], object]
+    sources: Source | Sequence[Source],
+    targets: Sequence[str],
+    options: StreamOptions,
+    handle: Callable[..., object],
+    *,
+    upkeep: Callable[[SparkSession], object] | None = None,
+    pausing: bool = False,
 ) -> StreamingQuery:
-    """Call `handle(rows, marks)` for each batch. It commits the marks with its rows, so that it can spot a replay.
+    """Call `handle(rows, ..., marks)` for each batch, with the rows of each source.
 
-    `targets` are the unpartitioned tables that it writes, whose small files are merged now and then.
+    It commits the marks with its rows, so that it can spot a replay. `targets` are the unpartitioned tables that
+    it writes. Their small files are merged now and then, which is also when `upkeep` is called. The interval counts
+    from one batch's start to the next one's, or with `pausing` from its end.
     """
-    spark = stream.sparkSession
+    sources = sources if isinstance(sources, Sequence) else [sources]
+    feeds = {f"source{n}": one if isinstance(one, Feed) else Feed(one) for n, one in enumerate(sources)}
+    tagged = (feed.notices.select(F.struct("*").alias(name)) for name, feed in feeds.items())
+    stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
-    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         # The query id is kept in the checkpoint, so a new checkpoint counts its batches afresh.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, {f"batch:{query_id}": batch_id})
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        parts, marks = [], {f"batch:{query_id}": batch_id}
+        for name, feed in feeds.items():
+            rows, position = feed.resolve(batch.where(f"{name} IS NOT NULL").select(f"{name}.*"))
+            parts.append(rows)
+            marks.update(position)
+        handle(*parts, marks)
         if (batch_id + 1) % options.batches_per_merge == 0:
             for target in targets:
-                merge_small_files(Table(rows.sparkSession, target))
-
-    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    trigger = {"availableNow": True} if options.every_s is None else {"processingTime": f"{options.every_s} seconds"}
+                merge_small_files(Table(spark, target))
+            if upkeep:
+                upkeep(spark)
+        if pausing and options.every_s:
+            _pause(stream.sparkSession, query_id, options.every_s)
+
+    interval = f"{0 if pausing else options.every_s} seconds"
+    trigger = {"availableNow": True} if options.every_s is None else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", str(options.checkpoint))
-    with temporary_settings(spark, settings):
-        return writer.trigger(**trigger).start()
+    return writer.trigger(**trigger).start()
 
 
 def start_into_table(
-    stream: DataFrame, target: str, options: StreamOptions, write: Callable[[Table, DataFrame, Marks], object]
+    source: Source,
+    target: str,
+    options: StreamOptions,
+    write: Callable[[Table, DataFrame, Marks], object],
+    dated_by: str | None = None,
 ) -> StreamingQuery:
     """Call `write(table, rows, marks)` for each batch that the table at `target` does not have yet."""
 
     def handle(rows: DataFrame, marks: Marks) -> None:
-        table = Table(rows.sparkSession, target)
-        if table.has_reached(marks):
-            # A replayed batch still has to run, or the stream's state would lack it.
-            rows.write.format("noop").mode("append").save()
-        else:
+        table = Table(rows.sparkSession, target, dated_by=dated_by)
+        if not table.has_reached(marks):
             write(table, rows, marks)
 
-    return start(stream, [target], options, handle)
+    return start(source, [target], options, handle)

@@ -55,3 +55,18 @@ SELECT request_id, id AS observation_id, r.city AS asked_city, o.city AS stored_
     epoch_us(created_at) - epoch_us(fetched_at) AS latency_us
 FROM {REQUESTS} r JOIN observations o USING (trace_id) WHERE latency_us BETWEEN -1000000 AND 120000000
 """
+
+STREAM_COLLECT_TRACES = """
+WITH each_span AS (SELECT DISTINCT * FROM spans), roots AS (
+    SELECT DISTINCT ON (trace_id) trace_id, span_name AS root_name,
+        [a.attr_value FOR a IN span_attributes IF a.attr_key = 'city' AND a.attr_value IS NOT NULL][1] AS city
+    FROM each_span WHERE parent_span_id IS NULL ORDER BY started_at, span_id
+)
+SELECT s.trace_id, root_name, city, min(s.started_at) AS started_at,
+    greatest(epoch_us(max(s.ended_at)) - epoch_us(min(s.started_at)), 0) AS duration_us, count(*) AS n_spans,
+    count(s.parent_span_id) - count(p.span_id) AS n_orphans,
+    count(*) FILTER (list_contains(s.span_attributes, {attr_key: 'error', attr_value: 'true'})) AS n_errors
+FROM each_span s LEFT JOIN roots r ON r.trace_id = s.trace_id
+LEFT JOIN each_span p ON p.trace_id = s.trace_id AND p.span_id = s.parent_span_id
+GROUP BY s.trace_id, root_name, city
+"""

@@ -1,71 +1,74 @@
-"""How long a reading takes from its request into the operational table, seen live."""
+"""How long a reading takes from its request into the operational table, seen live.
 
-from collections.abc import Sequence
+Both sides are remembered as narrow rows in one dated table. A batch is matched with itself and with the days of
+that table that it touches, so either side may come however late, and no batch reads all history.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.times import as_instant, period_number, seconds
-from skytally.operators.skew import has_key
-from skytally.schemas import NO_TRACE_ID
+from skytally.functions.times import micros_between, period_number, seconds
+from skytally.operators.skew import lookup_join
+from skytally.sources.merge import on_days_of
+from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
-from skytally.streaming.ingestion import first_deliveries
-from skytally.streaming.runner import StreamOptions, start_into_table
+from skytally.streaming.runner import Marks, Source, StreamOptions, needing, start
 
-# The stored rows of a hot trace id are dealt over this many join keys.
-_SALTS = 256
+_EVENTS = {"is_request": "boolean", "id": "bigint", "city": "string", "trace_id": "string", "at": "timestamp_ntz"}
+_OF_A_REQUEST = ["request_id", "city", "trace_id", "fetched_at"]
+_OF_A_ROW = ["id", "city", "trace_id", "created_at"]
+
+
+def _new_pairs(events: DataFrame, clock_skew_s: int, max_latency_s: int) -> DataFrame:
+    """The matching requests and stored rows of which at least one `is_new`."""
+    period_s = clock_skew_s + max_latency_s
+    first_period = period_number(F.col("fetched_at") - seconds(clock_skew_s), period_s)
+    requests = (
+        events.where("is_request")
+        .selectExpr("trace_id", "id AS request_id", "city AS asked_city", "at AS fetched_at", "is_new AS newly_asked")
+        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+    )
+    stored = events.where("NOT is_request").withColumn("period", period_number("at", period_s))
+    latency_us = micros_between("fetched_at", "at")
+    return (
+        lookup_join(stored, requests, ["trace_id", "period"], "inner", spread_by=["id"])
+        .withColumn("latency_us", latency_us)
+        .where(F.expr("is_new OR newly_asked") & latency_us.between(-clock_skew_s * 10**6, max_latency_s * 10**6))
+        .selectExpr("request_id", "id AS observation_id", "asked_city", "city AS stored_city", "latency_us")
+    )
 
 
 def start_store_latency(
-    responses: DataFrame,
-    observations: DataFrame,
+    responses: Source,
+    observations: Source,
     target: str,
     options: StreamOptions,
     clock_skew_s: int = 1,
     max_latency_s: int = 120,
-    hot_traces: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append each request and stored row of the same trace id as a pair, once both have arrived in either order.
 
     The row must be created from `clock_skew_s` before to `max_latency_s` after the request. The join key
     includes a period of that length, so a trace id that is used again and again meets only its own time.
-
-    Half of all rows may bear the placeholder trace id, so it is salted, as are the `hot_traces` that
-    `find_hot_keys` saw in the history. Salts are part of the state: pass the same ones after a restart.
     """
-    period_s = clock_skew_s + max_latency_s
-    is_hot = (F.col("trace_id") == NO_TRACE_ID) | has_key(["trace_id"], hot_traces)
-    salts = F.when(is_hot, _SALTS).otherwise(1).cast("bigint")
-    first_period = period_number(F.col("fetched_at") - seconds(clock_skew_s), period_s)
-    requests = first_deliveries(responses.select("request_id", "city", "trace_id", "fetched_at"), options.horizon)
-    stored = observations.dropna(subset=["trace_id", "created_at"]).select(
-        F.col("id").alias("observation_id"),
-        F.col("city").alias("stored_city"),
-        F.col("trace_id").alias("stored_trace_id"),
-        period_number("created_at", period_s).alias("stored_period"),
-        F.pmod(F.xxhash64("id"), salts).alias("stored_salt"),
-        as_instant("created_at").alias("_created"),
-    )
-    if options.horizon:
-        stored = stored.withWatermark("_created", options.horizon)
-    else:
-        requests = requests.withColumn("_fetched", as_instant("fetched_at"))
-    requests = requests.select(
-        "request_id",
-        F.col("city").alias("asked_city"),
-        "trace_id",
-        "_fetched",
-        F.explode(F.array(first_period, first_period + 1)).alias("period"),
-        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
-    )
-    matches = F.expr(
-        f"""trace_id = stored_trace_id AND period = stored_period AND salt = stored_salt
-        AND _created >= _fetched - INTERVAL {clock_skew_s} SECONDS
-        AND _created <= _fetched + INTERVAL {max_latency_s} SECONDS"""
-    )
-    latency_us = (F.unix_micros("_created") - F.unix_micros("_fetched")).alias("latency_us")
-    pairs = requests.join(stored, matches).select(
-        "request_id", "observation_id", "asked_city", "stored_city", latency_us
-    )
-    return start_into_table(pairs, target, options, Table.append)
+
+    def match(deliveries: DataFrame, rows: DataFrame, marks: Marks) -> None:
+        memory = Table(rows.sparkSession, options.memory, _EVENTS, dated_by="at")
+        if memory.has_reached(marks):
+            return
+        both = deliveries.selectExpr("true", *_OF_A_REQUEST).union(rows.selectExpr("false", *_OF_A_ROW)).toDF(*_EVENTS)
+        arrived = checkpoint(both.dropna(subset=["trace_id", "at"]).distinct())
+        reach = max(clock_skew_s, max_latency_s)
+        around = (F.col("at") + seconds(offset) for offset in (*range(-reach, reach, 86_400), reach))
+        earlier = on_days_of(memory.read_dated(), arrived, *around).select(*_EVENTS)
+        new = checkpoint(arrived.join(earlier, ["is_request", "id"], "left_anti"))
+        pairs = Table(rows.sparkSession, target)
+        if not pairs.has_reached(marks):
+            events = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+            pairs.append(_new_pairs(events, clock_skew_s, max_latency_s).hint("rebalance"), marks)
+        # The memory goes last, so that a replayed batch finds the same rows new.
+        memory.append(new.repartitionByRange("at", "id").sortWithinPartitions("at"), marks)
+
+    sources = [needing(responses, *_OF_A_REQUEST), needing(observations, *_OF_A_ROW)]
+    return start(sources, [target, options.memory], options, match)

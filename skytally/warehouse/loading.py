@@ -12,10 +12,12 @@ from skytally.sources.merge import hold, within_range
 from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table
 from skytally.warehouse.layout import BACKFILL_ID, MONTH, WAREHOUSE, conform, in_file_order, open_warehouse, rejected
+from skytally.warehouse.maintenance import is_expired
 
 
-def _as_stored(rows: DataFrame, load_time: datetime) -> DataFrame:
-    ordered = in_file_order(conform(rows, load_time), tiebreak=F.col("id"))
+def _as_stored(rows: DataFrame, load_time: datetime, as_of: datetime | None = None) -> DataFrame:
+    conformed = conform(rows, load_time)
+    ordered = in_file_order(conformed.where(~is_expired(as_of)) if as_of else conformed, tiebreak=F.col("id"))
     return ordered.select(*WAREHOUSE, F.lit(None).cast("bigint").alias(BACKFILL_ID))
 
 
@@ -30,16 +32,22 @@ def load_snapshot(rows: DataFrame, target: str, quarantine: str, load_time: date
 
 
 def append_rows(
-    rows: DataFrame, target: str, quarantine: str, load_time: datetime, marks: Mapping | None = None
+    rows: DataFrame,
+    target: str,
+    quarantine: str,
+    load_time: datetime,
+    marks: Mapping | None = None,
+    as_of: datetime | None = None,
 ) -> None:
     """Add `rows` as new files. This is cheap but splits the months it touches; compaction mends them.
 
-    `marks` name the batch of a stream; one that the warehouse has already is skipped.
+    `marks` name the batch of a stream; one that the warehouse has already is skipped. Rows that have
+    expired by `as_of` are left out.
     """
     table = open_warehouse(rows.sparkSession, target)
     if not table.has_reached(marks):
         hold(rejected(rows), quarantine, "id")
-        table.append(_as_stored(rows, load_time), marks)
+        table.append(_as_stored(rows, load_time, as_of), marks)
 
 
 def late_readings(staged: DataFrame, observations: DataFrame) -> DataFrame:

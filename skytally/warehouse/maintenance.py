@@ -51,13 +51,17 @@ def expire(spark: SparkSession, target: str, as_of: datetime, years: int = RETEN
     return months.select(moment(as_of).alias("as_of"), MONTH, rows_removed, "rows_kept", "oldest_kept")
 
 
-def compact(spark: SparkSession, target: str, file_bytes: int = TARGET_FILE_BYTES) -> list[int]:
+def compact(
+    spark: SparkSession, target: str, file_bytes: int = TARGET_FILE_BYTES, *, small_only: bool = False
+) -> list[int]:
     """Rewrite each month that appends have split as one sorted run of large files, and return those months.
 
-    All months are written by one job and committed together. None ends up with more files than it had.
+    All months are written by one job and committed together. None ends up with more files than it had. With
+    `small_only`, appends of `file_bytes` or more stay as they are, so frequent calls cost no more than the new rows.
     """
     table = open_warehouse(spark, target).must_exist()
-    split = {int(month): folders for month, folders in table.partitions().items() if len(folders) > 1}
+    paths = [path for path in table.paths if not small_only or files.size(spark, path) < file_bytes]
+    split = {int(month): folders for month, folders in table.partitions(paths).items() if len(folders) > 1}
     single_file_months, parts = [], []
     for month, folders in split.items():
         sizes = [entry.size for folder in folders for entry in files.entries(spark, folder)]
@@ -68,16 +72,17 @@ def compact(spark: SparkSession, target: str, file_bytes: int = TARGET_FILE_BYTE
             parts.append(in_file_order(table.read(folders), F.monotonically_increasing_id(), file_count))
     if single_file_months:
         task = F.array_position(F.lit(single_file_months), F.col(MONTH)).cast("int")
-        rows = table.read(table.paths_of(single_file_months))
+        rows = table.read([folder for month in single_file_months for folder in split[month]])
         parts.append(rows.repartitionById(len(single_file_months), task))
     if parts:
-        table.replace_partitions(reduce(DataFrame.union, parts).sortWithinPartitions(*FILE_ORDER))
+        staged = table.stage(reduce(DataFrame.union, parts).sortWithinPartitions(*FILE_ORDER))
+        table.commit(staged, [folder for folders in split.values() for folder in folders], change=None)
     return sorted(split)
 
 
 def describe_months(spark: SparkSession, target: str) -> DataFrame:
     """Per month, as stored now: its rows, places, first and last time, and data files."""
-    rows = open_warehouse(spark, target).read_with_file("file")
+    rows = open_warehouse(spark, target).read_dated("file")
     per_file = rows.groupBy(MONTH, "file", "country", "city").agg(
         F.count("*").alias("n_rows"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")
     )

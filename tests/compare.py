@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from skytally.schemas import TABLES
+from skytally.session import temporary_settings
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -66,3 +67,13 @@ def unscalable_steps(rows: DataFrame) -> list[str]:
     """The plan's cross joins, row-at-a-time Python, and windows that take all rows into one task."""
     steps = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition"
     return re.findall(steps, plan_of(rows, "simple"))
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute `rows`, and return how many rows their Parquet scans did not skip."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = rows.select("*")
+        run.collect()
+    leaves = run._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skytally.ingest.loading import append_rows, open_observations
 from skytally.operators.components import TASK_EDGES_SETTING
 from skytally.operators.skew import BROADCAST_LIMIT_SETTING, HOT_KEY_FLOOR_SETTING
 from skytally.schemas import TABLES
 from skytally.session import build_session, temporary_settings
 from skytally.sources.merge import SMALL_FILE_SETTING
 from tests import awkward
-from tests.rows import write_tables
+from tests.rows import at, frame, observation, write_tables
 
 # These make a few rows take the paths that a large table takes: hot keys, many blocks, no broadcasts, and
 # merges that search for their files.
@@ -76,3 +77,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
+
+
+@pytest.fixture(scope="session")
+def dated_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose operational table got ten rows on each of five days, and then ten without a time."""
+    folder = tmp_path_factory.mktemp("dated")
+    table = open_observations(spark, folder / "observations")
+    for day in range(6):
+        rows = [observation(10 * day + n, created_at=at(86_400 * day + n) if day < 5 else None) for n in range(10)]
+        append_rows(table, frame(spark, "observations", rows).coalesce(1))
+    return str(folder)

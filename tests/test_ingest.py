@@ -2,13 +2,25 @@
 
 import pytest
 
+from skytally.ingest import loading
 from skytally.ingest.double_writes import without_second_copies
 from skytally.ingest.loading import ingest
-from skytally.ingest.staged import apply_staged, find_violations
+from skytally.ingest.staged import append_checked, apply_staged, find_violations
 from skytally.schemas import NO_TRACE_ID
 from skytally.sources.table import Table, read_table
 from tests.compare import assert_rows
-from tests.rows import Stopped, at, frame, reply, response, staged_line, stopping_at_commit, trace, values_of
+from tests.rows import (
+    Stopped,
+    at,
+    frame,
+    observation,
+    reply,
+    response,
+    staged_line,
+    stopping_at_commit,
+    trace,
+    values_of,
+)
 
 LANDED = [
     response(1, fetched_at=at(9)),
@@ -86,3 +98,26 @@ def test_staged_rows_are_applied_once_and_later_ids_pass_them(spark, tmp_path, l
     assert values_of(read_table(spark, tmp_path / "table"), "id", "humidity") == [(1, 2), (2, 60), (50, 60)]
     assert values_of(read_table(spark, tmp_path / "invalid"), "line_id", "violations") == [(3, "null:city")]
     assert values_of(load([response(3)]), "id") == [51]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_a_catch_up_parses_only_the_replies_that_the_table_lacks(load, monkeypatch):
+    load([response(1), response(2)])
+    screen, parsed = loading.screen, []
+    monkeypatch.setattr(loading, "screen", lambda rows: parsed.extend(values_of(rows, "request_id")) or screen(rows))
+    load([response(1), response(2), response(3)])
+    assert parsed == [3]
+
+
+def test_an_append_keeps_the_constraints_and_can_be_repeated(spark, tmp_path):
+    def append(*rows):
+        return append_checked(frame(spark, "observations", list(rows)), tmp_path / "table", tmp_path / "refused")
+
+    append(observation(1))
+    offered = [observation(1), observation(1, humidity=1), observation(2), observation(2), observation(3, city=None)]
+    offered += [observation(4, humidity=4, created_at=at(9)), observation(4), observation(5)]
+    assert values_of(append(*offered), "id", "humidity") == [(2, 60), (4, 4), (5, 60)]
+    assert append(*offered).count() == 0
+    assert values_of(read_table(spark, tmp_path / "table"), "id") == [1, 2, 4, 5]
+    refused = values_of(read_table(spark, tmp_path / "refused"), "id", "humidity", "violations")
+    assert refused == [(1, 1, "duplicate:id"), (3, 60, "null:city"), (4, 60, "duplicate:id")]

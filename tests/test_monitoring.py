@@ -11,7 +11,7 @@ LANDED = [
     response(1),
     response(1),
     response(2, status_code=500, elapsed_s=11.0, body="x" * 600),
-    response(3, status_code=None, elapsed_s=None, body=None, error="timed out"),
+    response(3, status_code=None, elapsed_s=None, body=None, error="?appid=made-up timed out"),
 ]
 
 
@@ -31,10 +31,12 @@ def test_each_request_becomes_one_span_with_its_attributes_and_events(spark):
         "temperature": "21.5",
         "humidity": "60",
         "weather_description": "few clouds",
+        "outcome": "ok",
     }
-    assert good.span_events == [("request begun", at(1)), ("reply received", at(1.25))]
+    assert good.span_events == [("request begun", at(1)), ("reply received", at(1.25)), ("outcome: ok", at(1.25))]
     assert dict(refused.span_attributes)["response_body"] == "x" * 500
-    assert raised.span_events[-1] == ("request raised", at(3)) and "response_code" not in dict(raised.span_attributes)
+    assert raised.span_events[1] == ("request raised", at(3)) and "response_code" not in dict(raised.span_attributes)
+    assert dict(raised.span_attributes)["exception"] == "?appid=*** timed out"
 
 
 def test_derived_spans_feed_the_span_reports_whatever_their_times(spark):
@@ -42,6 +44,9 @@ def test_derived_spans_feed_the_span_reports_whatever_their_times(spark):
     derived = spans.of_requests(frame(spark, "responses", LANDED + unusable), URL)
     assert values_of(spans.time_breakdown(derived), "n_spans", "n_errors", "total_us") == [(5, 2, 11_250_000)]
     assert values_of(spans.event_timings(derived), "event_name", "n_events", "max_offset_us") == [
+        ("outcome: http_error", 1, 11_000_000),
+        ("outcome: ok", 3, 250_000),
+        ("outcome: transport_error", 1, 0),
         ("reply received", 4, 11_000_000),
         ("request begun", 5, 0),
         ("request raised", 1, 0),

@@ -7,13 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.operators import ordering, skew
+from skytally.operators import ordering, proximity, skew
 from skytally.operators.ancestry import with_top_ancestor
 from skytally.operators.asof import asof_join
 from skytally.operators.components import connected_components
 from skytally.operators.percentiles import exact_percentiles
 from skytally.operators.proximity import connect_sites, neighbour_summary
-from skytally.operators.repeats import thin_repeats
 from skytally.operators.runs import find_runs
 from skytally.session import temporary_settings
 from tests.compare import assert_rows, plan_of
@@ -82,15 +81,10 @@ def test_known_keys_are_left_out_with_or_without_a_broadcast(spark, broadcast_by
     rows = series(600) + [(None, 0, -1, 0)]
     offered, known = series_frame(spark, rows), spark.createDataFrame([(0,), (0,), (2,), (None,)], "key int")
     with temporary_settings(spark, {skew.BROADCAST_LIMIT_SETTING: broadcast_bytes}):
-        new = skew.without_known(offered, known, "key", "id", census=offered)
+        new = skew.without_known(offered, known, "key", "id")
     assert_rows(new, [row for row in rows if row[0] not in (0, 2)])
 
 
-def test_thinning_keeps_every_key_but_few_copies_of_a_hot_one(spark):
-    rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    assert_rows(thin_repeats(rows, "key"), [(-1,)] * 3 + [(number,) for number in range(9000) if number % 3])
-
-
 def test_rows_are_numbered_without_gaps(spark):
     rows = series(600)
     numbered = ordering.number_rows(series_frame(spark, rows), ["time", "id"], "n", start=2**40)
@@ -222,3 +216,13 @@ def test_regions_match_a_comparison_of_all_pairs(spark, sites):
     labelled = connect_sites(sites_frame(spark, sites), "day", 30).collect()
     links = [(a, b) for a in sites for b in sites if a <= b and a[0] == b[0] and kilometres(a, b) <= 30]
     assert groups_of((row[:4], row.component) for row in labelled) == closure(links)
+
+
+def test_four_times_the_sites_in_one_area_take_far_fewer_than_sixteen_times_the_comparisons(spark):
+    def comparisons(count):
+        spread = spark.range(count).selectExpr("0 AS day", "0.9 * rand(1) AS latitude", "0.9 * rand(2) AS longitude")
+        reach = proximity._chord(50)
+        in_reach, _ = proximity._split_crowded(proximity._as_points(spread, "day", reach), "day", reach)
+        return in_reach.selectExpr("sum(if(_wholly, 1, _size))").first()[0]
+
+    assert comparisons(3200) < 10 * comparisons(800)

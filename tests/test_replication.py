@@ -1,8 +1,8 @@
 """Syncs, shards, the typed copy of the replica, and databases."""
 
 import json
-import re
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -14,11 +14,12 @@ from skytally.replication.audit import reconcile
 from skytally.replication.current import merge_load, pass_on_well_formed
 from skytally.replication.repair import repair
 from skytally.replication.run_log import SyncCounts, SyncError, read_log
+from skytally.replication.sharded_sync import Sharding, sync_in_shards
 from skytally.replication.sync import FULL, INCREMENTAL, Replication, sync
 from skytally.sources import jdbc
-from skytally.sources.datasets import load
-from skytally.sources.table import Table, read_table
-from tests.compare import assert_rows, plan_of
+from skytally.sources.datasets import load, load_dated
+from skytally.sources.table import DAY, RESERVED, Table, read_table
+from tests.compare import assert_rows, rows_scanned
 from tests.rows import Stopped, at, dying_once, frame, observation, record, stopping_at_commit, to_json, values_of
 
 
@@ -133,11 +134,46 @@ def test_redoing_a_shard_leaves_the_others_untouched(spark, tmp_path):
 
 @pytest.mark.usefixtures("in_new_york")
 @pytest.mark.parametrize(("grain", "label"), [("day", "2025-02-28"), ("month", "2024-02"), ("day", "undated")])
-def test_a_time_shard_can_be_picked_out_by_a_pushed_down_range(spark, awkward_dir, grain, label):
+def test_a_time_shard_can_be_picked_out_of_plain_files(spark, awkward_dir, grain, label):
     rows = load(spark, awkward_dir, "observations")
-    picked = rows.where(shards.in_time_shard(grain, label))
+    picked = shards.rows_of_time_shard(rows, grain, label)
     assert_rows(picked, rows.where(shards.time_shard(grain) == label))
-    assert picked.count() > 0 and re.search(r"PushedFilters: .*(LessThan|IsNull)\(created_at", plan_of(picked))
+    assert picked.count() > 0
+
+
+@pytest.mark.parametrize("label", ["2025-02-11", "undated"])
+def test_a_time_shard_of_a_dated_table_reads_no_other_rows(spark, dated_dir, label):
+    picked = shards.rows_of_time_shard(load_dated(spark, dated_dir, "observations"), "day", label)
+    assert picked.count() == rows_scanned(picked) == 10
+
+
+def test_raw_ids_rise_by_about_the_rows_moved_whatever_the_partitions_and_retries(spark, replication):
+    many = spark.range(0, 100, numPartitions=20)
+    spread = replace(replication, transform=lambda rows: rows.repartition(50))
+    runs = [(many, replication), (dying_once(many), replication), (many.repartition(7), spread), (many, replication)]
+    ids = [raw_id for rows, how in runs for raw_id in values_of(sync(spark, rows, how, FULL).rows, "raw_id")]
+    assert ids == sorted(set(ids)) and len(ids) == 400 and ids[-1] < 1000
+
+
+def test_a_sharded_sync_resumes_with_the_shards_that_failed(spark, dated_dir, replication):
+    sync(spark, rows_with_ids(spark, 999), replication, FULL)
+    rows, by_day = load_dated(spark, dated_dir, "observations"), Sharding("day")
+    with pytest.raises(SyncError, match="shard undated"):
+        sync_in_shards(rows, replace(replication, where=F.expr("assert_true(id NOT IN (15, 55)) IS NULL")), by_day)
+    waiting = Table(spark, replication.target)
+    assert values_of(waiting.read(), "source_id") == [999]
+    assert len(set(waiting.marks[RESERVED]) - set(waiting.retired(timedelta(0)))) == 4
+
+    grown = rows.union(rows.where("id IN (0, 10)").withColumn("id", F.col("id") + 100))
+    resumed = sync_in_shards(grown, replication, by_day)
+    assert values_of(resumed.rows, "source_id") == list(range(60)) and len(set(values_of(resumed.rows, "raw_id"))) == 60
+    resent = resumed.rows.where(F.col("sync_id") == resumed.sync_id)
+    assert values_of(resent, "source_id") == [*range(10, 20), *range(50, 60)]
+    log = read_log(spark, replication.log_folder)
+    runs = values_of(log_reports.run_report(log), "sync_id", "status", "records_synced")
+    assert [run[1:] for run in runs[1:]] == [("failed", 40), ("completed", 20)]
+    assert log.where("contains(entry, 'sync failure')").count() == 2
+    assert values_of(sync(spark, grown.drop(DAY), replication, INCREMENTAL).rows, "source_id") == [100, 110]
 
 
 def test_text_keys_are_sharded_by_their_hash(spark):

@@ -13,11 +13,12 @@ from skytally.replication.run_log import SyncError
 from skytally.reports import raw, sql, typed
 from skytally.reports.queries import CRITERIA
 from skytally.reports.questions import Criteria
+from skytally.schemas import OBSERVATIONS
 from skytally.sources.datasets import load
 from skytally.sources.table import Table, read_table
 from skytally.warehouse.layout import read_warehouse
 from skytally.warehouse.loading import load_snapshot
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, plan_of, rows_scanned
 from tests.rows import Stopped, frame, observation, record, reply, response, stopping_at_commit, values_of
 
 NOW = datetime(2025, 3, 15)
@@ -53,12 +54,18 @@ def test_the_warehouse_answers_too_and_a_time_frame_reads_only_its_months(spark,
     assert re.search(r"PartitionFilters: .*>= 202502.*<= 202502", plan_of(typed.time_range(warehouse, CRITERIA).report))
 
 
+def test_a_time_frame_reads_only_its_days_of_the_operational_table(spark, dated_dir):
+    frame_of_a_day = Criteria("any", datetime(2025, 2, 12, 12), datetime(2025, 2, 12, 12, 0, 4))
+    found = named_queries()["time_range"](spark, dated_dir, frame_of_a_day)
+    assert found.columns == list(OBSERVATIONS) and values_of(found, "id") == [20, 21, 22, 23, 24]
+    assert rows_scanned(found) == 10
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
         ("rainy", ["StringContains(description,rain)", "TakeOrderedAndProject"]),
         ("extreme", ["Or(GreaterThan(wind_speed,10.0),LessThan(visibility,2000))"]),
-        ("time_range", ["GreaterThanOrEqual(created_at,2025-02-01T00:00)"]),
         ("hottest", ["ReadSchema: struct<city:string,country:string,temperature:double>", "partial_max"]),
         ("latest_per_city", ["partial_max_by"]),
         ("raw_row_count", ["ReadSchema: struct<>"]),

@@ -1,28 +1,34 @@
 """The continuous jobs under shuffled arrival, stops and restarts."""
 
+import time
 from dataclasses import replace
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
+from skytally.ingest.staged import append_checked, apply_staged
 from skytally.replication import log_reports, payloads
 from skytally.replication.run_log import read_log
 from skytally.replication.sql import REPLICATED_VALUES
 from skytally.replication.sync import Replication
 from skytally.schemas import TABLES
-from skytally.sources.merge import merge_small_files
+from skytally.session import temporary_settings
+from skytally.sources import merge
+from skytally.sources.merge import SMALL_FILE_SETTING, merge_small_files
 from skytally.sources.table import Table, read_table
-from skytally.streaming import ingestion, live_tables, sql
+from skytally.streaming import ingestion, live_tables, sql, store_latency
 from skytally.streaming.arrivals import arriving_files, replay
-from skytally.streaming.commits import committed_rows
-from skytally.streaming.runner import StreamOptions, start_into_table
+from skytally.streaming.commits import CannotFollowError, committed_rows
+from skytally.streaming.runner import StreamOptions, start, start_into_table
 from skytally.streaming.store_latency import start_store_latency
+from skytally.streaming.traces import start_trace_collection
 from skytally.warehouse.queries import LOAD_TIME
 from tests import awkward
-from tests.compare import assert_rows, run_sql
-from tests.rows import arrow_table, at, frame, observation, response, stopping_at_commit, trace, values_of
+from tests.compare import assert_rows, rows_scanned, run_sql
+from tests.rows import arrow_table, at, frame, observation, response, staged_line, stopping_at_commit, trace, values_of
 
 
 def start_ingest(responses, target, options):
@@ -41,6 +47,10 @@ def start_warehouse_load(observations, target, options):
     return ingestion.start_warehouse_load(observations, target, f"{target}-quarantine", options, LOAD_TIME)
 
 
+def start_traces(spans, target, options):
+    return start_trace_collection(spans, target, f"{target}-spans", options)
+
+
 JOBS = {
     "dedupe": (ingestion.start_dedupe, ["responses"], sql.STREAM_DEDUPE_RESPONSES),
     "ingest": (start_ingest, ["responses"], sql.INGESTED_READINGS),
@@ -52,6 +62,7 @@ JOBS = {
     "alerts": (live_tables.start_weather_alerts, ["observations"], sql.STREAM_WEATHER_ALERTS),
     "health": (live_tables.start_request_health, ["responses"], sql.STREAM_REQUEST_HEALTH),
     "latency": (start_store_latency, ["responses", "observations"], sql.STREAM_STORE_LATENCY),
+    "traces": (start_traces, ["spans"], sql.STREAM_COLLECT_TRACES),
 }
 
 
@@ -61,7 +72,7 @@ class Harness:
     def __init__(self, spark, folder, job):
         self.spark, self.folder, self.target = spark, folder, str(folder / "table")
         self.start, self.sources, self.sql = JOBS[job]
-        self.options = StreamOptions(folder / "checkpoint", every_s=None, state_partitions=2)
+        self.options = StreamOptions(folder / "checkpoint", every_s=None)
         for name in self.sources:
             (folder / name).mkdir()
 
@@ -128,20 +139,80 @@ def test_a_stream_merges_its_small_files_as_it_goes(spark, tmp_path):
     assert values_of(replicas[-1], "raw_id", "source_id") == [(1, 0), (2, 1), (3, 2)]
 
 
-def test_a_horizon_drops_only_what_is_older_than_it(spark, tmp_path):
+def test_no_request_is_too_late_and_no_redelivery_too_old(spark, tmp_path):
     harness = Harness(spark, tmp_path, "dedupe")
-    harness.options = replace(harness.options, horizon="1 hour")
-    harness.run(responses=[response(1), response(9000)])
-    passed = harness.run(responses=[response(1), response(2), response(8000), response(9000)])
-    assert values_of(passed, "request_id") == [1, 8000, 9000]
+    harness.run(responses=[response(1), response(10**8)])
+    passed = harness.run(responses=[response(1), response(2), response(8000), response(10**8)])
+    assert values_of(passed, "request_id") == [1, 2, 8000, 10**8]
+
+
+def test_either_side_of_a_pair_may_come_first_also_across_midnight(spark, tmp_path):
+    harness = Harness(spark, tmp_path, "latency")
+    harness.run(responses=[response(43_199)], observations=[observation(2, created_at=at(4))])
+    pairs = harness.run(responses=[response(2)], observations=[observation(43_199, created_at=at(43_200))])
+    assert values_of(pairs, "request_id", "latency_us") == [(2, 2_000_000), (43_199, 1_000_000)]
 
 
-def test_with_a_horizon_either_side_of_a_pair_may_still_come_first(spark, tmp_path):
+@pytest.mark.usefixtures("at_scale")
+def test_a_trace_may_become_hot_after_a_restart(spark, tmp_path):
     harness = Harness(spark, tmp_path, "latency")
-    harness.options = replace(harness.options, horizon="1 hour")
-    harness.run(responses=[response(1)], observations=[observation(2, created_at=at(4))])
-    pairs = harness.run(responses=[response(2)], observations=[observation(1, created_at=at(2))])
-    assert values_of(pairs, "request_id", "latency_us") == [(1, 1_000_000), (2, 2_000_000)]
+    harness.run(responses=[response(1)])
+    rows = [observation(number, trace_id=trace(1), created_at=at(2)) for number in range(20)]
+    assert values_of(harness.run(observations=rows), "observation_id") == list(range(20))
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("job", ["hourly", "alerts", "health", "latency"])
+def test_a_batch_reads_only_the_stored_days_that_it_touches(spark, tmp_path, monkeypatch, job):
+    def arrivals(*seconds):
+        rows = [observation(second, wind_speed=20.0, created_at=at(second)) for second in seconds]
+        tables = {"observations": rows, "responses": list(map(response, seconds))}
+        return {name: tables[name] for name in harness.sources}
+
+    def measuring(narrow):
+        def measured(stored, *arguments):
+            nearby = narrow(stored, *arguments)
+            shares.append(rows_scanned(nearby) / stored.count())
+            return nearby
+
+        return measured
+
+    harness, shares, search = Harness(spark, tmp_path, job), [], merge._touched_files
+    harness.run(**arrivals(*range(0, 40 * 86_400, 86_400)))
+    for module in (merge, store_latency):
+        monkeypatch.setattr(module, "on_days_of", measuring(module.on_days_of))
+    monkeypatch.setattr(merge, "_touched_files", lambda *given: search(*given[:3], given[3] and measuring(given[3])))
+    harness.run(**arrivals(39 * 86_400 + 60))
+    assert len(shares) == 1 and 0 < shares[0] <= 0.25
+
+
+def test_the_warehouse_stream_expires_and_merges_as_it_goes(spark, tmp_path):
+    harness, clock = Harness(spark, tmp_path, "warehouse"), [datetime(2025, 1, 1)]
+    harness.options = replace(harness.options, batches_per_merge=2)
+    harness.start = lambda rows, target, options: ingestion.start_warehouse_load(
+        rows, target, f"{target}-quarantine", options, retention_clock=lambda: clock[-1]
+    )
+    folders = []
+    for batch in range(6):
+        clock += [datetime(2025, 2, 1)] * (batch == 3)
+        rows = [observation(10 * batch + month, created_at=datetime(2024, month, 9)) for month in (1, 2)]
+        stored = harness.run(observations=rows)
+        folders.append(len(Table(spark, harness.target).paths))
+    assert folders == [2, 2, 4, 1, 2, 1] and values_of(stored, "month") == [202402] * 6
+
+
+def test_a_pausing_stream_waits_after_each_batch(spark, tmp_path):
+    ticks, times = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(), []
+
+    def work(_rows, _marks):
+        times.append(time.monotonic())
+        time.sleep(1)
+
+    query = start(ticks, [], StreamOptions(tmp_path, every_s=1), work, pausing=True)
+    while len(times) < 3 and not query.awaitTermination(1):
+        pass
+    query.stop()
+    assert times[2] - times[1] >= 2
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, sample_dir):
@@ -175,3 +246,28 @@ def test_following_a_table_gives_each_committed_row_once(spark, tmp_path):
     catch_up()
     assert values_of(source.read(), "id") == [1, 3, 4]
     assert_rows(read_table(spark, tmp_path / "copy"), source.read())
+    source.replace(rows(5))
+    with pytest.raises(StreamingQueryException, match=CannotFollowError.__name__):
+        catch_up()
+
+
+@pytest.mark.parametrize("small_file_bytes", ["0", "1000000"])
+def test_followers_receive_each_row_that_an_upsert_inserts(spark, tmp_path, caplog, small_file_bytes):
+    source, followers = tmp_path / "source", {"replica": start_replication, "warehouse": start_warehouse_load}
+
+    def catch_up():
+        for name, follow in followers.items():
+            options = StreamOptions(tmp_path / f"{name}-checkpoint", every_s=None)
+            follow(committed_rows(spark, source), str(tmp_path / name), options).awaitTermination()
+
+    append_checked(frame(spark, "observations", [observation(1), observation(2)]), source, tmp_path / "refused")
+    catch_up()
+    with temporary_settings(spark, {SMALL_FILE_SETTING: small_file_bytes}):
+        for lines in ([staged_line(1, 50)], [staged_line(2, 50, humidity=1), staged_line(3, 60)]):
+            apply_staged(frame(spark, "staged_observations", lines), source, tmp_path / "invalid")
+    dependents = [tmp_path / name for name in followers]
+    assert Table(spark, source).retired(timedelta(0), dependents) == []
+    catch_up()
+    assert values_of(read_table(spark, tmp_path / "replica"), "source_id") == [1, 2, 50, 60]
+    assert values_of(read_table(spark, tmp_path / "warehouse"), "trace_id") == list(map(trace, [1, 2, 50, 60]))
+    assert "corrects earlier rows" in caplog.text and Table(spark, source).retired(timedelta(0), dependents)

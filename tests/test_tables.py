@@ -1,5 +1,6 @@
 """Committed tables, merges and scratch space."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,8 @@ from skytally.sources.table import ConcurrentWriteError, Table, read_table
 from tests.compare import assert_rows
 from tests.rows import values_of
 
+AT_ONCE = timedelta(0)
+
 
 def files_under(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
@@ -34,7 +37,18 @@ def test_replacing_rows_deletes_no_file_and_spares_running_readers(spark, tmp_pa
     assert values_of(reader, "id") == [0, 1, 2]
     assert values_of(table.read(), "note") == ["other columns"]
     assert old_files.items() <= files_under(tmp_path).items()
-    assert table.retired() == old_paths
+    assert table.retired(AT_ONCE) == old_paths
+
+
+def test_files_are_not_called_retired_while_they_are_recent_or_adopted(spark, tmp_path):
+    table = Table(spark, tmp_path / "origin")
+    old_paths = table.append(spark.range(3))
+    adopter = Table(spark, tmp_path / "adopter").adopt(table.path)
+    table.replace(spark.range(1))
+    being_written = table.stage(spark.range(2))
+    assert table.retired() == []
+    assert table.retired(AT_ONCE, [adopter.path]) == being_written
+    assert table.retired(AT_ONCE) == old_paths + being_written
 
 
 def test_the_latest_of_many_commits_is_found(spark, tmp_path):
@@ -68,7 +82,7 @@ def test_plain_files_are_adopted_but_never_written_over(spark, tmp_path):
     merge.upsert(table, spark.range(2, 5), ["id"])
     assert values_of(table.read(), "id") == [0, 1, 2, 3, 4]
     assert files_under(plain) == original
-    assert table.retired() == []
+    assert table.retired(AT_ONCE) == []
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -77,7 +91,7 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     table.append(spark.range(0, 40, numPartitions=4).withColumn("value", F.lit("old")))
     before = set(table.read().inputFiles())
     merge.upsert(table, spark.createDataFrame([(12, "new"), (99, "new")], "id bigint, value string"), ["id"])
-    assert len(before - set(table.read().inputFiles())) == len(table.retired()) == 1
+    assert len(before - set(table.read().inputFiles())) == len(table.retired(AT_ONCE)) == 1
     assert_rows(table.read(), [(n, "new" if n in (12, 99) else "old") for n in [*range(40), 99]])
 
 

@@ -1,6 +1,6 @@
 """Loading, backfilling, compacting and expiring the warehouse."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -112,7 +112,7 @@ def test_expiry_drops_old_months_trims_the_due_one_and_spares_the_rest(spark, ta
     assert values_of(report, "month", "rows_removed", "rows_kept") == [(202401, 1, 0), (202402, 2, 2), (202403, 0, 1)]
     table = open_warehouse(spark, target)
     assert sorted(table.partitions()) == ["202402", "202403"] and table.partitions()["202403"] == before["202403"]
-    *replaced, never_committed = table.retired()
+    *replaced, never_committed = table.retired(timedelta(0))
     assert replaced == before["202401"] + before["202402"] and "/load=v2-" in never_committed
 
     expire(spark, target, as_of)
