@@ -5,8 +5,12 @@ import logging
 from collections.abc import Sequence
 
 from skytally.cli import auditing, collecting, modelling, reporting, storing, streams
+from skytally.cli.arguments import Commands
 from skytally.session import build_session
 
+_JOBS = tuple(module.commands for module in (collecting, storing, auditing, reporting, modelling, streams))
+_ABOUT = "Collect, replicate and analyse weather observations."
+
 
 def _setting(text: str) -> tuple[str, str]:
     key, has_value, value = text.partition("=")
@@ -15,9 +19,9 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Commands] = _JOBS, about: str = _ABOUT) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser("skytally", description="Collect, replicate and analyse weather observations.")
+    parser = argparse.ArgumentParser("skytally", description=about)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
     parser.add_argument(
         "--setting",
@@ -28,14 +32,14 @@ def build_parser() -> argparse.ArgumentParser:
         default=[],
     )
     subcommands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for module in (collecting, storing, auditing, reporting, modelling, streams):
-        module.commands.add_to(subcommands)
+    for commands in jobs:
+        commands.add_to(subcommands)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Commands] = _JOBS, about: str = _ABOUT) -> None:
     """Run the job that the arguments name."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(jobs, about).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s %(message)s")
     logging.getLogger("skytally").setLevel(logging.INFO)
     args.run(build_session(args.master, dict(args.setting)), args)

@@ -1,5 +1,6 @@
 """Setting malformed replica records aside, and merging the others into a table of current rows."""
 
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from skytally.operators.latest import latest_by
 from skytally.replication.payloads import PAYLOAD, validate
 from skytally.schemas import RAW_RECORDS
 from skytally.sources.merge import fold_in, hold, insert_new
-from skytally.sources.scratch import store
+from skytally.sources.scratch import checkpoint, store
 from skytally.sources.table import Table
 
 
@@ -26,9 +27,11 @@ def pass_on_well_formed(records: DataFrame, target: str, quarantine: str) -> Non
     insert_new(Table(records.sparkSession, target), others, "raw_id", drawn_from=records)
 
 
-def set_aside_malformed(records: DataFrame, quarantine: str) -> DataFrame:
+def set_aside_malformed(records: DataFrame, quarantine: str, *, in_stream: bool = False) -> DataFrame:
     """Quarantine the malformed records, and return the others as typed versions of their source rows."""
-    checked = store(validate(records).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")), "validated")
+    checked = validate(records).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+    # Parquet is smaller and is read by column, but only a checkpoint is released while an endless stream runs.
+    checked = checkpoint(checked) if in_stream else store(checked, "validated")
     _quarantine_malformed(checked, quarantine)
     return checked.where("reason IS NULL").select("source_id", "raw_id", *(name for name in PAYLOAD if name != "id"))
 
@@ -38,13 +41,14 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return latest_by(versions, ["source_id"], ["raw_id"])
 
 
-def merge_load(records: DataFrame, target: str, quarantine: str) -> None:
+def merge_load(records: DataFrame, target: str, quarantine: str, marks: Mapping | None = None) -> None:
     """Upsert one load of replica records into the typed table at `target`.
 
     The greater `raw_id` wins and malformed records never count, so loads may come in any order or twice.
+    `marks` name the batch of a stream.
     """
-    versions = set_aside_malformed(records, quarantine)
-    fold_in(Table(records.sparkSession, target), versions, ["source_id"], current_versions)
+    versions = set_aside_malformed(records, quarantine, in_stream=bool(marks))
+    fold_in(Table(records.sparkSession, target), versions, ["source_id"], current_versions, marks=marks)
 
 
 def merge_backlog(records: DataFrame, target: str, quarantine: str, loads: int) -> None:

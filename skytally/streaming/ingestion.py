@@ -107,7 +107,7 @@ def start_replication(observations: Source, replication: Replication, options: S
 
 def start_merge(records: Source, target: str, quarantine: str, options: StreamOptions) -> StreamingQuery:
     """Merge arriving replica records into the typed table of current rows. Merging a batch twice does no harm."""
-    return start(records, [target, quarantine], options, lambda rows, _marks: merge_load(rows, target, quarantine))
+    return start(records, [target, quarantine], options, lambda rows, at: merge_load(rows, target, quarantine, at))
 
 
 def start_warehouse_load(

@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from skytally.schemas import TABLES
 from skytally.session import temporary_settings
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -17,10 +16,9 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         types = [str(sql_type).lower() for sql_type in result.types]
         columns = [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(result.columns, types, strict=True)]
