@@ -15,13 +15,15 @@ prefix. A candidate must do so under each of several orders, and only what passe
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skytally.llm.arrays import positions
 from skytally.llm.documents import one_per_id
-from skytally.llm.shingles import HASH_BITS, Similarity, postings, spanning_links
+from skytally.llm.shingles import HASH_BITS, LINK, Similarity, postings, spanning_links
 from skytally.operators.components import connected_components
 from skytally.operators.skew import broadcast_if_small, lookup_join, salted_join
 from skytally.sources.scratch import store
@@ -36,6 +38,17 @@ _LEAST_WEIGHT = 256
 _NEVER_HOT = 100
 
 
+class NearDuplicates(NamedTuple):
+    """What the join finds.
+
+    `groups` has per document `doc_id`, `n_shingles` and `component_id`, the least id that links lead to, its own
+    included. `links` (`a` < `b`, `jaccard`) are the evidence: verified pairs, enough of them to connect every group.
+    """
+
+    groups: DataFrame
+    links: DataFrame
+
+
 def _postings(texts: DataFrame, width: int, share: Fraction = Fraction(1)) -> DataFrame:
     return texts.mapInArrow(lambda rows: postings(rows, width, share), "doc_id bigint, size int, shingle bigint")
 
@@ -111,30 +124,30 @@ def _across_blocks(members: DataFrame, labels: DataFrame, block_tokens: int) ->
 def _link(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     places = tiles.select("family", "row", "column", "doc_id", "component", "probes", "indexed")
     filled = places.join(sets.drop("prefix"), "doc_id").groupBy("family", "row", "column")
-    return store(filled.applyInArrow(lambda tile: spanning_links(tile, similarity), "a bigint, b bigint"), "links")
+    return store(filled.applyInArrow(lambda tile: spanning_links(tile, similarity), from_arrow_type(LINK)), "links")
 
 
 def _labels(links: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("node", "doc_id")
 
 
-def _components(sets: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
-    """A `component` label for each `doc_id` of the stored sets that has a link."""
+def _components(sets: DataFrame, similarity: Similarity, block_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """A `component` label for each `doc_id` of the stored sets that has a link, and those links."""
     families = store(_families(sets), "families")
     sizes = families.groupBy("family").agg(_block_count(block_tokens).alias("blocks"))
     members = lookup_join(families, sizes.where("blocks > 1"), ["family"], "left", ["doc_id"]).fillna({"blocks": 1})
     links = _link(_own_blocks(members), sets, similarity)
     labels, large = _labels(links), members.where("blocks > 1")
     if large.isEmpty():
-        return labels
+        return labels, links
     more = _link(_across_blocks(large, labels, block_tokens), sets, similarity)
-    return labels if more.isEmpty() else _labels(links.union(more))
+    return labels if more.isEmpty() else _labels(links.union(more)), links.union(more)
 
 
-def near_duplicate_groups(
+def jaccard_join(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, orders: int = 3, block_tokens: int = BLOCK_TOKENS
-) -> DataFrame:
-    """Per document: `doc_id`, `n_shingles`, and `component_id`, the least id that links lead to, its own included.
+) -> NearDuplicates:
+    """Group the documents that chains of similar texts connect.
 
     Words are split at ASCII white space, with A to Z in lower case. Two documents link if the Jaccard similarity
     of their distinct `width`-word shingles is at least `threshold`, in exact arithmetic, so a tie links. Shingles
@@ -153,11 +166,14 @@ def near_duplicate_groups(
     firsts = store(everyone.where("size IS NULL").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "texts")
     suspects = texts.join(broadcast_if_small(firsts.select("doc_id")), "doc_id", "left_semi")
     shingles = store(_postings(suspects, width), "shingles")
-    labels = _components(store(_token_sets(shingles, similarity), "sets"), similarity, block_tokens)
+    labels, links = _components(store(_token_sets(shingles, similarity), "sets"), similarity, block_tokens)
     least = labels.groupBy("component").agg(F.min("doc_id").alias("least"))
     linked = lookup_join(labels, least, ["component"], "inner", ["doc_id"])
     by_text = firsts.join(shingles.select("doc_id", "size").distinct(), "doc_id").join(linked, "doc_id", "left")
-    outcomes = by_text.selectExpr("digest", "size AS shared_size", "coalesce(least, doc_id) AS least")
-    return lookup_join(everyone, outcomes, ["digest"], "left", ["doc_id"]).selectExpr(
-        "doc_id", "bigint(coalesce(size, shared_size, 0)) AS n_shingles", "coalesce(least, doc_id) AS component_id"
+    outcomes = by_text.selectExpr("digest", "size AS shared_size", "doc_id AS first", "least")
+    placed = lookup_join(everyone, outcomes, ["digest"], "left", ["doc_id"])
+    groups = placed.selectExpr(
+        "doc_id", "bigint(coalesce(size, shared_size, 0)) AS n_shingles", "least(least, first, doc_id) AS component_id"
     )
+    copies = placed.where("first < doc_id").select("first", "doc_id", F.lit(1.0))
+    return NearDuplicates(groups, links.distinct().union(copies))

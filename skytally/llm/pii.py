@@ -18,6 +18,8 @@ from skytally.llm.surrogates import assign_surrogates, characters
 from skytally.operators.skew import lookup_join
 from skytally.sources.scratch import store
 
+KEY_VARIABLE = "SKYTALLY_SURROGATE_KEY"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())

@@ -9,11 +9,11 @@ from skytally.llm.boilerplate import remove_boilerplate
 from skytally.llm.decontamination import find_contamination
 from skytally.llm.documents import read_texts
 from skytally.llm.encoding import tokenizer_file
-from skytally.llm.jaccard import near_duplicate_groups
+from skytally.llm.jaccard import jaccard_join
 from skytally.llm.language import identify_languages, is_identified
 from skytally.llm.licenses import find_licenses
 from skytally.llm.packing import pack_by_retrieval
-from skytally.llm.pii import replace_personal_data
+from skytally.llm.pii import KEY_VARIABLE, replace_personal_data
 from skytally.llm.quality import COUNTS, apply_quality_rules
 from skytally.llm.secret_scan import GENERIC_RULES, find_secrets
 from skytally.llm.text_likelihood import fit_text_model
@@ -25,15 +25,13 @@ from skytally.sources.table import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
-SURROGATE_KEY_VARIABLE = "SKYTALLY_SURROGATE_KEY"
-
 # Anyone can read this key, so surrogates made with it only show what real ones would look like.
 _TRIAL_KEY = "trial"
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
-    return near_duplicate_groups(read_texts(spark, data_dir), width=4, threshold=0.85)
+    return jaccard_join(read_texts(spark, data_dir), width=4, threshold=0.85).groups
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +87,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates for personal data, under the key in `SKYTALLY_SURROGATE_KEY`."""
-    key = os.environ.get(SURROGATE_KEY_VARIABLE, _TRIAL_KEY).encode()
+    key = os.environ.get(KEY_VARIABLE, _TRIAL_KEY).encode()
     replaced = replace_personal_data(read_texts(spark, data_dir), key)
     return replaced.select("doc_id", "text", F.size("surrogates").cast("bigint").alias("n_replaced"), "surrogates")
 

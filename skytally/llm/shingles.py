@@ -15,6 +15,8 @@ from skytally.llm.batches import hashes_of, mixed, slices, split_words
 
 HASH_BITS = 57
 
+LINK = pa.struct({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
+
 
 class Similarity(NamedTuple):
     """Texts link if their sets of `width`-word shingles have a Jaccard similarity of `threshold` or more."""
@@ -100,7 +102,7 @@ def _as_bits(sets: list[np.ndarray]) -> list[int]:
 
 
 def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Enough verified links (`a`, `b`) to connect all members of a tile that its links connect.
+    """Enough verified links (`a`, `b`, `jaccard`) to connect all members of a tile that its links connect.
 
     Each member that `probes` is held against the earlier ones that are `indexed`. A candidate has to share a
     prefix token under every order, and is verified only while it lies in another `component`, so a tile of near
@@ -130,9 +132,10 @@ def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
         while candidates := candidates & ~members[own]:
             other = candidates.bit_length() - 1
             candidates ^= 1 << other
-            if similarity.holds((bits[one] & bits[other]).bit_count(), sizes[one], sizes[other]):
-                links.append((ids[other], ids[one]))
+            shared = (bits[one] & bits[other]).bit_count()
+            if similarity.holds(shared, sizes[one], sizes[other]):
+                links.append((*sorted([ids[one], ids[other]]), shared / (sizes[one] + sizes[other] - shared)))
                 smaller, own = sorted([own, root(components[other])], key=lambda c: members[c].bit_count())
                 parents[smaller] = own
                 members[own] |= members.pop(smaller)
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+    return pa.Table.from_struct_array(pa.array(links, LINK))

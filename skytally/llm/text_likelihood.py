@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import slices
-from skytally.llm.documents import row_key, text_of
+from skytally.llm.documents import text_of
 from skytally.sources.scratch import store
 
 UNDETERMINED = "und"
@@ -55,15 +55,17 @@ def fit_text_model(
 ) -> TextModel:
     """Fit on whole texts: at most `rows_per_language`, chosen by a hash, for the `max_languages` commonest labels.
 
-    Rows without a label are ignored. With no labels at all, the model knows only `UNDETERMINED`.
+    Rows without an id or a label are ignored. With none left, the model knows only `UNDETERMINED`.
     """
-    rows = labelled.select(row_key(), language_code(F.col(label)).alias("language"), text_of().alias("text"))
-    commonest = rows.where("language != ''").groupBy("language").count().orderBy(F.desc("count"), "language")
+    rows = labelled.select("doc_id", language_code(F.col(label)).alias("language"), text_of().alias("text"))
+    rows = rows.where("doc_id IS NOT NULL AND language != ''")
+    commonest = rows.groupBy("language").count().orderBy(F.desc("count"), "language")
     languages = sorted(row.language for row in commonest.limit(max_languages).collect())
-    turn = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("key")))
-    drawn = rows.where(F.col("language").isin(languages)).select("key", "language", turn.alias("turn"))
+    turn = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("doc_id")))
+    drawn = rows.where(F.col("language").isin(languages)).select("doc_id", "language", turn.alias("turn"))
     chosen = store(drawn.where(F.col("turn") <= rows_per_language).drop("turn"), "language-sample")
-    sample = rows.join(F.broadcast(chosen), ["key", "language"], "left_semi").drop("key")
+    picked = rows.join(F.broadcast(chosen), chosen.columns, "left_semi")
+    sample = picked.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
     found = sample.mapInArrow(_count_trigrams, "language string, bucket int, count bigint")
     sums = found.groupBy("language", "bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((1 << _BUCKET_BITS, 1 + len(languages)))

@@ -2,9 +2,9 @@
 
 from collections import defaultdict
 
-from skytally.llm import queries
+from skytally.llm import queries, sql
 from skytally.llm.boilerplate import MIN_SITES, remove_boilerplate
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.texts import ODD_TEXTS, documents, has_clashing_columns, stored_rows, with_clashing_columns
 
 RESULT = ("doc_id", "text", "n_removed_lines")
@@ -27,7 +27,9 @@ def exactly(rows: list[tuple], min_sites: int) -> list[tuple]:
 def test_the_query_removes_exactly_the_widespread_lines(spark, sample_dir):
     expected = exactly([tuple(row.values())[:4] for row in stored_rows(sample_dir)], MIN_SITES)
     assert sum(removed for *_, removed in expected) > 100
-    assert_rows(queries.texts_without_boilerplate(spark, sample_dir), expected)
+    found = queries.texts_without_boilerplate(spark, sample_dir)
+    assert_rows(found, expected)
+    assert_matches_sql(found, sql.TEXTS_WITHOUT_BOILERPLATE, sample_dir)
 
 
 def test_coarse_sketches_are_corrected_near_the_threshold(spark, at_scale):

@@ -7,10 +7,10 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from skytally.llm import queries
-from skytally.llm.jaccard import near_duplicate_groups
+from skytally.llm import queries, sql
+from skytally.llm.jaccard import jaccard_join
 from skytally.llm.shingles import Similarity, spanning_links
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, stored_texts, with_clashing_columns
 
 
@@ -31,7 +31,7 @@ def all_pairs(texts: dict[int, str | None], width: int, percent: int) -> list[tu
 
 def test_the_query_finds_what_all_pairs_find(spark, sample_dir):
     found = queries.near_duplicates(spark, sample_dir)
-    assert found.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint")]
+    assert_matches_sql(found, sql.NEAR_DUPLICATES, sample_dir)
     assert_rows(found, all_pairs(stored_texts(sample_dir), 4, 85))
 
 
@@ -43,13 +43,15 @@ def test_large_groups_at_the_threshold_lose_no_link_between_their_blocks(spark,
     random.Random(6).shuffle(texts)
     expected = all_pairs(dict(enumerate(texts)), 5, 80)
     assert 10 < len({component for *_, component in expected}) < 100
-    assert_rows(near_duplicate_groups(documents(spark, enumerate(texts)), block_tokens=1500), expected)
+    groups, links = jaccard_join(documents(spark, enumerate(texts)), block_tokens=1500)
+    assert_rows(groups, expected)
+    assert links.count() < 3 * len(texts)
 
 
 @pytest.mark.parametrize(("width", "percent", "orders"), [(1, 50, 4), (2, 100, 1)])
 def test_small_vocabularies_with_many_ties(spark, width, percent, orders):
     texts = {seed - 20: prose(seed, 1 + seed % 7, vocabulary=40 // width**3) for seed in range(80)}
-    found = near_duplicate_groups(documents(spark, texts.items()), width, percent / 100, orders)
+    found = jaccard_join(documents(spark, texts.items()), width, percent / 100, orders).groups
     assert_rows(found, all_pairs(texts, width, percent))
 
 
@@ -60,11 +62,13 @@ def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     docs = documents(spark, [*texts.items(), (3, "one"), (5, "A lesser text"), (None, "one")])
     expected = all_pairs(texts, 4, 85)
     assert expected[-3:] == [(50, 20, 50), (51, 17, 50), (52, 16, 52)]
-    assert_rows(near_duplicate_groups(with_clashing_columns(docs, "component_id"), 4, 0.85), expected)
+    groups, links = jaccard_join(with_clashing_columns(docs, "component_id"), 4, 0.85)
+    assert_rows(groups, expected)
+    assert_rows(links.where("a != 10"), [(3, 4, 1.0), (50, 51, 0.85)])
 
 
 def test_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert all(part.isEmpty() for part in jaccard_join(documents(spark, [])))
 
 
 class Counting(Similarity):
