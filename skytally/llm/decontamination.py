@@ -22,7 +22,7 @@ from skytally.llm.documents import annotated, row_key, text_of, unwrapped, wrapp
 
 WINDOW = 10
 
-# The benchmark text that one automaton takes. It needs up to 800 times as much memory in each Python worker.
+# The benchmark text that one automaton takes. It needs about 500 times as much memory in each Python worker.
 AUTOMATON_BYTES = 1 << 20
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.

@@ -50,6 +50,15 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"language": pa.repeat(language, len(buckets)), "bucket": buckets, "count": counts})
 
 
+def _draw(rows: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+    """The `wanted` ids of least hash in each language. Only about twice as many are ranked, however many there are."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    size = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())))[F.col("language")]
+    turn = F.row_number().over(Window.partitionBy("language").orderBy(lot, "doc_id"))
+    likely = rows.select("doc_id", "language").where(lot * size < 2 * wanted + 50).distinct()
+    return likely.withColumn("turn", turn).where(F.col("turn") <= wanted).drop("turn")
+
+
 def fit_text_model(
     labelled: DataFrame, label: str = "lang", rows_per_language: int = 1000, max_languages: int = 200
 ) -> TextModel:
@@ -60,10 +69,8 @@ def fit_text_model(
     rows = labelled.select("doc_id", language_code(F.col(label)).alias("language"), text_of().alias("text"))
     rows = rows.where("doc_id IS NOT NULL AND language != ''")
     commonest = rows.groupBy("language").count().orderBy(F.desc("count"), "language")
-    languages = sorted(row.language for row in commonest.limit(max_languages).collect())
-    turn = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("doc_id")))
-    drawn = rows.where(F.col("language").isin(languages)).select("doc_id", "language", turn.alias("turn"))
-    chosen = store(drawn.where(F.col("turn") <= rows_per_language).drop("turn"), "language-sample")
+    sizes = dict(commonest.limit(max_languages).collect())
+    languages, chosen = sorted(sizes), store(_draw(rows, sizes, rows_per_language), "language-sample")
     picked = rows.join(F.broadcast(chosen), chosen.columns, "left_semi")
     sample = picked.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
     found = sample.mapInArrow(_count_trigrams, "language string, bucket int, count bigint")
