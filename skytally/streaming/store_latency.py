@@ -20,6 +20,15 @@ _OF_A_REQUEST = ["request_id", "city", "trace_id", "fetched_at"]
 _OF_A_ROW = ["id", "city", "trace_id", "created_at"]
 
 
+def _near(memory: Table, arrived: DataFrame, reach_s: int) -> DataFrame:
+    """The remembered events that share a trace id with one that arrived, and lie in a period next to it."""
+    around = (F.col("at") + seconds(offset) for offset in (*range(-reach_s, reach_s, 86_400), reach_s))
+    period = period_number("at", reach_s)
+    wanted = arrived.select("trace_id", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
+    on_those_days = on_days_of(memory.read_dated(), arrived, *around).withColumn("period", period)
+    return lookup_join(on_those_days, wanted, wanted.columns, "left_semi", spread_by=["id"]).select(*_EVENTS)
+
+
 def _new_pairs(events: DataFrame, clock_skew_s: int, max_latency_s: int) -> DataFrame:
     """The matching requests and stored rows of which at least one `is_new`."""
     period_s = clock_skew_s + max_latency_s
@@ -59,9 +68,7 @@ def start_store_latency(
             return
         both = deliveries.selectExpr("true", *_OF_A_REQUEST).union(rows.selectExpr("false", *_OF_A_ROW)).toDF(*_EVENTS)
         arrived = checkpoint(both.dropna(subset=["trace_id", "at"]).distinct())
-        reach = max(clock_skew_s, max_latency_s)
-        around = (F.col("at") + seconds(offset) for offset in (*range(-reach, reach, 86_400), reach))
-        earlier = on_days_of(memory.read_dated(), arrived, *around).select(*_EVENTS)
+        earlier = checkpoint(_near(memory, arrived, max(clock_skew_s, max_latency_s)))
         new = checkpoint(arrived.join(earlier, ["is_request", "id"], "left_anti"))
         pairs = Table(rows.sparkSession, target)
         if not pairs.has_reached(marks):
