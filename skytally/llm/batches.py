@@ -14,7 +14,10 @@ _ROW_BYTES = 64
 
 
 def per_worker(spark: SparkSession, build: Callable, source: object) -> Callable:
-    """Broadcast `source`, and return a task function that gives `build(source)`, built once per Python worker."""
+    """Broadcast `source`, and return a task function that gives `build(source)`, built once per Python worker.
+
+    Unlike task functions, a broadcast does not carry the classes of this package, so `source` must hold none.
+    """
     shipped = spark.sparkContext.broadcast({"source": source})
 
     def built():

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import mixed, slices, split_words
+from skytally.llm.batches import mixed, per_worker, slices, split_words
 from skytally.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, Postings, postings_of
 from skytally.llm.documents import one_per_id
 from skytally.llm.encoding import Encoder, as_binary, as_ids, shared_encoder
@@ -147,13 +147,14 @@ def pack_by_retrieval(
     sized = texts.withColumn("bytes", F.octet_length("text").cast("bigint") + _ROW_BYTES)
     columns = "doc_id bigint, route bigint, bytes bigint, n_words bigint, chunk bigint, counts binary"
     census = store(sized.mapInArrow(_take_census, columns), "census")
-    corpus, encoder = spark.sparkContext.broadcast(_statistics(census)), shared_encoder(spark, tokenizer)
+    corpus = per_worker(spark, lambda numbers: CorpusStatistics(*numbers), tuple(_statistics(census)))
+    encoder = shared_encoder(spark, tokenizer)
     routed = census.where("doc_id IS NOT NULL").select("doc_id", "route", "bytes")
     ends = running_totals(routed, ["route", "doc_id"], {"bytes_so_far": "bytes"})
     shards = broadcast_if_small(ends.selectExpr("doc_id", f"(bytes_so_far - bytes) DIV {shard_bytes} AS shard"))
     pieces = ", ".join([*(f"{name} bigint" for name in _PIECE_NUMBERS), "score double", "ids binary"])
     by_shard = texts.join(shards, "doc_id").groupBy("shard")
-    return by_shard.applyInArrow(lambda shard: _pack_shard(shard, corpus.value, encoder(), end_id, window), pieces)
+    return by_shard.applyInArrow(lambda shard: _pack_shard(shard, corpus(), encoder(), end_id, window), pieces)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
