@@ -52,7 +52,9 @@ def failure_in(stage: str, cause: Exception, part: str = "") -> SyncError:
     """What went wrong in a stage. The cause's own text may hold a URL with a password, so it stays out."""
     lost_source = any(sign in str(cause) for sign in _SIGNS_OF_A_LOST_SOURCE)
     kind = "connection" if lost_source else _FAILURE_KINDS.get(stage, "write")
-    return SyncError(kind, f"{kind} failure in {stage}{part and f' of {part}'}: {type(cause).__name__}")
+    failure = SyncError(kind, f"{kind} failure in {stage}{part and f' of {part}'}: {type(cause).__name__}")
+    failure.__cause__ = cause
+    return failure
 
 
 @dataclass(frozen=True)
