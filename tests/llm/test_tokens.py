@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from skytally.llm import encoding, queries, token_format
@@ -103,6 +104,18 @@ def test_odd_rows_over_many_files_beside_that_of_a_lost_attempt(spark, at_scale,
         write_token_files(docs, target, tokenizer_file(queries.VOCABULARY), 1)
 
 
+def test_tasks_that_die_while_writing_leave_a_whole_corpus(spark, at_scale, tmp_path, monkeypatch):
+    def dying_once(writer, finish=TokenWriter.finish):
+        assert TaskContext.get().attemptNumber() > 0
+        return finish(writer)
+
+    monkeypatch.setattr(TokenWriter, "finish", dying_once)
+    texts = {doc_id: prose(doc_id, 9) for doc_id in range(20)}
+    write_token_files(documents(spark, texts.items()), str(tmp_path), tokenizer_file(queries.VOCABULARY), 1)
+    assert len(list(tmp_path.glob("*.tokens"))) == 2 * read_manifest(spark, str(tmp_path)).count()
+    assert_rows(read_token_files(spark, str(tmp_path)), laid_out(texts))
+
+
 def test_no_rows(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(queries.VOCABULARY), 1)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
