@@ -1,12 +1,15 @@
 """Benchmark decontamination with an Aho-Corasick automaton (Aho and Corasick, 1975).
 
-Every window of consecutive words of every test question or answer is a pattern of one automaton. Each document
-is normalised like the patterns and scanned once, whatever their number, and the hits are mapped back to offsets
-in the original text. The automaton is built once per Python worker, and no text is shuffled.
+All test questions and answers are normalised and entered into one automaton. Each document is normalised alike and
+scanned once, whatever their number, and the hits are mapped back to offsets in the original text. The automaton is
+built once per Python worker, and no text is shuffled.
+
+Overlapping windows as patterns would store every word ten times. So an item is entered in consecutive pieces of
+half a window, of which every window holds a whole one, and each match is extended word by word along the item.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from math import ceil
 
@@ -22,8 +25,8 @@ from skytally.llm.documents import annotated, row_key, text_of, unwrapped, wrapp
 
 WINDOW = 10
 
-# The benchmark text that one automaton takes. It needs about 500 times as much memory in each Python worker.
-AUTOMATON_BYTES = 1 << 20
+# The benchmark text that one automaton takes. It needs about 60 times as much memory in each Python worker.
+AUTOMATON_BYTES = 8 << 20
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -42,37 +45,54 @@ def _spelt(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
+def _agreeing(ours: Sequence[bytes], theirs: Sequence[bytes]) -> int:
+    """For how many words two sequences begin alike."""
+    differences = (at for at, (one, other) in enumerate(zip(ours, theirs, strict=False)) if one != other)
+    return next(differences, min(len(ours), len(theirs)))
+
+
 class _Scanner:
-    """The automaton over all windows of some benchmark items, each an id and a UTF-8 text."""
+    """The automaton over some benchmark items, each an id and a UTF-8 text."""
 
     def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int):
-        holders: dict[str, set[str | None]] = {}
-        for item_id, text in items:
-            words = _words(text)
-            for first in range(max(len(words) - window + 1, min(len(words), 1))):
-                holders.setdefault(_spelt(words[first : first + window]), set()).add(item_id)
-        self._items = [tuple(ids - {None}) for ids in holders.values()]
-        self._lengths = [pattern.count(" ") - 1 for pattern in holders]
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(holders):
-            self._automaton.add_word(pattern, number)
+        self._window, self._items = window, [(item_id, _words(text)) for item_id, text in items]
+        places: dict[str, list[tuple[int, int, int]]] = {}
+        for item, (_, words) in enumerate(self._items):
+            length = (window + 1) // 2 if len(words) > window else len(words)
+            for first in range(0, len(words) - length + 1, length) if words else ():
+                places.setdefault(_spelt(words[first : first + length]), []).append((item, first, length))
+        self._automaton = ahocorasick.Automaton()
+        for piece, found_at in places.items():
+            self._automaton.add_word(piece, found_at)
         self._automaton.make_automaton()
 
+    def _hits(self, words: list[bytes]) -> Iterator[tuple[int, int, str | None]]:
+        """Stretches of words, each with an item of which it holds a window. Together they cover all occurrences."""
+        normalised, end, counted_to = _spelt(words), 0, 0
+        for last_space, places in self._automaton.iter(normalised) if len(self._automaton) else ():
+            end, counted_to = end + normalised.count(" ", counted_to, last_space), last_space
+            for item, at, length in places:
+                item_id, theirs = self._items[item]
+                first, lacking = end - length, min(self._window, len(theirs)) - length
+                ours_before, theirs_before = words[max(first - lacking, 0) : first], theirs[max(at - lacking, 0) : at]
+                before = _agreeing(ours_before[::-1], theirs_before[::-1])
+                after = _agreeing(words[end : end + lacking], theirs[at + length : at + length + lacking])
+                if before + after >= lacking:
+                    yield first - before, end + after, item_id
+
     def scan(self, text: bytes) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
         """The number of words of a UTF-8 text, the items that occur in it, and its longest runs of hit words."""
         words = _words(text)
-        normalised = _spelt(words)
-        patterns, runs, end_word, counted_to = set(), [], 0, 0
-        for last_space, pattern in self._automaton.iter(normalised) if self._items else ():
-            end_word += normalised.count(" ", counted_to, last_space)
-            counted_to, first_word = last_space, end_word - self._lengths[pattern]
-            while runs and runs[-1][1] >= first_word:
-                first_word = min(first_word, runs.pop()[0])
-            runs.append((first_word, end_word))
-            patterns.add(pattern)
-        places = [word.span() for word in _WORD.finditer(text.decode())] if runs else []
-        items = sorted({item for pattern in patterns for item in self._items[pattern]})
-        return len(words), items, [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
+        items, is_hit = set(), bytearray(len(words))
+        for first, end, item_id in self._hits(words):
+            items.add(item_id)
+            is_hit[first:end] = b"x" * (end - first)
+        if not items:
+            return len(words), [], []
+        places = [word.span() for word in _WORD.finditer(text.decode())]
+        runs = (run.span() for run in re.finditer(b"x+", is_hit))
+        spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
+        return len(words), sorted(items - {None}), spans
 
 
 def _scan_for(items: DataFrame, window: int) -> Column:

@@ -5,9 +5,11 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from skytally.llm import queries
-from skytally.llm.decontamination import AUTOMATON_BYTES, find_contamination
+from skytally.llm.decontamination import AUTOMATON_BYTES, _Scanner, find_contamination
 from tests.compare import assert_rows, plan_of
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -49,6 +51,17 @@ def benchmark_of(spark, items: list[tuple]):
     return spark.createDataFrame(items, "item_id bigint, text string")
 
 
+FEW_WORDS = st.builds(prose, st.integers(), st.integers(0, 60), st.integers(1, 3))
+
+
+@settings(max_examples=1000, deadline=None)
+@given(FEW_WORDS, st.lists(FEW_WORDS, max_size=4), st.integers(1, 11))
+def test_pieces_find_every_window_of_any_length(text, items, window):
+    scanner = _Scanner([(str(number), item.encode()) for number, item in enumerate(items)], window)
+    ((n_words, _, ids, spans),) = searched([text], list(enumerate(items)), window)
+    assert scanner.scan(text.encode()) == (n_words, ids, spans)
+
+
 def test_the_query_agrees_with_the_search(spark, sample_dir):
     texts, items = stored_texts(sample_dir), [tuple(row.values()) for row in stored_rows(sample_dir, "benchmark")]
     expected = [
