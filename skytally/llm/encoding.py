@@ -82,7 +82,7 @@ class Encoder:
 
     def _at_once(self, words: Sequence[str]) -> pa.Array:
         """Each word's ids from one call, told apart by a separator, unless some word yields the separator's id."""
-        ids = self._ids("".join(f"{word} {_SEPARATOR} " for word in words))
+        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
         ends = np.flatnonzero(ids == self._separator[0])
         if len(ends) != len(words):
             return self._one_by_one(words)
@@ -111,6 +111,8 @@ class Encoder:
             return self._one_by_one(texts.to_pylist(), end)
         vocabulary, indices, offsets = words or split_words(texts)
         runs = pa.concat_arrays([self._recall(vocabulary), pa.array([end])])
+        # Arrow would otherwise keep the outgrown copies of what is remembered, long after the task has ended.
+        pa.default_memory_pool().release_unused()
         ids, bounds = as_ids(runs.take(np.insert(indices, offsets[1:], len(vocabulary))))
         return as_binary(ids, bounds[offsets + np.arange(len(offsets))])
 

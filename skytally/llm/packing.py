@@ -45,7 +45,7 @@ _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "off
 def _routes(postings: Postings, n_docs: int) -> np.ndarray:
     routes = np.zeros(n_docs, np.uint64)
     for seed in range(_ROUTE_HASHES):
-        least = np.full(n_docs, np.iinfo(np.uint64).max)
+        least = np.full(n_docs, np.iinfo(np.uint64).max, np.uint64)
         np.minimum.at(least, postings.doc, mixed(postings.hashes, seed)[postings.term])
         routes = routes << _ROUTE_HASH_BITS | least % 2**_ROUTE_HASH_BITS
     return routes.astype(np.int64)
