@@ -8,7 +8,8 @@ prefix. A candidate must do so under each of several orders, and only what passe
    no partner, which settles most of a corpus. Exact copies among the others are reduced to one text.
 2. Shingles are counted, and every order puts rare ones first, so that common passages stay out of prefixes.
 3. All holders of a prefix token under the first order join the *family* of the least of them. Each candidate
-   pair then lies within some family, and a set travels once per family instead of once per pair.
+   pair then lies within some family, and a set travels once per family instead of once per pair. A holder stays
+   out if too many shingles precede the token, so pages that share a template but differ too much never meet.
 4. Families are cut into tiles of a bounded size, in which the filters are intersected and candidates verified.
    A large family is first linked within its blocks. Only the members which that leaves outside its largest
    component are then held against all blocks, so a great group of near copies costs no more than its size.
@@ -78,15 +79,24 @@ def _token_sets(shingles: DataFrame, similarity: Similarity) -> DataFrame:
     return sets.where(length > 0).withColumn("prefix", F.slice("tokens", 1, length))
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """`family`, `doc_id` and `weight` for each family that a document belongs to."""
-    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
-    entries = sets.select("doc_id", weight, F.explode("prefix").alias("token"))
-    holders = entries.groupBy("token").agg(F.min("doc_id").alias("family"), F.count("*").alias("count"))
+def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """`family`, `doc_id` and `weight` for each family that a document belongs to, and its least `place` there.
+
+    A token's place is the number of shingles before it. Those before the first token that two sets share count
+    towards their union alone (the positional filter of Xiao et al., 2008), so the earliest place that a token has
+    in any set bounds the similarity of every pair that begins with it.
+    """
+    placed = sets.selectExpr("doc_id", "size", "size - size(tokens) AS own", "posexplode(prefix) AS (turn, token)")
+    entries = placed.selectExpr("doc_id", "size", "token", "own + turn AS place")
+    holders = entries.groupBy("token").agg(
+        F.min("doc_id").alias("family"), F.min("place").alias("earliest"), F.count("*").alias("count")
+    )
     shared = store(holders.where("count > 1"), "prefix-tokens")
     census = shared.where(F.col("count") > _NEVER_HOT)
     joined = salted_join(entries, shared, ["token"], "inner", ["doc_id"], census=census, weight="count")
-    return joined.select("family", "doc_id", "weight").distinct()
+    hopeful = joined.where(similarity.reached_sql(shared="size - place", union="bigint(size) + earliest"))
+    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+    return hopeful.groupBy("family", "doc_id", weight).agg(F.min("place").alias("place"))
 
 
 def _block_count(block_tokens: int) -> Column:
@@ -98,10 +108,16 @@ def _block(blocks: str, deal: Column) -> Column:
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
-    """Tiles of one block each. A large family is dealt out in two ways, so that the links of its blocks chain up."""
+    """Tiles of one block each. A large family is dealt out in two ways, so that the links of its blocks chain up.
+
+    Its `hub`, the member that adds least to what they share, may be the only partner of all others, and so is in
+    every block of the first deal.
+    """
     dealt = members.withColumn("row", F.explode(positions(F.least("blocks", F.lit(2)))))
+    everywhere, own = positions(F.col("blocks")), F.array(_block("blocks", F.col("row")))
+    columns = F.when(F.expr("doc_id = hub AND row = 0"), everywhere).otherwise(own)
     roles = {"component": F.col("doc_id"), "probes": F.lit(True), "indexed": F.lit(True)}
-    return dealt.withColumns({"column": _block("blocks", F.col("row")), **roles})
+    return dealt.withColumn("column", F.explode(columns)).withColumns(roles)
 
 
 def _across_blocks(members: DataFrame, labels: DataFrame, block_tokens: int) -> DataFrame:
@@ -133,8 +149,9 @@ def _labels(links: DataFrame) -> DataFrame:
 
 def _components(sets: DataFrame, similarity: Similarity, block_tokens: int) -> tuple[DataFrame, DataFrame]:
     """A `component` label for each `doc_id` of the stored sets that has a link, and those links."""
-    families = store(_families(sets), "families")
-    sizes = families.groupBy("family").agg(_block_count(block_tokens).alias("blocks"))
+    families = store(_families(sets, similarity), "families")
+    hub = F.min(F.struct("place", "weight", "doc_id"))["doc_id"].alias("hub")
+    sizes = families.groupBy("family").agg(_block_count(block_tokens).alias("blocks"), hub)
     members = lookup_join(families, sizes.where("blocks > 1"), ["family"], "left", ["doc_id"]).fillna({"blocks": 1})
     links = _link(_own_blocks(members), sets, similarity)
     labels, large = _labels(links), members.where("blocks > 1")

@@ -29,6 +29,10 @@ class Similarity(NamedTuple):
         """Whether sets of these sizes link if they have `shared` shingles in common."""
         return self.threshold.denominator * shared >= self.threshold.numerator * (size + other_size - shared)
 
+    def reached_sql(self, shared: str, union: str) -> str:
+        """SQL for whether `shared` shingles of `union` are enough to link."""
+        return f"{self.threshold.denominator}L * ({shared}) >= {self.threshold.numerator}L * ({union})"
+
     def slack(self, size: int) -> int:
         """How many of a set's shingles a partner may lack. One more make its prefix under any order."""
         return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.denominator

@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from skytally.llm import queries, sql
+from skytally.llm import jaccard, queries, sql
 from skytally.llm.jaccard import jaccard_join
 from skytally.llm.shingles import Similarity, spanning_links
 from tests.compare import assert_matches_sql, assert_rows
@@ -48,6 +48,22 @@ def test_large_groups_at_the_threshold_lose_no_link_between_their_blocks(spark,
     assert links.count() < 3 * len(texts)
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_pages_of_one_template_just_below_the_threshold_are_not_paired_up(spark, monkeypatch, with_bare_template):
+    template, shipped, link = prose(8, 104), [], jaccard._link
+
+    def counting_link(tiles, *others):
+        shipped.append(tiles.count())
+        return link(tiles, *others)
+
+    monkeypatch.setattr(jaccard, "_link", counting_link)
+    texts = [f"{template} {prose(200 + seed, 15 + seed % 10)}" for seed in range(120)] + [template] * with_bare_template
+    expected = all_pairs(dict(enumerate(texts)), 5, 80)
+    assert len({component for *_, component in expected}) == (1 if with_bare_template else len(texts))
+    assert_rows(jaccard_join(documents(spark, enumerate(texts)), block_tokens=1500).groups, expected)
+    assert sum(shipped) <= (3 * len(texts) if with_bare_template else 0)
+
+
 @pytest.mark.parametrize(("width", "percent", "orders"), [(1, 50, 4), (2, 100, 1)])
 def test_small_vocabularies_with_many_ties(spark, width, percent, orders):
     texts = {seed - 20: prose(seed, 1 + seed % 7, vocabulary=40 // width**3) for seed in range(80)}
