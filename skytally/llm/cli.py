@@ -67,10 +67,12 @@ def dedupe_lines(spark: SparkSession, args: Namespace) -> None:
     *_FILES,
     option("--width", "the words of a shingle (default %(default)s)", type=int, default=5),
     option("--threshold", "the least Jaccard similarity (default %(default)s)", type=float, default=0.8),
+    option("--every-link", "list and count all links, not just enough to connect the groups", action="store_true"),
 )
 def near_duplicates(spark: SparkSession, args: Namespace) -> None:
     """Write each document's group, and the links that connect the groups, to the subfolders groups and links."""
-    for name, rows in jaccard_join(_documents(spark, args), args.width, args.threshold)._asdict().items():
+    found = jaccard_join(_documents(spark, args), args.width, args.threshold, every_link=args.every_link)
+    for name, rows in found._asdict().items():
         rows.write.parquet(f"{args.output}/{name}")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from skytally.llm.arrays import positions
 from skytally.llm.documents import one_per_id
-from skytally.llm.shingles import HASH_BITS, LINK, Similarity, postings, spanning_links
+from skytally.llm.shingles import HASH_BITS, LINK, Similarity, postings, tile_links
 from skytally.operators.components import connected_components
 from skytally.operators.skew import broadcast_if_small, lookup_join, salted_join
 from skytally.sources.scratch import store
@@ -44,6 +44,7 @@ class NearDuplicates(NamedTuple):
 
     `groups` has per document `doc_id`, `n_shingles` and `component_id`, the least id that links lead to, its own
     included. `links` (`a` < `b`, `jaccard`) are the evidence: verified pairs, enough of them to connect every group.
+    The least id of a text stands for its exact copies, each of which has just one row in `links`, with that id.
     """
 
     groups: DataFrame
@@ -137,38 +138,66 @@ def _across_blocks(members: DataFrame, labels: DataFrame, block_tokens: int) ->
     return tiles.withColumn("indexed", ~F.col("probes"))
 
 
-def _link(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Tiles that hold each block of a family against itself and against each later one."""
+    own, other = _block("blocks", F.lit(0)), F.col("other")
+    places = {"row": F.least(own, other), "column": F.greatest(own, other)}
+    roles = {"component": F.col("doc_id"), "probes": own <= other, "indexed": own >= other}
+    return members.withColumn("other", F.explode(positions(F.col("blocks")))).withColumns(places | roles)
+
+
+def _link(tiles: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool = False) -> DataFrame:
     places = tiles.select("family", "row", "column", "doc_id", "component", "probes", "indexed")
     filled = places.join(sets.drop("prefix"), "doc_id").groupBy("family", "row", "column")
-    return store(filled.applyInArrow(lambda tile: spanning_links(tile, similarity), from_arrow_type(LINK)), "links")
+    found = filled.applyInArrow(lambda tile: tile_links(tile, similarity, every_link), from_arrow_type(LINK))
+    return store(found, "links")
 
 
 def _labels(links: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("node", "doc_id")
 
 
-def _components(sets: DataFrame, similarity: Similarity, block_tokens: int) -> tuple[DataFrame, DataFrame]:
+def _link_counts(firsts: DataFrame, links: DataFrame) -> DataFrame:
+    """Per `doc_id` that stands for a text, the `n_links` of each copy: its fellows and the copies of linked texts."""
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (doc_id, partner)")
+    repeated = firsts.where("copies > 1").selectExpr("doc_id AS partner", "copies")
+    partners = lookup_join(ends, repeated, ["partner"], "left", ["doc_id"]).selectExpr("doc_id", "coalesce(copies, 1)")
+    counts = firsts.selectExpr("doc_id", "copies - 1 AS n_links").union(partners)
+    return counts.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+
+
+def _components(
+    sets: DataFrame, similarity: Similarity, block_tokens: int, every_link: bool
+) -> tuple[DataFrame, DataFrame]:
     """A `component` label for each `doc_id` of the stored sets that has a link, and those links."""
     families = store(_families(sets, similarity), "families")
     hub = F.min(F.struct("place", "weight", "doc_id"))["doc_id"].alias("hub")
     sizes = families.groupBy("family").agg(_block_count(block_tokens).alias("blocks"), hub)
     members = lookup_join(families, sizes.where("blocks > 1"), ["family"], "left", ["doc_id"]).fillna({"blocks": 1})
-    links = _link(_own_blocks(members), sets, similarity)
+    links = _link(_block_pairs(members) if every_link else _own_blocks(members), sets, similarity, every_link)
     labels, large = _labels(links), members.where("blocks > 1")
-    if large.isEmpty():
+    if every_link or large.isEmpty():
         return labels, links
     more = _link(_across_blocks(large, labels, block_tokens), sets, similarity)
     return labels if more.isEmpty() else _labels(links.union(more)), links.union(more)
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, orders: int = 3, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    orders: int = 3,
+    block_tokens: int = BLOCK_TOKENS,
+    every_link: bool = False,
 ) -> NearDuplicates:
     """Group the documents that chains of similar texts connect.
 
     Words are split at ASCII white space, with A to Z in lower case. Two documents link if the Jaccard similarity
     of their distinct `width`-word shingles is at least `threshold`, in exact arithmetic, so a tie links. Shingles
-    are compared by their hashes. Neither the number of `orders` nor `block_tokens` changes the result.
+    are compared by their hashes. Neither the number of `orders` nor `block_tokens` changes the groups.
+
+    With `every_link`, `links` holds each link between different texts, and `groups` gains `n_links`, the number of
+    documents that one links with, copies included. The cost then grows with the square of a group of near copies.
 
     A text of fewer than `width` words is one shingle. One without words, or null, has none and links with nothing.
     Rows that share an id are one document with the greatest of their texts, rows with a null id are left out, and
@@ -180,17 +209,24 @@ def jaccard_join(
     texts = one_per_id(docs)
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     everyone = store(digests.join(_loners(texts, similarity), "doc_id", "left"), "loners")
-    firsts = store(everyone.where("size IS NULL").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "texts")
+    alike = everyone.where("size IS NULL").groupBy("digest")
+    firsts = store(alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "texts")
     suspects = texts.join(broadcast_if_small(firsts.select("doc_id")), "doc_id", "left_semi")
     shingles = store(_postings(suspects, width), "shingles")
-    labels, links = _components(store(_token_sets(shingles, similarity), "sets"), similarity, block_tokens)
+    labels, links = _components(store(_token_sets(shingles, similarity), "sets"), similarity, block_tokens, every_link)
+    links, counts = links.distinct(), ["n_links"] if every_link else []
     least = labels.groupBy("component").agg(F.min("doc_id").alias("least"))
     linked = lookup_join(labels, least, ["component"], "inner", ["doc_id"])
     by_text = firsts.join(shingles.select("doc_id", "size").distinct(), "doc_id").join(linked, "doc_id", "left")
-    outcomes = by_text.selectExpr("digest", "size AS shared_size", "doc_id AS first", "least")
+    if every_link:
+        by_text = by_text.join(_link_counts(firsts, links), "doc_id")
+    outcomes = by_text.selectExpr("digest", "size AS shared_size", "doc_id AS first", "least", *counts)
     placed = lookup_join(everyone, outcomes, ["digest"], "left", ["doc_id"])
     groups = placed.selectExpr(
-        "doc_id", "bigint(coalesce(size, shared_size, 0)) AS n_shingles", "least(least, first, doc_id) AS component_id"
+        "doc_id",
+        "bigint(coalesce(size, shared_size, 0)) AS n_shingles",
+        "least(least, first, doc_id) AS component_id",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
     )
     copies = placed.where("first < doc_id").select("first", "doc_id", F.lit(1.0))
-    return NearDuplicates(groups, links.distinct().union(copies))
+    return NearDuplicates(groups, links.union(copies))

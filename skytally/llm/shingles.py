@@ -105,12 +105,12 @@ def _as_bits(sets: list[np.ndarray]) -> list[int]:
     return packed
 
 
-def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def tile_links(tile: pa.Table, similarity: Similarity, every_link: bool = False) -> pa.Table:
     """Enough verified links (`a`, `b`, `jaccard`) to connect all members of a tile that its links connect.
 
     Each member that `probes` is held against the earlier ones that are `indexed`. A candidate has to share a
     prefix token under every order, and is verified only while it lies in another `component`, so a tile of near
-    copies costs one verification per member.
+    copies costs one verification per member. For `every_link`, components are not merged.
     """
     tile = tile.sort_by([("indexed", "descending"), ("doc_id", "ascending")])
     ids, sizes, components, probes, indexed = (
@@ -139,6 +139,8 @@ def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
             shared = (bits[one] & bits[other]).bit_count()
             if similarity.holds(shared, sizes[one], sizes[other]):
                 links.append((*sorted([ids[one], ids[other]]), shared / (sizes[one] + sizes[other] - shared)))
+                if every_link:
+                    continue
                 smaller, own = sorted([own, root(components[other])], key=lambda c: members[c].bit_count())
                 parents[smaller] = own
                 members[own] |= members.pop(smaller)

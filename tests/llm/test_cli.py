@@ -34,6 +34,7 @@ def run(spark, tmp_path, monkeypatch):
         ("quality", "", "n_words = 10"),
         ("dedupe-lines --min-sites 2 --keep-first", "", "(text = '') = (doc_id = 2)"),
         ("near-duplicates", "groups", "component_id = 1"),
+        ("near-duplicates --every-link", "groups", "n_links = 1"),
         ("contamination --benchmark {folder}/docs", "", "contaminated"),
         ("licenses", "", "licenses[0] = 'all-rights-reserved'"),
         ("pack --tokenizer {vocabulary} --end-id 2 --pad-id 0 --window 32", "", "length(ids) = 128"),

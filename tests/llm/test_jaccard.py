@@ -9,16 +9,18 @@ import pytest
 
 from skytally.llm import jaccard, queries, sql
 from skytally.llm.jaccard import jaccard_join
-from skytally.llm.shingles import Similarity, spanning_links
+from skytally.llm.shingles import Similarity, tile_links
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, stored_texts, with_clashing_columns
 
 
+def shingle_set(text: str | None, width: int) -> set[tuple[bytes, ...]]:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+
+
 def all_pairs(texts: dict[int, str | None], width: int, percent: int) -> list[tuple[int, int, int]]:
-    sets = {}
-    for doc_id, text in texts.items():
-        words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+    sets = {doc_id: shingle_set(text, width) for doc_id, text in texts.items()}
     groups = {doc_id: {doc_id} for doc_id in texts}
     for a, b in combinations(texts, 2):
         small, large = sorted([len(sets[a]), len(sets[b])])
@@ -83,6 +85,22 @@ def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     assert_rows(links.where("a != 10"), [(3, 4, 1.0), (50, 51, 0.85)])
 
 
+def test_every_link_is_listed_and_counted(spark):
+    base, chain = prose(9, 70), prose(10, 200).split()
+    texts = [edited(base, seed, 1 + seed % 2) for seed in range(40)] + [base.upper(), prose(11, 30), None, "", ""]
+    texts += [" ".join(chain[at : at + 100]) for at in range(0, 100, 5)] + [base] * 3 + [prose(12, 30)] * 2
+    random.Random(13).shuffle(texts)
+    sets = [shingle_set(text, 5) for text in texts]
+    overlaps = ((a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
+    pairs = [(a, b, shared / union) for a, b, shared, union in overlaps if shared and 5 * shared >= 4 * union]
+    firsts = [texts.index(text) for text in texts]
+    groups, links = jaccard_join(documents(spark, enumerate(texts)), block_tokens=1500, every_link=True)
+    assert_rows(links, [(a, b, share) for a, b, share in pairs if firsts[a] == a and firsts[b] in (a, b)])
+    expected = all_pairs(dict(enumerate(texts)), 5, 80)
+    assert_rows(groups, [(*row, sum(row[0] in pair[:2] for pair in pairs)) for row in expected])
+    assert len(pairs) > 2 * len(texts)
+
+
 def test_no_rows(spark):
     assert all(part.isEmpty() for part in jaccard_join(documents(spark, [])))
 
@@ -100,7 +118,7 @@ def verifications(sets: list[list[int]], orders: int) -> int:
     members = {"doc_id": ids, "size": [len(one) for one in sets], "tokens": [sorted(one) for one in sets]}
     Counting.verified = 0
     tile = pa.table(members | {"component": ids, "probes": flags, "indexed": flags})
-    spanning_links(tile, Counting(5, Fraction(4, 5), orders))
+    tile_links(tile, Counting(5, Fraction(4, 5), orders))
     return Counting.verified
 
 
