@@ -6,6 +6,8 @@ built once per Python worker, and no text is shuffled.
 
 Overlapping windows as patterns would store every word ten times. So an item is entered in consecutive pieces of
 half a window, of which every window holds a whole one, and each match is extended word by word along the item.
+Around a piece that many items share, such as "which of the following is", whole windows are looked up instead, so
+that a match costs the same however many they are.
 """
 
 import re
@@ -28,6 +30,9 @@ WINDOW = 10
 # The benchmark text that one automaton takes. It needs about 60 times as much memory in each Python worker.
 AUTOMATON_BYTES = 8 << 20
 
+# A match is extended along at most this many items.
+_CROWD = 16
+
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _LOWER_CASE_OR_SPACE = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
@@ -35,6 +40,9 @@ _LOWER_CASE_OR_SPACE = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte i
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
 _SCAN = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))])
 
+# Where a piece lies: the number of its item, its first word there and its length.
+_Place = tuple[int | None, int, int]
+
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_LOWER_CASE_OR_SPACE).split()
@@ -56,22 +64,45 @@ class _Scanner:
 
     def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int):
         self._window, self._items = window, [(item_id, _words(text)) for item_id, text in items]
-        places: dict[str, list[tuple[int, int, int]]] = {}
+        places: dict[str, list[_Place]] = {}
         for item, (_, words) in enumerate(self._items):
             length = (window + 1) // 2 if len(words) > window else len(words)
             for first in range(0, len(words) - length + 1, length) if words else ():
                 places.setdefault(_spelt(words[first : first + length]), []).append((item, first, length))
         self._automaton = ahocorasick.Automaton()
+        self._crowded_windows: dict[bytes, list[str | None]] = {}
         for piece, found_at in places.items():
-            self._automaton.add_word(piece, found_at)
+            self._automaton.add_word(piece, self._thinned(found_at) if len(found_at) > _CROWD else found_at)
         self._automaton.make_automaton()
 
+    def _windows_around(self, words: list[bytes], first: int, length: int) -> Iterator[tuple[int, bytes]]:
+        """The start and the words of each window that holds the `length` words from `first` on."""
+        for start in range(max(first + length - self._window, 0), min(first, len(words) - self._window) + 1):
+            yield start, b" ".join(words[start : start + self._window])
+
+    def _thinned(self, places: list[_Place]) -> list[_Place]:
+        """Enter the windows around a crowded piece. One place without an item stands for all that need extending."""
+        whole_items = []
+        for item, first, length in places:
+            item_id, words = self._items[item]
+            if length == len(words):
+                whole_items.append((item, first, length))
+            else:
+                for _, window in self._windows_around(words, first, length):
+                    self._crowded_windows.setdefault(window, []).append(item_id)
+        return [*whole_items, (None, 0, length)]
+
     def _hits(self, words: list[bytes]) -> Iterator[tuple[int, int, str | None]]:
         """Stretches of words, each with an item of which it holds a window. Together they cover all occurrences."""
         normalised, end, counted_to = _spelt(words), 0, 0
         for last_space, places in self._automaton.iter(normalised) if len(self._automaton) else ():
             end, counted_to = end + normalised.count(" ", counted_to, last_space), last_space
             for item, at, length in places:
+                if item is None:
+                    for start, window in self._windows_around(words, end - length, length):
+                        holders = self._crowded_windows.get(window, ())
+                        yield from ((start, start + self._window, item_id) for item_id in holders)
+                    continue
                 item_id, theirs = self._items[item]
                 first, lacking = end - length, min(self._window, len(theirs)) - length
                 ours_before, theirs_before = words[max(first - lacking, 0) : first], theirs[max(at - lacking, 0) : at]

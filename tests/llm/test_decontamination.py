@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skytally.llm import queries
+from skytally.llm import decontamination, queries
 from skytally.llm.decontamination import AUTOMATON_BYTES, _Scanner, find_contamination
 from tests.compare import assert_rows, plan_of
 from tests.llm.texts import (
@@ -62,6 +62,17 @@ def test_pieces_find_every_window_of_any_length(text, items, window):
     assert scanner.scan(text.encode()) == (n_words, ids, spans)
 
 
+def test_an_opening_that_many_questions_share_is_not_extended_along_each(monkeypatch):
+    opening, extensions, agreeing = "Which of the following is", [], decontamination._agreeing
+    monkeypatch.setattr(decontamination, "_agreeing", lambda *sides: extensions.append(sides) or agreeing(*sides))
+    items = [(str(seed), f"{opening} {prose(seed, 12)}") for seed in range(2000)] + [("short", opening)]
+    text = f"{opening} unclear? " * 50 + f"{opening} {prose(7, 5)}. {opening} {prose(8, 4)}"
+    ((n_words, _, ids, spans),) = searched([text], items, 10)
+    scanner = _Scanner([(item_id, item.encode()) for item_id, item in items], 10)
+    assert scanner.scan(text.encode()) == (n_words, ids, spans) and ids == ["7", "short"]
+    assert len(extensions) < n_words
+
+
 def test_the_query_agrees_with_the_search(spark, sample_dir):
     texts, items = stored_texts(sample_dir), [tuple(row.values()) for row in stored_rows(sample_dir, "benchmark")]
     expected = [
