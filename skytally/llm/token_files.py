@@ -1,7 +1,7 @@
 """Writing a corpus as bit-packed token ids in order of `doc_id`, and reading it back.
 
-    target/part-00000-<attempt>.tokens    one file per range of ids; see `token_format`
-    target/manifest/                      Parquet: the files that count, and where each starts in the corpus
+    target/part-00000-0000-<attempt>.tokens    one file per range of ids; see `token_format`
+    target/manifest/                           Parquet: the files that count, and where each starts in the corpus
 
 Every attempt of a task writes a file of its own, and the manifest, which is written last, names only those of
 the attempts that Spark accepted. A lost executor therefore leaves at most a stray file that nobody reads.
@@ -28,6 +28,9 @@ from skytally.operators.ordering import running_totals
 from skytally.sources import files
 from skytally.sources.scratch import store
 
+FILE_BYTES = 256 << 20
+
+_INDEX_ENTRY_BYTES = 16
 _FILE_COLUMNS = ("file", "first_doc_id", "last_doc_id", "n_docs", "n_tokens")
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _IDS_AT_ONCE = 1 << 20
@@ -37,16 +40,19 @@ def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(f"{folder}/{name}", safe=":/@"))
 
 
-def write_token_files(docs: DataFrame, target: str, tokenizer: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, target: str, tokenizer: str, end_id: int, file_bytes: int = FILE_BYTES) -> None:
     """Encode every text with the vocabulary file `tokenizer`, append `end_id`, and write the ids to `target`.
 
-    Each id takes the fewest bits that hold the whole vocabulary and `end_id`. There is one file per shuffle
-    partition at most. A target that holds a finished corpus is refused; after a failed run it can be used again.
+    Each id takes the fewest bits that hold the whole vocabulary and `end_id`. A task begins a new file once one
+    has reached `file_bytes`, which bounds the index that a writer or a reader holds in memory. A target that holds
+    a finished corpus is refused; after a failed run it can be used again.
 
     A null or empty text is just `end_id`, and a long one is never cut. Rows that share an id are one document with
     the greatest of their texts, rows with a null id are left out, and other columns are ignored. No rows give an
     empty manifest.
     """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be positive")
     spark = docs.sparkSession
     folder = files.qualified(spark, target)
     if files.exists(spark, f"{folder}/manifest"):
@@ -54,19 +60,24 @@ def write_token_files(docs: DataFrame, target: str, tokenizer: str, end_id: int)
     bits = max(Encoder(read_definition(tokenizer)).greatest_id(), end_id, 1).bit_length()
     encoder = shared_encoder(spark, tokenizer)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = slices(batches, _TEXT_BYTES_AT_ONCE)
-        if (first := next(parts, None)) is None:
-            return
-        name = f"part-{TaskContext.get().partitionId():05d}-{uuid4().hex}.tokens"
+    def write_file(number: int, parts: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}-{uuid4().hex}.tokens"
         file_system, path = _locate(folder, name)
         file_system.create_dir(path.rpartition("/")[0])
         with file_system.open_output_stream(path) as stream:
-            writer = TokenWriter(stream, bits)
-            for part in chain([first], parts):
-                writer.add(part["doc_id"].to_numpy(), *as_ids(encoder().encode(part["text"], end_id)))
+            writer, room = TokenWriter(stream, bits), file_bytes
+            while room > 0 and (part := next(parts, None)) is not None:
+                ids, starts = as_ids(encoder().encode(part["text"], end_id))
+                writer.add(part["doc_id"].to_numpy(), ids, starts)
+                room -= len(ids) * bits // 8 + part.num_rows * _INDEX_ENTRY_BYTES
             summary = writer.finish()
-        yield pa.record_batch([[value] for value in (name, *summary)], _FILE_COLUMNS)
+        return pa.record_batch([[value] for value in (name, *summary)], _FILE_COLUMNS)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A file runs over its size by its last part, so parts are kept well below that size.
+        parts = slices(batches, min(_TEXT_BYTES_AT_ONCE, file_bytes // 8 + 1))
+        for number, first in enumerate(parts):
+            yield write_file(number, chain([first], parts))
 
     ordered = one_per_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     columns = ", ".join(f"{name} {'string' if name == 'file' else 'bigint'}" for name in _FILE_COLUMNS)

@@ -17,6 +17,7 @@ from skytally.llm import encoding, queries, token_format
 from skytally.llm.encoding import Encoder, read_definition, tokenizer_file
 from skytally.llm.token_files import read_document, read_manifest, read_token_files, write_token_files
 from skytally.llm.token_format import TokenReader, TokenWriter, pack, unpack
+from skytally.session import temporary_settings
 from tests.compare import assert_rows
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored_texts, with_clashing_columns
 
@@ -104,6 +105,16 @@ def test_odd_rows_over_many_files_beside_that_of_a_lost_attempt(spark, at_scale,
         write_token_files(docs, target, tokenizer_file(queries.VOCABULARY), 1)
 
 
+def test_one_task_writes_many_files_of_a_bounded_size(spark, tmp_path):
+    texts = {doc_id: prose(doc_id, doc_id % 20) for doc_id in range(300)}
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_files(documents(spark, texts.items()), str(tmp_path), tokenizer_file(queries.VOCABULARY), 1, 3000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("part-00000-*.tokens")]
+    assert len(sizes) > 4 and max(sizes) < 4500
+    assert_rows(read_token_files(spark, str(tmp_path)), laid_out(texts))
+    assert read_document(spark, str(tmp_path), 199).tobytes() == plain_ids([texts[199]], 1)[0]
+
+
 def test_tasks_that_die_while_writing_leave_a_whole_corpus(spark, at_scale, tmp_path, monkeypatch):
     def dying_once(writer, finish=TokenWriter.finish):
         assert TaskContext.get().attemptNumber() > 0
