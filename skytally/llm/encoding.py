@@ -5,14 +5,16 @@ Ids travel as bytes: little-endian unsigned 32-bit integers, one binary value pe
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import batched
+from itertools import batched, product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from skytally.llm.batches import Words, per_worker, split_words
 
@@ -25,6 +27,12 @@ _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's 12  3\tcafé ,\n\nword\v\f\rx ... . 's "
 _SEPARATOR = "~"
 
+# A plain word is made of Latin-1 letters, with at most one mark after them. The probe has every pair of neighbours.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+_PLAIN_PROBE = [*map("".join, product(_LETTERS, ["", *_MARKS])), *(letter.join(_LETTERS) for letter in _LETTERS)]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that the environment names."""
@@ -47,11 +55,16 @@ def as_ids(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, ID_TYPE, bounds[-1]), bounds
 
 
+def _ids_by(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
 class Encoder:
     """A tokenizer that neither pads nor truncates and adds no special tokens.
 
     If it drops white space and merges nothing across it, a text's ids are those of its words in turn. Each
-    distinct word is then encoded once and remembered, within a bound, which is several times faster.
+    distinct word is then encoded once and remembered, within a bound, which is several times faster. If it
+    also marks the ends of words and prepares plain words letter by letter, these go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -62,6 +75,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._separator = self._ids(_SEPARATOR)
         self._by_word = self._keeps_words_apart()
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        self._ends_word = self._word_endings()
+        self._spellings = {ord(char): " " * (char in _MARKS) + self._spelling(char) for char in _LETTERS + _MARKS}
+        self._by_model = self._spells_letter_by_letter()
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def greatest_id(self) -> int:
@@ -69,7 +87,7 @@ class Encoder:
         return max(self._tokenizer.get_vocab().values())
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        return _ids_by(self._tokenizer, text)
 
     def _keeps_words_apart(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -77,6 +95,25 @@ class Encoder:
         unspaced = all(token.content.split() == [token.content] for token in added)
         return unspaced and len(self._separator) == 1 and np.array_equal(apart, self._ids(_SPACING_PROBE))
 
+    def _word_endings(self) -> np.ndarray:
+        """For each id, whether the vocabulary marks it as the last of a word."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        marked[[token_id for token, token_id in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return marked
+
+    def _spelling(self, char: str) -> str:
+        """A character as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = char if normalizer is None else normalizer.normalize_str(char)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
+    def _spells_letter_by_letter(self) -> bool:
+        probe, added = " ".join(_PLAIN_PROBE), self._tokenizer.get_added_tokens_decoder().values()
+        if not self._ends_word.any() or any(set(token.content) <= set(_LETTERS + _MARKS) for token in added):
+            return False
+        return np.array_equal(_ids_by(self._model, probe.translate(self._spellings)), self._ids(probe))
+
     def _one_by_one(self, texts: Sequence[str], end: bytes = b"") -> pa.Array:
         return pa.array([self._ids(text).tobytes() + end for text in texts], pa.binary())
 
@@ -88,6 +125,13 @@ class Encoder:
             return self._one_by_one(words)
         return as_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
+    def _straight(self, words: Sequence[str]) -> pa.Array:
+        """The ids of plain words, without the tokenizer's patterns and without a separator."""
+        ids = _ids_by(self._model, " ".join(words).translate(self._spellings))
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        parts = np.cumsum([0, *(1 + (word[-1] in _MARKS) for word in words)])
+        return as_binary(ids, ends[parts]) if len(ends) == parts[-1] + 1 else self._at_once(words)
+
     def _recall(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of each of these distinct words."""
         if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
@@ -97,11 +141,15 @@ class Encoder:
         wanted = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = vocabulary.filter(places < 0).cast(pa.string())
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        new_ids = map(self._at_once, batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        self._known = pa.concat_arrays([self._known, new])
+        missing = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(vocabulary.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        goes_straight, known, known_ids = is_plain & self._by_model, [self._known], [self._known_ids]
+        for chosen, encode in ((goes_straight, self._straight), (~goes_straight, self._at_once)):
+            new = missing[chosen]
+            places[new] = sum(map(len, known)) + np.arange(len(new))
+            known.append(vocabulary.take(new).cast(pa.string()))
+            known_ids += map(encode, batched(known[-1].to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        self._known, self._known_ids = pa.concat_arrays(known), pa.concat_arrays(known_ids)
         return self._known_ids.take(places)
 
     def encode(self, texts: pa.Array, end_id: int, words: Words | None = None) -> pa.Array:

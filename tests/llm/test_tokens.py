@@ -49,6 +49,22 @@ def test_the_encoder_gives_the_ids_of_the_plain_tokenizer(name):
     agrees()
 
 
+@pytest.mark.parametrize("added", [[], ["the"], ["the."]])
+def test_words_of_letters_get_their_ids_on_the_short_way_too(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
+    tokenizer.add_tokens(added)
+    encoder = Encoder(tokenizer.to_str())
+    assert encoder._by_model == (not added)
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.text(encoding._LETTERS) | st.text("theTÉß'.,?×", max_size=6), max_size=20).map(" ".join))
+    def agrees(text):
+        found = np.frombuffer(encoder.encode(pa.array([text]), 7)[0].as_py(), "<u4")
+        assert found.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+
+    agrees()
+
+
 def test_the_encoder_may_forget_words(monkeypatch):
     monkeypatch.setattr(encoding, "_MEMORY_BYTES", 2000)
     encoder = Encoder(read_definition(tokenizer_file(queries.VOCABULARY)))
