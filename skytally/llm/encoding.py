@@ -24,6 +24,7 @@ ID_TYPE = np.dtype("<u4")
 
 _MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
+_PLAIN_WORDS_PER_CALL = 2048
 _SPACING_PROBE = " It's 12  3\tcafé ,\n\nword\v\f\rx ... . 's "
 _SEPARATOR = "~"
 
@@ -144,11 +145,12 @@ class Encoder:
         missing = np.flatnonzero(places < 0)
         is_plain = pc.match_substring_regex(vocabulary.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
         goes_straight, known, known_ids = is_plain & self._by_model, [self._known], [self._known_ids]
-        for chosen, encode in ((goes_straight, self._straight), (~goes_straight, self._at_once)):
+        ways = (goes_straight, self._straight, _PLAIN_WORDS_PER_CALL), (~goes_straight, self._at_once, _WORDS_PER_CALL)
+        for chosen, encode, per_call in ways:
             new = missing[chosen]
             places[new] = sum(map(len, known)) + np.arange(len(new))
             known.append(vocabulary.take(new).cast(pa.string()))
-            known_ids += map(encode, batched(known[-1].to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+            known_ids += map(encode, batched(known[-1].to_numpy(zero_copy_only=False), per_call))
         self._known, self._known_ids = pa.concat_arrays(known), pa.concat_arrays(known_ids)
         return self._known_ids.take(places)
 
