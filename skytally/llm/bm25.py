@@ -40,10 +40,12 @@ class Postings(NamedTuple):
 def postings_of(words: Words) -> Postings:
     """Terms are words in lower case, without the punctuation around them."""
     terms = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation).dictionary_encode()
-    pairs = (terms.indices.to_numpy().astype(np.int64) << 32)[words.indices]
+    doc_bits = len(words.offsets).bit_length()
+    pair_type = np.int32 if len(terms.dictionary) << doc_bits < 2**31 else np.int64
+    pairs = (terms.indices.to_numpy().astype(pair_type) << doc_bits).take(words.indices)
     pairs |= np.repeat(np.arange(len(words.offsets) - 1, dtype=np.int32), np.diff(words.offsets))
     pairs, counts = np.unique(pairs, return_counts=True)
-    term, doc = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+    term, doc = (pairs >> doc_bits).astype(np.int32), (pairs & (1 << doc_bits) - 1).astype(np.int32)
     return Postings(term, doc, counts.astype(np.float32), hashes_of(terms.dictionary))
 
 
