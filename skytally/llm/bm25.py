@@ -1,5 +1,6 @@
 """The BM25 inverted index of one shard of documents (Robertson and Zaragoza, 2009)."""
 
+import io
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -13,7 +14,14 @@ from skytally.llm.batches import Words, hashes_of, offsets_of, ranges
 FREQUENCY_SLOTS = 1 << 20
 
 _K1, _B = 1.2, 0.75
-_FIRST_QUERY_TERMS = 32
+
+# Weights are multiples of this, so their sums are exact and do not depend on the order of the terms in a shard.
+_WEIGHT_STEP = 2.0**-30
+
+# Following one posting costs about as much as this many cells of a matrix product.
+_POSTING_COST = 200
+_MATRIX_CELLS = 1 << 22
+_QUERIES_AT_ONCE = 64
 
 
 class CorpusStatistics(NamedTuple):
@@ -32,9 +40,19 @@ class Postings(NamedTuple):
     count: np.ndarray
     hashes: np.ndarray
 
-    def slots(self) -> np.ndarray:
-        """Each term's place among the corpus-wide frequencies."""
-        return (self.hashes % FREQUENCY_SLOTS).astype(np.int64)
+
+class Queries(NamedTuple):
+    """The terms of query i are `hashes[terms[starts[i]:starts[i + 1]]]`. `hashes` rise, and each has its `askers`."""
+
+    hashes: np.ndarray
+    terms: np.ndarray
+    askers: np.ndarray
+    starts: np.ndarray
+
+
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """Each term's place among the corpus-wide frequencies."""
+    return (hashes % FREQUENCY_SLOTS).astype(np.int64)
 
 
 def postings_of(words: Words) -> Postings:
@@ -49,40 +67,90 @@ def postings_of(words: Words) -> Postings:
     return Postings(term, doc, counts.astype(np.float32), hashes_of(terms.dictionary))
 
 
-class Index:
-    """Finds, for a document of the shard, the others that are most like it."""
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
 
-    def __init__(self, words: Words, corpus: CorpusStatistics):
-        postings, lengths = postings_of(words), np.diff(words.offsets)
-        holders = np.bincount(postings.term, minlength=len(postings.hashes))
-        # A term that no other document of the shard holds can find no neighbour.
-        holders[holders == 1] = 0
-        shared = np.flatnonzero(holders[postings.term])
-        self._term, self._doc, count = postings.term[shared], postings.doc[shared], postings.count[shared]
-        self._holders, self._term_starts = holders, offsets_of(holders)
-        frequency = np.minimum(corpus.frequencies[postings.slots()], corpus.n_docs)
-        idf = np.log1p((corpus.n_docs - frequency + 0.5) / (frequency + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths / (corpus.mean_words or 1))
-        self._weight = idf[self._term] * count * (_K1 + 1) / (count + damping[self._doc])
-        self._by_doc = np.sort(self._doc.astype(np.int64) << 32 | np.arange(len(shared))).astype(np.int32)
-        self._doc_starts = offsets_of(np.bincount(self._doc, minlength=len(lengths)))
 
-    def _scores(self, terms: np.ndarray) -> np.ndarray:
-        postings = ranges(self._term_starts[terms], self._holders[terms])
-        return np.bincount(self._doc[postings], self._weight[postings], len(self._doc_starts) - 1)
+class Index(NamedTuple):
+    """A shard's documents and terms, and term by term the `doc` and `count` of each of its `holders`."""
+
+    doc_ids: np.ndarray
+    n_words: np.ndarray
+    hashes: np.ndarray
+    holders: np.ndarray
+    doc: np.ndarray
+    count: np.ndarray
+
+    @classmethod
+    def of(cls, doc_ids: np.ndarray, words: Words) -> "Index":
+        """The index of the documents with these ids and words."""
+        term, doc, count, hashes = postings_of(words)
+        holders = np.bincount(term, minlength=len(hashes))
+        return cls(doc_ids, np.diff(words.offsets), hashes, *map(_narrow, (holders, doc, count)))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "Index":
+        """The opposite of `to_bytes`."""
+        stream = io.BytesIO(stored)
+        return cls(*(np.load(stream) for _ in cls._fields))
+
+    def to_bytes(self) -> bytes:
+        """The index as one binary value."""
+        stream = io.BytesIO()
+        for array in self:
+            np.save(stream, array)
+        return stream.getvalue()
+
+    def terms_of(self, doc_ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of these documents that lies in the shard, with the hashes of all of its terms."""
+        wanted = np.isin(self.doc_ids, doc_ids)
+        own = np.flatnonzero(wanted[self.doc])
+        hashes, docs = self.hashes[np.searchsorted(offsets_of(self.holders), own, "right") - 1], self.doc[own]
+        for doc in np.flatnonzero(wanted).tolist():
+            yield int(self.doc_ids[doc]), hashes[docs == doc]
+
+    def _weights(self, corpus: CorpusStatistics, term: np.ndarray, doc: np.ndarray, count: np.ndarray) -> np.ndarray:
+        frequency = np.minimum(corpus.frequencies[slots_of(self.hashes)].astype(np.float64), corpus.n_docs)
+        idf = np.log1p((corpus.n_docs - frequency + 0.5) / (frequency + 0.5))
+        damping = _K1 * (1 - _B + _B * self.n_words / (corpus.mean_words or 1))
+        return np.ceil(idf[term] * count * ((_K1 + 1) / _WEIGHT_STEP) / (count + damping[doc])) * _WEIGHT_STEP
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
-        """The `unused` documents that share a term with `seed`, and their scores. The caller marks each as used.
+    def scores(
+        self, queries: Queries, corpus: CorpusStatistics, candidates: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of the queries, each with a matrix of their scores, by all terms, for the marked `candidates`.
 
-        The query is the seed's weightiest terms, whose posting lists are short, and hits come best first. When
-        they run out, the query is widened until it has all of the seed's terms.
+        Terms that many queries and candidates share go through a matrix product, and the others through their
+        posting lists. Both give the same sums.
         """
-        own = self._by_doc[self._doc_starts[seed] : self._doc_starts[seed + 1]]
-        terms = self._term[own[np.argsort(-self._weight[own], kind="stable")]]
-        asked, width = 0, _FIRST_QUERY_TERMS
-        while asked < len(terms):
-            scores = self._scores(terms[asked:width]) * unused
-            while scores[best := int(scores.argmax())] > 0:
-                yield best, float(scores[best])
-                scores[best] = 0
-            asked, width = width, 4 * width
+        n_terms, n_queries, width = len(self.hashes), len(queries.starts) - 1, int(candidates.sum())
+        at = np.searchsorted(queries.hashes, self.hashes)
+        asked = at < len(queries.hashes)
+        asked[asked] = queries.hashes[at[asked]] == self.hashes[asked]
+        # The terms that the shard lacks become one more term, which has no postings.
+        own = np.full(len(queries.hashes), n_terms, np.int32)
+        own[at[asked]] = np.flatnonzero(asked)
+        live = np.flatnonzero(np.repeat(asked, self.holders) & candidates[self.doc])
+        term, doc = np.repeat(np.arange(n_terms), self.holders)[live], self.doc[live].astype(np.int64)
+        weight, column = self._weights(corpus, term, doc, self.count[live]), (np.cumsum(candidates) - 1)[doc]
+        holders = np.bincount(term, minlength=n_terms + 1)
+        term_starts, visits = offsets_of(holders), queries.askers * holders[own]
+        common = np.flatnonzero(visits * _POSTING_COST > n_queries * width)
+        common = own[common[np.argsort(-visits[common])[: _MATRIX_CELLS // max(width, _QUERIES_AT_ONCE)]]]
+        line = np.full(n_terms + 1, len(common), np.int32)
+        line[common] = np.arange(len(common))
+        matrix, postings = np.zeros((len(common) + 1, width)), ranges(term_starts[common], holders[common])
+        matrix[line[term[postings]], column[postings]] = weight[postings]
+        holders[common] = 0
+        for first in range(0, n_queries, _QUERIES_AT_ONCE):
+            starts = queries.starts[first : first + _QUERIES_AT_ONCE + 1]
+            height, terms = len(starts) - 1, own.take(queries.terms[starts[0] : starts[-1]]).astype(np.int64)
+            row, lengths = np.repeat(np.arange(height), np.diff(starts)), holders[terms]
+            asks = np.zeros((height, len(matrix)))
+            asks[row, line[terms]] = 1
+            scores, listed = asks @ matrix, np.flatnonzero(lengths)
+            postings = ranges(term_starts[terms[listed]], lengths[listed])
+            cells = np.repeat(row[listed] * width, lengths[listed])
+            cells += column[postings]
+            np.add.at(scores.reshape(-1), cells, weight[postings])
+            yield slice(first, first + height), scores

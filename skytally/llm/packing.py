@@ -2,74 +2,92 @@
 
 A seed document opens a window, a BM25 index returns its best unused neighbours, and those fill the window
 greedily (Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization", 2023).
-The neighbour that overflows is cut, and its rest is the seed of the next window, so only the last window of a
-shard needs padding.
+The neighbour that overflows is cut, and its rest is the seed of the next window of the same *chain*.
 
-The index is sharded by document. A first pass counts terms over the whole corpus and gives each document a
-*route* made of MinHashes of its terms. Along the order of routes, in which documents with much the same words
-lie together, the corpus is cut into shards of equal size. A task indexes and packs one shard at a time, so no
-two seeds compete for a document, and a third of the corpus may be copies of one text without a large shard.
+One pass encodes the texts and indexes them in shards, wherever they lie. Then many chains grow side by side: their
+seeds go to all shards in a block, and the windows take their turns on the merged hits. A window whose hits were
+all taken by others asks again for more, so every neighbour is the best one that the whole corpus had left.
+Scoring runs in tasks, at a cost of seeds times documents. The process that starts the job deals out the hits, and
+keeps three numbers per document for that.
+
+Once the ids that are left only just fill the open windows, chains end and rests become candidates like any unused
+document, so that few windows need padding.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from skytally.llm.batches import mixed, per_worker, slices, split_words
-from skytally.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, Postings, postings_of
+from skytally.llm.batches import slices, split_words
+from skytally.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, slots_of
 from skytally.llm.documents import one_per_id
-from skytally.llm.encoding import Encoder, as_binary, as_ids, shared_encoder
-from skytally.operators.ordering import running_totals
+from skytally.llm.encoding import Encoder, as_ids, shared_encoder
+from skytally.llm.retrieval import Search
 from skytally.operators.skew import broadcast_if_small
-from skytally.sources.scratch import store
+from skytally.sources.scratch import scratch_folder
 
 WINDOW = 4096
 SHARD_BYTES = 8 << 20
 
-# A sequence's id is its shard's number, followed by this many bits for its number within the shard.
+# A sequence's id is its chain's number, followed by this many bits for its number within the chain.
 _SEQUENCE_BITS = 31
 
-_ROUTE_HASHES, _ROUTE_HASH_BITS = 3, 21
 _ROW_BYTES = 256
 _FREQUENCY_CHUNKS = 256
 
-_CENSUS = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "route", "bytes", "n_words", "chunk")] + [("counts", pa.binary())]
-)
-_PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "seed_id")
+# A chain gains one window per search, so more chains mean fewer searches.
+_WINDOWS_PER_CHAIN, _MOST_CHAINS = 8, 4096
 
+# One search takes about this many hits and ids of seeds. Chains beyond that wait for the next.
+_SEARCH_HITS, _SEARCH_TOKENS = 1 << 21, 1 << 24
+_LEAST_DEPTH = 128
+_PIECES_PER_WRITE = 1 << 17
 
-def _routes(postings: Postings, n_docs: int) -> np.ndarray:
-    routes = np.zeros(n_docs, np.uint64)
-    for seed in range(_ROUTE_HASHES):
-        least = np.full(n_docs, np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(least, postings.doc, mixed(postings.hashes, seed)[postings.term])
-        routes = routes << _ROUTE_HASH_BITS | least % 2**_ROUTE_HASH_BITS
-    return routes.astype(np.int64)
+_CENSUS = pa.schema(
+    [(name, pa.int64()) for name in ("doc_id", "doc_tokens", "bytes", "n_words", "chunk")]
+    + [(name, pa.binary()) for name in ("counts", "ids", "index")]
+)
+_PLAN = pa.schema(
+    [(name, pa.int64()) for name in ("doc_id", "start", "length", "sequence_id", "offset", "seed_id")]
+    + [("score", pa.float64())]
+)
 
 
 def _census_rows(count: int, **columns) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in _CENSUS], _CENSUS)
 
 
-def _take_census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document with its route and size, and then the task's document frequencies, a row per `chunk`."""
+def _take_census(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """A row per document with its sizes and `ids`, one per shard with its `index`, and the frequencies by `chunk`."""
     frequencies = np.zeros(FREQUENCY_SLOTS, np.uint32)
-    for batch in slices(batches, SHARD_BYTES // 2):
+    for batch in slices(batches, shard_bytes):
         words = split_words(batch["text"])
-        postings = postings_of(words)
-        holders = np.bincount(postings.term, minlength=len(postings.hashes))
-        np.add.at(frequencies, postings.slots(), holders.astype(np.uint32))
-        route, n_words = _routes(postings, batch.num_rows), np.diff(words.offsets)
-        yield _census_rows(batch.num_rows, doc_id=batch["doc_id"], route=route, bytes=batch["bytes"], n_words=n_words)
+        index, ids = Index.of(batch["doc_id"].to_numpy(), words), encoder.encode(batch["text"], end_id, words)
+        np.add.at(frequencies, slots_of(index.hashes), index.holders.astype(np.uint32))
+        sizes = {"doc_tokens": np.diff(as_ids(ids)[1]).astype(np.int64), "n_words": index.n_words}
+        yield _census_rows(batch.num_rows, doc_id=batch["doc_id"], bytes=batch["bytes"], ids=ids, **sizes)
+        yield _census_rows(1, index=[index.to_bytes()])
     if frequencies.any():
         chunks = [chunk.tobytes() for chunk in np.split(frequencies, _FREQUENCY_CHUNKS)]
         yield _census_rows(_FREQUENCY_CHUNKS, chunk=np.arange(_FREQUENCY_CHUNKS), counts=chunks)
 
 
+def _stored(census: DataFrame) -> DataFrame:
+    """The census in Parquet. The indexes get files of their own, so that they spread evenly over a search's tasks."""
+    spark, marked = census.sparkSession, census.withColumn("is_index", F.isnotnull("index"))
+    folder = scratch_folder(spark, "census")
+    marked.write.parquet(folder, partitionBy="is_index")
+    return spark.read.schema(marked.schema).parquet(folder)
+
+
 def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -89,44 +107,68 @@ def _statistics(census: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(n_docs, mean_words, frequencies.ravel())
 
 
-def _fill_windows(index: Index, lengths: list[int], window: int) -> Iterator[tuple[int, float]]:
-    """Every document once, with its score for its window's seed, in the order in which they are laid end to end."""
-    unused = np.ones(len(lengths), bool)
-    neighbours, room = iter(()), 0
-    for _ in lengths:
-        doc, score = next(neighbours, None) or (int(unused.argmax()), 0.0)
-        unused[doc] = False
-        yield doc, score
-        room -= lengths[doc]
-        if room <= 0:
-            room %= window
-            neighbours = index.neighbours(doc, unused) if room else iter(())
-
-
-def _pack_shard(shard: pa.Table, corpus: CorpusStatistics, encoder: Encoder, end_id: int, window: int) -> pa.Table:
-    shard = shard.sort_by("doc_id")
-    texts = shard["text"].combine_chunks()
-    words = split_words(texts)
-    encoded = encoder.encode(texts, end_id, words)
-    lengths = np.diff(as_ids(encoded)[1]).tolist()
-    order, scores = map(np.array, zip(*_fill_windows(Index(words, corpus), lengths, window), strict=True))
-    ids, doc_starts = as_ids(encoded.take(order))
-    doc_ids = shard["doc_id"].to_numpy()[order]
-    cuts = np.union1d(doc_starts, np.arange(0, len(ids), window))
-    sequence, offset = np.divmod(cuts[:-1], window)
-    doc, seed = (np.searchsorted(doc_starts, at, "right") - 1 for at in (cuts[:-1], sequence * window))
-    pieces = {
-        "doc_id": doc_ids[doc],
-        "start": cuts[:-1] - doc_starts[doc],
-        "length": np.diff(cuts),
-        "doc_tokens": np.diff(doc_starts).astype(np.int64)[doc],
-        "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + sequence,
-        "offset": offset,
-        "seed_id": doc_ids[seed],
-        "score": pa.array(scores[doc], mask=offset == 0),
-        "ids": as_binary(ids, cuts),
-    }
-    return pa.table(pieces)
+@dataclass
+class _Chain:
+    """A run of sequences. Its window has `filled` ids, and it has no `sequence_id` until its first `seed` is laid."""
+
+    seed: int
+    sequence_id: int | None = None
+    filled: int = 0
+    depth: int = _LEAST_DEPTH
+
+
+class _Planner:
+    """Decides where each piece lies, from the documents' lengths and the hits. It pads `most_padded` at most."""
+
+    def __init__(self, doc_ids: np.ndarray, lengths: np.ndarray, window: int, most_padded: int):
+        self._doc_ids, self._lengths, self._left = doc_ids, lengths, lengths.copy()
+        self._window, self._most_padded = window, most_padded
+        # How many more windows can be opened and still be filled, and how many are open.
+        self._fillable, self._open = int(lengths.sum()) // window, 0
+        self._n_chains = min(max(most_padded, self._fillable // _WINDOWS_PER_CHAIN), _MOST_CHAINS)
+        self._first_ids = count(0, 1 << _SEQUENCE_BITS)
+
+    def _openable(self) -> int:
+        return max(self._fillable, self._most_padded - self._open, 0)
+
+    def _lay(self, chain: _Chain, doc: int, score: float | None) -> Iterator[tuple]:
+        """The pieces of what is left of `doc`, at the end of `chain`."""
+        while self._left[doc] and (chain.filled or self._openable()):
+            if not chain.filled:
+                chain.seed, score = doc, None
+                self._fillable, self._open = self._fillable - 1, self._open + 1
+            start, length = self._lengths[doc] - self._left[doc], min(self._left[doc], self._window - chain.filled)
+            yield self._doc_ids[doc], start, length, chain.sequence_id, chain.filled, self._doc_ids[chain.seed], score
+            self._left[doc] -= length
+            chain.filled = (chain.filled + length) % self._window
+            if not chain.filled:
+                chain.sequence_id, self._open = chain.sequence_id + 1, self._open - 1
+
+    def _fill(self, chain: _Chain, hits: np.ndarray) -> Iterator[tuple]:
+        """Lay the hits of the chain's seed until its window is full or they run out."""
+        if chain.sequence_id is None:
+            chain.sequence_id = next(self._first_ids)
+            yield from self._lay(chain, chain.seed, None)
+        sequence_id, reached = chain.sequence_id, len(hits)
+        for at in np.flatnonzero(self._left[hits["place"]]).tolist():
+            if not chain.filled or chain.sequence_id != sequence_id:
+                reached = at
+                break
+            yield from self._lay(chain, *hits[at].item())
+        chain.depth = max(_LEAST_DEPTH, 3 * reached)
+
+    def pieces(self, search: Search) -> Iterator[tuple]:
+        """All pieces, with the fields of `_PLAN`."""
+        chains: list[_Chain] = []
+        while n_unused := np.count_nonzero(unused := self._left > 0):
+            chains += map(_Chain, np.flatnonzero(unused)[: min(self._n_chains - len(chains), self._openable())])
+            seeds, depths = [chain.seed for chain in chains], [min(chain.depth, n_unused) for chain in chains]
+            fits = (np.cumsum(depths) <= _SEARCH_HITS) & (np.cumsum(self._lengths[seeds]) <= _SEARCH_TOKENS)
+            served = max(1, np.count_nonzero(fits))
+            found = search.neighbours(seeds[:served], depths[:served], unused)
+            for chain, hits in zip(chains[:served], found, strict=True):
+                yield from self._fill(chain, hits)
+            chains = [chain for chain in chains[served:] + chains[:served] if chain.filled]
 
 
 def pack_by_retrieval(
@@ -137,7 +179,7 @@ def pack_by_retrieval(
     Returns a row per piece of a document: `doc_id`, `start` (its ids before the piece), `length`, `doc_tokens`,
     `sequence_id`, `offset` in the sequence, the `seed_id` of the document that opens it, the BM25 `score` for that
     seed, and the `ids` as little-endian unsigned 32-bit integers. The seed's own score is null, and 0 marks a
-    document that only fills up. Sequences have `window` ids, but for the last of each shard.
+    document that only fills up. Sequences have `window` ids, but for at most one per `shard_bytes` of corpus.
 
     A null or empty text is just `end_id`, and a long one runs on through several sequences. Of equal scores the
     least id wins, so the result does not depend on partitioning. Rows that share an id are one document with the
@@ -145,16 +187,21 @@ def pack_by_retrieval(
     """
     spark, texts = docs.sparkSession, one_per_id(docs)
     sized = texts.withColumn("bytes", F.octet_length("text").cast("bigint") + _ROW_BYTES)
-    columns = "doc_id bigint, route bigint, bytes bigint, n_words bigint, chunk bigint, counts binary"
-    census = store(sized.mapInArrow(_take_census, columns), "census")
-    corpus = per_worker(spark, lambda numbers: CorpusStatistics(*numbers), tuple(_statistics(census)))
-    encoder = shared_encoder(spark, tokenizer)
-    routed = census.where("doc_id IS NOT NULL").select("doc_id", "route", "bytes")
-    ends = running_totals(routed, ["route", "doc_id"], {"bytes_so_far": "bytes"})
-    shards = broadcast_if_small(ends.selectExpr("doc_id", f"(bytes_so_far - bytes) DIV {shard_bytes} AS shard"))
-    pieces = ", ".join([*(f"{name} bigint" for name in _PIECE_NUMBERS), "score double", "ids binary"])
-    by_shard = texts.join(shards, "doc_id").groupBy("shard")
-    return by_shard.applyInArrow(lambda shard: _pack_shard(shard, corpus(), encoder(), end_id, window), pieces)
+    encoder, columns = shared_encoder(spark, tokenizer), from_arrow_schema(_CENSUS)
+    census = _stored(sized.mapInArrow(lambda rows: _take_census(rows, encoder(), end_id, shard_bytes), columns))
+    encoded = census.where("doc_id IS NOT NULL")
+    sizes = encoded.select("doc_id", "doc_tokens").toArrow().sort_by("doc_id")
+    doc_ids, lengths = (column.to_numpy() for column in sizes.columns)
+    n_shards = encoded.agg(F.ceil(F.sum("bytes") / shard_bytes)).first()[0] or 0
+    search = Search(census.where("is_index").select("index"), doc_ids, _statistics(census))
+    folder = scratch_folder(spark, "plan")
+    spark.createDataFrame(_PLAN.empty_table()).write.parquet(folder)
+    for pieces in batched(_Planner(doc_ids, lengths, window, n_shards).pieces(search), _PIECES_PER_WRITE):
+        plan = pa.table(list(zip(*pieces, strict=True)), schema=_PLAN)
+        spark.createDataFrame(plan).write.parquet(folder, mode="append")
+    placed = encoded.join(broadcast_if_small(spark.read.parquet(folder)), "doc_id")
+    ids = F.expr("substring(ids, 4 * start + 1, 4 * length)").alias("ids")
+    return placed.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "seed_id", "score", ids)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

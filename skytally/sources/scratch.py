@@ -10,7 +10,7 @@ from skytally.session import temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +44,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    with temporary_settings(spark, _RELEASE_SHUFFLES):
+    with temporary_settings(spark, RELEASE_SHUFFLES):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

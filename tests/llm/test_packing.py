@@ -40,6 +40,19 @@ def checked_lengths(pieces: list, texts: dict[int, str | None]) -> list[int]:
     return [covered(parts) for parts in by_sequence.values()]
 
 
+def brute_force_scores(texts: dict[int, str], seed: int) -> dict[int, float]:
+    """The BM25 score of every other document for all terms of `seed`."""
+    bags = {doc_id: Counter(text.split()) for doc_id, text in texts.items()}
+    holders, mean = Counter(term for bag in bags.values() for term in bag), np.mean([b.total() for b in bags.values()])
+    idf = {term: log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in bags[seed]}
+
+    def score(bag: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        return sum(weight * bag[term] * 2.2 / (bag[term] + damping) for term, weight in idf.items())
+
+    return {doc_id: score(bag) for doc_id, bag in bags.items() if doc_id != seed}
+
+
 def test_the_query_packs_every_id_and_pads_one_sequence(spark, sample_dir):
     found = queries.packed_pieces(spark, sample_dir)
     names = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
@@ -72,6 +85,31 @@ def test_a_window_is_filled_in_order_of_bm25_score(spark):
     assert others == sorted(others, key=lambda piece: (-piece.score, piece.doc_id))
 
 
+@pytest.mark.parametrize("hits_run_out", [False, True])
+def test_neighbours_are_the_best_of_all_shards(spark, monkeypatch, hits_run_out):
+    if hits_run_out:
+        monkeypatch.setattr("skytally.llm.packing._LEAST_DEPTH", 2)
+    texts = {doc_id: prose(doc_id, 10 + doc_id % 19, vocabulary=150) for doc_id in range(90)}
+    pieces = pack(documents(spark, texts.items()), window=1024, shard_bytes=12_000).collect()
+    checked_lengths(pieces, texts)
+    windows = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        windows[piece.sequence_id].append(piece)
+    scores = {seed: brute_force_scores(texts, seed) for seed in {piece.seed_id for piece in pieces}}
+    unlaid = Counter(piece.doc_id for piece in pieces)
+
+    def is_best(piece) -> bool:
+        found = scores[piece.seed_id]
+        best = max(score for doc_id, score in found.items() if unlaid[doc_id])
+        return (piece.score, found[piece.doc_id]) == pytest.approx((best, best), rel=1e-5)
+
+    # There must be an order of turns in which no window passes over a better document that is still to be had.
+    for _ in pieces:
+        ready = [rest for rest in windows.values() if rest and (rest[0].offset == 0 or is_best(rest[0]))]
+        assert ready
+        unlaid[ready[0].pop(0).doc_id] -= 1
+
+
 def test_odd_rows_and_a_great_many_copies(spark):
     texts = dict(enumerate([*ODD_TEXTS, *["the same text"] * 300]))
     docs = documents(spark, [*texts.items(), (3, "one"), (5, "A lesser text"), (None, "nameless")])
