@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 
 from skytally.llm.batches import Words, hashes_of, offsets_of, ranges
 
-# Corpus-wide document frequencies are kept by term hash in this many counters, whatever the vocabulary.
-FREQUENCY_SLOTS = 1 << 20
-
 _K1, _B = 1.2, 0.75
 
 # Weights are multiples of this, so their sums are exact and do not depend on the order of the terms in a shard.
@@ -25,7 +22,7 @@ _QUERIES_AT_ONCE = 64
 
 
 class CorpusStatistics(NamedTuple):
-    """What BM25 needs to know of the whole corpus, so that scores mean the same in every shard."""
+    """What BM25 needs to know of the whole corpus, with the document frequency of each of the queries' terms."""
 
     n_docs: int
     mean_words: float
@@ -50,11 +47,6 @@ class Queries(NamedTuple):
     starts: np.ndarray
 
 
-def slots_of(hashes: np.ndarray) -> np.ndarray:
-    """Each term's place among the corpus-wide frequencies."""
-    return (hashes % FREQUENCY_SLOTS).astype(np.int64)
-
-
 def postings_of(words: Words) -> Postings:
     """Terms are words in lower case, without the punctuation around them."""
     terms = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation).dictionary_encode()
@@ -109,11 +101,24 @@ class Index(NamedTuple):
         for doc in np.flatnonzero(wanted).tolist():
             yield int(self.doc_ids[doc]), hashes[docs == doc]
 
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the shard's terms are among the rising `hashes`, and where those are."""
+        at = np.searchsorted(hashes, self.hashes)
+        found = at < len(hashes)
+        found[found] = hashes[at[found]] == self.hashes[found]
+        return found, at[found]
+
+    def frequencies(self, hashes: np.ndarray) -> np.ndarray:
+        """How many documents of the shard hold each term of the rising `hashes`."""
+        (found, at), counts = self._find(hashes), np.zeros(len(hashes), np.int64)
+        counts[at] = self.holders[found]
+        return counts
+
     def _weights(self, corpus: CorpusStatistics, term: np.ndarray, doc: np.ndarray, count: np.ndarray) -> np.ndarray:
-        frequency = np.minimum(corpus.frequencies[slots_of(self.hashes)].astype(np.float64), corpus.n_docs)
+        frequency = corpus.frequencies[term]
         idf = np.log1p((corpus.n_docs - frequency + 0.5) / (frequency + 0.5))
         damping = _K1 * (1 - _B + _B * self.n_words / (corpus.mean_words or 1))
-        return np.ceil(idf[term] * count * ((_K1 + 1) / _WEIGHT_STEP) / (count + damping[doc])) * _WEIGHT_STEP
+        return np.ceil(idf * count * ((_K1 + 1) / _WEIGHT_STEP) / (count + damping[doc])) * _WEIGHT_STEP
 
     def scores(
         self, queries: Queries, corpus: CorpusStatistics, candidates: np.ndarray
@@ -124,16 +129,14 @@ class Index(NamedTuple):
         posting lists. Both give the same sums.
         """
         n_terms, n_queries, width = len(self.hashes), len(queries.starts) - 1, int(candidates.sum())
-        at = np.searchsorted(queries.hashes, self.hashes)
-        asked = at < len(queries.hashes)
-        asked[asked] = queries.hashes[at[asked]] == self.hashes[asked]
+        asked, at = self._find(queries.hashes)
         # The terms that the shard lacks become one more term, which has no postings.
         own = np.full(len(queries.hashes), n_terms, np.int32)
-        own[at[asked]] = np.flatnonzero(asked)
+        own[at] = np.flatnonzero(asked)
         live = np.flatnonzero(np.repeat(asked, self.holders) & candidates[self.doc])
         term, doc = np.repeat(np.arange(n_terms), self.holders)[live], self.doc[live].astype(np.int64)
-        weight, column = self._weights(corpus, term, doc, self.count[live]), (np.cumsum(candidates) - 1)[doc]
-        holders = np.bincount(term, minlength=n_terms + 1)
+        weight = self._weights(corpus, at[(np.cumsum(asked) - 1)[term]], doc, self.count[live])
+        column, holders = (np.cumsum(candidates) - 1)[doc], np.bincount(term, minlength=n_terms + 1)
         term_starts, visits = offsets_of(holders), queries.askers * holders[own]
         common = np.flatnonzero(visits * _POSTING_COST > n_queries * width)
         common = own[common[np.argsort(-visits[common])[: _MATRIX_CELLS // max(width, _QUERIES_AT_ONCE)]]]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skytally.llm.batches import slices, split_words
-from skytally.llm.bm25 import FREQUENCY_SLOTS, CorpusStatistics, Index, slots_of
+from skytally.llm.bm25 import Index
 from skytally.llm.documents import one_per_id
 from skytally.llm.encoding import Encoder, as_ids, shared_encoder
 from skytally.llm.retrieval import Search
@@ -39,7 +39,6 @@ SHARD_BYTES = 8 << 20
 _SEQUENCE_BITS = 31
 
 _ROW_BYTES = 256
-_FREQUENCY_CHUNKS = 256
 
 # A chain gains one window per search, so more chains mean fewer searches.
 _WINDOWS_PER_CHAIN, _MOST_CHAINS = 8, 4096
@@ -50,8 +49,8 @@ _LEAST_DEPTH = 128
 _PIECES_PER_WRITE = 1 << 17
 
 _CENSUS = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "doc_tokens", "bytes", "n_words", "chunk")]
-    + [(name, pa.binary()) for name in ("counts", "ids", "index")]
+    [(name, pa.int64()) for name in ("doc_id", "doc_tokens", "bytes", "n_words")]
+    + [(name, pa.binary()) for name in ("ids", "index")]
 )
 _PLAN = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "sequence_id", "offset", "seed_id")]
@@ -66,18 +65,13 @@ def _census_rows(count: int, **columns) -> pa.RecordBatch:
 def _take_census(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per document with its sizes and `ids`, one per shard with its `index`, and the frequencies by `chunk`."""
-    frequencies = np.zeros(FREQUENCY_SLOTS, np.uint32)
+    """A row per document with its sizes and `ids`, and one per shard with its `index`."""
     for batch in slices(batches, shard_bytes):
         words = split_words(batch["text"])
         index, ids = Index.of(batch["doc_id"].to_numpy(), words), encoder.encode(batch["text"], end_id, words)
-        np.add.at(frequencies, slots_of(index.hashes), index.holders.astype(np.uint32))
         sizes = {"doc_tokens": np.diff(as_ids(ids)[1]).astype(np.int64), "n_words": index.n_words}
         yield _census_rows(batch.num_rows, doc_id=batch["doc_id"], bytes=batch["bytes"], ids=ids, **sizes)
         yield _census_rows(1, index=[index.to_bytes()])
-    if frequencies.any():
-        chunks = [chunk.tobytes() for chunk in np.split(frequencies, _FREQUENCY_CHUNKS)]
-        yield _census_rows(_FREQUENCY_CHUNKS, chunk=np.arange(_FREQUENCY_CHUNKS), counts=chunks)
 
 
 def _stored(census: DataFrame) -> DataFrame:
@@ -88,25 +82,6 @@ def _stored(census: DataFrame) -> DataFrame:
     return spark.read.schema(marked.schema).parquet(folder)
 
 
-def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"], strict=True):
-            sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
-    if sums:
-        yield pa.record_batch({"chunk": list(sums), "counts": [counts.tobytes() for counts in sums.values()]})
-
-
-def _statistics(census: DataFrame) -> CorpusStatistics:
-    """The sums over all tasks. They take `FREQUENCY_SLOTS` numbers, however large the corpus is."""
-    n_docs, mean_words = census.agg(F.count("doc_id"), F.avg("n_words")).first()
-    chunks = census.where("chunk IS NOT NULL").select("chunk", "counts").repartition("chunk")
-    frequencies = np.zeros((_FREQUENCY_CHUNKS, FREQUENCY_SLOTS // _FREQUENCY_CHUNKS), np.float32)
-    for chunk, counts in chunks.mapInArrow(_add_chunks, chunks.schema).collect():
-        frequencies[chunk] = np.frombuffer(counts, np.int64)
-    return CorpusStatistics(n_docs, mean_words, frequencies.ravel())
-
-
 @dataclass
 class _Chain:
     """A run of sequences. Its window has `filled` ids, and it has no `sequence_id` until its first `seed` is laid."""
@@ -192,11 +167,11 @@ def pack_by_retrieval(
     encoded = census.where("doc_id IS NOT NULL")
     sizes = encoded.select("doc_id", "doc_tokens").toArrow().sort_by("doc_id")
     doc_ids, lengths = (column.to_numpy() for column in sizes.columns)
-    n_shards = encoded.agg(F.ceil(F.sum("bytes") / shard_bytes)).first()[0] or 0
-    search = Search(census.where("is_index").select("index"), doc_ids, _statistics(census))
+    n_shards, mean_words = encoded.agg(F.ceil(F.sum("bytes") / shard_bytes), F.avg("n_words")).first()
+    search = Search(census.where("is_index").select("index"), doc_ids, mean_words)
     folder = scratch_folder(spark, "plan")
     spark.createDataFrame(_PLAN.empty_table()).write.parquet(folder)
-    for pieces in batched(_Planner(doc_ids, lengths, window, n_shards).pieces(search), _PIECES_PER_WRITE):
+    for pieces in batched(_Planner(doc_ids, lengths, window, n_shards or 0).pieces(search), _PIECES_PER_WRITE):
         plan = pa.table(list(zip(*pieces, strict=True)), schema=_PLAN)
         spark.createDataFrame(plan).write.parquet(folder, mode="append")
     placed = encoded.join(broadcast_if_small(spark.read.parquet(folder)), "doc_id")

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from skytally.llm.batches import offsets_of
@@ -74,10 +75,10 @@ class _Leaders:
 class Search:
     """Finds neighbours in all `shards`, a stored column `index` that covers the rising `doc_ids`."""
 
-    def __init__(self, shards: DataFrame, doc_ids: np.ndarray, corpus: CorpusStatistics):
+    def __init__(self, shards: DataFrame, doc_ids: np.ndarray, mean_words: float):
         self._context, self._doc_ids = shards.sparkSession.sparkContext, doc_ids
         self._shards = shards.coalesce(parallelism(shards.sparkSession))
-        self._corpus = self._context.broadcast((doc_ids, tuple(corpus)))
+        self._corpus = self._context.broadcast((doc_ids, mean_words))
 
     def _queries(self, seeds: list[int]) -> Queries:
         ids = self._doc_ids[seeds]
@@ -91,20 +92,31 @@ class Search:
         hashes, terms, askers = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
         return Queries(hashes, terms.astype(np.int32), askers, offsets_of(list(map(len, asked))))
 
+    def _frequencies(self, queries: Broadcast) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = Queries(*queries.value).hashes
+            counts = sum((index.frequencies(hashes) for index in _indexes(batches)), np.zeros(len(hashes), np.int64))
+            yield from _as_rows([(0, counts)])
+
+        by_task = self._shards.mapInArrow(count, "key bigint, array binary").toArrow()
+        return sum(counts for _, counts in _as_pairs(by_task, np.int64))
+
     def neighbours(self, seeds: list[int], depths: list[int], unused: np.ndarray) -> list[np.ndarray]:
         """For each seed, the `place` and `score` of the best `unused` documents, as many as its depth, best first.
 
         Documents that share no term with the seed come last, with a score of 0.
         """
-        corpus, request = self._corpus, self._context.broadcast((tuple(self._queries(seeds)), np.packbits(unused)))
+        corpus, queries = self._corpus, self._context.broadcast(tuple(self._queries(seeds)))
+        request = self._context.broadcast((self._frequencies(queries), np.packbits(unused)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (doc_ids, numbers), (queries, bits) = corpus.value, request.value
+            (doc_ids, mean_words), (frequencies, bits) = corpus.value, request.value
+            statistics = CorpusStatistics(len(doc_ids), mean_words, frequencies)
             leaders, is_unused = _Leaders(np.array(depths)), np.unpackbits(bits).view(bool)
             for index in _indexes(batches):
                 places = np.searchsorted(doc_ids, index.doc_ids)
                 if (candidates := is_unused[places]).any():
-                    for run, scores in index.scores(Queries(*queries), CorpusStatistics(*numbers), candidates):
+                    for run, scores in index.scores(Queries(*queries.value), statistics, candidates):
                         leaders.add(run, places[candidates], scores)
             yield from _as_rows(leaders)
 
@@ -120,5 +132,6 @@ class Search:
         by_query = found.repartition("key").coalesce(parallelism(found.sparkSession))
         with temporary_settings(found.sparkSession, RELEASE_SHUFFLES):
             hits = dict(_as_pairs(by_query.mapInArrow(merge, found.schema).toArrow(), _HIT))
+        queries.destroy()
         request.destroy()
         return [hits[query] for query in range(len(seeds))]

@@ -85,6 +85,15 @@ def test_a_window_is_filled_in_order_of_bm25_score(spark):
     assert others == sorted(others, key=lambda piece: (-piece.score, piece.doc_id))
 
 
+def test_a_long_seed_is_matched_by_all_of_its_terms(spark):
+    texts = {doc_id: prose(doc_id, 40 if doc_id else 400, vocabulary=600) for doc_id in range(30)}
+    assert len(set(texts[0].split())) > 250
+    expected = brute_force_scores(texts, 0)
+    _, *others = pack(documents(spark, texts.items()), window=1 << 14).orderBy("offset").collect()
+    assert [piece.doc_id for piece in others] == sorted(expected, key=lambda doc_id: -expected[doc_id])
+    assert {piece.doc_id: piece.score for piece in others} == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize("hits_run_out", [False, True])
 def test_neighbours_are_the_best_of_all_shards(spark, monkeypatch, hits_run_out):
     if hits_run_out:
