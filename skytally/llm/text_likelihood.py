@@ -60,16 +60,18 @@ def _draw(rows: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
 
 
 def fit_text_model(
-    labelled: DataFrame, label: str = "lang", rows_per_language: int = 1000, max_languages: int = 200
+    labelled: DataFrame, label: str = "lang", rows_per_language: int = 1000, max_languages: int | None = None
 ) -> TextModel:
-    """Fit on whole texts: at most `rows_per_language`, chosen by a hash, for the `max_languages` commonest labels.
+    """Fit on whole texts: at most `rows_per_language`, chosen by a hash, for every labelled language.
 
-    Rows without an id or a label are ignored. With none left, the model knows only `UNDETERMINED`.
+    Rows without an id or a label are ignored. With none left, the model knows only `UNDETERMINED`. It takes
+    256 KiB a language; if `max_languages` is given, more languages than that raise a `ValueError`.
     """
     rows = labelled.select("doc_id", language_code(F.col(label)).alias("language"), text_of().alias("text"))
     rows = rows.where("doc_id IS NOT NULL AND language != ''")
-    commonest = rows.groupBy("language").count().orderBy(F.desc("count"), "language")
-    sizes = dict(commonest.limit(max_languages).collect())
+    sizes = dict(rows.groupBy("language").count().collect())
+    if max_languages is not None and len(sizes) > max_languages:
+        raise ValueError(f"{label} names {len(sizes)} languages, but max_languages is {max_languages}")
     languages, chosen = sorted(sizes), store(_draw(rows, sizes, rows_per_language), "language-sample")
     picked = rows.join(F.broadcast(chosen), chosen.columns, "left_semi")
     sample = picked.groupBy(*chosen.columns).agg(F.max("text").alias("text"))

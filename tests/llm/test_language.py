@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy, and the weight of each kind of evidence."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ def test_held_out_texts_are_identified_from_their_words_alone(spark, sample_dir)
     assert found.agg(F.avg(F.expr("int(language = lang)"))).first()[0] > 0.98
 
 
+def test_the_rarest_of_many_languages_is_fitted_too(spark):
+    # These language codes and their texts are made up for the test.
+    codes = ["".join(letters) for letters in product("abcdef", repeat=3)]
+    docs = documents(spark, [(n, f"{code} " * 20, code) for n, code in enumerate(codes + codes[:-1])])
+    fitted = fit_text_model(docs)
+    assert fitted.languages == ["und", *codes]
+    assert identify_languages(docs, fitted, address=None, declared=None).where("language != lang").isEmpty()
+    with pytest.raises(ValueError, match="216 languages"):
+        fit_text_model(docs, max_languages=215)
+
+
 def test_the_query_covers_documents_and_pages(spark, sample_dir):
     figures = "count(doc_id)", "count(page_id)", "avg(int(kept))", "avg(int(language = declared))"
     n_docs, n_pages, kept, agreeing = queries.languages(spark, sample_dir).selectExpr(*figures).first()
