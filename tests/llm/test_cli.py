@@ -49,7 +49,7 @@ def test_a_command_writes_its_operators_result(spark, tmp_path, run, line, part,
 def test_a_scan_uses_a_stored_index(spark, tmp_path, run):
     run("trigram-index", "index")
     run("secrets --index {folder}/index")
-    assert spark.read.parquet(str(tmp_path / "out")).first().secrets == [("assign", 47, 61)]
+    assert spark.read.parquet(str(tmp_path / "out")).first().secrets == [("assign", 37, 61)]
 
 
 def test_surrogates_need_a_key(spark, tmp_path, run, monkeypatch):

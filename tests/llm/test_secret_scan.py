@@ -34,7 +34,7 @@ NEAR_MISSES = ("token=1234567", "token=token: abcdefghij", "AKIA" + "X" * 11, "a
 
 def scanned(text: str | None, rules=RULES) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(rule.group), rank, match.end())
+        (match.start(0 if rule.kind == "assign" else rule.group), rank, match.end())
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -60,6 +60,22 @@ def test_the_query_agrees_with_a_full_scan(spark, sample_dir):
     assert_rows(found, expected)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("😀 Password = 'made-up1'", (1, 0, 0), "assign:2:22", ""),
+        ("password=1234567", (0, 0, 0), "", ""),
+        ("token=" + "0" * 32, (1, 0, 1), "assign:0:38,hex:6:38", ""),
+        ("apikey:AKIAMADEUPMADEUP bearer " + "x" * 24, (1, 1, 0), "assign:0:23,access:7:23", ",bearer:31:55"),
+    ]
+    documents(spark, enumerate(case[0] for case in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(generic.encode()).hexdigest(), generic + further)
+        for doc_id, (_, counts, generic, further) in enumerate(cases)
+    ]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("whole_index", [False, True])
 def test_every_kind_and_odd_rows(spark, whole_index):
     assert [[span[0] for span in scanned(text)] for text in PLANTED.values()] == [[kind] for kind in PLANTED]
