@@ -8,7 +8,7 @@ import pytest
 
 from skytally.llm import retrieval
 from skytally.llm.batches import split_words
-from skytally.llm.bm25 import Index
+from skytally.llm.bm25 import Index, Queries
 from skytally.sources.scratch import store
 from tests.llm.test_packing import brute_force_scores
 from tests.llm.texts import prose
@@ -44,6 +44,32 @@ def test_thinned_out_shards_are_scored_together_and_exactly(spark, monkeypatch,
         assert [scores[place] for place in found[seed]["place"] if unused[place]] == pytest.approx(best)
 
 
+def in_three_languages(count: int) -> list[str]:
+    """Made-up texts of three vocabularies in turn. All have the same commonest word, and some a foreign passage."""
+    texts = [prose(doc_id, 20 + doc_id % 30, vocabulary=30).replace("w", "abc"[doc_id % 3]) for doc_id in range(count)]
+    return [
+        f"{'de ' * 9}{text} {prose(doc_id, doc_id % 7, 3000)} {'' if doc_id % 10 else texts[doc_id - 1][:12]}"
+        for doc_id, text in enumerate(texts)
+    ]
+
+
+def test_seeds_are_grouped_by_vocabulary_even_if_their_commonest_word_is_the_same():
+    doc_ids = np.arange(150)
+    index = Index.of(doc_ids, split_words(pa.array(in_three_languages(150))))
+    queries, order = Queries.grouped([terms for _, terms in index.terms_of(doc_ids)])
+    groups = [group.tolist() for group in np.split(order, queries.bounds[1:-1])]
+    assert sorted(groups) == [doc_ids[language::3].tolist() for language in range(3)]
+
+
+def test_scores_are_exact_within_and_across_languages(spark):
+    texts = in_three_languages(150)
+    found = search_of(spark, texts, 40).neighbours(list(range(150)), [150] * 150, np.ones(150, bool))
+    for seed in range(0, 150, 5):
+        scores = {place: score for place, score in found[seed].tolist() if place != seed}
+        assert scores == pytest.approx(brute_force_scores(dict(enumerate(texts)), seed))
+        assert list(scores) == sorted(scores, key=lambda place: (-scores[place], place))
+
+
 def test_a_task_never_holds_all_of_its_indexes(spark, monkeypatch):
     read = retrieval._indexes
 
