@@ -1,6 +1,8 @@
 """The search of all shards: its scores are BM25's, and a task works on a bounded part of the corpus at a time."""
 
+import mmap
 from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +85,23 @@ def test_a_task_never_holds_all_of_its_indexes(spark, monkeypatch):
     texts = [prose(doc_id % 11, 40_000, vocabulary=10**9) for doc_id in range(12)]
     (hits,) = search_of(spark, texts, 1).neighbours([0], [1], np.arange(12) > 0)
     assert hits["place"].tolist() == [11]
+
+
+def test_a_search_hands_back_the_memory_that_its_worker_has_freed(spark, monkeypatch):
+    release, released = retrieval.release_memory, spark.sparkContext.accumulator(0)
+
+    def resident_bytes() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    def after_other_work() -> None:
+        # What stays in use keeps the allocator from returning the gaps by itself.
+        in_use = [b"x" * (50_000 + n) for n in range(2000)][::-50]
+        before = resident_bytes()
+        release()
+        released.add(before - resident_bytes())
+        in_use.clear()
+
+    monkeypatch.setattr(retrieval, "release_memory", after_other_work)
+    (hits,) = search_of(spark, ["a b", "c", "a"], 2).neighbours([0], [1], np.arange(3) > 0)
+    assert hits["place"].tolist() == [2]
+    assert released.value > 80 << 20
