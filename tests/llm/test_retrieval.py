@@ -1,6 +1,7 @@
 """The search of all shards: its scores are BM25's, and a task works on a bounded part of the corpus at a time."""
 
 import mmap
+import weakref
 from itertools import batched
 from pathlib import Path
 
@@ -8,12 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skytally.llm import retrieval
+from skytally.llm import bm25, retrieval
 from skytally.llm.batches import split_words
 from skytally.llm.bm25 import Index, Queries
 from skytally.sources.scratch import store
-from tests.llm.test_packing import brute_force_scores
-from tests.llm.texts import prose
+from tests.llm.test_packing import brute_force_scores, checked_lengths, pack
+from tests.llm.texts import documents, prose
 
 
 def search_of(spark, texts: list[str], docs_per_shard: int) -> retrieval.Search:
@@ -72,6 +73,65 @@ def test_scores_are_exact_within_and_across_languages(spark):
         assert list(scores) == sorted(scores, key=lambda place: (-scores[place], place))
 
 
+def test_a_word_of_all_languages_is_not_followed_posting_by_posting(spark, monkeypatch):
+    class Watching(bm25._Chunks):
+        def __init__(self, lengths, postings, width):
+            if lengths.max() > 50:
+                raise ValueError(f"a list of {lengths.max()} postings was left to follow")
+            super().__init__(lengths, postings, width)
+
+    monkeypatch.setattr(bm25, "_Chunks", Watching)
+    texts = in_three_languages(150)
+    found = search_of(spark, texts, 40).neighbours(list(range(150)), [150] * 150, np.ones(150, bool))
+    for seed in range(3):
+        scores = {place: score for place, score in found[seed].tolist() if place != seed}
+        assert scores == pytest.approx(brute_force_scores(dict(enumerate(texts)), seed))
+
+
+def test_a_search_does_not_read_the_indexes_to_count_terms_again(spark, monkeypatch):
+    read, n_read = retrieval._indexes, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for index in read(batches):
+            n_read.add(1)
+            yield index
+
+    texts = [prose(doc_id, 30, vocabulary=90) for doc_id in range(50)]
+    search = search_of(spark, texts, 10)
+    monkeypatch.setattr(retrieval, "_indexes", counted)
+    (hits,) = search.neighbours([0], [49], np.arange(50) > 0)
+    assert dict(hits.tolist()) == pytest.approx(brute_force_scores(dict(enumerate(texts)), 0))
+    # Each of the five is read once for the seed's terms and once for the scores.
+    assert n_read.value == 2 * 5
+
+
+def test_the_shards_of_one_large_partition_are_searched_by_many_tasks(spark, monkeypatch):
+    read = retrieval._indexes
+
+    def watched(batches):
+        indexes = list(read(batches))
+        if (n_docs := sum(len(index.doc_ids) for index in indexes)) > 240 // 4:
+            raise ValueError(f"one task searched {n_docs} documents")
+        yield from indexes
+
+    monkeypatch.setattr(retrieval, "_indexes", watched)
+    texts = {doc_id: prose(doc_id, 60) for doc_id in range(240)}
+    checked_lengths(pack(documents(spark, texts.items(), 1), window=1024, shard_bytes=4000).collect(), texts)
+
+
+def test_hits_are_let_go_before_the_next_search(spark, monkeypatch):
+    neighbours, earlier, held = retrieval.Search.neighbours, [], []
+
+    def watched(*request):
+        held.append(sum(hits() is not None for hits in earlier))
+        earlier.extend(map(weakref.ref, found := neighbours(*request)))
+        return found
+
+    monkeypatch.setattr(retrieval.Search, "neighbours", watched)
+    pack(documents(spark, [(doc_id, prose(doc_id, 10)) for doc_id in range(8)]), window=128)
+    assert len(held) > 1 and not any(held)
+
+
 def test_a_task_never_holds_all_of_its_indexes(spark, monkeypatch):
     read = retrieval._indexes
 
