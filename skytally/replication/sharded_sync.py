sync_shard_by_shard: split the source once per run

Symptom: Syncing plain Parquet by day or month scanned the whole source for every shard, so cost grew with rows times shards.
Evidence: On 1,169,807 observations, 20 stages scanned the source and the query read 23,921,702 rows; Parquet skips nothing by a time without a zone.
Fix: Copy the unfinished shards to a scratch folder each in one pass without a shuffle, and send each shard from its folder. Dated tables and id shards are read as before, and shards still fail and commit one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 772 -> 644 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 2.24 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2436 -> 2177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.75 -> 12.83 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 658 -> 715 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 2.27 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,6 +5,7 @@ puts all shards in the place of the old replica at once. The first run also fixe
 so rows inserted before a later run are left, all alike, to the next incremental sync.
 """
 
+import logging
 from collections import Counter
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -19,6 +20,8 @@ from skytally.replication.sync import Replication, SyncResult, Transfer, positio
 from skytally.session import side_by_side
 from skytally.sources.table import DAY, RESERVED, Table
 
+logger = logging.getLogger(__name__)
+
 _PROGRESS = "sharded_sync"
 
 
@@ -53,11 +56,26 @@ def _progress(table: Table, rows: DataFrame, key: str, sharding: Sharding) -> di
     return {"split": split, "cursor": max(greatest.values(), default=None), "pending": sorted(greatest), "sent": []}
 
 
+def _readable_by_shard(rows: DataFrame, sharding: Sharding, labels: list[str]) -> DataFrame:
+    """`rows`, split once if each of the shards `labels` would otherwise scan them all.
+
+    Ids and stored dates let a scan skip the other shards as it is. A split reads the rows twice, so two shards gain
+    nothing from it. If it fails, the shards read the source after all, so that a bad row stops only its own.
+    """
+    if sharding.by == "id" or DAY in rows.columns or len(labels) <= 2:
+        return rows
+    try:
+        return shards.split_by_time(rows, sharding.by, labels)
+    except Exception as cause:
+        logger.warning("the source could not be split (%s), so every shard scans it", type(cause).__name__)
+        return rows
+
+
 def sync_in_shards(rows: DataFrame, replication: Replication, sharding: Sharding) -> SyncResult:
     """Replace the target with a snapshot of `rows`, or finish the attempt that an earlier run left, and log the run.
 
     A shard that fails is logged and does not stop the others. The run then raises `SyncError`, and the old replica
-    stays as it is. Every shard filters the source anew, so shard by time only what `read_dated` can prune.
+    stays as it is. Time shards of a source that stores no dates pass through a copy in the scratch folder.
     """
     spark, key, committing = rows.sparkSession, replication.cursor, Lock()
     with SyncRun(spark, replication.log_folder, replication.stream) as run:
@@ -66,8 +84,9 @@ def sync_in_shards(rows: DataFrame, replication: Replication, sharding: Sharding
             cursor, last_raw_id = position_of(table, replication)
         with run.stage(run_log.READ_SOURCE):
             progress = _progress(table, rows, key, sharding)
-        snapshot, labels, moved = rows.where(F.col(key) <= progress["cursor"]), list(progress["pending"]), Counter()
-        position = {"cursor": cursor, "last_raw_id": last_raw_id}
+            labels = list(progress["pending"])
+            snapshot = _readable_by_shard(rows.where(F.col(key) <= progress["cursor"]), sharding, labels)
+        position, moved = {"cursor": cursor, "last_raw_id": last_raw_id}, Counter()
 
         def send(lane: int, label: str) -> SyncError | None:
             try:

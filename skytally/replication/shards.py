@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from skytally.functions.times import date_of
+from skytally.session import temporary_settings
+from skytally.sources.scratch import scratch_folder
 from skytally.sources.table import DAY, Table, between_days
 
 SHARD = "shard"
@@ -16,14 +18,33 @@ UNDATED = "undated"
 _LABEL_LENGTHS = {"day": len("yyyy-MM-dd"), "month": len("yyyy-MM")}
 GRAINS = tuple(_LABEL_LENGTHS)
 
+_FOLDER = "_shard_folder"
+
+# A task keeps a file open for each shard that it meets, and sorts its rows only if it meets more shards than this.
+_OPEN_FILES = 32
+# The open files share the row group and page that Parquet would buffer for a single one.
+_SHARED_BUFFERS = {"parquet.block.size": (128 << 20) // _OPEN_FILES, "parquet.page.size": (1 << 20) // _OPEN_FILES}
+
 
 def time_shard(grain: str, column: str = "created_at") -> Column:
     """A row's day (yyyy-MM-dd) or month (yyyy-MM), or "undated"."""
     return F.coalesce(F.substring(date_of(column).cast("string"), 1, _LABEL_LENGTHS[grain]), F.lit(UNDATED))
 
 
+def split_by_time(rows: DataFrame, grain: str, labels: list[str]) -> DataFrame:
+    """Copy the shards `labels` to a scratch folder each, in one pass without a shuffle, for `rows_of_time_shard`."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "shards")
+    labelled = rows.withColumn(_FOLDER, time_shard(grain)).where(F.col(_FOLDER).isin(labels))
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+        labelled.write.options(**_SHARED_BUFFERS).partitionBy(_FOLDER).parquet(folder)
+    return spark.read.schema(labelled.schema).parquet(folder)
+
+
 def rows_of_time_shard(rows: DataFrame, grain: str, label: str) -> DataFrame:
-    """The rows whose `time_shard` is `label`. Of rows from `read_dated`, the files of other days are not read."""
+    """The rows whose `time_shard` is `label`. Of rows from `read_dated` or `split_by_time`, no other files are read."""
+    if _FOLDER in rows.columns:
+        rows = rows.where(F.col(_FOLDER) == label).drop(_FOLDER)
     if label == UNDATED:
         return rows.where(F.isnull(DAY if DAY in rows.columns else "created_at")).drop(DAY)
     first = date.fromisoformat(label if grain == "day" else f"{label}-01")

@@ -176,6 +176,52 @@ def test_a_sharded_sync_resumes_with_the_shards_that_failed(spark, dated_dir, re
     assert values_of(sync(spark, grown.drop(DAY), replication, INCREMENTAL).rows, "source_id") == [100, 110]
 
 
+def plain_files(spark, folder, rows):
+    frame(spark, "observations", rows).coalesce(1).write.parquet(str(folder))
+    return read_table(spark, folder)
+
+
+def in_month(number, month, **changes):
+    return observation(number, created_at=at(31 * 86_400 * month), **changes)
+
+
+@pytest.mark.parametrize("grain", shards.GRAINS)
+def test_each_shard_of_plain_files_scans_only_its_own_rows(spark, tmp_path, replication, grain):
+    def measured(shard):
+        scanned.append(rows_scanned(shard))
+        return shard
+
+    rows, scanned = plain_files(spark, tmp_path / "source", [in_month(n, n % 4) for n in range(20)]), []
+    result = sync_in_shards(rows, replace(replication, transform=measured), Sharding(grain, at_once=1))
+    assert scanned[:4] == [5, 5, 5, 5] and values_of(result.rows, "source_id") == list(range(20))
+
+
+def test_shards_of_plain_files_keep_repeated_and_undated_rows_but_none_without_an_id(spark, tmp_path, replication):
+    kept = [in_month(1, 0), in_month(1, 0), in_month(1, 1), in_month(2, 2, city=None), observation(3, created_at=None)]
+    rows = plain_files(spark, tmp_path / "source", [*kept, in_month(4, 0, id=None)])
+    result = sync_in_shards(rows, replication, Sharding("month"))
+    sent = [tuple(json.loads(payload).items()) for payload in values_of(result.rows, "payload")]
+    assert_rows(sent, [tuple(json.loads(to_json(row)).items()) for row in kept])
+    assert sync_in_shards(rows.limit(0), replication, Sharding("month")).rows.count() == 0
+
+
+def test_an_unreadable_row_stops_only_its_shard_and_is_read_anew_on_resuming(spark, tmp_path, replication):
+    rows = plain_files(spark, tmp_path / "source", [in_month(n, n) for n in range(5)])
+    unreadable = rows.withColumn("city", F.expr("if(id < 3, raise_error('unreadable'), city)"))
+    with pytest.raises(SyncError):
+        sync_in_shards(unreadable, replication, Sharding("month"))
+    resumed = sync_in_shards(rows.union(rows.withColumn("id", F.col("id") + 100)), replication, Sharding("month"))
+    assert values_of(resumed.rows, "source_id") == list(range(5))
+    assert values_of(resumed.rows.where(F.col("sync_id") == resumed.sync_id), "source_id") == [0, 1, 2]
+
+
+def test_unfinished_shards_whose_rows_have_gone_finish_empty(spark, tmp_path, replication):
+    rows = plain_files(spark, tmp_path / "source", [in_month(n, n) for n in range(4)])
+    with pytest.raises(SyncError):
+        sync_in_shards(rows, replace(replication, where=F.expr("assert_true(id = 3) IS NULL")), Sharding("month"))
+    assert values_of(sync_in_shards(rows.where("id = 3"), replication, Sharding("month")).rows, "source_id") == [3]
+
+
 def test_text_keys_are_sharded_by_their_hash(spark):
     rows = frame(spark, "observations", [observation(number, city=f"City {number % 20}") for number in range(60)])
     assigned = rows.select("city", shards.key_shard(rows, 4, "city").alias("shard")).distinct()
