stream_store_latency: shuffle a batch's events once

Symptom: Matching requests with stored rows shuffled 259 MB for 0.05 GB of input.
Evidence: Whole batches were shuffled to drop copies (59 MB), to drop known ids (41 MB) and to lay out the memory (62 MB), and three search keys with the full trace id were shuffled per event (95 MB).
Fix: Keep the wide events to one range shuffle, whose sort also drops copies. The memory is searched by hashed keys and ids alone, and not at all while it is empty. Redelivered requests are still reduced first, so they cannot crowd one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 717 -> 566 s, shuffle 5.32 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 218 -> 201 MB; at 6 GB of input CPU 2847 -> 2086 s, shuffle 31.87 -> 17.23 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 8.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 570 -> 553 s, shuffle 5.30 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -4,7 +4,7 @@ Both sides are remembered as narrow rows in one dated table. A batch is matched
 that table that it touches, so either side may come however late, and no batch reads all history.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,17 +16,41 @@ from skytally.sources.table import Table
 from skytally.streaming.runner import Marks, Source, StreamOptions, needing, start
 
 _EVENTS = {"is_request": "boolean", "id": "bigint", "city": "string", "trace_id": "string", "at": "timestamp_ntz"}
+_EVENT_KEY = ["is_request", "id"]
 _OF_A_REQUEST = ["request_id", "city", "trace_id", "fetched_at"]
 _OF_A_ROW = ["id", "city", "trace_id", "created_at"]
 
 
 def _near(memory: Table, arrived: DataFrame, reach_s: int) -> DataFrame:
-    """The remembered events that share a trace id with one that arrived, and lie in a period next to it."""
+    """The remembered events that share a trace id with one that arrived, and lie in a period next to it.
+
+    The search moves hashes, which are far narrower than trace ids. A collision only brings in an event that then
+    finds no partner, since pairs are matched by the trace ids themselves.
+    """
     around = (F.col("at") + seconds(offset) for offset in (*range(-reach_s, reach_s, 86_400), reach_s))
-    period = period_number("at", reach_s)
-    wanted = arrived.select("trace_id", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
-    on_those_days = on_days_of(memory.read_dated(), arrived, *around).withColumn("period", period)
-    return lookup_join(on_those_days, wanted, wanted.columns, "left_semi", spread_by=["id"]).select(*_EVENTS)
+    trace, period = F.xxhash64("trace_id"), period_number("at", reach_s)
+    wanted = (
+        arrived.select(trace.alias("trace"), period.alias("period"))
+        .distinct()
+        .withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
+        .select(F.xxhash64("trace", "period").alias("slot"))
+    )
+    on_those_days = on_days_of(memory.read_dated(), arrived, *around).withColumn("slot", F.xxhash64(trace, period))
+    return lookup_join(on_those_days, wanted, ["slot"], "left_semi", spread_by=["id"]).select(*_EVENTS)
+
+
+def _unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The arrivals that are not among the `earlier` events. Few come again, and those are found by their ids alone."""
+    # Remembered ids spread evenly, so a task can hash its share of them and need not sort the arrivals.
+    again = arrived.select(*_EVENT_KEY).join(earlier.select(*_EVENT_KEY).hint("shuffle_hash"), _EVENT_KEY, "left_semi")
+    return lookup_join(arrived, again, _EVENT_KEY, "left_anti", spread_by=["at"])
+
+
+def _once_in_time_order(events: DataFrame) -> DataFrame:
+    """The distinct events, laid out by time as the memory stores them. The same shuffle and sort serve both ends."""
+    copies = Window.partitionBy("at", "id", "is_request", "trace_id", "city").orderBy("at")
+    numbered = events.repartitionByRange("at", "id").withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy = 1").drop("copy")
 
 
 def _new_pairs(events: DataFrame, clock_skew_s: int, max_latency_s: int) -> DataFrame:
@@ -66,16 +90,20 @@ def start_store_latency(
         memory = Table(rows.sparkSession, options.memory, _EVENTS, dated_by="at")
         if memory.has_reached(marks):
             return
-        both = deliveries.selectExpr("true", *_OF_A_REQUEST).union(rows.selectExpr("false", *_OF_A_ROW)).toDF(*_EVENTS)
-        arrived = checkpoint(both.dropna(subset=["trace_id", "at"]).distinct())
-        earlier = checkpoint(_near(memory, arrived, max(clock_skew_s, max_latency_s)))
-        new = checkpoint(arrived.join(earlier, ["is_request", "id"], "left_anti"))
+        # A request may be delivered any number of times, and its copies must not all land in one range of time.
+        requests = deliveries.select(*_OF_A_REQUEST).distinct()
+        both = requests.selectExpr("true", "*").union(rows.selectExpr("false", *_OF_A_ROW)).toDF(*_EVENTS)
+        arrived, earlier = checkpoint(both.dropna(subset=["trace_id", "at"])), memory.read([])
+        if memory.paths:
+            earlier = checkpoint(_near(memory, arrived, max(clock_skew_s, max_latency_s)))
+            arrived = _unseen(arrived, earlier)
+        new = checkpoint(_once_in_time_order(arrived))
         pairs = Table(rows.sparkSession, target)
         if not pairs.has_reached(marks):
             events = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
             pairs.append(_new_pairs(events, clock_skew_s, max_latency_s).hint("rebalance"), marks)
         # The memory goes last, so that a replayed batch finds the same rows new.
-        memory.append(new.repartitionByRange("at", "id").sortWithinPartitions("at"), marks)
+        memory.append(new, marks)
 
     sources = [needing(responses, *_OF_A_REQUEST), needing(observations, *_OF_A_ROW)]
     return start(sources, [target, options.memory], options, match)

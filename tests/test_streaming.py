@@ -1,5 +1,6 @@
 """The continuous jobs under shuffled arrival, stops and restarts."""
 
+import re
 import time
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -10,6 +11,7 @@ from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from skytally.ingest.staged import append_checked, apply_staged
+from skytally.operators import skew
 from skytally.replication import log_reports, payloads
 from skytally.replication.run_log import read_log
 from skytally.replication.sql import REPLICATED_VALUES
@@ -27,7 +29,7 @@ from skytally.streaming.store_latency import start_store_latency
 from skytally.streaming.traces import start_trace_collection
 from skytally.warehouse.queries import LOAD_TIME
 from tests import awkward
-from tests.compare import assert_rows, rows_scanned, run_sql
+from tests.compare import assert_rows, plan_of, rows_scanned, run_sql
 from tests.rows import arrow_table, at, frame, observation, response, staged_line, stopping_at_commit, trace, values_of
 
 
@@ -153,6 +155,43 @@ def test_either_side_of_a_pair_may_come_first_also_across_midnight(spark, tmp_pa
     assert values_of(pairs, "request_id", "latency_us") == [(2, 2_000_000), (43_199, 1_000_000)]
 
 
+def test_matching_a_batch_shuffles_its_events_once(spark, tmp_path, monkeypatch):
+    def recording(compute, position):
+        def recorded(*arguments):
+            shuffled.extend(re.findall(r"\) Exchange\nInput .*", plan_of(arguments[position])))
+            return compute(*arguments)
+
+        return recorded
+
+    harness, shuffled = Harness(spark, tmp_path, "latency"), []
+    harness.run(responses=[response(1)])
+    for module in (skew, store_latency):
+        monkeypatch.setattr(module, "checkpoint", recording(module.checkpoint, 0))
+    monkeypatch.setattr(Table, "stage", recording(Table.stage, 1))
+    assert harness.run(observations=[observation(1, created_at=at(2))]).count() == 1
+    assert sum("trace_id" in columns and "request_id" not in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_repeated_ids_are_paired_once_and_nulls_match_nothing(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("at_scale")
+    harness, row = Harness(spark, tmp_path, "latency"), observation(1, city=None, created_at=at(2))
+    unmatched = [observation(7, trace_id=None), observation(8, trace_id=trace(1), created_at=None)]
+    harness.run(responses=[response(1), response(1), response(2, trace_id=None)], observations=[row, row, *unmatched])
+    later = [row, row | {"created_at": at(3)}, row | {"id": 2, "created_at": at(121)}]
+    pairs = harness.run(responses=[response(1), response(1, city="Renamed")], observations=later)
+    assert_rows(pairs, [(1, 1, "Velmorra", None, 1_000_000), (1, 2, "Velmorra", None, 120_000_000)])
+    assert read_table(spark, harness.options.memory).count() == 3
+
+
+def test_events_to_pair_are_remembered_in_time_order(spark, tmp_path):
+    harness = Harness(spark, tmp_path, "latency")
+    harness.run(observations=[observation(number, created_at=at(number * 7 % 20)) for number in range(20)])
+    times = [event["at"] for event in read_table(spark, harness.options.memory).collect()]
+    assert times == [at(second) for second in range(20)]
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_a_trace_may_become_hot_after_a_restart(spark, tmp_path):
     harness = Harness(spark, tmp_path, "latency")
