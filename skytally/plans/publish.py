adopt_existing_replica: let the raw reports share their scans

Symptom: Taking over a replica of 1.2 million records read 17,860,450 rows.
Evidence: Ten reports each scanned the parsed replica, and two of them sorted all of it to find the same latest record per city.
Fix: One scan reduces the records to a row per place and another keeps the newest matches of all five conditions; nine reports are then made from these short lists by their usual functions.
Effect: at 1 GB of input CPU 594 -> 610 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 4.14 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 2431 -> 2160 s, shuffle 0.82 -> 0.91 GB, spill 10.08 -> 0.00 GB, read 54.13 -> 24.76 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 676 -> 637 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 4.14 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -9,18 +9,29 @@ from pyspark.sql import functions as F
 
 from skytally.reports import raw, typed
 from skytally.reports.questions import Answer, Criteria, Question, everything
+from skytally.reports.shortlists import shortlist
 from skytally.session import side_by_side
 from skytally.sources.table import Table
 
 
-def _publish(rows: DataFrame, questions: Mapping[str, Question], criteria: Criteria, target: str) -> dict[str, Answer]:
-    """Replace each report's table, and return the answers with their reports as read back."""
+def _publish(
+    rows: DataFrame,
+    questions: Mapping[str, Question],
+    criteria: Criteria,
+    target: str,
+    shortlists: Mapping[str, DataFrame] | None = None,
+) -> dict[str, Answer]:
+    """Replace each report's table, and return the answers with their reports as read back.
+
+    A report that has one of the `shortlists` is made from that instead of all `rows`.
+    """
     spark = rows.sparkSession
 
     def publish_one(name: str) -> Answer:
         answer = questions[name](rows, criteria)
+        shown = questions[name](shortlists[name], criteria) if name in (shortlists or ()) else answer
         table = Table(spark, f"{target}/{name}")
-        written = table.read(table.replace(answer.report))
+        written = table.read(table.replace(shown.report))
         return everything(written) if answer.matches is answer.report else replace(answer, report=written)
 
     answers = side_by_side(spark, *(partial(publish_one, name) for name in questions))
@@ -58,11 +69,13 @@ def publish_raw(records: DataFrame, criteria: Criteria, target: str) -> DataFram
 
     Reading JSON is nearly all of the work, so it is done once, for the report that extracts every record.
     The other ten are answered from that report's files, in which `raw_id` is stored unseen to break ties.
+    Nine of them share two scans, and the count reads no column.
     """
     spark = records.sparkSession
     parsed = raw.parsed(records)
     extract = Table(spark, f"{target}/{raw.EXTRACT}")
     paths = extract.commit(extract.stage(parsed, hidden=["raw_id"]), retire=extract.paths)
     others = {name: question for name, question in raw.QUESTIONS.items() if name != raw.EXTRACT}
-    answers = _publish(spark.read.schema(parsed.schema).parquet(*paths), others, criteria, target)
+    extracted = spark.read.schema(parsed.schema).parquet(*paths)
+    answers = _publish(extracted, others, criteria, target, shortlist(extracted, criteria))
     return _sizes(records, answers | {raw.EXTRACT: everything(extract.read())})

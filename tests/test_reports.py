@@ -15,11 +15,12 @@ from skytally.reports.queries import CRITERIA
 from skytally.reports.questions import Criteria
 from skytally.schemas import OBSERVATIONS
 from skytally.sources.datasets import load
+from skytally.sources.scratch import checkpoint
 from skytally.sources.table import Table, read_table
 from skytally.warehouse.layout import read_warehouse
 from skytally.warehouse.loading import load_snapshot
-from tests.compare import assert_matches_sql, plan_of, rows_scanned
-from tests.rows import Stopped, frame, observation, record, reply, response, stopping_at_commit, values_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_scanned
+from tests.rows import Stopped, at, frame, observation, record, reply, response, stopping_at_commit, values_of
 
 NOW = datetime(2025, 3, 15)
 
@@ -37,6 +38,36 @@ def test_a_rerun_replaces_each_published_report(spark, tmp_path, awkward_dir, pu
         assert_matches_sql(read_table(spark, tmp_path / name), getattr(sql, name.upper()), awkward_dir)
 
 
+def test_raw_reports_share_their_scans_of_the_extract(spark, tmp_path, monkeypatch):
+    def recording(table, rows, **options):
+        if any(f"/{raw.EXTRACT}/" in path for path in rows.inputFiles()):
+            scanning.append(table.path.rpartition("/")[2])
+        return stage(table, rows, **options)
+
+    stage, scanning = Table.stage, []
+    monkeypatch.setattr(Table, "stage", recording)
+    publish_raw(frame(spark, "raw_records", [record(1, 1)]), CRITERIA, tmp_path)
+    assert scanning == ["raw_row_count"]
+
+
+@pytest.mark.parametrize("limit", [2, 2000])
+def test_shared_scans_give_each_report_as_if_it_were_asked_alone(spark, tmp_path, limit):
+    def varied(n):
+        place = {"city": ["Velmorra", "Gusty", None][n % 3], "country": ["XA", "XB"][n % 2]}
+        weather = {"description": ["rain", "clear sky", "rain, clear sky", "mist", None][n % 5], "humidity": 60 + n}
+        return record(n, n % 4, **place, **weather, temperature=30.0 + n % 11, wind_speed=n % 13, created_at=at(n % 7))
+
+    # The cut-off payload is made up for the test.
+    rows = [*map(varied, range(60)), varied(55), record(60, 1, None), record(61, 1, "{cut")]
+    records, criteria = frame(spark, "raw_records", rows), Criteria("Gusty", limit=limit)
+    matched = dict(values_of(publish_raw(records, criteria, tmp_path), "report", "rows_matched"))
+    parsed = checkpoint(raw.parsed(records).coalesce(1))
+    for name, question in raw.QUESTIONS.items():
+        alone = question(parsed, criteria)
+        assert_rows(read_table(spark, tmp_path / name), alone.report)
+        assert matched[name] == alone.matches.count()
+
+
 def test_thresholds_are_strict_and_can_be_changed(spark):
     winds = [observation(number, wind_speed=wind) for number, wind in enumerate([5.0, 10.0, 10.01])]
     rows = frame(spark, "observations", winds)
